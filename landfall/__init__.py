@@ -2,6 +2,7 @@
 
 from landfall.config import Feed, find_feed, parse_feed, read_feed
 from landfall.plans.compaction import compact_target
+from landfall.plans.fleet_snapshot import take_fleet_snapshot
 from landfall.plans.load import load_rows, read_target, run_feed, run_feeds
 from landfall.plans.recovery import backfill_late_items, repair_items, restart_feed, roll_back
 from landfall.plans.status import item_status
@@ -30,4 +31,5 @@ __all__ = [
     "run_feeds",
     "start_stream",
     "stream_feed",
+    "take_fleet_snapshot",
 ]

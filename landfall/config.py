@@ -74,6 +74,10 @@ class Lineage(NamedTuple):
     line: str = "line_no"
     load: str = "load_id"
 
+    @classmethod
+    def prefixed(cls, prefix: str) -> Lineage:
+        return cls(*(prefix + name for name in cls()))
+
 
 @dataclass(frozen=True)
 class Source:
@@ -168,16 +172,20 @@ def parse_feed(config: FeedLike) -> Feed:
     return feed
 
 
-def read_feed(path: str | Path) -> Feed:
-    """Read a feed from a JSON file."""
+def read_config(path: str | Path) -> dict[str, Any]:
+    """The content of a JSON config file, unchecked."""
     try:
-        return parse_feed(json.loads(Path(path).read_text(encoding="utf-8")))
+        return json.loads(Path(path).read_text(encoding="utf-8"))
     except FileNotFoundError:
         raise ConfigNotFoundError(f"No feed config at {path}") from None
     except json.JSONDecodeError as error:
         raise ConfigError(f"{path} is not valid JSON: {error}") from error
 
 
+def read_feed(path: str | Path) -> Feed:
+    return parse_feed(read_config(path))
+
+
 def find_feed(config_root: str | Path, system: str, database: str, table: str) -> Feed:
     """Read a feed from a tree of configs laid out as ``<system>/<database>/<table>.json``."""
     return read_feed(Path(config_root, system, database, f"{table}.json"))
@@ -232,7 +240,6 @@ def _parse_source(extracts: _Section, default_catalog: str) -> Source:
     selection = _parse_selection(extracts)
     cloning = selection is Selection.CLONE
     database = extracts.required("src_database") if cloning else extracts.get("src_database", "")
-    prefix = extracts.get("lineage_prefix", "")
     return Source(
         table=TableName(extracts.get("src_catalog", default_catalog), database, extracts.required("src_table")),
         format="" if cloning else extracts.required("src_format").lower(),
@@ -241,7 +248,7 @@ def _parse_source(extracts: _Section, default_catalog: str) -> Source:
         options=extracts.options("read_options"),
         schema=extracts.get("src_schema"),
         max_batch_bytes=extracts.positive("max_batch_bytes"),
-        lineage=Lineage(*(prefix + name for name in Lineage())),
+        lineage=Lineage.prefixed(extracts.get("lineage_prefix", "")),
     )
 
 
@@ -272,7 +279,7 @@ def _parse_target(loads: _Section) -> Target:
         format=params.get("format", "parquet").lower(),
         options=params.options("options"),
         partition_by=tuple(month.into for month in _parse_month(params)) + params.names("partition_by"),
-        overwrite_schema=params.flag("overwriteSchema") or params.flag("overwrite_schema"),
+        overwrite_schema=params.flag("overwriteSchema"),
         load_until_drift=params.flag("load_until_drift"),
         stamp_load_id=params.flag("stamp_load_id"),
     )

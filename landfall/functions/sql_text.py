@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -18,3 +20,9 @@ def quote_text(text: str) -> str:
 def column(name: str) -> Column:
     """The top-level column with exactly this name."""
     return F.col(quote_name(name))
+
+
+def is_among(name: str, values: Iterable[str]) -> Column:
+    """``column(name).isin(values)``, built in one call to the JVM instead of several per value."""
+    literals = ", ".join(map(quote_text, values))
+    return F.expr(f"{quote_name(name)} IN ({literals})" if literals else "false")

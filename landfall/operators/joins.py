@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landfall.functions.sql_text import column
+from landfall.functions.sql_text import column, is_among
+from landfall.storage import materialize
 from landfall.tuning import BROADCAST_KEYS, LITERAL_NAMES, Limit
 
 
@@ -15,7 +16,7 @@ def broadcast_if_few(rows: DataFrame, row_bound: int, limit: Limit = BROADCAST_K
 
 
 class NameFilter:
-    """Keeps or drops rows by a list of names, such as item names.
+    """Keeps the rows that have one of a list of names, such as item names.
 
     A short list becomes a literal filter, which prunes files and partitions before they are read.
     A long one becomes a join, where adaptive execution splits names that have very many rows.
@@ -27,14 +28,10 @@ class NameFilter:
         first = [row[0] for row in self._names.take(max_literals + 1)]
         self._literals = first if len(first) <= max_literals else None
         if self._literals is None:
-            self._names = broadcast_if_few(self._names, self._names.count())
+            written = materialize(self._names, "names")
+            self._names = broadcast_if_few(written, written.count())
 
     def keep(self, rows: DataFrame, name: str) -> DataFrame:
         if self._literals is None:
             return rows.join(self._names, column(name) == F.col("__name"), "left_semi")
-        return rows.where(column(name).isin(self._literals))
-
-    def drop(self, rows: DataFrame, name: str) -> DataFrame:
-        if self._literals is None:
-            return rows.join(self._names, column(name) == F.col("__name"), "left_anti")
-        return rows.where(F.isnull(column(name)) | ~column(name).isin(self._literals)) if self._literals else rows
+        return rows.where(is_among(name, self._literals))

@@ -31,9 +31,12 @@ class Ordering:
     block: Column | None = None
 
     @classmethod
-    def of(cls, rows: DataFrame, *columns: str) -> Ordering:
-        """Cut the order at values drawn from the rows. The draw decides how work is split, never a result."""
-        row_count, rows_per_block = rows.count(), ROWS_PER_BLOCK.of(rows.sparkSession)
+    def of(cls, rows: DataFrame, *columns: str, row_weight: int = 1) -> Ordering:
+        """Cut the order at values drawn from the rows. The draw decides how work is split, never a result.
+
+        Blocks are smaller by ``row_weight``, for rows that will carry much more than a few names.
+        """
+        row_count, rows_per_block = rows.count(), max(ROWS_PER_BLOCK.of(rows.sparkSession) // row_weight, 1)
         if row_count <= rows_per_block:
             return cls(columns, row_count)
         values = rows.select(*columns)

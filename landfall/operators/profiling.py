@@ -64,7 +64,7 @@ def estimate_key_counts(rows: DataFrame, keys: Mapping[str, str], running: str)
     sketches = rows.groupBy("item_name").agg(
         F.count("*").alias("row_count"), *(sketch(source).alias(name) for name, source in keys.items())
     )
-    ordering = Ordering.of(rows.select("item_name").distinct(), "item_name")
+    ordering = Ordering.of(rows.select("item_name").distinct(), "item_name", row_weight=100)
     sketches = preceding(sketches, [], ordering, earlier=(union, F.col(running)))
     so_far = F.theta_union(F.coalesce("earlier", running), running, _SKETCH_BITS)
     return sketches.select(

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Sequence
 from functools import reduce
 from operator import or_
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +22,15 @@ _EVIDENCE = "__evidence"
 _SKIPPED = "__skipped"
 
 
+class Tally(NamedTuple):
+    """Rows per item."""
+
+    read: Counter
+    accepted: Counter
+    rejected: Counter
+    bad_date: Counter
+
+
 class ScreenedRows:
     """Transformed rows with their verdicts. Catalyst prunes whatever a consumer does not ask for."""
 
@@ -34,14 +45,11 @@ class ScreenedRows:
         """The rows that go to the quarantine, as they landed, with all ``reasons`` that apply."""
         return self.rows.where(_REJECTED).select(f"{_EVIDENCE}.*")
 
-    def tally(self, item: Column) -> DataFrame:
-        """Per ``item``: rows ``read``, ``skipped`` and ``rejected``, and those with a ``bad_date``."""
-        return self.rows.groupBy(item.alias("item")).agg(
-            F.expr("count(*) AS read"),
-            F.expr(f"count_if({_SKIPPED}) AS skipped"),
-            F.expr(f"count_if({_REJECTED}) AS rejected"),
-            F.expr(f"count_if({_BAD_DATE}) AS bad_date"),
-        )
+    def tally(self, item: Column) -> Tally:
+        """Count the rows of each item. Of a columnar source, this reads only the columns that are checked."""
+        conditions = ("true", f"NOT ({_SKIPPED} OR {_REJECTED})", _REJECTED, _BAD_DATE)
+        items = self.rows.groupBy(item).agg(*(F.expr(f"count_if({met})") for met in conditions)).collect()
+        return Tally(*(Counter({row[0]: row[place] for row in items}) for place in range(1, len(conditions) + 1)))
 
 
 def screen(

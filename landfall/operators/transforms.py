@@ -86,13 +86,17 @@ TRANSFORMS: dict[str, type[Transform]] = {
 }
 
 
-def parse_transforms(section: Mapping | Sequence[Mapping] | None) -> tuple[Transform, ...]:
-    """Read the ``transforms`` section of a config.
+def transform_entries(section: Mapping | Sequence[Mapping] | None) -> list[tuple[str, Mapping]]:
+    """The names and settings in the ``transforms`` section of a config, in order.
 
     It maps transform names to their settings. A list of such mappings allows one name twice.
     """
-    entries = [section] if isinstance(section, Mapping) else section or []
-    return tuple(_parse_transform(name, settings) for entry in entries for name, settings in entry.items())
+    mappings = [section] if isinstance(section, Mapping) else section or []
+    return [entry for mapping in mappings for entry in mapping.items()]
+
+
+def parse_transforms(section: Mapping | Sequence[Mapping] | None) -> tuple[Transform, ...]:
+    return tuple(_parse_transform(name, settings) for name, settings in transform_entries(section))
 
 
 def apply_transforms(rows: DataFrame, transforms: Iterable[Transform]) -> DataFrame:

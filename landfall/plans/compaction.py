@@ -5,14 +5,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, Row, SparkSession
+from pyspark.sql import Row, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.config import FeedLike, parse_feed
 from landfall.errors import CountMismatchError
 from landfall.functions.sql_text import column
 from landfall.plans.loader import Loader
-from landfall.sinks.table import Table, in_partitions
+from landfall.sinks.table import Table, in_partitions, partition_values
 from landfall.sources.tables import local_table
 
 FILE_BYTES = 128 * 1024 * 1024
@@ -53,31 +53,28 @@ def compact_table(table: Table, file_bytes: int = FILE_BYTES) -> Compaction:
         return Compaction(files, rows, table.rewrite(table.read().coalesce(fragmented[0].wanted), rows))
 
 
-def _partition_of_row(partition_columns: Sequence[str]) -> Column:
-    return F.array(*(column(name).cast("string") for name in partition_columns)).cast("array<string>")
-
-
 def _fragmented_partitions(table: Table, partition_columns: Sequence[str], file_bytes: int) -> list[Row]:
-    partition = _partition_of_row(partition_columns).alias("partition")
-    files = table.read().groupBy(partition, "_metadata.file_path", "_metadata.file_size").count()
-    partitions = files.groupBy("partition").agg(
+    keys = [column(name) for name in partition_columns]
+    files = table.read().groupBy(*keys, "_metadata.file_path", F.col("_metadata.file_size").alias("__bytes")).count()
+    partitions = files.groupBy(partition_values(partition_columns).alias("partition")).agg(
         F.count("*").alias("files"),
         F.sum("count").alias("rows"),
-        F.ceil(F.sum("file_size") / file_bytes).alias("wanted"),
+        F.ceil(F.sum("__bytes") / file_bytes).alias("wanted"),
     )
     return partitions.where("files > wanted").collect()
 
 
 def _rewrite_partitions(table: Table, partition_columns: Sequence[str], fragmented: list[Row], expected: int) -> None:
-    """Spread each partition over as many tasks as it is to have files, however large it is."""
-    selected = in_partitions(partition_columns, [row.partition for row in fragmented])
-    wanted = local_table(
-        table.spark, [(row.partition, row.wanted) for row in fragmented], "__partition array<string>, __wanted bigint"
-    )
-    rows = table.read().where(selected)
-    rows = rows.select("*", _partition_of_row(partition_columns).alias("__partition"), F.xxhash64("_metadata.file_path", "_metadata.file_block_start").alias("__origin"))
-    slots = rows.join(wanted, "__partition").withColumn("__slot", F.pmod("__origin", "__wanted"))
-    table.overwrite_partitions(slots.repartition(sum(row.wanted for row in fragmented), "__partition", "__slot"))
+    """Deal each partition's old files out to as many tasks as it is to have files, however large it is."""
+    wanted = {row.partition: row.wanted for row in fragmented}
+    selected = in_partitions(partition_columns, wanted)
+    origins = {
+        "__partition": partition_values(partition_columns),
+        "__origin": F.xxhash64("_metadata.file_path", "_metadata.file_block_start"),
+    }
+    rows = table.read().where(selected).withColumns(origins)
+    rows = rows.join(local_table(table.spark, wanted.items(), "__partition string, __wanted bigint"), "__partition")
+    table.overwrite_partitions(rows.repartition(sum(wanted.values()), "__partition", F.pmod("__origin", "__wanted")))
     found = table.read().where(selected).count()
     if found != expected:
         raise CountMismatchError(str(table.name), expected, found)

@@ -28,10 +28,10 @@ def run_feed(spark: SparkSession, config: FeedLike) -> LoadResult:
     loader = Loader(spark, parse_feed(config)).prepare()
     selection = loader.feed.source.selection
     if selection is Selection.CLONE:
-        return loader.logged(clone_table(loader.feed.source.table, loader.target))
+        return loader.finish(clone_table(loader.feed.source.table, loader.target))
     if selection is Selection.SNAPSHOT:
         with Caches() as caches:
-            return loader.logged(loader.load(loader.reader.read_whole(caches), caches))
+            return loader.finish(loader.load(loader.reader.read_whole(caches), caches))
     return load_due_items(loader)
 
 
@@ -76,12 +76,12 @@ def load_due_items(loader: Loader, replacing: Column | None = None) -> LoadResul
     """Load and log the newest item, or those after the checkpoint as far as ``max_batch_bytes`` allows."""
     source, folder = loader.feed.source, loader.reader.folder
     if source.selection is Selection.NEWEST:
-        return loader.logged(loader.load_items(folder.require_items()[-1:], replacing))
+        return loader.finish(loader.load_items(folder.require_items()[-1:], replacing))
     checkpoint = loader.require_log().checkpoint()
     items = folder.items_after(checkpoint)
     if source.max_batch_bytes is not None:
         items = folder.leading_items(items, source.max_batch_bytes)
-    return loader.logged(replace(loader.load_items(items, replacing), resumed_after=checkpoint))
+    return loader.finish(replace(loader.load_items(items, replacing), resumed_after=checkpoint))
 
 
 def _shared_state(feed: Feed) -> set:

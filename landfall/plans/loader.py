@@ -11,21 +11,20 @@ from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from landfall import storage
 from landfall.config import Feed, Mode
-from landfall.errors import BadLinesError, ConfigError, LocationOverlapError, SchemaDriftError, TargetExistsError
+from landfall.errors import BadLinesError, ConfigError, LocationOverlapError, TargetExistsError
 from landfall.functions.sql_text import column
 from landfall.operators.changes import unseen_rows
-from landfall.operators.screening import ScreenedRows, screen
-from landfall.plans.schema_guard import find_drift, stored_layout
+from landfall.operators.screening import ScreenedRows, Tally, screen
+from landfall.plans.schema_guard import SchemaGuard
 from landfall.results import ItemCounts, LoadResult, Outcome, new_load_id
 from landfall.sinks.counted import CountedWriter
-from landfall.sinks.keyed import BUCKET, DELETED, KeyedTable
+from landfall.sinks.keyed import KeyedTable
 from landfall.sinks.load_log import LoadLog
 from landfall.sinks.table import Table
-from landfall.sources.batch import BLANK, PROBLEM, RAW_LINE, Batch, Caches, Layout, Reader
+from landfall.sources.batch import BLANK, PROBLEM, RAW_LINE, Batch, Caches, Reader
 from landfall.sources.formats import open_reader
 
 
@@ -37,6 +36,7 @@ class Loader:
         self.feed = feed
         target = feed.target
         self.target = Table(spark, target.name, target.format, target.location, target.partition_by, target.options)
+        self.guard = SchemaGuard(feed, self.target)
         self.log = LoadLog(spark, feed.log) if feed.log else None
         self.quarantine = None
         if feed.quarantine:
@@ -50,14 +50,8 @@ class Loader:
 
     @cached_property
     def reader(self) -> Reader:
-        settled = {}
-        if self.feed.source.flag("inferSchema") and not self.feed.target.overwrite_schema and self.target.exists():
-            inputs = {name.lower() for transform in self.feed.transforms for name in transform.columns}
-            outputs = {name.lower() for transform in self.feed.transforms for name in transform.outputs}
-            for field in self.data_columns(self.feed.source.lineage):
-                if field.name.lower() not in outputs - inputs:
-                    settled[field.name] = None if field.name.lower() in outputs else field.dataType
-        return open_reader(self.spark, self.feed.source, settled)
+        source = self.feed.source
+        return open_reader(self.spark, source, self.guard.settled_types() if source.flag("inferSchema") else {})
 
     def require_log(self) -> LoadLog:
         if self.log is None:
@@ -98,45 +92,40 @@ class Loader:
         ``items`` are reported even if they have no rows. Stored rows of the batch's items for which
         ``replacing`` is true make way for the new ones, which makes a repeated load harmless.
         """
-        mode = self.feed.target.mode
-        load_id = load_id or new_load_id()
+        mode, load_id = self.feed.target.mode, load_id or new_load_id()
         if mode is Mode.ERROR and self.target.exists():
             raise TargetExistsError(f"{self.target.name} exists and the mode is 'error'")
-        if mode is Mode.IGNORE:
-            if batch.layout.columns and not self.target.exists():
-                self.target.create(self._stamped(self._screen(batch).accepted(), load_id).schema)
-            return LoadResult(Outcome.SKIPPED)
         if not batch.layout.columns:
             return LoadResult(Outcome.IDLE)
+        if mode is Mode.IGNORE:
+            self.target.create(self._stamped(self._screen(batch).accepted(), load_id).schema)
+            return LoadResult(Outcome.SKIPPED)
 
-        refusal = self._guard(batch, may_stop_early=self.feed.target.load_until_drift)
+        refusal = self.guard.check(batch, may_stop_early=self.feed.target.load_until_drift)
         if refusal:
             items, batch = [item for item in items if item < refusal.item], batch.before_deviation()
-
         screened = self._screen(batch)
         if batch.costly:
             screened = ScreenedRows(caches.hold(screened.rows))
-        tally = {row.item: row for row in screened.tally(batch.item).collect()}
-        names = sorted({*items, *tally}) if batch.lineage else [None]
-        accepted = Counter({item: row.read - row.skipped - row.rejected for item, row in tally.items()})
-        rejected = Counter({item: row.rejected for item, row in tally.items()})
-        if rejected.total() and not self.quarantine:
-            raise BadLinesError(f"{rejected.total()} lines are unfit; configure loads.quarantine to set them aside")
-
-        writer = CountedWriter(batch.item, names, self.feed.source.lineage, replacing)
-        loaded = self._write_target(writer, batch, self._stamped(screened.accepted(), load_id), accepted, caches)
+        tally = screened.tally(batch.item)
+        if tally.rejected.total() and not self.quarantine:
+            raise BadLinesError(f"{tally.rejected.total()} lines are unfit; set loads.quarantine to keep them aside")
+
+        names = sorted({*items, *tally.read}) if batch.lineage else [None]
+        writer = CountedWriter(self.feed.source.lineage, names, replacing)
+        loaded = self._write_target(writer, batch, self._stamped(screened.accepted(), load_id), tally.accepted, caches)
+        quarantined = Counter()
         if self.quarantine:
             write = writer.redefine if mode is Mode.OVERWRITE else writer.append
-            rejected = write(self.quarantine, self._stamped(screened.rejected(), load_id), rejected)
-
-        def counts(item: str | None) -> ItemCounts:
-            read, bad_date = (tally[item].read, tally[item].bad_date) if item in tally else (0, 0)
-            return ItemCounts(item, read, loaded[item], rejected[item], read - loaded[item] - rejected[item], bad_date)
+            quarantined = write(self.quarantine, self._stamped(screened.rejected(), load_id), tally.rejected)
+        counts = tuple(_item_counts(item, tally, loaded[item], quarantined[item]) for item in names)
+        return LoadResult(Outcome.WRITTEN, load_id, counts, refusal)
 
-        return LoadResult(Outcome.WRITTEN, load_id, tuple(map(counts, names)), refusal)
+    def finish(self, result: LoadResult) -> LoadResult:
+        """Log a load, which moves the checkpoint, and then raise the drift that it stopped at, if any.
 
-    def logged(self, result: LoadResult) -> LoadResult:
-        """Log a load, which moves the checkpoint. This comes last, so nothing unwritten is ever passed."""
+        Logging comes last, so the checkpoint never passes anything that is not written.
+        """
         if self.log and result.counts:
             self.log.record(result)
         if result.refusal:
@@ -145,41 +134,23 @@ class Loader:
 
     def accepted_rows(self, batch: Batch) -> DataFrame:
         """The rows that loading a batch would add to the target."""
-        self._guard(batch, may_stop_early=False)
+        self.guard.check(batch)
         return self._screen(batch).accepted()
 
-    def drift_from_target(self, batch: Batch) -> SchemaDriftError | None:
-        """How the batch's first item, once transformed, differs from an existing target."""
-        if not self.target.exists():
-            return None
-        expected = Layout.of(self.data_columns(batch.lineage)).columns
-        offered = stored_layout(batch.layout, self.feed.transforms)
-        return find_drift(expected, offered, self.target.describe().partition_columns)
-
-    def _guard(self, batch: Batch, may_stop_early: bool) -> SchemaDriftError | None:
-        """Raise on drift. If the run may stop early, drift after the first item is returned instead."""
-        if self.feed.target.overwrite_schema:
-            return None
-        if drift := self.drift_from_target(batch):
-            raise drift
-        drift = batch.deviation and find_drift(batch.layout.columns, batch.deviation)
-        if drift and (not may_stop_early or drift.item == batch.layout.item):
-            raise drift
-        return drift
-
-    def data_columns(self, lineage: Sequence[str]) -> StructType:
-        """The target's columns without those that loads add for their own purposes."""
-        added = {*lineage, self.feed.source.lineage.load, *((BUCKET, DELETED) if self.feed.merge else ())}
-        return StructType([field for field in self.target.read().schema if field.name not in added])
-
     def _screen(self, batch: Batch) -> ScreenedRows:
         quarantine = self.feed.quarantine
         rules = {"key": quarantine.key, "reject_bad_dates": quarantine.bad_dates} if quarantine else {}
-        if PROBLEM in batch.rows.columns:
-            rules["problem"] = F.col(PROBLEM)
-            rules["skip"] = F.col(PROBLEM).eqNullSafe(BLANK)
-            rules["evidence"] = [*map(column, batch.lineage), F.col(RAW_LINE).alias("raw_line")]
-        return ScreenedRows(screen(batch.rows, self.feed.transforms, **rules).rows.drop(PROBLEM, RAW_LINE))
+        if PROBLEM not in batch.rows.columns:
+            return screen(batch.rows, self.feed.transforms, **rules)
+        lines = screen(
+            batch.rows,
+            self.feed.transforms,
+            evidence=[*map(column, batch.lineage), F.col(RAW_LINE).alias("raw_line")],
+            problem=F.col(PROBLEM),
+            skip=F.col(PROBLEM).eqNullSafe(BLANK),
+            **rules,
+        )
+        return ScreenedRows(lines.rows.drop(PROBLEM, RAW_LINE))
 
     def _stamped(self, rows: DataFrame, load_id: str) -> DataFrame:
         if not self.feed.target.stamp_load_id:
@@ -199,9 +170,16 @@ class Loader:
             return accepted
         if settings.mode is Mode.APPEND_UNSEEN:
             lineage = [*batch.lineage, *([self.feed.source.lineage.load] if settings.stamp_load_id else [])]
-            return writer.append_derived(
-                self.target, rows.schema, lambda stored: caches.hold(unseen_rows(rows, stored, lineage, accepted.total()))
-            )
+
+            def unseen(stored: DataFrame | None) -> DataFrame:
+                return caches.hold(unseen_rows(rows, stored, lineage, accepted.total()))
+
+            return writer.append_derived(self.target, rows.schema, unseen)
         if settings.mode is Mode.OVERWRITE:
             return (writer.redefine if settings.overwrite_schema else writer.overwrite)(self.target, rows, accepted)
         return writer.append(self.target, rows, accepted)
+
+
+def _item_counts(item: str | None, tally: Tally, loaded: int, quarantined: int) -> ItemCounts:
+    read = tally.read[item]
+    return ItemCounts(item, read, loaded, quarantined, read - loaded - quarantined, tally.bad_date[item])

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from landfall.config import FeedLike, Mode, Selection, parse_feed
 from landfall.errors import ConfigError
-from landfall.functions.sql_text import column
+from landfall.functions.sql_text import column, is_among
 from landfall.operators.reconcile import damaged_items
 from landfall.plans.load import load_due_items
 from landfall.plans.loader import Loader
@@ -41,8 +41,8 @@ def backfill_late_items(spark: SparkSession, config: FeedLike) -> LoadResult:
     log = loader.require_log()
     checkpoint = log.checkpoint()
     passed = [item for item in loader.reader.folder.items_after(log.settings.floor) if item < checkpoint]
-    late = sorted(set(passed) - log.logged_among(passed))
-    return loader.logged(loader.load_items(late, replacing=F.lit(True)))
+    late = sorted(set(passed) - set(log.logged_among(passed)))
+    return loader.finish(loader.load_items(late, replacing=F.lit(True)))
 
 
 def repair_items(spark: SparkSession, config: FeedLike) -> LoadResult:
@@ -51,12 +51,12 @@ def repair_items(spark: SparkSession, config: FeedLike) -> LoadResult:
     Items that are gone from the landing folder cannot be judged and stay. The log is not changed.
     """
     loader = _loader(spark, config, unfit=(Mode.APPEND_UNSEEN, Mode.UPSERT))
-    items = sorted(loader.require_log().logged_among(loader.reader.folder.items()))
+    items = loader.require_log().logged_among(loader.reader.folder.items())
     if items and loader.target.exists():
         item = loader.feed.source.lineage.item
         with Caches() as caches:
             landed = loader.accepted_rows(loader.reader.read(items, caches))
-            stored = loader.target.read().where(column(item).isin(items))
+            stored = loader.target.read().where(is_among(item, items))
             items = sorted(row[0] for row in damaged_items(landed, stored, item).collect())
     return loader.load_items(items, replacing=F.lit(True))
 

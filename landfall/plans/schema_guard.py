@@ -6,11 +6,64 @@ compared by position and exactly, since any change at the source is worth a pers
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
+from pyspark.sql.types import DataType, StructType
+
+from landfall.config import Feed
 from landfall.errors import ColumnAddedError, ColumnDroppedError, ColumnMismatchError, SchemaDriftError
-from landfall.operators.transforms import Transform
-from landfall.sources.batch import Columns, Layout
+from landfall.sinks.keyed import BUCKET, DELETED
+from landfall.sinks.table import Table
+from landfall.sources.batch import Batch, Columns, Layout
+
+
+class SchemaGuard:
+    """Holds a feed's batches to the data columns of its target."""
+
+    def __init__(self, feed: Feed, target: Table):
+        self._feed = feed
+        self._target = target
+        inputs = {name.lower() for transform in feed.transforms for name in transform.columns}
+        outputs = [name for transform in feed.transforms for name in transform.outputs]
+        self._turned_to_text = {name.lower() for name in outputs}
+        self._derived = [name for name in outputs if name.lower() not in inputs]
+
+    def check(self, batch: Batch, may_stop_early: bool = False) -> SchemaDriftError | None:
+        """Raise if any item drifts. If the run may stop early, drift after the first item is returned instead."""
+        if self._feed.target.overwrite_schema:
+            return None
+        if drift := self.drift_from_target(batch):
+            raise drift
+        drift = batch.deviation and find_drift(batch.layout.columns, batch.deviation)
+        if drift and (not may_stop_early or drift.item == batch.layout.item):
+            raise drift
+        return drift
+
+    def drift_from_target(self, batch: Batch) -> SchemaDriftError | None:
+        """How the batch's first item, once transformed, differs from the target, if there is one."""
+        if not self._target.exists():
+            return None
+        columns = [*batch.layout.columns, *((name, "string") for name in self._derived)]
+        offered = tuple((name, "string" if name.lower() in self._turned_to_text else kind) for name, kind in columns)
+        expected = Layout.of(self.data_columns(batch)).columns
+        return find_drift(expected, Layout(offered, batch.layout.item), self._target.describe().partition_columns)
+
+    def data_columns(self, batch: Batch | None = None) -> StructType:
+        """The target's columns without those that loads add for their own purposes, unless a batch brings them."""
+        lineage = self._feed.source.lineage
+        added = {*(batch.lineage if batch else lineage), lineage.load, *((BUCKET, DELETED) if self._feed.merge else ())}
+        added -= set(dict(batch.layout.columns) if batch else ())
+        return StructType([field for field in self._target.read().schema if field.name not in added])
+
+    def settled_types(self) -> dict[str, DataType | None]:
+        """The source columns that an existing target has fixed; the type is None where a transform hides it."""
+        if self._feed.target.overwrite_schema or not self._target.exists():
+            return {}
+        return {
+            field.name: None if field.name.lower() in self._turned_to_text else field.dataType
+            for field in self.data_columns()
+            if field.name not in self._derived
+        }
 
 
 def find_drift(expected: Columns, layout: Layout, partition_columns: Sequence[str] = ()) -> SchemaDriftError | None:
@@ -27,13 +80,3 @@ def find_drift(expected: Columns, layout: Layout, partition_columns: Sequence[st
         if ours != theirs:
             return ColumnMismatchError(layout.item, ours[0], theirs[0])
     return None
-
-
-def stored_layout(layout: Layout, transforms: Iterable[Transform]) -> Layout:
-    """The columns that a layout has after the transforms, all of which give text."""
-    outputs = {name.lower(): name for transform in transforms for name in transform.outputs}
-    inputs = {name.lower() for transform in transforms for name in transform.columns}
-    present = {name.lower() for name, _ in layout.columns}
-    kept = [(name, "string" if name.lower() in outputs else data_type) for name, data_type in layout.columns]
-    derived = [(name, "string") for key, name in outputs.items() if key not in present | inputs]
-    return Layout((*kept, *derived), layout.item)

@@ -59,9 +59,9 @@ def item_status(spark: SparkSession, config: FeedLike) -> DataFrame:
 
 def _expected_columns(loader: Loader, batch: Batch) -> Column:
     """The first item's columns if the target accepts them, since they are spelled as files spell them."""
-    if loader.drift_from_target(batch) is None:
+    if loader.guard.drift_from_target(batch) is None:
         return column_list(batch.layout.columns)
-    return column_list(Layout.of(loader.data_columns(batch.lineage)).columns)
+    return column_list(Layout.of(loader.guard.data_columns(batch)).columns)
 
 
 def _per_item(facts: list[DataFrame]) -> DataFrame:

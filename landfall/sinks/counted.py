@@ -9,7 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from landfall.config import Lineage
 from landfall.errors import CountMismatchError
+from landfall.functions.sql_text import column, is_among
 from landfall.sinks.table import Table, clustered
 
 
@@ -20,13 +22,14 @@ class CountedWriter:
     an append, stored rows of those items are removed where ``replacing`` is true.
     """
 
-    def __init__(self, item: Column, items: Sequence[str | None], lineage: Sequence[str], replacing: Column | None):
-        self._item = item
+    def __init__(self, lineage: Lineage, items: Sequence[str | None], replacing: Column | None = None):
+        undivided = None in items
+        self._item = F.lit(None).cast("string") if undivided else column(lineage.item)
         self._items = items
         self._lineage = lineage
         self._replacing = replacing is not None
         # Counting only the batch's items lets a scan skip the other items' partitions and row groups.
-        scope = F.lit(True) if None in items else item.isin(list(items))
+        scope = F.lit(True) if undivided else is_among(lineage.item, items)
         self._scope = scope if replacing is None else scope & replacing
 
     def append(self, table: Table, rows: DataFrame, expected: Counter) -> Counter:

@@ -53,18 +53,22 @@ class LoadLog:
 
     def checkpoint(self, as_of: datetime | None = None) -> str:
         """The greatest name logged, or logged before a UTC time; the floor if there is none."""
+        if not self.table.exists():
+            return self.settings.floor
         entries = self.entries()
         if as_of is not None:
             entries = entries.where(F.col("loaded_at") < utc_time(as_of))
         greatest = entries.select("item_name").orderBy(F.desc("item_name")).first()
         return self.settings.floor if greatest is None else greatest.item_name
 
-    def logged_among(self, items: Sequence[str]) -> set[str]:
+    def logged_among(self, items: Sequence[str], where: Column | str = "true") -> list[str]:
+        """Those of the items that have an entry, in name order. The log itself stays in the cluster."""
         names = local_table(self.spark, zip(items), "item_name string")
-        return {row.item_name for row in names.join(self.entries(), "item_name", "left_semi").collect()}
+        logged = self.entries().where(where).join(names, "item_name", "left_semi").select("item_name").distinct()
+        return sorted(row.item_name for row in logged.collect())
 
     def has_load(self, load_id: str) -> bool:
-        return not self.entries().where(F.col("load_id") == load_id).isEmpty()
+        return self.table.exists() and not self.entries().where(F.col("load_id") == load_id).isEmpty()
 
     def record(self, result: LoadResult) -> None:
         """Log all items of a load. They go into one file, so either all of them appear or none."""

@@ -6,16 +6,18 @@ Tasks may therefore fail and be repeated at will: Spark publishes files only whe
 
 from __future__ import annotations
 
+import json
 import re
 import threading
 import uuid
 from collections import Counter, defaultdict
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass, field
 from itertools import takewhile
 from typing import NamedTuple
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -25,6 +27,7 @@ from landfall.config import TableName
 from landfall.errors import CountMismatchError, DatabaseNotFoundError, TableLayoutError
 from landfall.functions.sql_text import column, quote_name, quote_text
 
+_UNKNOWN_CATALOG = ("CATALOG_NOT_FOUND", "REQUIRES_SINGLE_PART_NAMESPACE")
 _REWRITE_SUFFIX = re.compile(r"\.rewrite-[0-9a-f]{32}$")
 
 # Two jobs that write one folder at once break each other's commit, so threads take turns per table.
@@ -36,9 +39,10 @@ class Description(NamedTuple):
     """How the catalog says that a table is stored."""
 
     partition_columns: list[str]
-    provider: str | None
+    provider: str
     location: str | None
     external: bool
+    bucketed: bool
 
 
 @dataclass(frozen=True)
@@ -56,10 +60,17 @@ class Table:
     def lock(self) -> threading.RLock:
         return _TABLE_LOCKS[str(self.name).lower()]
 
+    def has_database(self) -> bool:
+        try:
+            return self.spark.catalog.databaseExists(".".join(map(quote_name, self.name[:2])))
+        except AnalysisException as error:
+            if error.getCondition() in _UNKNOWN_CATALOG:
+                return False
+            raise
+
     def require_database(self) -> None:
-        database = ".".join(map(quote_name, self.name[:2]))
-        if not self.spark.catalog.databaseExists(database):
-            raise DatabaseNotFoundError(f"The database {database} does not exist")
+        if not self.has_database():
+            raise DatabaseNotFoundError(f"The database {self.name.catalog}.{self.name.database} does not exist")
 
     def exists(self) -> bool:
         return self.spark.catalog.tableExists(str(self.name))
@@ -80,9 +91,13 @@ class Table:
             return {key: value for key, value in takewhile(any, rest) if key != "# col_name"}
 
         details = section("# Detailed Table Information")
-        partition_columns = list(section("# Partition Information"))
-        external = details.get("Type") == "EXTERNAL"
-        return Description(partition_columns, details.get("Provider"), details.get("Location"), external)
+        return Description(
+            partition_columns=list(section("# Partition Information")),
+            provider=details.get("Provider", "").lower(),
+            location=details.get("Location"),
+            external=details.get("Type") == "EXTERNAL",
+            bucketed="Num Buckets" in details,
+        )
 
     def properties(self) -> dict[str, str]:
         return dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect())
@@ -158,14 +173,13 @@ class Table:
                 if not stored.where(condition).isEmpty():
                     self.rewrite(stored.where(stays), stored.where(stays).count())
                 return
-            values = [column(name).cast("string") for name in partition_columns]
-            touched = stored.where(condition).select(*values).distinct().collect()
+            touched = _partitions_of(stored.where(condition), partition_columns)
             if touched:
                 kept = stored.where(in_partitions(partition_columns, touched) & stays)
-                shared = kept.select(*values).distinct().collect()
+                shared = _partitions_of(kept, partition_columns)
                 if shared:
                     self.overwrite_partitions(kept)
-                self._drop_partitions(partition_columns, set(touched) - set(shared))
+                self._drop_partitions(partition_columns, touched - shared)
 
     def rewrite(self, rows: DataFrame, expected_rows: int) -> str:
         """Replace all rows of an unpartitioned table by rows that may come from the table itself.
@@ -178,6 +192,8 @@ class Table:
             stored = self.describe()
             if stored.external:
                 raise TableLayoutError(f"{self.name} must stay at its location; partition it to change it in place")
+            if stored.bucketed or stored.provider not in ("parquet", "orc"):
+                raise TableLayoutError(f"{self.name} is not a plain Parquet or ORC table and cannot be rewritten")
             folder = f"{_REWRITE_SUFFIX.sub('', stored.location)}.rewrite-{uuid.uuid4().hex}"
             rows = self._aligned(rows)
             rows.write.format(stored.provider).options(**self.options).save(folder)
@@ -187,8 +203,8 @@ class Table:
             self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {quote_text(folder)}")
             return stored.location
 
-    def _drop_partitions(self, partition_columns: list[str], partitions: set[Sequence[str | None]]) -> None:
-        specs = [_partition_spec(partition_columns, values) for values in partitions]
+    def _drop_partitions(self, partition_columns: list[str], partitions: Iterable[str]) -> None:
+        specs = [_partition_spec(partition_columns, json.loads(values)) for values in partitions]
         if not specs:
             return
         if self.describe().external:
@@ -238,10 +254,23 @@ def clustered(rows: DataFrame, partition_columns: Sequence[str]) -> DataFrame:
     return rows.hint("rebalance", *map(column, partition_columns)) if partition_columns else rows
 
 
-def in_partitions(partition_columns: Sequence[str], partitions: Sequence[Sequence[str | None]]) -> Column:
-    """A filter that prunes a scan to the given partitions, whose values are given as text."""
-    values = F.array(*(column(name).cast("string") for name in partition_columns))
-    return values.isin([F.array(*(F.lit(value).cast("string") for value in partition)) for partition in partitions])
+def partition_values(partition_columns: Sequence[str]) -> Column:
+    """A row's partition as JSON text: the list of its values, each as text or null."""
+    return F.expr(_partition_values_sql(partition_columns))
+
+
+def in_partitions(partition_columns: Sequence[str], partitions: Iterable[str]) -> Column:
+    """A filter that prunes a scan to partitions given by their ``partition_values``."""
+    return F.expr(f"{_partition_values_sql(partition_columns)} IN ({', '.join(map(quote_text, partitions))})")
+
+
+def _partitions_of(rows: DataFrame, partition_columns: Sequence[str]) -> set[str]:
+    partitions = rows.select(*map(quote_name, partition_columns)).distinct()
+    return {row[0] for row in partitions.select(partition_values(partition_columns)).collect()}
+
+
+def _partition_values_sql(partition_columns: Sequence[str]) -> str:
+    return f"to_json(array({', '.join(f'string({quote_name(name)})' for name in partition_columns)}))"
 
 
 def _partition_spec(partition_columns: Sequence[str], values: Sequence[str | None]) -> str:

@@ -9,6 +9,7 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import DataType, StructType
 
 from landfall.config import Source
@@ -22,6 +23,8 @@ RAW_LINE = "__raw_line"
 # The problem of a line without content. It is counted, but neither loaded nor quarantined.
 BLANK = "blank"
 
+_STREAM_BYTES_PER_CORE = 256 * 1024 * 1024
+
 Columns = tuple[tuple[str, str], ...]
 
 
@@ -105,3 +108,11 @@ class Reader(ABC):
     def read_whole(self, caches: Caches) -> Batch:
         """Everything at the source path as one batch."""
         return self.read(self.folder.require_items(), caches)
+
+    def _stream_reader(self) -> DataStreamReader:
+        """A reader whose micro-batches are bounded, so that a long backlog is worked off in steps."""
+        reader = self.folder.stream_reader()
+        if self.source.option("maxFilesPerTrigger") is None:
+            bound = self.source.max_batch_bytes or _STREAM_BYTES_PER_CORE * self.spark.sparkContext.defaultParallelism
+            reader = reader.option("maxBytesPerTrigger", bound)
+        return reader.options(**self.source.options)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 from functools import reduce
 from urllib.parse import unquote
 
@@ -12,24 +13,25 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from landfall.errors import ConfigError
+from landfall.functions.layouts import COLUMN_LIST
 from landfall.sources.batch import Batch, Caches, Layout, Reader
-from landfall.sources.footers import FORMATS_WITH_FOOTERS, schema_digest
-from landfall.sources.landing import escape_wildcards
+from landfall.sources.footers import FORMATS_WITH_FOOTERS, INFERENCE_THREADS, schema_digest
 from landfall.sources.tables import local_table
 
 _FILE_URI = "__file_uri"
-_INFERENCE_THREADS = 8
+
+# These are parsed once and cached: parsing is slow, and which rows count as malformed would
+# otherwise depend on the columns that a pass happens to ask for.
+_PARSED_FORMATS = ("csv", "json", "xml")
 
 
 class FileReader(Reader):
     """Reads all selected items in one scan, and takes each row's item from the path of its file."""
 
     def read(self, items: Sequence[str], caches: Caches) -> Batch:
-        paths = [self.folder.read_path(item) for item in items]
-        listing = self.spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-        if self.source.option("pathGlobFilter"):
-            listing = listing.option("pathGlobFilter", self.source.option("pathGlobFilter"))
-        files = _FileGroups(self, listing.load(paths).select(F.col("_metadata.file_path").alias(_FILE_URI)))
+        paths = self.folder.paths(items)
+        listing = self.folder.files(items, self.source.option("pathGlobFilter"))
+        files = _FileGroups(self, listing.selectExpr(f"_metadata.file_path AS {_FILE_URI}"))
         if files.schema is None:
             return files.batch(local_table(self.spark, [], "item string").toDF(self.source.lineage.item))
         if files.partitioned:
@@ -38,14 +40,14 @@ class FileReader(Reader):
 
     def read_whole(self, caches: Caches) -> Batch:
         self.folder.require_items()
-        return Batch.whole(self.reader(self.declared_schema()).load(self.folder.read_path()))
+        rows = self.reader(self.declared_schema()).load(self.folder.path)
+        return Batch(rows, Layout.of(rows.schema), costly=self.source.format in _PARSED_FORMATS)
 
     def stream(self) -> DataFrame:
         schema = self.declared_schema()
         if schema is None:
             raise ConfigError("A stream needs its columns declared in extracts.src_schema")
-        reader = self.spark.readStream.format(self.source.format).schema(schema).options(**self.source.options)
-        scanned = reader.option("recursiveFileLookup", "true").load(self.folder.read_path())
+        scanned = self._stream_reader().load(format=self.source.format, schema=schema)
         return self._with_item(scanned.withColumn(_FILE_URI, F.col("_metadata.file_path")), _FILE_URI)
 
     def decode(self, scanned: DataFrame, caches: Caches) -> Batch:
@@ -53,10 +55,14 @@ class FileReader(Reader):
         files = _FileGroups(self, scanned.select(_FILE_URI).distinct())
         if files.partitioned:
             raise ConfigError("A stream cannot read columns from folder names inside items; load this feed in batches")
-        return files.batch(scanned.drop(_FILE_URI))
+        return replace(files.batch(scanned.drop(_FILE_URI)), costly=False)
 
     def reader(self, schema: StructType | None = None) -> DataFrameReader:
-        reader = self.spark.read.format(self.source.format).options(**self.source.options)
+        reader = self.folder.reader().format(self.source.format)
+        if self.source.format == "csv" and self.source.schema is None:
+            # Otherwise Spark reads all files of an item by the first one's header, whatever theirs say.
+            reader = reader.option("enforceSchema", "false")
+        reader = reader.options(**self.source.options)
         return reader if schema is None else reader.schema(schema)
 
     def declared_schema(self) -> StructType | None:
@@ -87,7 +93,7 @@ class _FileGroups:
         self._has_footers = reader.source.format in FORMATS_WITH_FOOTERS
         item, file = reader.folder.item_name(_FILE_URI), reader.folder.file_name(_FILE_URI)
         if self._has_footers:
-            digest = schema_digest(F.col(_FILE_URI), reader.source.format)
+            digest = schema_digest(F.col(_FILE_URI), F.lit(reader.source.format))
         else:
             digest = F.lit(None if self._declared is None else "declared").cast("string")
         self._files = uris.withColumns({"item_name": item, "file_name": file, "digest": digest}).selectExpr(
@@ -101,7 +107,7 @@ class _FileGroups:
             F.expr("min(struct(item_name, file_name, uri)) AS first"), F.expr("bool_or(partitioned) AS partitioned")
         )
         self._groups = sorted(firsts.select("first.*", "group_key", "partitioned").collect())
-        with ThreadPoolExecutor(_INFERENCE_THREADS) as pool:
+        with ThreadPoolExecutor(INFERENCE_THREADS) as pool:
             self._schemas = list(pool.map(self._infer, self._groups))
 
     @property
@@ -120,7 +126,8 @@ class _FileGroups:
         first = Layout.of(self.schema, self._groups[0].item_name)
         layouts = (Layout.of(schema, group.item_name) for schema, group in zip(self._schemas, self._groups))
         deviation = next((layout for layout in layouts if layout.columns != first.columns), None)
-        return Batch(rows, first, lineage, deviation, file_layouts=self._file_layouts)
+        costly = self._reader.source.format in _PARSED_FORMATS
+        return Batch(rows, first, lineage, deviation, costly, self._file_layouts)
 
     def _file_layouts(self) -> DataFrame:
         columns = [(group.group_key, Layout.of(schema).columns) for group, schema in zip(self._groups, self._schemas)]
@@ -132,6 +139,6 @@ class _FileGroups:
             return self._declared
         reader = self._reader.reader()
         if not group.group_key.startswith("/"):
-            return reader.load(escape_wildcards(unquote(group.uri))).schema
+            return reader.load(unquote(group.uri)).schema
         reader = reader.options(mergeSchema=True, recursiveFileLookup=not group.partitioned)
-        return reader.load(self._reader.folder.read_path(group.item_name)).schema
+        return reader.load(self._reader.folder.paths([group.item_name])).schema

@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyarrow import fs, orc, parquet
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from landfall.shipping import ship_with_tasks
 
@@ -22,21 +23,27 @@ ship_with_tasks(__name__)
 
 FORMATS_WITH_FOOTERS = ("parquet", "orc")
 
+# Inferring one file's schema is a Spark job of one task, so several are run at a time.
+INFERENCE_THREADS = 8
+
 _ARROW_SCHEMES = {"s3a": "s3"}
 
 
-def schema_digest(file_uri: Column, file_format: str) -> Column:
-    """A value that is equal for files with equal columns; null where Arrow cannot read the footer."""
+def schema_digest(file_uri: Column, file_format: Column) -> Column:
+    """A value that is equal for files with equal columns; null if there is no footer that Arrow can read."""
 
-    def digests(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def digests(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         file_systems = {}
-        for uris in batches:
-            yield pa.array([_digest(uri, file_format, file_systems) for uri in uris.to_pylist()], pa.string())
+        for uris, formats in batches:
+            files = zip(uris.to_pylist(), formats.to_pylist())
+            yield pa.array([_digest(uri, kind, file_systems) for uri, kind in files], pa.string())
 
-    return F.arrow_udf(digests, "string")(file_uri)
+    return F.arrow_udf(digests, StringType())(file_uri, file_format)
 
 
 def _digest(uri: str, file_format: str, file_systems: dict[str, fs.FileSystem | None]) -> str | None:
+    if file_format not in FORMATS_WITH_FOOTERS:
+        return None
     parts = urlsplit(uri)
     root = f"{_ARROW_SCHEMES.get(parts.scheme, parts.scheme)}://{parts.netloc}/"
     try:

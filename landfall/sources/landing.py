@@ -5,8 +5,9 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from landfall import storage
 from landfall.errors import EmptySourceError
@@ -15,14 +16,18 @@ from landfall.functions.items import file_within_item, item_of_file
 # Spark and Hadoop keep these prefixes for markers, checksums and unfinished output.
 _HIDDEN_PREFIXES = ("_", ".")
 
+# Hadoop's checksummed view of a mounted disk cannot open a file with a colon in its name, as an ISO time has.
+_WITHOUT_CHECKSUMS = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
+
 
 class LandingFolder:
     def __init__(self, spark: SparkSession, path: str):
         if not storage.exists(spark, path):
             raise EmptySourceError(f"The source path {path} does not exist")
         self.spark = spark
-        self.path = path.rstrip("/")
+        self.path = path
         self.uri = storage.uri_of(spark, path)
+        self._access_options = _WITHOUT_CHECKSUMS if self.uri.startswith("file:") else {}
 
     def items(self) -> list[str]:
         """All item names in code point order. One listing call; no item is opened."""
@@ -41,15 +46,29 @@ class LandingFolder:
     def leading_items(self, items: Sequence[str], max_bytes: int) -> list[str]:
         """The first item, whatever its size, and as many of the next as keep the total within bounds."""
         total = 0
-        for index, item in enumerate(items):
-            total += storage.size_in_bytes(self.spark, f"{self.path}/{item}")
+        for index, path in enumerate(self.paths(items)):
+            total += storage.size_in_bytes(self.spark, path)
             if index > 0 and total > max_bytes:
                 return list(items[:index])
         return list(items)
 
-    def read_path(self, item: str | None = None) -> str:
-        """The path of an item, or of the folder, as a reader needs it: with wildcards escaped."""
-        return escape_wildcards(self.path if item is None else f"{self.path}/{item}")
+    def paths(self, items: Sequence[str]) -> list[str]:
+        return [f"{self.path}/{item}" for item in items]
+
+    def reader(self) -> DataFrameReader:
+        """A reader that takes paths literally, even if they hold characters such as ``*`` or ``[``."""
+        return self.spark.read.options(**self._access_options).option("__globPaths__", "false")
+
+    def stream_reader(self) -> DataStreamReader:
+        """A reader of all files below the folder, as they arrive."""
+        literal_path = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.path)
+        return self.spark.readStream.options(**self._access_options, recursiveFileLookup=True, path=literal_path)
+
+    def files(self, items: Sequence[str] | None = None, name_pattern: str | None = None) -> DataFrame:
+        """One row per file in the given items, or in all. A file is opened only if its ``content`` is selected."""
+        options = {"pathGlobFilter": name_pattern} if name_pattern else {}
+        paths = self.path if items is None else self.paths(items)
+        return self.reader().load(paths, "binaryFile", recursiveFileLookup=True, **options)
 
     def item_name(self, file_uri: str = "_metadata.file_path") -> Column:
         """The item that a row was read from. A filter on it prunes files before they are opened."""
@@ -57,7 +76,3 @@ class LandingFolder:
 
     def file_name(self, file_uri: str = "_metadata.file_path") -> Column:
         return file_within_item(F.col(file_uri), self.uri)
-
-
-def escape_wildcards(path: str) -> str:
-    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)

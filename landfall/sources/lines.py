@@ -59,11 +59,12 @@ class LineReader(Reader):
     """Base of the formats that are checked line by line, with item, file and line as lineage."""
 
     def read(self, items: Sequence[str], caches: Caches) -> Batch:
-        paths = [self.folder.read_path(item) for item in items]
-        return self.decode(self._with_origin(self.spark.read.options(**self._options()).text(paths)), caches)
+        reader = self.folder.reader().options(**self.source.options)
+        scanned = reader.text(self.folder.paths(items), recursiveFileLookup=True)
+        return self.decode(self._with_origin(scanned), caches)
 
     def stream(self) -> DataFrame:
-        return self._with_origin(self.spark.readStream.options(**self._options()).text(self.folder.read_path()))
+        return self._with_origin(self._stream_reader().load(format="text"))
 
     def decode(self, scanned: DataFrame, caches: Caches) -> Batch:
         text = NumberedLines(scanned.withColumnRenamed(self.source.lineage.item, "item_name"), caches)
@@ -75,9 +76,6 @@ class LineReader(Reader):
     def _parse(self, text: NumberedLines) -> Batch:
         """Split, type and check the lines."""
 
-    def _options(self) -> dict[str, str]:
-        return {**self.source.options, "recursiveFileLookup": "true"}
-
     def _with_origin(self, scanned: DataFrame) -> DataFrame:
         return scanned.select(
             self.folder.item_name().alias(self.source.lineage.item),

@@ -23,8 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 from landfall import storage
 from landfall.config import Feed, FeedLike, Selection, parse_feed
 from landfall.errors import ConfigError, LoadError, LocationOverlapError
-from landfall.functions.sql_text import column
-from landfall.operators.joins import NameFilter
+from landfall.functions.sql_text import column, is_among
 from landfall.plans.loader import Loader
 from landfall.results import LoadResult
 from landfall.sources.batch import Caches
@@ -89,29 +88,33 @@ class _MicroBatchSink:
         leftovers = (stamp == load_id) | ~stamp.startswith(stream_id)
         with Caches() as caches:
             result = loader.load(loader.reader.decode(scanned, caches), caches, replacing=leftovers, load_id=load_id)
-        self.on_load(loader.logged(result))
+        self.on_load(loader.finish(result))
 
 
 def _start(spark: SparkSession, sink: _MicroBatchSink, progress_path: str, **trigger) -> StreamingQuery:
     if storage.overlap(spark, progress_path, sink.feed.source.path):
         raise LocationOverlapError(f"The stream's progress at {progress_path} overlaps the source path")
     loader = Loader(spark, sink.feed).prepare()
-    scanned = loader.reader.stream()
-    if loader.log.table.exists():
-        scanned = _loaded_by_others(loader, progress_path).drop(scanned, sink.feed.source.lineage.item)
+    passed_over = is_among(sink.feed.source.lineage.item, _loaded_by_others(loader, progress_path))
+    scanned = loader.reader.stream().where(~passed_over)
     writer = scanned.writeStream.foreachBatch(sink).option("checkpointLocation", progress_path)
     query = writer.trigger(**trigger).start()
     sink.stream_id.set_result(query.id)
     return query
 
 
-def _loaded_by_others(loader: Loader, progress_path: str) -> NameFilter:
-    """The items that scheduled runs have logged. Passing over them lets a feed switch to streaming."""
-    entries, metadata = loader.log.entries(), f"{progress_path}/metadata"
+def _loaded_by_others(loader: Loader, progress_path: str) -> list[str]:
+    """The landed items that scheduled runs have logged.
+
+    Passing over them lets a feed switch to streaming. Their files are pruned by path, and never opened.
+    """
+    if not loader.log.table.exists():
+        return []
+    by_others, metadata = F.lit(True), f"{progress_path}/metadata"
     if storage.exists(loader.spark, metadata):
         stream_id = loader.spark.read.json(metadata, "id string").first().id
-        entries = entries.where(~F.coalesce("load_id", F.lit("")).startswith(stream_id))
-    return NameFilter(entries.select("item_name"))
+        by_others = ~F.coalesce("load_id", F.lit("")).startswith(stream_id)
+    return loader.log.logged_among(loader.reader.folder.items(), by_others)
 
 
 def _as_stream(feed: Feed) -> Feed:
