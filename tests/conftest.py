@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 
 from landfall import tuning
 from landfall.session import build_session
+from tests.odd_tables import write_odd_tables
 from tests.site import Site, session_settings
 
 
@@ -35,6 +36,11 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def odd_tables(tmp_path_factory: pytest.TempPathFactory, data_root: Path) -> str:
+    return write_odd_tables(tmp_path_factory.mktemp("odd"), like=data_root / "sf0.001", seed=1)
+
+
 @pytest.fixture
 def site(spark: SparkSession, tmp_path: Path) -> Site:
     return Site(spark, tmp_path)

@@ -49,15 +49,16 @@ def test_only_exact_entries_of_the_feed_count_as_its_checkpoint(site):
 
 def test_awkward_item_names_are_kept_verbatim(site):
     site.landing = site.root / "in box+[1]%20"
-    folders = [f"{day(1)} copy+1", f"{day(2)}_100%25", f"{day(3)}_[a]{{b,c}}*?", f"{day(4)}_ü'${{x}}", "orders_2024-01-05T02:00:00Z"]
+    folders = [f"{day(1)} copy+1", f"{day(2)}_100%25", f"{day(3)}_[a]{{b,c}}*?", f"{day(4)}_ü'${{x}}", f"{day(5)}:00"]
+    bare_file = "orders_2024-01-06T02:00:00.0000000Z.parquet"
     for number, name in enumerate(folders):
         site.land(name, "deeper/part-0.parquet", id=[number])
-    site.land(f"{day(6)}.parquet", None, id=[5])
+    site.land(bare_file, None, id=[5])
     site.land_text("_SUCCESS", file=None)
     site.land_unreadable(".unfinished")
     run_feed(site.spark, site.config())
-    assert site.rows() == [(name, number) for number, name in enumerate([*folders, f"{day(6)}.parquet"])]
-    assert site.logged() == [*folders, f"{day(6)}.parquet"]
+    assert site.rows() == [(name, number) for number, name in enumerate([*folders, bare_file])]
+    assert site.logged() == [*folders, bare_file]
 
 
 def test_items_without_rows_are_logged_too(site):
