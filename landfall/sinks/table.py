@@ -110,8 +110,8 @@ class Table:
         """Create the table, empty, unless it exists."""
         columns = schema.toNullable().toDDL()
         clauses = [f"CREATE TABLE IF NOT EXISTS {self.name} ({columns}) USING {quote_name(self.format)}"]
-        if self.options:
-            clauses.append(f"OPTIONS ({_assignments(self.options)})")
+        if options := self._options_for(schema):
+            clauses.append(f"OPTIONS ({_assignments(options)})")
         if self.partition_by:
             clauses.append(f"PARTITIONED BY ({', '.join(map(quote_name, self.partition_by))})")
         if self.location:
@@ -154,7 +154,8 @@ class Table:
         """Replace the table as a whole: its columns, settings and rows."""
         if self.location is None and self.exists():
             self._require_home_folder()
-        writer = rows.write.format(self.format).options(**self.options).partitionBy(*self.partition_by)
+        writer = rows.write.format(self.format).partitionBy(*self.partition_by)
+        writer = writer.options(**self._options_for(rows.schema))
         if self.location:
             writer = writer.option("path", self._qualified_location())
         with self.lock:
@@ -226,6 +227,19 @@ class Table:
             )
         )
 
+    def _options_for(self, schema: StructType) -> Mapping[str, str]:
+        """The options of a new table.
+
+        The ORC reader cuts a name at a backtick and would return nulls for it. Matching by position
+        saves a column with such a name; nothing saves a nested field.
+        """
+        if self.format != "orc":
+            return self.options
+        if any("`" in field.dataType.json() for field in schema):
+            raise TableLayoutError(f"{self.name} cannot be stored as ORC: a nested field has a backtick in its name")
+        by_position = {"orc.force.positional.evolution": "true"} if "`" in "".join(schema.names) else {}
+        return {**by_position, **self.options}
+
     def _qualified_location(self) -> str:
         return storage.locate(self.spark, self.location)[1].toString()
 

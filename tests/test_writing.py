@@ -15,6 +15,7 @@ from landfall.errors import (
     EmptySourceError,
     FeedsFailedError,
     LocationOverlapError,
+    TableLayoutError,
     TargetExistsError,
 )
 from landfall.sinks.table import Table
@@ -42,6 +43,13 @@ def test_awkward_names_and_nested_values_survive(site, table_format):
     assert site.table().describe().provider == table_format
 
 
+def test_a_nested_name_that_orc_would_lose_is_refused(site):
+    site.land(day(1), size=[{"x`y": 1}])
+    with pytest.raises(TableLayoutError, match="backtick"):
+        run_feed(site.spark, site.config(format="orc"))
+    assert not site.table().exists()
+
+
 @pytest.mark.parametrize("partition_by", [[], ["item_name"]])
 def test_overwrite_keeps_the_last_item_and_logs_all(site, partition_by):
     config = site.config("overwrite", partition_by=partition_by)
