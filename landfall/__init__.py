@@ -1,9 +1,9 @@
 """Config-driven loading of landed files into catalog tables, on Spark."""
 
 from landfall.config import Feed, find_feed, parse_feed, read_feed
-from landfall.plans.compaction import compact_target
+from landfall.plans.compaction import compact_log, compact_target
 from landfall.plans.fleet_snapshot import take_fleet_snapshot
-from landfall.plans.load import load_rows, read_target, run_feed, run_feeds
+from landfall.plans.load import catch_up_feed, load_rows, read_target, run_feed, run_feeds
 from landfall.plans.recovery import backfill_late_items, repair_items, restart_feed, roll_back
 from landfall.plans.status import item_status
 from landfall.results import ItemCounts, LoadResult, Outcome
@@ -17,6 +17,8 @@ __all__ = [
     "Outcome",
     "Workspace",
     "backfill_late_items",
+    "catch_up_feed",
+    "compact_log",
     "compact_target",
     "find_feed",
     "item_status",

@@ -25,6 +25,7 @@ FLEET_REPORTS = {
         planning.config_preflight,
         planning.missing_target_definitions,
         planning.catch_up_runs,
+        planning.unclaimed_objects,
         deliveries.landing_item_inventory,
         deliveries.delivery_gaps,
         deliveries.landing_purge_list,
@@ -33,6 +34,8 @@ FLEET_REPORTS = {
         drift.schema_drift_columns,
         drift.schema_version_history,
         progress.skipped_items,
+        progress.stray_checkpoints,
+        progress.items_changed_after_load,
         progress.feed_backlog,
         progress.load_delay_quantiles,
         progress.load_log_audit,
@@ -62,7 +65,7 @@ def _parser() -> argparse.ArgumentParser:
         subparser = commands.add_parser(name, help=purpose, description=purpose)
         subparser.set_defaults(command=command, output=None)
         if table_result:
-            subparser.add_argument("--output", help="write the result to this new Parquet folder instead of printing it")
+            subparser.add_argument("--output", help="a new Parquet folder for the result, instead of printing it")
         return subparser
 
     def add_feed_job(name: str, purpose: str, job: Callable, *extra: str, **settings) -> argparse.ArgumentParser:
@@ -74,6 +77,7 @@ def _parser() -> argparse.ArgumentParser:
         return subparser
 
     add("run", "load what is due for one or more feeds", _run).add_argument("configs", nargs="+")
+    add_feed_job("catch-up", "run an incremental feed until nothing is due", landfall.catch_up_feed)
     stream = add_feed_job("stream", "stream all files not yet seen, then stop", landfall.stream_feed, "progress")
     stream.add_argument("progress", help="the stream's durable progress folder")
     add_feed_job("restart", "run a feed after a stop, replacing half-written items", landfall.restart_feed)
@@ -82,6 +86,7 @@ def _parser() -> argparse.ArgumentParser:
     rollback = add_feed_job("rollback", "undo the loads since a time", landfall.roll_back, "to", table_result=True)
     rollback.add_argument("to", type=datetime.fromisoformat, help="an ISO time; UTC unless it has an offset")
     add_feed_job("compact", "rewrite the target into few large files", landfall.compact_target)
+    add_feed_job("compact-log", "rewrite the feed's load log into few files", landfall.compact_log)
     add_feed_job("status", "show where each landed item stands", landfall.item_status, table_result=True)
 
     snapshot = add("snapshot", "describe feeds, landed files, logs and targets as tables", _snapshot)

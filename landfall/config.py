@@ -88,6 +88,8 @@ class Source:
     options: Mapping[str, str]
     schema: str | None
     max_batch_bytes: int | None
+    ready_marker: str | None
+    drop_repeats: bool
     lineage: Lineage
 
     def option(self, name: str, default: str | None = None) -> str | None:
@@ -245,13 +247,21 @@ def _parse_source(extracts: _Section, default_catalog: str) -> Source:
         format="" if cloning else extracts.required("src_format").lower(),
         path="" if cloning else extracts.required("src_path"),
         selection=selection,
-        options=extracts.options("read_options"),
+        options=_parse_read_options(extracts),
         schema=extracts.get("src_schema"),
         max_batch_bytes=extracts.positive("max_batch_bytes"),
+        ready_marker=extracts.get("ready_marker"),
+        drop_repeats=extracts.flag("drop_repeats"),
         lineage=Lineage.prefixed(extracts.get("lineage_prefix", "")),
     )
 
 
+def _parse_read_options(extracts: _Section) -> dict[str, str]:
+    """The options may stand in ``read_options`` itself or, as in ``load_params``, under its key ``options``."""
+    section = extracts.section("read_options")
+    return section.options("options") if "options" in section.values else extracts.options("read_options")
+
+
 def _parse_selection(extracts: _Section) -> Selection:
     if extracts.flag("deep_clone"):
         return Selection.CLONE
@@ -279,7 +289,7 @@ def _parse_target(loads: _Section) -> Target:
         format=params.get("format", "parquet").lower(),
         options=params.options("options"),
         partition_by=tuple(month.into for month in _parse_month(params)) + params.names("partition_by"),
-        overwrite_schema=params.flag("overwriteSchema"),
+        overwrite_schema=params.flag("overwriteSchema") or params.section("options").flag("overwriteSchema"),
         load_until_drift=params.flag("load_until_drift"),
         stamp_load_id=params.flag("stamp_load_id"),
     )

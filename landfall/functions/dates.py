@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 ISO_DATE = "yyyy-MM-dd"
 
-_FIELD_SHAPES = {"yyyy": "(?!0000)[0-9]{4}", "MM": "[0-9]{2}", "dd": "[0-9]{2}"}
+# These keep most impossible dates away from the cast, which is slow to refuse one.
+_FIELD_SHAPES = {"yyyy": "(?!0000)[0-9]{4}", "MM": "(?:0[1-9]|1[0-2])", "dd": "(?:0[1-9]|[12][0-9]|3[01])"}
 _PUNCTUATION = set("-/._, ")
 
 

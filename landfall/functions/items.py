@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 # Follows the lower-cased table name in the checkpoint of a feed that was never loaded.
 FLOOR_SUFFIX = "_2023-01-01T01:01:01.1644818Z"
 
-_NAMED_TIME = "_([0-9]{4}-[0-9]{2}-[0-9]{2}T(?:[0-9]{2}:[0-9]{2}:[0-9]{2}|[0-9]{6}))"
+_NAMED_TIME = "_[0-9]{4}-[0-9]{2}-[0-9]{2}T(?:[0-9]{2}:[0-9]{2}:[0-9]{2}|[0-9]{6})"
 
 
 def floor_name(src_table: Column) -> Column:
@@ -18,26 +18,28 @@ def floor_name(src_table: Column) -> Column:
 
 def named_time(item_name: Column) -> Column:
     """The first time spelled in a name, with or without colons; null if it is no real time."""
-    digits = F.translate(F.regexp_extract(item_name, _NAMED_TIME, 1), "-T:", "")
-    iso = F.regexp_replace(digits, "(....)(..)(..)(..)(..)(..)", "$1-$2-$3 $4:$5:$6")
-    return F.when(~digits.startswith("0000"), iso.try_cast("timestamp_ntz"))
+    time = F.replace(F.regexp_substr(item_name, F.lit(_NAMED_TIME)), F.lit(":"), F.lit(""))
+    iso = F.concat(time.substr(2, 13), F.lit(":"), time.substr(15, 2), F.lit(":"), time.substr(17, 2))
+    return F.when(~time.startswith("_0000"), iso.try_cast("timestamp_ntz"))
 
 
-def item_of_file(file_uri: Column, folder_uri: str) -> Column:
-    """The item a landed file belongs to: the first path segment below its landing folder."""
-    return _decode(F.substring_index(_below(file_uri, folder_uri), "/", 1))
+def path_below(file_uri: Column, folder_uri: str) -> Column:
+    """A landed file's path below its landing folder, still percent-encoded."""
+    start = F.lit(len(folder_uri) + 2)
+    if "://" not in folder_uri:
+        # Spark spells a URI without authority as file:/a or as file:///a, depending on how it was listed.
+        start = F.when(file_uri.startswith(folder_uri.partition(":")[0] + ":///"), start + 2).otherwise(start)
+    return F.substr(file_uri, start)
 
 
-def file_within_item(file_uri: Column, folder_uri: str) -> Column:
-    """A landed file's path inside its item, or its own name if the file is the item."""
-    relative = _below(file_uri, folder_uri)
-    return _decode(F.substr(relative, F.instr(relative, "/") + 1))
+def item_of_path(path: Column) -> Column:
+    """The item that a file belongs to: the first segment of its ``path_below`` the landing folder."""
+    return _decode(F.substring_index(path, "/", 1))
 
 
-def _below(file_uri: Column, folder_uri: str) -> Column:
-    # Spark spells a URI without authority as file:/a or as file:///a, depending on how it was listed.
-    normalized = F.replace(file_uri, F.lit(":///"), F.lit(":/")) if "://" not in folder_uri else file_uri
-    return F.substr(normalized, F.lit(len(folder_uri) + 2))
+def item_and_file(path: Column) -> dict[str, Column]:
+    """A path's ``item_name``, and as ``file_name`` its path inside the item, or its own name if it is the item."""
+    return {"item_name": item_of_path(path), "file_name": _decode(F.substr(path, F.instr(path, "/") + 1))}
 
 
 def _decode(encoded: Column) -> Column:

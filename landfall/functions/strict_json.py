@@ -7,15 +7,17 @@ and objects into text where a string is declared. Two small rewrites of the line
   type in its first character: a space, ``{``, ``[``, a digit or ``-``, ``t`` or ``f``.
 * The line is parsed as the first element of an array whose second is an end mark. The mark's key
   has no leading space, so no line can forge it; it comes second only after exactly one value.
+
+A line is parsed once, down to its scalar nodes. Only if that fails is it parsed again level by
+level, which tells a broken line from one with a wrong type, and finds the last of a repeated key.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -25,60 +27,93 @@ from landfall.errors import ConfigError
 KEYS = "json_keys"
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "corrupt"}
+_OPENERS = {T.StructType: "{", T.ArrayType: "["}
 
 
 def is_json_object(line: Column) -> Column:
     """Whether the line is exactly one strictly valid JSON object."""
-    return F.isnotnull(_root_members(line, T.StructType()))
+    # Inside ``exists`` the parsed line is a variable, and is not parsed anew for each use.
+    return F.exists(F.array(_parse_line(line, T.StructType(), deep=False)), lambda parsed: _root(parsed).isNotNull())
 
 
-def decode_json_object(line: Column, schema: T.StructType) -> Column:
-    """A struct of ``record``, the decoded line, and ``problem``; exactly one of them is null.
+def decode_json_objects(lines: DataFrame, line: Column, schema: T.StructType) -> DataFrame:
+    """Add ``record``, the decoded line, and ``problem``; exactly one of them is null.
 
     The problem is ``malformed`` unless the line is exactly one valid object, and ``type`` if a
     declared field holds another JSON type. Absent fields are null, undeclared keys are ignored,
     keys are case-sensitive and the last of a repeated key counts.
     """
+    whole, top_level = F.col("__whole"), F.col("__top_level")
+    parsed = (
+        lines.withColumn("__whole", _parse_line(line, schema, deep=True))
+        .withColumn("__whole", _root(whole))
+        .withColumn("__top_level", F.when(whole.isNull(), _parse_line(line, schema, deep=False)))
+        .withColumn("__top_level", _root(top_level))
+    )
+    record = F.coalesce(
+        F.when(_content_fits(whole, schema, deep=True), _content_value(whole, schema, deep=True)),
+        F.when(_content_fits(top_level, schema, deep=False), _content_value(top_level, schema, deep=False)),
+    )
+    problem = F.when(whole.isNull() & top_level.isNull(), "malformed").when(F.isnull("record"), "type")
+    return parsed.withColumn("record", record).withColumn("problem", problem).drop("__whole", "__top_level")
+
+
+def _parse_line(line: Column, schema: T.StructType, deep: bool) -> Column:
+    # Once escaped backslashes and quotes are spelled as code points, every quote delimits a string.
+    # The space after a closing quote is harmless white space.
+    for escaped in ("\\", '"'):
+        line = F.replace(line, F.lit("\\" + escaped), F.lit(f"\\u{ord(escaped):04x}"))
+    wrapped = F.concat(F.lit('{"values":['), F.replace(line, F.lit('"'), F.lit('" ')), F.lit(',{"end":1}]}'))
+    by_key, by_slot = (
+        T.StructType().add("values", T.ArrayType(nodes.add("end", "string"))).add("corrupt", "string")
+        for nodes in _node_types(schema, deep)
+    )
+    return F.from_json(wrapped, by_key, _STRICT).cast(by_slot)
 
-    def outcome(members: Column) -> Column:
-        def with_problem(record: Column) -> Column:
-            problem = F.when(F.isnull(members), "malformed").when(F.isnull(record), "type")
-            return F.struct(record.alias("record"), problem.alias("problem"))
 
-        return _let(_decode_members(members, schema), with_problem)
+def _root(parsed: Column) -> Column:
+    """The members of a parsed line's only value; null if anything was wrong with the line."""
+    values = parsed["values"]
+    return F.when(parsed["corrupt"].isNull() & F.get(values, 1)["end"].isNotNull(), F.get(values, 0))
 
-    return _let(_root_members(line, schema), outcome)
 
+def _content(node: Column, data_type: T.DataType, deep: bool) -> Column:
+    """A container's members or a scalar's value; null if the node is null or of another JSON type."""
+    if type(data_type) not in _OPENERS:
+        return _scalar(node, data_type)
+    if deep:
+        return node
+    by_key, by_slot = _node_types(data_type, deep=False)
+    return F.when(node.startswith(_OPENERS[type(data_type)]), F.from_json(node, by_key).cast(by_slot))
 
-def _root_members(line: Column, schema: T.StructType) -> Column:
-    """The nodes of the declared top-level fields; null unless the line is one valid object."""
-    # Once escaped backslashes and quotes are spelled as code points, every quote delimits a string.
-    # The space after a closing quote is harmless white space.
-    for escaped in ("\\", '"'):
-        line = F.replace(line, F.lit("\\" + escaped), F.lit(f"\\u{ord(escaped):04x}"))
-    line = F.replace(line, F.lit('"'), F.lit('" '))
 
-    def envelope(nodes: T.StructType) -> T.StructType:
-        return T.StructType().add("values", T.ArrayType(nodes.add("end", "string"))).add("corrupt", "string")
+def _content_fits(content: Column, data_type: T.DataType, deep: bool) -> Column:
+    """Whether there is content, and every member of it at any depth is null or of its declared type."""
+
+    def fits(node: Column, node_type: T.DataType) -> Column:
+        return node.isNull() | _content_fits(_content(node, node_type, deep), node_type, deep)
 
-    def only_value(parsed: Column) -> Column:
-        values = parsed["values"]
-        return F.when(F.isnull(parsed["corrupt"]) & F.isnotnull(F.get(values, 1)["end"]), F.get(values, 0))
+    members = []
+    if isinstance(data_type, T.StructType):
+        members = [fits(_member(content, field), field.dataType) for field in data_type]
+    elif isinstance(data_type, T.ArrayType):
+        members = [F.forall(content, lambda node: fits(node, data_type.elementType))]
+    return reduce(and_, members, content.isNotNull())
 
-    wrapped = F.concat(F.lit('{"values":['), line, F.lit(',{"end":1}]}'))
-    by_key, by_slot = _node_types(schema)
-    return _let(F.from_json(wrapped, envelope(by_key), _STRICT).cast(envelope(by_slot)), only_value)
 
+def _content_value(content: Column, data_type: T.DataType, deep: bool) -> Column:
+    def value(node: Column, node_type: T.DataType) -> Column:
+        return _content_value(_content(node, node_type, deep), node_type, deep)
 
-def _decode(node: Column, data_type: T.DataType) -> Column:
-    """A node's value; null if the node is null or if anything in it does not fit the type."""
     if isinstance(data_type, T.StructType):
-        by_key, by_slot = _node_types(data_type)
-        members = F.from_json(node, by_key).cast(by_slot)
-        return F.when(node.startswith("{"), _let(members, lambda nodes: _decode_members(nodes, data_type)))
+        members = (value(_member(content, field), field.dataType).alias(field.name) for field in data_type)
+        return F.when(content.isNotNull(), F.struct(*members))
     if isinstance(data_type, T.ArrayType):
-        elements = F.from_json(node, "array<string>")
-        return F.when(node.startswith("["), _let(elements, lambda nodes: _decode_elements(nodes, data_type)))
+        return F.transform(content, lambda node: value(node, data_type.elementType))
+    return content
+
+
+def _scalar(node: Column, data_type: T.DataType) -> Column:
     if isinstance(data_type, (T.IntegralType, T.FractionalType)):
         return F.when(~node.startswith(" "), node.try_cast(data_type))
     if isinstance(data_type, T.BooleanType):
@@ -88,41 +123,28 @@ def _decode(node: Column, data_type: T.DataType) -> Column:
     raise ConfigError(f"JSON lines cannot be checked against the type {data_type.simpleString()}")
 
 
-def _decode_members(members: Column, schema: T.StructType) -> Column:
-    nodes = {f.name: F.coalesce(*(members[_slot(f, key)] for key in _keys(f))) for f in schema}
-
-    def if_complete(record: Column) -> Column:
-        fits = (F.isnull(node) | F.isnotnull(record[name]) for name, node in nodes.items())
-        return F.when(reduce(and_, fits, F.isnotnull(members)), record)
-
-    return _let(F.struct(*(_decode(nodes[f.name], f.dataType).alias(f.name) for f in schema)), if_complete)
+def _node_types(container: T.DataType, deep: bool) -> tuple[T.DataType, T.DataType]:
+    """The type of a container's nodes, named as the parser finds them and as expressions can tell them apart."""
 
+    def types_of(member: T.DataType) -> tuple[T.DataType, T.DataType]:
+        return _node_types(member, deep) if deep and type(member) in _OPENERS else (T.StringType(), T.StringType())
 
-def _decode_elements(nodes: Column, array_type: T.ArrayType) -> Column:
-    def if_complete(values: Column) -> Column:
-        return F.when(F.size(F.filter(values, F.isnull)) == F.size(F.filter(nodes, F.isnull)), values)
-
-    return _let(F.transform(nodes, lambda node: _decode(node, array_type.elementType)), if_complete)
-
-
-def _node_types(schema: T.StructType) -> tuple[T.StructType, T.StructType]:
-    """The nodes of an object, named as the parser finds them and as expressions can tell them apart."""
+    if isinstance(container, T.ArrayType):
+        return tuple(map(T.ArrayType, types_of(container.elementType)))
     by_key, by_slot = T.StructType(), T.StructType()
-    for field in schema:
-        for key in _keys(field):
-            by_key.add(" " + key, "string")
-            by_slot.add(_slot(field, key), "string")
+    for field in container:
+        keyed, slotted = types_of(field.dataType)
+        for key, slot in _slots(field).items():
+            by_key.add(key, keyed)
+            by_slot.add(slot, slotted)
     return by_key, by_slot
 
 
-def _keys(field: T.StructField) -> list[str]:
-    return field.metadata.get(KEYS, [field.name])
-
-
-def _slot(field: T.StructField, key: str) -> str:
-    return f"{field.name} {_keys(field).index(key)}"
+def _member(members: Column, field: T.StructField) -> Column:
+    return F.coalesce(*(members[slot] for slot in _slots(field).values()))
 
 
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)``, with the value computed once however often the body uses it."""
-    return F.get(F.transform(F.array(value), body), 0)
+def _slots(field: T.StructField) -> dict[str, str]:
+    """A field's keys as they are parsed, each with a name that differs from the others in more than case."""
+    first, *others = (f" {key}" for key in field.metadata.get(KEYS, [field.name]))
+    return {first: first, **{key: f"{number}{key}" for number, key in enumerate(others)}}

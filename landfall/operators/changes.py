@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from landfall.functions.digests import DIGEST, with_digest
 from landfall.functions.sql_text import column, quote_name
 from landfall.tuning import BROADCAST_KEYS
 
@@ -14,12 +15,32 @@ from landfall.tuning import BROADCAST_KEYS
 def latest_per_key(changes: DataFrame, key: Sequence[str], order_by: Sequence[str]) -> DataFrame:
     """The greatest row of each key by ``order_by``, then by all other columns; null is lowest.
 
-    The order is total, so the winner does not depend on how changes were batched or repeated. Each
-    task reduces its own rows first, so a key with very many changes is no burden on the shuffle.
+    The order is total, so the winner does not depend on how changes were batched or repeated. Spark
+    keeps each task's own winners before the shuffle, so a key with very many changes is no burden.
     """
     ranking = [*order_by, *(name for name in changes.columns if name not in (*key, *order_by))]
-    winners = changes.groupBy(*map(quote_name, key)).agg(F.max(F.struct(*map(quote_name, ranking))).alias("__winner"))
-    return winners.select(*map(quote_name, key), "__winner.*").select(*map(quote_name, changes.columns))
+    greatest_first = Window.partitionBy(*map(column, key)).orderBy(*(column(name).desc() for name in ranking))
+    return changes.withColumn("__rank", F.row_number().over(greatest_first)).where("__rank = 1").drop("__rank")
+
+
+def count_overtaken_keys(changes: DataFrame, key: Sequence[str], changed_at: str) -> DataFrame:
+    """Per ``item_name``: its ``changed_keys``, and how many of them a lesser item had a newer change for.
+
+    A key is reduced to one row per item first, which bounds its window however often it changes.
+    """
+    keyed = changes.dropna(subset=[quote_name(name) for name in key])
+    newest = keyed.groupBy("item_name", *map(column, key)).agg(F.max(column(changed_at)).alias("__newest"))
+    newest_so_far = F.max("__newest").over(Window.partitionBy(*map(column, key)).orderBy("item_name"))
+    return (
+        newest.withColumn("__overtaken", F.col("__newest") < newest_so_far)
+        .groupBy("item_name")
+        .agg(F.count("*").alias("changed_keys"), F.count_if("__overtaken").alias("overtaken_keys"))
+    )
+
+
+def without_repeats(rows: DataFrame, content: Sequence[str]) -> DataFrame:
+    """Any one row for each distinct content. On a stream, the state holds a digest per content and nothing else."""
+    return with_digest(rows, content).dropDuplicates(list(DIGEST)).drop(*DIGEST)
 
 
 def unseen_rows(offered: DataFrame, stored: DataFrame | None, lineage: Sequence[str], offered_count: int) -> DataFrame:

@@ -6,13 +6,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landfall.functions.sql_text import column, is_among
-from landfall.storage import materialize
-from landfall.tuning import BROADCAST_KEYS, LITERAL_NAMES, Limit
+from landfall.scratch import materialize
+from landfall.tuning import BROADCAST_BYTES, BROADCAST_KEYS, LITERAL_NAMES, Limit
 
 
-def broadcast_if_few(rows: DataFrame, row_bound: int, limit: Limit = BROADCAST_KEYS) -> DataFrame:
+def broadcast_if_few(rows: DataFrame, bound: int, limit: Limit = BROADCAST_KEYS) -> DataFrame:
     """Mark rows for broadcast if a counted upper bound allows it; otherwise they are shuffled as usual."""
-    return F.broadcast(rows) if row_bound <= limit.of(rows.sparkSession) else rows
+    return F.broadcast(rows) if bound <= limit.of(rows.sparkSession) else rows
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Like ``broadcast_if_few`` for rows of any width. They are measured as JSON, so they should be cached."""
+    size = rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
+    return broadcast_if_few(rows, size or 0, BROADCAST_BYTES)
 
 
 class NameFilter:

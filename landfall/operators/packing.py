@@ -19,9 +19,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landfall.operators.ordering import BLOCK, Ordering
+from landfall.scratch import materialize
 from landfall.shipping import ship_with_tasks
 from landfall.sources.tables import local_table
-from landfall.storage import materialize
 
 ship_with_tasks(__name__)
 
@@ -129,5 +129,5 @@ def _cut_block(block: pa.Table, entry: pa.Table, capacity: int) -> pa.Table:
         open_bytes += size
         run_numbers.append(run_no)
     by_run = block.append_column("run_no", pa.array(run_numbers)).group_by(["feed_id", "run_no"], use_threads=False)
-    runs = by_run.aggregate([("item_name", "min"), ("item_name", "max"), ("item_name", "count"), ("total_bytes", "sum")])
+    runs = by_run.aggregate([("item_name", "min"), ("item_name", "max"), ([], "count_all"), ("total_bytes", "sum")])
     return runs.rename_columns(["feed_id", "run_no", "first_item", "last_item", "item_count", "total_bytes"])

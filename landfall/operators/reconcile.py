@@ -2,20 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from landfall.functions.digests import DIGEST, with_digest
 from landfall.functions.sql_text import column, quote_name
 from landfall.operators.joins import NameFilter
 
-# to_json would otherwise cut times to milliseconds.
-_EXACT_JSON = {
-    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
-    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
-}
-
 
 def item_counts(landed: DataFrame, stored: DataFrame, logged: DataFrame) -> DataFrame:
     """Row counts before and after loading, for every ``item_name`` that is logged or stored.
@@ -40,16 +33,28 @@ def item_counts(landed: DataFrame, stored: DataFrame, logged: DataFrame) -> Data
     return counts.where("logged OR post_load_cnt > 0").withColumns({"cnt_diff": difference, "status": status})
 
 
+def item_totals(landed: DataFrame, stored: DataFrame, amount: str, unit: str) -> DataFrame:
+    """Per ``item_name`` and unit, the exact sum of an amount as ``landed_total`` and as ``stored_total``.
+
+    Only three columns are read, which makes this far cheaper than comparing rows.
+    """
+    totals = [
+        F.zeroifnull(F.sum(F.when(F.col(f"{side}_copies") == 1, column(amount)))).alias(f"{side}_total")
+        for side in ("landed", "stored")
+    ]
+    items = _sides(landed, stored).groupBy("item_name", column(unit)).agg(*totals)
+    return items.withColumn("balanced", F.col("landed_total") == F.col("stored_total"))
+
+
 def damaged_items(landed: DataFrame, stored: DataFrame, item: str = "item_name") -> DataFrame:
     """The landed items whose stored rows are not the same rows, each the same number of times.
 
     No row is shuffled: every task adds up the digests of landed rows and subtracts those of stored
     ones, and the sums of a sound item cancel out.
     """
-    digest = _digest(landed.columns)
-    signed = _sides(landed, stored).select(column(item), F.expr("landed_copies - stored_copies AS copies"), digest)
-    balance = signed.groupBy(column(item)).agg(F.max("copies").alias("sign"), _fingerprint(F.col("copies")))
-    return balance.where((F.col("sign") > 0) & F.exists("fingerprint", lambda total: total != 0)).select(column(item))
+    items = with_digest(_sides(landed, stored), landed.columns).groupBy(column(item))
+    balance = items.agg(F.max("landed_copies").alias("landed"), _fingerprint(F.expr("landed_copies - stored_copies")))
+    return balance.where((F.col("landed") > 0) & F.exists("fingerprint", lambda total: total != 0)).select(column(item))
 
 
 def row_differences(landed: DataFrame, stored: DataFrame, item: str = "item_name") -> DataFrame:
@@ -69,9 +74,9 @@ def redeliveries(landed: DataFrame) -> DataFrame:
     Rows travel as digests, and items are matched by grouping on a fingerprint, never pair by pair.
     """
     content = [name for name in landed.columns if name != "item_name"]
-    contents = landed.groupBy("item_name", _digest(content)).agg(F.count("*").alias("copies"))
+    contents = with_digest(landed, content).groupBy("item_name", *DIGEST).agg(F.count("*").alias("copies"))
     # After the grouping above, even the most repeated row is in a window once per item at most.
-    seen_before = F.col("item_name") > F.min("item_name").over(Window.partitionBy("digest"))
+    seen_before = F.col("item_name") > F.min("item_name").over(Window.partitionBy(*DIGEST))
     items = (
         contents.withColumn("seen", F.when(seen_before, F.col("copies")).otherwise(0))
         .groupBy("item_name")
@@ -88,12 +93,7 @@ def _sides(landed: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
-def _digest(names: Sequence[str]) -> Column:
-    """The SHA-256 of a row's values. JSON keeps them apart, and null apart from empty text."""
-    return F.unhex(F.sha2(F.to_json(F.struct(*map(quote_name, names)), _EXACT_JSON), 256)).alias("digest")
-
-
 def _fingerprint(copies: Column) -> Column:
-    """The row count and the sums of three 56-bit slices of the digests. Row order cannot change them."""
-    slices = (F.conv(F.hex(F.substring("digest", start, 7)), 16, 10).cast("decimal(17,0)") for start in (1, 8, 15))
-    return F.array(F.sum(copies), *(F.sum(value * copies) for value in slices)).alias("fingerprint")
+    """The row count and the exact sums of both halves of the digests. Row order cannot change them."""
+    sums = (F.sum(F.col(half).cast("decimal(19,0)") * copies) for half in DIGEST)
+    return F.array(F.sum(copies), *sums).alias("fingerprint")

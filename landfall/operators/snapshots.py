@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from landfall.functions.sql_text import column, quote_name
 from landfall.operators.joins import broadcast_if_few
 from landfall.operators.ordering import Ordering, preceding
-from landfall.storage import materialize
+from landfall.scratch import materialize
 
 
 def newest_items(extracts: DataFrame, count: int) -> list[str]:
@@ -21,6 +21,14 @@ def newest_items(extracts: DataFrame, count: int) -> list[str]:
     return [row.item_name for row in extracts.select("item_name").distinct().orderBy(F.desc("item_name")).take(count)]
 
 
+def ambiguous_keys(extracts: DataFrame, key: str, attributes: Sequence[str]) -> DataFrame:
+    """The keys that an extract lists with different attributes: ``item_name``, key, ``row_count, variants``."""
+    keyed = extracts.where(F.isnotnull(column(key)))
+    variants = keyed.groupBy("item_name", column(key), *map(column, attributes)).agg(F.count("*").alias("__rows"))
+    keys = variants.groupBy("item_name", column(key))
+    return keys.agg(F.sum("__rows").alias("row_count"), F.count("*").alias("variants")).where("variants > 1")
+
+
 def latest_changes(extracts: DataFrame, key: str, attributes: Sequence[str]) -> DataFrame:
     """The keys that the newest extract has ``inserted``, ``deleted`` or ``updated``, with ``changed_columns``.
 

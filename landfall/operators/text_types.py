@@ -16,27 +16,28 @@ _FILE = ["item_name", "file_name"]
 _FIELD = [*_FILE, "width", "position"]
 
 
-def infer_column_types(lines: DataFrame, separator: str) -> DataFrame:
+def first_lines(lines: DataFrame) -> DataFrame:
+    """``item_name, file_name, header``: each file's ``line_text`` with the least ``line_no``."""
+    return lines.groupBy(*_FILE).agg(F.min_by("line_text", "line_no").alias("header"))
+
+
+def infer_column_types(lines: DataFrame, headers: DataFrame, separator: str) -> DataFrame:
     """Per item and header name: how many values there are, the longest, and the type all of them fit.
 
-    ``lines`` has ``item_name, file_name, line_no, line_text``; a file's first line is its header.
+    ``lines`` has the ``item_name, file_name, line_text`` of all lines, the ``headers`` among them.
     Lines with another number of fields than their header do not count.
 
     Values are summed up by position before they meet the headers, so that no line is shuffled and a
     huge file is no hot key. The header's own fields are taken out of those sums afterwards.
     """
-    groups = (
-        _fields(lines, separator)
-        .groupBy(*_FIELD, _fitting_types(F.col("value")).alias("fits"), F.length("value").alias("length"))
-        .agg(F.count("*").alias("values"), F.min("line_no").alias("first_line"))
+    groups = _fields(lines, "line_text", separator).groupBy(*_FIELD, "fits", "length").count()
+    names = _fields(headers, "header", separator).withColumnsRenamed(
+        {"value": "column_name", "fits": "name_fits", "length": "name_length"}
     )
-    headers = lines.groupBy(*_FILE).agg(F.min(F.struct("line_no", "line_text")).alias("header"))
-    names = _fields(headers.select(*_FILE, "header.*"), separator)
-
-    values = F.coalesce(F.col("values") - (F.col("first_line") == F.col("line_no")).cast("long"), F.lit(0))
+    values = F.expr("coalesce(count - int(fits = name_fits AND length = name_length), 0)")
     columns = (
         names.join(groups, _FIELD, "left")
-        .groupBy("item_name", F.col("value").alias("column_name"))
+        .groupBy("item_name", "column_name")
         .agg(
             F.sum(values).alias("filled_values"),
             F.coalesce(F.max(F.when(values > 0, F.col("length"))), F.lit(0)).alias("max_length"),
@@ -47,17 +48,24 @@ def infer_column_types(lines: DataFrame, separator: str) -> DataFrame:
     return columns.withColumn("inferred_type", F.coalesce(*candidates, F.lit("string"))).drop("fits")
 
 
-def _fields(lines: DataFrame, separator: str) -> DataFrame:
-    split = lines.select(*_FILE, "line_no", split_fields(F.col("line_text"), separator).alias("fields"))
-    return split.select(
-        *_FILE, "line_no", F.size("fields").alias("width"), F.posexplode("fields").alias("position", "value")
-    ).where("value != ''")
+def _fields(lines: DataFrame, line: str, separator: str) -> DataFrame:
+    """Every non-empty field: its line's ``width``, its ``position``, ``value`` and ``length``, and what it ``fits``."""
+    value = F.col("value")
+    return (
+        lines.select(*_FILE, split_fields(F.col(line), separator).alias("fields"))
+        .withColumn("width", F.size("fields"))
+        .select(*_FILE, "width", F.posexplode("fields").alias("position", "value"))
+        .where(value != "")
+        .withColumns({"fits": _fitting_types(value), "length": F.length(value)})
+    )
 
 
 def _fitting_types(value: Column) -> Column:
     return (
-        F.when(value.rlike(r"\A-?[0-9]{1,18}\z"), _BIGINT | _DOUBLE)
-        .when(value.rlike(r"\A-?[0-9]+([.][0-9]+)?\z"), _DOUBLE)
+        # Numbers and dates start with '-' or a digit. Comparing spares all other text the patterns.
+        F.when(~value.between("-", ":"), 0)
+        .when(value.rlike(r"\A-?[0-9]{1,18}+\z"), _BIGINT | _DOUBLE)
+        .when(value.rlike(r"\A-?[0-9]++([.][0-9]++)?\z"), _DOUBLE)
         .when(F.isnotnull(parse_date(value, ISO_DATE)), _DATE)
         .otherwise(0)
     )

@@ -32,6 +32,11 @@ def compact_target(spark: SparkSession, config: FeedLike, file_bytes: int = FILE
     return compact_table(Loader(spark, parse_feed(config)).target, file_bytes)
 
 
+def compact_log(spark: SparkSession, config: FeedLike, file_bytes: int = FILE_BYTES) -> Compaction:
+    """Compact a feed's load log, which gains a file with every run. No feed of that log may run meanwhile."""
+    return compact_table(Loader(spark, parse_feed(config)).require_log().table, file_bytes)
+
+
 def compact_table(table: Table, file_bytes: int = FILE_BYTES) -> Compaction:
     """Rewrite the partitions that have more files than their size needs; the others are left alone.
 

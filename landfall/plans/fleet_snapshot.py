@@ -20,7 +20,8 @@ from landfall.sources.tables import local_table, table_path
 # Where in a config each text column of ``feed_configs`` comes from.
 _SETTINGS = {
     **{name: ("extracts", name) for name in ("src_system", "src_database", "src_table", "src_format", "src_path")},
-    **{name: ("extracts", name) for name in ("read_max", "read_after_checkpoint", "deep_clone")},
+    **{name: ("extracts", name) for name in ("read_max", "read_after_checkpoint", "read_whole_path", "deep_clone")},
+    **{name: ("extracts", "checkpoint_info", name) for name in ("floor", "no_floor")},
     **{name: ("loads", name) for name in ("tgt_catalog", "tgt_schema", "tgt_table", "tgt_table_type", "tgt_location")},
     "load_mode": ("loads", "load_params", "mode"),
     "load_format": ("loads", "load_params", "format"),

@@ -5,17 +5,19 @@ from __future__ import annotations
 from collections.abc import Iterable
 from concurrent.futures import Future, ThreadPoolExecutor, wait
 from dataclasses import replace
+from itertools import islice, takewhile
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from landfall.config import Feed, FeedLike, Selection, parse_feed
-from landfall.errors import FeedsFailedError
+from landfall.errors import ConfigError, FeedsFailedError
 from landfall.plans.clone import clone_table
 from landfall.plans.loader import Loader
-from landfall.results import LoadResult
+from landfall.results import LoadResult, Outcome
+from landfall.scratch import Scratch
 from landfall.sinks.keyed import KeyedTable
-from landfall.sources.batch import Batch, Caches
+from landfall.sources.batch import Batch
 
 
 def run_feed(spark: SparkSession, config: FeedLike) -> LoadResult:
@@ -30,11 +32,25 @@ def run_feed(spark: SparkSession, config: FeedLike) -> LoadResult:
     if selection is Selection.CLONE:
         return loader.finish(clone_table(loader.feed.source.table, loader.target))
     if selection is Selection.SNAPSHOT:
-        with Caches() as caches:
-            return loader.finish(loader.load(loader.reader.read_whole(caches), caches))
+        with Scratch() as scratch:
+            return loader.finish(loader.load(loader.reader.read_whole(scratch), scratch))
     return load_due_items(loader)
 
 
+def catch_up_feed(spark: SparkSession, config: FeedLike) -> list[LoadResult]:
+    """Run an incremental feed until nothing is due, and return the runs that wrote something.
+
+    With ``max_batch_bytes``, a long backlog is worked off in bounded runs. Each moves the
+    checkpoint, so a failure costs one run's work rather than the whole backlog's.
+    """
+    feed, results = parse_feed(config), []
+    if feed.source.selection is not Selection.INCREMENTAL:
+        raise ConfigError("Only an incremental feed has a backlog to catch up on")
+    while (result := run_feed(spark, feed)).outcome is Outcome.WRITTEN:
+        results.append(result)
+    return results
+
+
 def run_feeds(spark: SparkSession, configs: Iterable[FeedLike], max_parallel: int = 8) -> list[LoadResult]:
     """Run several feeds side by side, and return their results in the order given.
 
@@ -61,8 +77,8 @@ def run_feeds(spark: SparkSession, configs: Iterable[FeedLike], max_parallel: in
 def load_rows(config: FeedLike, rows: DataFrame) -> LoadResult:
     """Load rows from elsewhere, such as a table being migrated, as the feed would. Nothing is logged."""
     loader = Loader(rows.sparkSession, parse_feed(config)).prepare()
-    with Caches() as caches:
-        return loader.load(Batch.whole(rows), caches)
+    with Scratch() as scratch:
+        return loader.load(Batch.whole(rows), scratch)
 
 
 def read_target(spark: SparkSession, config: FeedLike) -> DataFrame:
@@ -73,15 +89,19 @@ def read_target(spark: SparkSession, config: FeedLike) -> DataFrame:
 
 
 def load_due_items(loader: Loader, replacing: Column | None = None) -> LoadResult:
-    """Load and log the newest item, or those after the checkpoint as far as ``max_batch_bytes`` allows."""
+    """Load and log the newest item, or those after the checkpoint as far as ``max_batch_bytes`` allows.
+
+    An incremental run stops before an item that is not ready, so that the checkpoint does not pass it.
+    """
     source, folder = loader.feed.source, loader.reader.folder
     if source.selection is Selection.NEWEST:
-        return loader.finish(loader.load_items(folder.require_items()[-1:], replacing))
+        newest = islice(filter(folder.is_ready, reversed(folder.require_items())), 1)
+        return loader.finish(loader.load_items(list(newest), replacing))
     checkpoint = loader.require_log().checkpoint()
-    items = folder.items_after(checkpoint)
+    items = takewhile(folder.is_ready, folder.items_after(checkpoint))
     if source.max_batch_bytes is not None:
         items = folder.leading_items(items, source.max_batch_bytes)
-    return loader.finish(replace(loader.load_items(items, replacing), resumed_after=checkpoint))
+    return loader.finish(replace(loader.load_items(list(items), replacing), resumed_after=checkpoint))
 
 
 def _shared_state(feed: Feed) -> set:

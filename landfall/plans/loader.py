@@ -20,11 +20,12 @@ from landfall.operators.changes import unseen_rows
 from landfall.operators.screening import ScreenedRows, Tally, screen
 from landfall.plans.schema_guard import SchemaGuard
 from landfall.results import ItemCounts, LoadResult, Outcome, new_load_id
+from landfall.scratch import Scratch
 from landfall.sinks.counted import CountedWriter
 from landfall.sinks.keyed import KeyedTable
 from landfall.sinks.load_log import LoadLog
 from landfall.sinks.table import Table
-from landfall.sources.batch import BLANK, PROBLEM, RAW_LINE, Batch, Caches, Reader
+from landfall.sources.batch import BLANK, PROBLEM, RAW_LINE, Batch, Reader
 from landfall.sources.formats import open_reader
 
 
@@ -58,8 +59,10 @@ class Loader:
             raise ConfigError("This job needs a load log; set extracts.checkpoint_info")
         return self.log
 
-    def prepare(self) -> Loader:
+    def prepare(self, streaming: bool = False) -> Loader:
         """Refuse a run that cannot end well before it reads anything, and look at the tables afresh."""
+        if self.feed.source.drop_repeats and not streaming:
+            raise ConfigError("drop_repeats needs a stream's state; for other runs use load_params.skip_seen_rows")
         location, source_path = self.feed.target.location, self.feed.source.path
         if location and source_path and storage.overlap(self.spark, location, source_path):
             raise LocationOverlapError(f"The target location {location} overlaps the source path {source_path}")
@@ -74,14 +77,14 @@ class Loader:
         """Read and load the given items of the landing folder."""
         if not items:
             return LoadResult(Outcome.IDLE)
-        with Caches() as caches:
-            batch = self.reader.read(items[-1:] if self.feed.target.overwrite_schema else items, caches)
-            return self.load(batch, caches, items=items, replacing=replacing)
+        with Scratch() as scratch:
+            batch = self.reader.read(items[-1:] if self.feed.target.overwrite_schema else items, scratch)
+            return self.load(batch, scratch, items=items, replacing=replacing)
 
     def load(
         self,
         batch: Batch,
-        caches: Caches,
+        scratch: Scratch,
         *,
         items: Sequence[str] = (),
         replacing: Column | None = None,
@@ -105,15 +108,13 @@ class Loader:
         if refusal:
             items, batch = [item for item in items if item < refusal.item], batch.before_deviation()
         screened = self._screen(batch)
-        if batch.costly:
-            screened = ScreenedRows(caches.hold(screened.rows))
         tally = screened.tally(batch.item)
         if tally.rejected.total() and not self.quarantine:
             raise BadLinesError(f"{tally.rejected.total()} lines are unfit; set loads.quarantine to keep them aside")
 
         names = sorted({*items, *tally.read}) if batch.lineage else [None]
         writer = CountedWriter(self.feed.source.lineage, names, replacing)
-        loaded = self._write_target(writer, batch, self._stamped(screened.accepted(), load_id), tally.accepted, caches)
+        loaded = self._write_target(writer, batch, self._stamped(screened.accepted(), load_id), tally.accepted, scratch)
         quarantined = Counter()
         if self.quarantine:
             write = writer.redefine if mode is Mode.OVERWRITE else writer.append
@@ -161,7 +162,7 @@ class Loader:
         return rows.withColumn(name, F.lit(load_id))
 
     def _write_target(
-        self, writer: CountedWriter, batch: Batch, rows: DataFrame, accepted: Counter, caches: Caches
+        self, writer: CountedWriter, batch: Batch, rows: DataFrame, accepted: Counter, scratch: Scratch
     ) -> Counter:
         """Write in the configured mode. Returns the rows loaded per item."""
         settings = self.feed.target
@@ -172,7 +173,7 @@ class Loader:
             lineage = [*batch.lineage, *([self.feed.source.lineage.load] if settings.stamp_load_id else [])]
 
             def unseen(stored: DataFrame | None) -> DataFrame:
-                return caches.hold(unseen_rows(rows, stored, lineage, accepted.total()))
+                return scratch.cache(unseen_rows(rows, stored, lineage, accepted.total()))
 
             return writer.append_derived(self.target, rows.schema, unseen)
         if settings.mode is Mode.OVERWRITE:

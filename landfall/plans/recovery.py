@@ -18,8 +18,8 @@ from landfall.operators.reconcile import damaged_items
 from landfall.plans.load import load_due_items
 from landfall.plans.loader import Loader
 from landfall.results import LoadResult
-from landfall.sources.batch import Caches
-from landfall.storage import materialize
+from landfall.scratch import Scratch
+from landfall.scratch import materialize
 
 
 def restart_feed(spark: SparkSession, config: FeedLike) -> LoadResult:
@@ -38,10 +38,10 @@ def backfill_late_items(spark: SparkSession, config: FeedLike) -> LoadResult:
     checkpoint it stays where it is.
     """
     loader = _loader(spark, config)
-    log = loader.require_log()
+    log, folder = loader.require_log(), loader.reader.folder
     checkpoint = log.checkpoint()
-    passed = [item for item in loader.reader.folder.items_after(log.settings.floor) if item < checkpoint]
-    late = sorted(set(passed) - set(log.logged_among(passed)))
+    passed = [item for item in folder.items_after(log.settings.floor) if item < checkpoint]
+    late = sorted(filter(folder.is_ready, set(passed) - set(log.logged_among(passed))))
     return loader.finish(loader.load_items(late, replacing=F.lit(True)))
 
 
@@ -54,8 +54,8 @@ def repair_items(spark: SparkSession, config: FeedLike) -> LoadResult:
     items = loader.require_log().logged_among(loader.reader.folder.items())
     if items and loader.target.exists():
         item = loader.feed.source.lineage.item
-        with Caches() as caches:
-            landed = loader.accepted_rows(loader.reader.read(items, caches))
+        with Scratch() as scratch:
+            landed = loader.accepted_rows(loader.reader.read(items, scratch))
             stored = loader.target.read().where(is_among(item, items))
             items = sorted(row[0] for row in damaged_items(landed, stored, item).collect())
     return loader.load_items(items, replacing=F.lit(True))

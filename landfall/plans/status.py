@@ -9,9 +9,10 @@ from landfall.config import FeedLike, parse_feed
 from landfall.functions.layouts import column_list, drift_verdict
 from landfall.functions.sql_text import column
 from landfall.plans.loader import Loader
-from landfall.sources.batch import Batch, Caches, Layout
+from landfall.scratch import Scratch
+from landfall.scratch import materialize
+from landfall.sources.batch import Batch, Layout
 from landfall.sources.tables import local_table
-from landfall.storage import materialize
 
 
 def item_status(spark: SparkSession, config: FeedLike) -> DataFrame:
@@ -37,8 +38,8 @@ def item_status(spark: SparkSession, config: FeedLike) -> DataFrame:
     if loader.target.exists():
         item = column(loader.feed.source.lineage.item)
         facts.append(loader.target.read().select(item.alias("item_name"), F.lit(True).alias("stored")))
-    with Caches() as caches:
-        batch = loader.reader.read(items, caches) if items else None
+    with Scratch() as scratch:
+        batch = loader.reader.read(items, scratch) if items else None
         if batch and batch.file_layouts:
             verdict = drift_verdict(_expected_columns(loader, batch), F.col("columns"))
             drifted = batch.file_layouts().withColumn("verdict", verdict).where("verdict != 'ok'")

@@ -78,7 +78,8 @@ def file_size_forecast(spark: SparkSession, data_dir: str, new_from: datetime =
         "*", "log1p(greatest(size_bytes, 0)) AS log_size", "weekday(modified_at) >= 5 AS weekend"
     )
     is_new = F.col("modified_at") >= utc_time(new_from)
-    histogram = files.where(~is_new).groupBy("src_path", "weekend", F.expr(f"round(log_size * {_STEPS}) AS step")).count()
+    step = F.round(F.col("log_size") * _STEPS).alias("step")
+    histogram = files.where(~is_new).groupBy("src_path", "weekend", step).count()
     kind_of_day = Window.partitionBy("src_path", "weekend")
     shares = histogram.withColumns(
         {"up_to": F.sum("count").over(kind_of_day.orderBy("step")), "half": F.sum("count").over(kind_of_day) / 2}

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from landfall.functions.layouts import differing_positions, drift_verdict
-from landfall.operators.ordering import preceding
+from landfall.operators.ordering import Ordering, preceding
 from landfall.reports.fleet import Fleet, is_true, target_name
+from landfall.scratch import materialize
 
 
 def schema_drift_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,27 +62,47 @@ def schema_drift_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 def schema_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each folder's layouts over time, as runs of consecutive items whose first files have the same columns."""
     fleet = Fleet(spark, data_dir)
-    items = (
+    runs = (
         fleet.files.where("file_columns IS NOT NULL")
         .groupBy("src_path", "item_name")
         .agg(F.min_by("file_columns", "file_path").alias("layout"))
+        .selectExpr("*", "item_name AS last_item", "1 AS item_count")
     )
-    # The greatest of the earlier (name, layout) pairs is that of the item just before.
-    items = preceding(items, ["src_path"], fleet.name_order, before=(F.max, F.struct("item_name", "layout")))
+    by_name = fleet.name_order
+    if by_name.block is not None:
+        runs = materialize(_joined_within_blocks(runs, by_name.block), "layout_runs")
+        by_name = Ordering.of(runs, "item_name")
+    # The greatest of the earlier (name, layout) pairs is that of the run just before.
+    runs = preceding(runs, ["src_path"], by_name, before=(F.max, F.struct("item_name", "layout")))
     change = F.when(F.isnull("before"), "first").otherwise(drift_verdict(F.col("before.layout"), F.col("layout")))
-    items = items.select(
-        "src_path", "item_name", F.size("layout").alias("column_count"), F.nullif(change, F.lit("ok")).alias("change")
-    )
+    runs = runs.withColumns({"column_count": F.size("layout"), "change": F.nullif(change, F.lit("ok"))})
     starts = F.isnotnull("change").cast("long")
-    items = preceding(items, ["src_path"], fleet.name_order, started=(F.sum, starts))
-    return items.groupBy("src_path", (F.zeroifnull("started") + starts).alias("version_no")).agg(
+    runs = preceding(runs, ["src_path"], by_name, started=(F.sum, starts))
+    return runs.groupBy("src_path", (F.zeroifnull("started") + starts).alias("version_no")).agg(
         F.min("item_name").alias("first_item"),
-        F.max("item_name").alias("last_item"),
-        F.count("*").alias("item_count"),
+        F.max("last_item").alias("last_item"),
+        F.sum("item_count").alias("item_count"),
         F.max("column_count").alias("column_count"),
         F.max("change").alias("change_type"),
     )
 
 
+def _joined_within_blocks(items: DataFrame, block: Column) -> DataFrame:
+    """Neighbouring items of one block and layout as one run. Layouts seldom change, so this leaves few rows."""
+    in_block = Window.partitionBy("src_path", "block").orderBy("item_name")
+    return (
+        items.withColumn("block", block)
+        .withColumn("starts", ~F.lag("layout").over(in_block).eqNullSafe(F.col("layout")))
+        .withColumn("run", F.count_if("starts").over(in_block))
+        .groupBy("src_path", "block", "run")
+        .agg(
+            F.min("item_name").alias("item_name"),
+            F.max("item_name").alias("last_item"),
+            F.count("*").alias("item_count"),
+            F.any_value("layout").alias("layout"),
+        )
+    )
+
+
 def _feeds_with_targets(fleet: Fleet) -> DataFrame:
     return fleet.feeds.join(fleet.catalog.where("table_columns IS NOT NULL"), target_name() == F.col("object_name"))

@@ -19,8 +19,13 @@ from landfall.operators.ordering import Ordering
 from landfall.sources.tables import read_table
 from landfall.tuning import BROADCAST_FEEDS
 
+# Columns of ``feed_configs`` that may be left out if no feed sets them.
+_OPTIONAL_SETTINGS = ("read_whole_path", "floor", "no_floor")
+
 
 class Fleet:
+    """The tables of one snapshot, and the steps that several reports share."""
+
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
         self.data_dir = data_dir
@@ -28,7 +33,9 @@ class Fleet:
     @cached_property
     def feeds(self) -> DataFrame:
         """The configs, each with the ``table_name`` under which it logs."""
-        return read_table(self.spark, self.data_dir, "feed_configs").withColumn("table_name", F.upper("src_table"))
+        configs = read_table(self.spark, self.data_dir, "feed_configs")
+        unset = {name: F.lit(None).cast("string") for name in _OPTIONAL_SETTINGS if name not in configs.columns}
+        return configs.withColumns({**unset, "table_name": F.upper("src_table")})
 
     @cached_property
     def files(self) -> DataFrame:
@@ -59,9 +66,13 @@ class Fleet:
         logged = self.log.groupBy("table_name").agg(
             F.max("file_name").alias("greatest_logged"), F.max("loaded_at").alias("last_loaded_at")
         )
-        floor = floor_name(F.col("src_table"))
-        newest_only = F.when(is_table_format(), "snapshot").otherwise("newest")
-        selection = F.when(is_true("read_max"), newest_only).when(~is_table_format(), "incremental")
+        floor = F.when(is_true("no_floor"), "").when(F.col("floor") != "", F.col("floor"))
+        floor = floor.otherwise(floor_name(F.col("src_table")))
+        selection = (
+            F.when(is_true("read_whole_path") | (is_true("read_max") & is_table_format()), "snapshot")
+            .when(is_true("read_max"), "newest")
+            .when(~is_table_format(), "incremental")
+        )
         return self.feeds.join(logged, "table_name", "left").withColumns(
             {
                 "floor": floor,
@@ -83,9 +94,9 @@ class Fleet:
         return as_items(self.files_of(self.incremental_feeds()).where("item_name > checkpoint_name"), "feed_id")
 
     def logged_items(self) -> DataFrame:
-        """``table_name, item_name`` of everything logged, once, and when it was ``first_loaded_at``."""
+        """``table_name, item_name`` of everything logged, once, with ``first_loaded_at`` and ``last_loaded_at``."""
         items = self.log.groupBy("table_name", F.col("file_name").alias("item_name"))
-        return items.agg(F.min("loaded_at").alias("first_loaded_at"))
+        return items.agg(F.min("loaded_at").alias("first_loaded_at"), F.max("loaded_at").alias("last_loaded_at"))
 
 
 def as_items(files: DataFrame, *keys: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.functions.text import clean_code
-from landfall.operators.snapshots import latest_changes, version_history
+from landfall.operators.snapshots import ambiguous_keys, latest_changes, version_history
 from landfall.operators.transforms import apply_transforms, parse_transforms
 from landfall.sources.tables import read_table
 from landfall.workspace import Workspace
@@ -23,6 +23,11 @@ def remove_spaces(spark: SparkSession, data_dir: str) -> DataFrame:
     return apply_transforms(read_table(spark, data_dir, "landed_materials"), parse_transforms(REMOVE_SPACES))
 
 
+def conflicting_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The materials that one extract lists in several versions, of which a merge or a history keeps only one."""
+    return ambiguous_keys(_extracts(spark, data_dir), KEY, ATTRIBUTES)
+
+
 def snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The materials that the newest extract inserts, updates or deletes, compared with the one before."""
     return latest_changes(_extracts(spark, data_dir), KEY, ATTRIBUTES)

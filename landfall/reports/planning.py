@@ -54,13 +54,14 @@ def config_preflight(spark: SparkSession, data_dir: str) -> DataFrame:
 
     external = is_one_of("tgt_table_type", "external")
     source, location = (F.expr(f"trim(TRAILING '/' FROM {path}) || '/'") for path in ("src_path", "tgt_location"))
+    newest, whole, after_checkpoint = map(is_true, ("read_max", "read_whole_path", "read_after_checkpoint"))
     problems = {
         "location_overlap": external & (source.startswith(location) | location.startswith(source)),
-        "flag_conflict": F.when(is_true("read_max"), is_true("read_after_checkpoint")).otherwise(is_table_format()),
+        "flag_conflict": (newest & whole) | F.when(newest | whole, after_checkpoint).otherwise(is_table_format()),
         "empty_source": F.isnull("has_files"),
         "schema_not_found": F.isnull("object_name"),
         "bad_mode": ~is_one_of("load_mode", *MODES),
-        "unknown_transform": F.exists("transforms.transform_name", lambda name: name.isNull() | ~name.isin(*TRANSFORMS)),
+        "unknown_transform": F.exists("transforms.transform_name", _is_unknown_transform),
     }
     incomplete = _any_unset(*_REQUIRED_SETTINGS) | (external & _any_unset("tgt_location"))
     found = F.array_compact(F.array(*(F.when(holds, problem) for problem, holds in problems.items())))
@@ -94,5 +95,30 @@ def catch_up_runs(spark: SparkSession, data_dir: str, run_bytes: int = RUN_BYTES
     return pack_runs(fleet.pending_items().select("feed_id", "item_name", "total_bytes"), fleet.name_order, run_bytes)
 
 
+def unclaimed_objects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What no config accounts for: a ``folder`` that no feed reads, a ``table`` that none writes, a ``log`` key.
+
+    The first is data that never gets loaded, the others are what retired or misspelled feeds left.
+    ``entries`` counts the files or log rows, and ``last_active_at`` is the time of the latest.
+    """
+    fleet = Fleet(spark, data_dir)
+
+    def unclaimed(kind: str, objects: DataFrame, claim: Column) -> DataFrame:
+        summary = objects.toDF("name", "at").groupBy(F.lit(kind).alias("kind"), "name")
+        summary = summary.agg(F.count("*").alias("entries"), F.max("at").alias("last_active_at"))
+        return summary.join(fleet.per_feed(fleet.feeds), F.col("name") == claim, "left_anti")
+
+    tables = fleet.catalog.where("object_kind != 'schema'").selectExpr("object_name", "CAST(NULL AS timestamp_ntz)")
+    return (
+        unclaimed("folder", fleet.files.select("src_path", "modified_at"), F.col("src_path"))
+        .union(unclaimed("table", tables, target_name()))
+        .union(unclaimed("log", fleet.log.select("table_name", "loaded_at"), F.col("table_name")))
+    )
+
+
+def _is_unknown_transform(name: Column) -> Column:
+    return name.isNull() | ~name.isin(*TRANSFORMS)
+
+
 def _any_unset(*settings: str) -> Column:
     return reduce(or_, (F.expr(f"coalesce({setting}, '') = ''") for setting in settings))

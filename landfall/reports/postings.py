@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.operators import profiling, reconcile
+from landfall.operators.changes import count_overtaken_keys
 from landfall.operators.joins import NameFilter
 from landfall.operators.transforms import apply_transforms, parse_transforms
 from landfall.plans.load import run_feed
@@ -94,11 +95,14 @@ def count_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile.item_counts(landed, stored, _logged_items(log))
 
 
+def control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed against stored amounts per logged delivery and currency: the sums that accountants sign off."""
+    return reconcile.item_totals(*_logged_rows(spark, data_dir), amount="amount", unit="currency")
+
+
 def row_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of logged deliveries that are stored more or less often than they landed. It finds edits too."""
-    landed, stored, log = read_tables(spark, data_dir, "landed_postings", "stored_postings", "load_log")
-    logged = NameFilter(_logged_items(log))
-    return reconcile.row_differences(logged.keep(landed, "item_name"), logged.keep(stored, "item_name"))
+    return reconcile.row_differences(*_logged_rows(spark, data_dir))
 
 
 def redelivered_items(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,5 +110,20 @@ def redelivered_items(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile.redeliveries(read_table(spark, data_dir, "landed_postings"))
 
 
+def overtaken_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per delivery, the keys whose change is older than one delivered before it.
+
+    If there are any, a merge must rank changes by their time; letting the last delivery win would undo newer ones.
+    """
+    return count_overtaken_keys(read_table(spark, data_dir, "landed_postings"), KEY, "changed_at")
+
+
+def _logged_rows(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The landed and the stored rows of the logged deliveries."""
+    landed, stored, log = read_tables(spark, data_dir, "landed_postings", "stored_postings", "load_log")
+    logged = NameFilter(_logged_items(log))
+    return logged.keep(landed, "item_name"), logged.keep(stored, "item_name")
+
+
 def _logged_items(log: DataFrame) -> DataFrame:
     return log.where("table_name = 'POSTINGS'").selectExpr("file_name AS item_name")

@@ -24,6 +24,41 @@ def skipped_items(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def stray_checkpoints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The names, ``landed`` or ``logged``, that sort above the next regular deliveries of an incremental feed.
+
+    Once such a name is logged it is the checkpoint, and the feed goes on running without loading
+    anything. One that has only landed can still be taken away; a logged one needs a rollback.
+    """
+    fleet = Fleet(spark, data_dir)
+    next_day = fleet.files.agg(F.expr("string(date(max(modified_at)) + 1)")).scalar()
+    next_name = F.concat(F.lower("src_table"), F.lit("_"), next_day).alias("next_name")
+    feeds = fleet.incremental_feeds().select("feed_id", "src_path", "table_name", next_name)
+    landed = fleet.files_of(feeds).selectExpr("feed_id", "next_name", "item_name", "false AS in_log")
+    logged = fleet.log.join(fleet.per_feed(feeds), "table_name").selectExpr("feed_id", "next_name", "file_name", "true")
+    return (
+        landed.union(logged)
+        .where("item_name >= next_name")
+        .groupBy("feed_id", "item_name")
+        .agg(F.expr("bool_or(NOT in_log) AS landed"), F.expr("bool_or(in_log) AS logged"))
+    )
+
+
+def items_changed_after_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The items in which a file arrived after their last load, so that the target may hold only part of them.
+
+    Such an item was read while it was being delivered, or was sent again under the same name. A
+    repair loads it anew, and a ``ready_marker`` prevents the first case.
+    """
+    fleet = Fleet(spark, data_dir)
+    return (
+        as_items(fleet.files_of(fleet.feeds), "feed_id", "table_name")
+        .join(fleet.logged_items(), ["table_name", "item_name"])
+        .where("arrived_at > last_loaded_at")
+        .select("feed_id", "item_name", "last_loaded_at", "arrived_at", "file_count", "total_bytes")
+    )
+
+
 def feed_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each incremental feed is behind: its pending items, their size, the oldest and its last load."""
     fleet = Fleet(spark, data_dir)

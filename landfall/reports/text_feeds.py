@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from landfall.operators.json_fields import field_census
-from landfall.operators.text_types import infer_column_types
+from landfall.operators.text_types import first_lines, infer_column_types
 from landfall.sources.tables import read_table
 
 
 def csv_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type that each column of each partner delivery would be given, to show where types would drift."""
-    return infer_column_types(read_table(spark, data_dir, "landed_partner_lines"), separator="|")
+    lines = read_table(spark, data_dir, "landed_partner_lines")
+    return infer_column_types(lines, first_lines(lines), separator="|")
 
 
 def json_field_census(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,11 @@
-"""A Spark session with the settings that loads rely on, for callers that do not bring their own."""
+"""A Spark session for callers that do not bring their own, and settings that hold for one step only."""
 
 from __future__ import annotations
 
+import threading
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 _SETTINGS = {
@@ -13,8 +17,24 @@ _SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_SETTINGS_LOCK = threading.RLock()
+
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """The active session, or a new one. Without a ``master``, that of ``spark-submit`` applies."""
     builder = SparkSession.builder.appName("landfall").config(map={**_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+@contextmanager
+def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change settings that Spark takes from the session only, and put them back. Threads that do so take turns."""
+    with _SETTINGS_LOCK:
+        before = {key: spark.conf.get(key) for key in settings}
+        try:
+            for key, value in settings.items():
+                spark.conf.set(key, value)
+            yield
+        finally:
+            for key, value in before.items():
+                spark.conf.set(key, value)

@@ -11,8 +11,8 @@ import re
 import threading
 import uuid
 from collections import Counter, defaultdict
-from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager, nullcontext
+from collections.abc import Iterable, Mapping, Sequence
+from contextlib import AbstractContextManager, nullcontext
 from dataclasses import dataclass, field
 from itertools import takewhile
 from typing import NamedTuple
@@ -26,13 +26,13 @@ from landfall import storage
 from landfall.config import TableName
 from landfall.errors import CountMismatchError, DatabaseNotFoundError, TableLayoutError
 from landfall.functions.sql_text import column, quote_name, quote_text
+from landfall.session import temporary_settings
 
 _UNKNOWN_CATALOG = ("CATALOG_NOT_FOUND", "REQUIRES_SINGLE_PART_NAMESPACE")
 _REWRITE_SUFFIX = re.compile(r"\.rewrite-[0-9a-f]{32}$")
 
 # Two jobs that write one folder at once break each other's commit, so threads take turns per table.
 _TABLE_LOCKS = defaultdict(threading.RLock)
-_OVERWRITE_MODE_LOCK = threading.Lock()
 
 
 class Description(NamedTuple):
@@ -250,17 +250,8 @@ class Table:
         if home != location and storage.exists(self.spark, home):
             raise TableLayoutError(f"{self.name} cannot be redefined until its superseded folder {home} is cleared")
 
-    @contextmanager
-    def _overwrite_mode(self, mode: str) -> Iterator[None]:
-        """Inserts into catalog tables take this setting from the session only, not from the writer."""
-        key = "spark.sql.sources.partitionOverwriteMode"
-        with _OVERWRITE_MODE_LOCK:
-            before = self.spark.conf.get(key)
-            self.spark.conf.set(key, mode)
-            try:
-                yield
-            finally:
-                self.spark.conf.set(key, before)
+    def _overwrite_mode(self, mode: str) -> AbstractContextManager:
+        return temporary_settings(self.spark, {"spark.sql.sources.partitionOverwriteMode": mode})
 
 
 def clustered(rows: DataFrame, partition_columns: Sequence[str]) -> DataFrame:

@@ -4,18 +4,24 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping, Sequence
-from contextlib import ExitStack
 from dataclasses import dataclass, replace
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import DataType, StructType
 
 from landfall.config import Source
+from landfall.errors import ConfigError
+from landfall.functions.items import item_of_path
 from landfall.functions.sql_text import column
+from landfall.scratch import Scratch
 from landfall.sources.landing import LandingFolder
 
+# Scanned rows carry the path of their file below the landing folder, until they are decoded.
+PATH = "__path"
+
 # Readers that check lines add these two columns: why a line is unfit (null if it is fit), and its text.
 PROBLEM = "__problem"
 RAW_LINE = "__raw_line"
@@ -39,45 +45,48 @@ class Layout:
     def of(cls, schema: StructType, item: str | None = None) -> Layout:
         return cls(tuple((field.name, field.dataType.simpleString()) for field in schema), item)
 
+    @property
+    def names(self) -> list[str]:
+        return [name for name, _ in self.columns]
+
 
 @dataclass(frozen=True)
 class Batch:
-    """Rows to be loaded together.
+    """Rows to be loaded together. Its columns are known, and can be refused, before any row is parsed.
 
-    ``rows`` holds the ``lineage`` columns, the first of which is the item, and the data columns of
-    ``layout``. ``deviation`` is the first layout in the batch that differs from it. A batch without
-    lineage is one undivided whole. ``costly`` rows are worth caching between passes. Where files can
+    ``deviation`` is the first layout in the batch that differs from ``layout``. The first of the
+    ``lineage`` columns is the item; a batch without lineage is one undivided whole. Where files can
     differ, ``file_layouts`` gives ``item_name, file_name, columns`` for all of them.
     """
 
-    rows: DataFrame
+    scanned: DataFrame
     layout: Layout
+    to_rows: Callable[[DataFrame], DataFrame] | None = None
     lineage: tuple[str, ...] = ()
     deviation: Layout | None = None
-    costly: bool = False
     file_layouts: Callable[[], DataFrame] | None = None
 
     @classmethod
     def whole(cls, rows: DataFrame) -> Batch:
         return cls(rows, Layout.of(rows.schema))
 
+    @classmethod
+    def nothing(cls, spark: SparkSession) -> Batch:
+        """What items without any content give: no rows, and no columns to judge them by."""
+        return cls.whole(spark.range(0).select())
+
+    @cached_property
+    def rows(self) -> DataFrame:
+        """The lineage columns, followed by the data columns of the layout."""
+        return self.scanned if self.to_rows is None else self.to_rows(self.scanned)
+
     @property
     def item(self) -> Column:
         return column(self.lineage[0]) if self.lineage else F.lit(None).cast("string")
 
     def before_deviation(self) -> Batch:
-        return replace(self, rows=self.rows.where(self.item < self.deviation.item), deviation=None)
-
-
-class Caches(ExitStack):
-    """Caches DataFrames for the length of a ``with`` block.
-
-    Their lineage is kept, so partitions that go down with an executor are computed again.
-    """
-
-    def hold(self, rows: DataFrame) -> DataFrame:
-        self.callback(rows.unpersist)
-        return rows.persist()
+        sound = self.scanned.where(item_of_path(F.col(PATH)) < self.deviation.item)
+        return replace(self, scanned=sound, deviation=None)
 
 
 class Reader(ABC):
@@ -94,20 +103,26 @@ class Reader(ABC):
         self.spark = folder.spark
 
     @abstractmethod
-    def read(self, items: Sequence[str], caches: Caches) -> Batch:
+    def read(self, items: Sequence[str], scratch: Scratch) -> Batch:
         """The given items, and no others, as one batch."""
 
     @abstractmethod
     def stream(self) -> DataFrame:
-        """The folder as a stream of scanned rows, with the item under its lineage name."""
+        """The folder as a stream of scanned rows, each with its ``PATH``."""
 
     @abstractmethod
-    def decode(self, scanned: DataFrame, caches: Caches) -> Batch:
+    def decode(self, scanned: DataFrame, scratch: Scratch) -> Batch:
         """One micro-batch of ``stream`` as a batch."""
 
-    def read_whole(self, caches: Caches) -> Batch:
+    def read_whole(self, scratch: Scratch) -> Batch:
         """Everything at the source path as one batch."""
-        return self.read(self.folder.require_items(), caches)
+        return self.read(self.folder.require_items(), scratch)
+
+    @staticmethod
+    def _refuse_clashes(names: Sequence[str], lineage: Sequence[str]) -> None:
+        clashes = {name.lower() for name in names} & {name.lower() for name in lineage}
+        if clashes:
+            raise ConfigError(f"The source has columns {sorted(clashes)} of its own; set extracts.lineage_prefix")
 
     def _stream_reader(self) -> DataStreamReader:
         """A reader whose micro-batches are bounded, so that a long backlog is worked off in steps."""

@@ -29,7 +29,7 @@ from landfall.functions.fields import field_at, split_fields, typed_field
 from landfall.functions.text import ascii_upper
 from landfall.operators.text_types import infer_column_types
 from landfall.sources.batch import BLANK, Batch, Layout
-from landfall.sources.lines import LineReader, NumberedLines, leading_layouts
+from landfall.sources.lines import LineReader, TextFiles, leading_layouts
 
 
 class DelimitedReader(LineReader):
@@ -37,90 +37,98 @@ class DelimitedReader(LineReader):
     def _separator(self) -> str:
         return self.source.option("sep") or self.source.option("delimiter") or ","
 
-    def _parse(self, text: NumberedLines) -> Batch:
+    @property
+    def _header_lines(self) -> int:
+        return int(self.source.flag("header"))
+
+    def _parse(self, text: TextFiles) -> Batch:
         by_name = self.source.option("matchColumns", "position") == "name"
-        if not self.source.flag("header") and (by_name or self.source.schema is None):
+        if not self._header_lines and (by_name or self.source.schema is None):
             raise ConfigError("Files without a header need extracts.src_schema and are matched by position")
         if self.source.schema is None:
             return self._as_headed(text)
         schema = T.StructType.fromDDL(self.source.schema)
         return self._by_name(text, schema) if by_name else self._by_position(text, schema)
 
-    def _by_position(self, text: NumberedLines, schema: T.StructType) -> Batch:
+    def _by_position(self, text: TextFiles, schema: T.StructType) -> Batch:
         """Declared columns in declared order. All lines below another header are unfit."""
-        wrong_header = (F.col("header") != self._separator.join(schema.names)) & self.source.flag("header")
-        lines = self._body(text, width=F.lit(len(schema)), wrong_header=wrong_header)
-        values, problem = self._convert(schema, range(len(schema)), F.col("wrong_header"))
-        return self._batch(lines, values, problem, [Layout.of(schema)])
-
-    def _by_name(self, text: NumberedLines, schema: T.StructType) -> Batch:
+        if self._header_lines:
+            lines = text.headed_lines(wrong_header=F.col("header") != self._separator.join(schema.names))
+        else:
+            lines = text.lines.withColumn("wrong_header", F.lit(False))
+        values, problem = self._convert(schema, range(len(schema)), len(schema), F.col("wrong_header"))
+        return self._batch(text, self._with_fields(lines), Layout.of(schema), values, problem)
+
+    def _by_name(self, text: TextFiles, schema: T.StructType) -> Batch:
         """Declared columns wherever each file's header has them, in any ASCII case; null if it lacks them."""
         names = self._split("header")
         folded = F.transform(names, ascii_upper)
         wanted = [ascii_upper(F.lit(name)) for name in schema.names]
-        lines = self._body(
-            text,
+        lines = text.headed_lines(
             width=F.size(names),
             places=F.array(*((F.array_position(folded, name) - 1).cast("int") for name in wanted)),
             labels=F.zip_with(names, folded, lambda name, key: F.when(~key.isin("", *wanted), name)),
         )
-        values, problem = self._convert(schema, [F.get("places", index) for index in range(len(schema))])
-        extras = self.source.option("extrasColumn")
-        if extras:
+        places = [F.get("places", index) for index in range(len(schema))]
+        values, problem = self._convert(schema, places, F.col("width"))
+        if extras := self.source.option("extrasColumn"):
             pairs = F.zip_with("labels", "fields", lambda name, value: F.concat(name, F.lit("="), _filled(value)))
             values.append(F.array_compact(pairs))
             schema = schema.add(extras, T.ArrayType(T.StringType()))
-        return self._batch(lines, values, problem, [Layout.of(schema)])
+        return self._batch(text, self._with_fields(lines), Layout.of(schema), values, problem)
 
-    def _as_headed(self, text: NumberedLines) -> Batch:
+    def _as_headed(self, text: TextFiles) -> Batch:
         """The columns that the first file's header names. Another header is a deviation of the batch."""
         names = self._split("header")
         shown = _unique_names(names) if self.source.flag("repairHeader") else names
-        files = self._with_types(text) if self.source.flag("inferSchema") else text.headers().withColumn("types", _map({}))
         columns = F.zip_with(shown, names, lambda label, name: _column(label, F.col("types")[name]))
-        files = files.select("item_name", "file_name", columns.alias("columns"))
+        files = self._typed_headers(text).select("item_name", "file_name", columns.alias("columns"))
 
         first, *others = leading_layouts(files)
-        distinct_names = {name.lower() for name, _ in first.columns if name}
-        if len(distinct_names) < len(first.columns):
+        if len({name.lower() for name in first.names if name}) < len(first.names):
             raise UnusableHeaderError(f"The header of item {first.item!r} has an empty or repeated name")
         schema = T.StructType([T.StructField(name, T.DataType.fromDDL(ddl)) for name, ddl in first.columns])
-        values, problem = self._convert(schema, range(len(schema)))
-        batch = self._batch(self._body(text, width=F.lit(len(schema))), values, problem, [first, *others])
-        return replace(batch, file_layouts=lambda: files)
+        values, problem = self._convert(schema, range(len(schema)), len(schema))
+        batch = self._batch(text, self._with_fields(text.lines), first, values, problem)
+        return replace(batch, deviation=next(iter(others), None), file_layouts=lambda: files)
 
-    def _with_types(self, text: NumberedLines) -> DataFrame:
-        """The headers, each with its item's ``types`` by column name.
+    def _typed_headers(self, text: TextFiles) -> DataFrame:
+        """The headers, each with its item's inferred ``types`` by column name, if types are to be inferred.
 
         The target, or else the first item, settles each column's type. Later items keep that type as
         long as all their values fit it, so one that merely lacks fractions does not count as drift.
         """
-        types = text.caches.hold(infer_column_types(text.lines(), self._separator))
-        first = types.where(F.col("item_name") == text.first_item).select("column_name", "inferred_type")
-        settled = dict(first.collect())
+        if not self.source.flag("inferSchema"):
+            return text.headers.withColumn("types", _map({}))
+        types = text.scratch.cache(infer_column_types(text.named_lines(), text.headers, self._separator))
+        first = types.where(F.col("item_name") == text.headers.agg(F.min("item_name")).scalar())
+        settled = dict(first.select("column_name", "inferred_type").collect())
         settled.update((name, kind.simpleString()) for name, kind in self.settled_types.items() if kind is not None)
         held, own = _map(settled)[F.col("column_name")], F.col("inferred_type")
         fits = (held == "string") | (F.col("filled_values") == 0) | ((held == "double") & (own == "bigint"))
         entry = F.struct("column_name", F.coalesce(F.when(fits, held), own))
         per_item = types.groupBy("item_name").agg(F.map_from_entries(F.collect_list(entry)).alias("types"))
-        return text.headers().join(per_item, "item_name", "left")
+        return text.headers.join(per_item, "item_name", "left")
 
     def _split(self, line: str) -> Column:
         return split_fields(F.col(line), self._separator)
 
-    def _body(self, text: NumberedLines, **from_header: Column) -> DataFrame:
-        lines = text.lines(from_header).where(F.col("line_no") > int(self.source.flag("header")))
+    def _with_fields(self, lines: DataFrame) -> DataFrame:
         return lines.withColumn("fields", self._split("line_text"))
 
     def _convert(
-        self, schema: T.StructType, places: Sequence[Column | int], wrong_header: Column | None = None
+        self,
+        schema: T.StructType,
+        places: Sequence[Column | int],
+        width: Column | int,
+        wrong_header: Column | None = None,
     ) -> tuple[list[Column], Column]:
         """The typed value of each column, and the first problem of the line."""
         problems = [F.when(F.col("line_text") == "", BLANK)]
         if wrong_header is not None:
             problems.append(F.when(wrong_header, "header"))
         if not self.source.flag("raggedLines"):
-            problems.append(F.when(F.size("fields") != F.col("width"), "field_count"))
+            problems.append(F.when(F.size("fields") != width, "field_count"))
         values = []
         for field, place in zip(schema, places):
             raw, pattern = field_at(F.col("fields"), place), self.source.option(f"pattern.{field.name}")

@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import replace
 from functools import reduce
 from urllib.parse import unquote
 
@@ -13,13 +12,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from landfall.errors import ConfigError
+from landfall.functions.items import item_and_file, item_of_path
 from landfall.functions.layouts import COLUMN_LIST
-from landfall.sources.batch import Batch, Caches, Layout, Reader
+from landfall.operators.changes import without_repeats
+from landfall.scratch import Scratch
+from landfall.sources.batch import PATH, Batch, Layout, Reader
 from landfall.sources.footers import FORMATS_WITH_FOOTERS, INFERENCE_THREADS, schema_digest
 from landfall.sources.tables import local_table
 
-_FILE_URI = "__file_uri"
-
 # These are parsed once and cached: parsing is slow, and which rows count as malformed would
 # otherwise depend on the columns that a pass happens to ask for.
 _PARSED_FORMATS = ("csv", "json", "xml")
@@ -28,34 +28,39 @@ _PARSED_FORMATS = ("csv", "json", "xml")
 class FileReader(Reader):
     """Reads all selected items in one scan, and takes each row's item from the path of its file."""
 
-    def read(self, items: Sequence[str], caches: Caches) -> Batch:
-        paths = self.folder.paths(items)
+    def read(self, items: Sequence[str], scratch: Scratch) -> Batch:
         listing = self.folder.files(items, self.source.option("pathGlobFilter"))
-        files = _FileGroups(self, listing.selectExpr(f"_metadata.file_path AS {_FILE_URI}"))
+        files = _FileGroups(self, self._with_path(listing).select(PATH))
         if files.schema is None:
-            return files.batch(local_table(self.spark, [], "item string").toDF(self.source.lineage.item))
+            return Batch.nothing(self.spark)
         if files.partitioned:
-            return files.batch(self._scan_each(paths, files.schema))
-        return files.batch(self._with_item(self.reader(files.schema).option("recursiveFileLookup", "true").load(paths)))
+            # Spark finds name=value folders below one root only, so such items get a scan each.
+            scans = [self.reader(files.schema).load(path) for path in self.folder.paths(items)]
+        else:
+            scans = [self.reader(files.schema).load(self.folder.paths(items), recursiveFileLookup=True)]
+        scanned = reduce(DataFrame.unionByName, map(self._with_path, scans))
+        return files.batch(scanned, lambda rows: self._parsed_once(self._with_item(rows), scratch))
 
-    def read_whole(self, caches: Caches) -> Batch:
+    def read_whole(self, scratch: Scratch) -> Batch:
         self.folder.require_items()
-        rows = self.reader(self.declared_schema()).load(self.folder.path)
-        return Batch(rows, Layout.of(rows.schema), costly=self.source.format in _PARSED_FORMATS)
+        return Batch.whole(self._parsed_once(self.reader(self.declared_schema()).load(self.folder.path), scratch))
 
     def stream(self) -> DataFrame:
         schema = self.declared_schema()
         if schema is None:
             raise ConfigError("A stream needs its columns declared in extracts.src_schema")
-        scanned = self._stream_reader().load(format=self.source.format, schema=schema)
-        return self._with_item(scanned.withColumn(_FILE_URI, F.col("_metadata.file_path")), _FILE_URI)
+        scanned = self._with_path(self._stream_reader().load(format=self.source.format, schema=schema))
+        return without_repeats(scanned, schema.names) if self.source.drop_repeats else scanned
 
-    def decode(self, scanned: DataFrame, caches: Caches) -> Batch:
-        scanned = caches.hold(scanned)
-        files = _FileGroups(self, scanned.select(_FILE_URI).distinct())
+    def decode(self, scanned: DataFrame, scratch: Scratch) -> Batch:
+        # Which of several equal rows is kept, and so which item it counts for, may change if a task is repeated.
+        scanned = scratch.write(scanned) if self.source.drop_repeats else scratch.cache(scanned)
+        files = _FileGroups(self, scanned.select(PATH).distinct())
+        if files.schema is None:
+            return Batch.nothing(self.spark)
         if files.partitioned:
             raise ConfigError("A stream cannot read columns from folder names inside items; load this feed in batches")
-        return replace(files.batch(scanned.drop(_FILE_URI)), costly=False)
+        return files.batch(scanned, self._with_item)
 
     def reader(self, schema: StructType | None = None) -> DataFrameReader:
         reader = self.folder.reader().format(self.source.format)
@@ -69,15 +74,16 @@ class FileReader(Reader):
         ddl = self.source.schema or ("value string" if self.source.format == "text" else None)
         return None if ddl is None else StructType.fromDDL(ddl)
 
-    def _with_item(self, scanned: DataFrame, file_uri: str = "_metadata.file_path") -> DataFrame:
+    def _with_path(self, scanned: DataFrame) -> DataFrame:
+        return scanned.withColumn(PATH, self.folder.relative_path())
+
+    def _with_item(self, scanned: DataFrame) -> DataFrame:
         name = self.source.lineage.item
-        if name.lower() in map(str.lower, scanned.columns):
-            raise ConfigError(f"The source has a column {name!r} of its own; set extracts.lineage_prefix")
-        return scanned.select(self.folder.item_name(file_uri).alias(name), "*")
+        self._refuse_clashes(scanned.columns, [name])
+        return scanned.select(item_of_path(F.col(PATH)).alias(name), "*").drop(PATH)
 
-    def _scan_each(self, paths: Sequence[str], schema: StructType) -> DataFrame:
-        """Spark finds ``name=value`` folders below one root only, so such items get a scan each."""
-        return reduce(DataFrame.unionByName, (self._with_item(self.reader(schema).load(path)) for path in paths))
+    def _parsed_once(self, rows: DataFrame, scratch: Scratch) -> DataFrame:
+        return scratch.cache(rows) if self.source.format in _PARSED_FORMATS else rows
 
 
 class _FileGroups:
@@ -87,19 +93,19 @@ class _FileGroups:
     in folder names, form one group per item. Spark infers the columns of each group once.
     """
 
-    def __init__(self, reader: FileReader, uris: DataFrame):
+    def __init__(self, reader: FileReader, paths: DataFrame):
         self._reader = reader
         self._declared = reader.declared_schema()
         self._has_footers = reader.source.format in FORMATS_WITH_FOOTERS
-        item, file = reader.folder.item_name(_FILE_URI), reader.folder.file_name(_FILE_URI)
+        uri = F.concat(F.lit(f"{reader.folder.uri}/"), PATH)
         if self._has_footers:
-            digest = schema_digest(F.col(_FILE_URI), F.lit(reader.source.format))
+            digest = schema_digest(uri, F.lit(reader.source.format))
         else:
             digest = F.lit(None if self._declared is None else "declared").cast("string")
-        self._files = uris.withColumns({"item_name": item, "file_name": file, "digest": digest}).selectExpr(
+        self._files = paths.withColumns({**item_and_file(F.col(PATH)), "uri": uri, "digest": digest}).selectExpr(
             "item_name",
             "file_name",
-            f"{_FILE_URI} AS uri",
+            "uri",
             "file_name RLIKE '=.*/' AS partitioned",
             "if(partitioned OR digest IS NULL, '/' || item_name, digest) AS group_key",
         )
@@ -119,15 +125,11 @@ class _FileGroups:
         """The columns that all files must have: those declared, or else the first file's. None without files."""
         return (self._declared or self._schemas[0]) if self._groups else None
 
-    def batch(self, rows: DataFrame) -> Batch:
-        lineage = (self._reader.source.lineage.item,)
-        if self.schema is None:
-            return Batch(rows, Layout(()), lineage)
+    def batch(self, scanned: DataFrame, to_rows: Callable[[DataFrame], DataFrame]) -> Batch:
         first = Layout.of(self.schema, self._groups[0].item_name)
         layouts = (Layout.of(schema, group.item_name) for schema, group in zip(self._schemas, self._groups))
         deviation = next((layout for layout in layouts if layout.columns != first.columns), None)
-        costly = self._reader.source.format in _PARSED_FORMATS
-        return Batch(rows, first, lineage, deviation, costly, self._file_layouts)
+        return Batch(scanned, first, to_rows, (self._reader.source.lineage.item,), deviation, self._file_layouts)
 
     def _file_layouts(self) -> DataFrame:
         columns = [(group.group_key, Layout.of(schema).columns) for group, schema in zip(self._groups, self._schemas)]

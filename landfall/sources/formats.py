@@ -20,4 +20,4 @@ LINE_READERS = {"delimited": DelimitedReader, "json_lines": JsonLinesReader}
 
 def open_reader(spark: SparkSession, source: Source, settled_types: Mapping[str, DataType | None]) -> Reader:
     reader = LINE_READERS.get(source.format, FileReader)
-    return reader(source, LandingFolder(spark, source.path), settled_types)
+    return reader(source, LandingFolder(spark, source.path, source.ready_marker), settled_types)

@@ -21,40 +21,40 @@ from pyspark.sql import types as T
 
 from landfall.errors import ConfigError
 from landfall.functions.layouts import COLUMN_LIST, column_list
-from landfall.functions.strict_json import KEYS, decode_json_object, is_json_object
+from landfall.functions.strict_json import KEYS, decode_json_objects, is_json_object
 from landfall.operators.json_fields import Steps, fields_per_item
 from landfall.sources.batch import BLANK, Batch, Layout
-from landfall.sources.lines import LineReader, NumberedLines, leading_layouts
+from landfall.sources.lines import LineReader, TextFiles, leading_layouts
 
 # More fields than this in one item means that keys carry data; such a feed needs a declared schema.
 MAX_INFERRED_FIELDS = 10_000
 
-_SCALAR_TYPES = {"string": T.StringType(), "boolean": T.BooleanType(), "integer": T.LongType(), "number": T.DoubleType()}
+_SCALAR_TYPES = {"boolean": T.BooleanType(), "integer": T.LongType(), "number": T.DoubleType()}
 
 
 class JsonLinesReader(LineReader):
-    def _parse(self, text: NumberedLines) -> Batch:
+    def _parse(self, text: TextFiles) -> Batch:
         if self.source.schema is not None:
             return self._decode(text, T.StructType.fromDDL(self.source.schema))
         if self.source.flag("inferSchema"):
             return self._infer(text)
         problem = _blank().when(~is_json_object(F.col("line_text")), "malformed")
-        return self._batch(text.lines(), [F.col("line_text")], problem, [Layout((("value", "string"),))])
+        return self._batch(text, text.lines, Layout((("value", "string"),)), [F.col("line_text")], problem)
 
-    def _decode(self, text: NumberedLines, schema: T.StructType) -> Batch:
-        lines = text.lines().withColumn("decoded", decode_json_object(F.col("line_text"), schema))
-        values = [F.col("decoded.record")[name] for name in schema.names]
-        problem = _blank().otherwise(F.col("decoded.problem"))
-        return self._batch(lines, values, problem, [Layout.of(schema, text.first_item)])
+    def _decode(self, text: TextFiles, schema: T.StructType, first_item: str | None = None) -> Batch:
+        lines = decode_json_objects(text.lines, F.col("line_text"), schema)
+        values = [F.col("record")[name] for name in schema.names]
+        return self._batch(text, lines, Layout.of(schema, first_item), values, _blank().otherwise(F.col("problem")))
 
-    def _infer(self, text: NumberedLines) -> Batch:
+    def _infer(self, text: TextFiles) -> Batch:
         """Decode against the settled fields. An item that brings any other field has added columns.
 
         Absent fields are no drift, since JSON omits nulls freely. Keys that differ only in case
         fill one column, since a table cannot tell them apart.
         """
-        fields = text.caches.hold(fields_per_item(text.lines()))
-        schema = _first_schema(fields)
+        fields = text.scratch.cache(fields_per_item(text.named_lines()))
+        first_item = fields.agg(F.min("item_name")).first()[0]
+        schema = _schema_of(fields.where(F.col("item_name") == first_item))
         if self.settled_types:
             own = {field.name.lower(): field.dataType for field in schema}
             schema = T.StructType()
@@ -64,7 +64,7 @@ class JsonLinesReader(LineReader):
         spellings = defaultdict(set)
         for row in fields.where(known).select("steps").distinct().collect():
             spellings[row.steps.lower()].add(json.loads(row.steps)[-1])
-        batch = self._decode(text, _with_spellings(schema, spellings))
+        batch = self._decode(text, _with_spellings(schema, spellings), first_item)
 
         first_added = F.min(F.when(~known, F.struct("steps", "json_type")))
         columns = F.concat(column_list(batch.layout.columns), F.array_compact(F.array(first_added)).cast(COLUMN_LIST))
@@ -99,10 +99,9 @@ class _Field:
         return _SCALAR_TYPES.get(winner, T.StringType())
 
 
-def _first_schema(fields: DataFrame) -> T.StructType:
-    """The fields of the first item that has any, sorted by name as Spark's own inference sorts them."""
-    first_item = fields.agg(F.min("item_name")).scalar()
-    found = fields.where(F.col("item_name") == first_item).take(MAX_INFERRED_FIELDS + 1)
+def _schema_of(item_fields: DataFrame) -> T.StructType:
+    """One item's fields as columns, sorted by name as Spark's own inference sorts them."""
+    found = item_fields.take(MAX_INFERRED_FIELDS + 1)
     if not 0 < len(found) <= MAX_INFERRED_FIELDS:
         raise ConfigError("No table can be inferred from these JSON lines; declare extracts.src_schema")
     root = _Field()

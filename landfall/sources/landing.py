@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from landfall import storage
 from landfall.errors import EmptySourceError
-from landfall.functions.items import file_within_item, item_of_file
+from landfall.functions.items import path_below
 
 # Spark and Hadoop keep these prefixes for markers, checksums and unfinished output.
 _HIDDEN_PREFIXES = ("_", ".")
@@ -21,11 +21,14 @@ _WITHOUT_CHECKSUMS = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
 
 
 class LandingFolder:
-    def __init__(self, spark: SparkSession, path: str):
+    """Items are chosen by name from one listing of the folder; Spark then lists and reads the files in them."""
+
+    def __init__(self, spark: SparkSession, path: str, ready_marker: str | None = None):
         if not storage.exists(spark, path):
             raise EmptySourceError(f"The source path {path} does not exist")
         self.spark = spark
         self.path = path
+        self.ready_marker = ready_marker
         self.uri = storage.uri_of(spark, path)
         self._access_options = _WITHOUT_CHECKSUMS if self.uri.startswith("file:") else {}
 
@@ -43,14 +46,18 @@ class LandingFolder:
             raise EmptySourceError(f"The source path {self.path} is empty")
         return items
 
-    def leading_items(self, items: Sequence[str], max_bytes: int) -> list[str]:
+    def is_ready(self, item: str) -> bool:
+        """Whether an item's sender has finished it. Without a ready marker, every item counts as finished."""
+        return self.ready_marker is None or storage.exists(self.spark, f"{self.path}/{item}/{self.ready_marker}")
+
+    def leading_items(self, items: Iterable[str], max_bytes: int) -> Iterator[str]:
         """The first item, whatever its size, and as many of the next as keep the total within bounds."""
         total = 0
-        for index, path in enumerate(self.paths(items)):
-            total += storage.size_in_bytes(self.spark, path)
+        for index, item in enumerate(items):
+            total += storage.size_in_bytes(self.spark, f"{self.path}/{item}")
             if index > 0 and total > max_bytes:
-                return list(items[:index])
-        return list(items)
+                return
+            yield item
 
     def paths(self, items: Sequence[str]) -> list[str]:
         return [f"{self.path}/{item}" for item in items]
@@ -70,9 +77,6 @@ class LandingFolder:
         paths = self.path if items is None else self.paths(items)
         return self.reader().load(paths, "binaryFile", recursiveFileLookup=True, **options)
 
-    def item_name(self, file_uri: str = "_metadata.file_path") -> Column:
-        """The item that a row was read from. A filter on it prunes files before they are opened."""
-        return item_of_file(F.col(file_uri), self.uri)
-
-    def file_name(self, file_uri: str = "_metadata.file_path") -> Column:
-        return file_within_item(F.col(file_uri), self.uri)
+    def relative_path(self) -> Column:
+        """The path below this folder that a row was read from. A filter on it prunes files before they are opened."""
+        return path_below(F.col("_metadata.file_path"), self.uri)

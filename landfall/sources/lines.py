@@ -3,105 +3,111 @@
 from __future__ import annotations
 
 from abc import abstractmethod
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from landfall.errors import ConfigError
-from landfall.functions.sql_text import column
-from landfall.sources.batch import PROBLEM, RAW_LINE, Batch, Caches, Layout, Reader
+from landfall.functions.items import item_and_file
+from landfall.operators.joins import broadcast_if_small
+from landfall.scratch import Scratch
+from landfall.sources.batch import PATH, PROBLEM, RAW_LINE, Batch, Layout, Reader
 
-_BLOCK = ["item_name", "file_name", "block_start"]
 
+class TextFiles:
+    """The lines of some text files. ``lines`` has their ``line_text``, and private columns for where they lie."""
 
-class NumberedLines:
-    """Gives each scanned line its number in its file.
-
-    Spark reads a large file in blocks, and counts up within each. A small index with one row per
-    block holds how many lines the earlier blocks of the file have, and the file's first line. The
-    scan is cached, which also pins how files are cut into blocks: index and lines agree even if the
-    cluster grows or shrinks in between.
-    """
-
-    def __init__(self, scanned: DataFrame, caches: Caches):
-        self.caches = caches
-        self._lines = caches.hold(scanned.withColumn("position", F.monotonically_increasing_id()))
-        blocks = self._lines.groupBy(*_BLOCK).agg(
-            F.count("*").alias("line_count"),
-            F.min("position").alias("first_position"),
-            F.min_by("line_text", "position").alias("first_line"),
-        )
-        in_file = Window.partitionBy("item_name", "file_name").orderBy("block_start")
-        lines_before = F.sum("line_count").over(in_file) - F.col("line_count")
-        self._index = caches.hold(
-            blocks.select(
-                *_BLOCK,
-                (lines_before + 1 - F.col("first_position")).alias("shift"),
-                F.first("first_line").over(in_file).alias("header"),
-            )
-        )
-        # Once the index is computed Spark knows its size, and broadcasts it only if it is small.
-        self.first_item = self._index.agg(F.min("item_name")).first()[0]
+    def __init__(self, scanned: DataFrame, scratch: Scratch):
+        self.scratch = scratch
+        self.lines = scanned.withColumn("position", F.monotonically_increasing_id())
 
+    @cached_property
     def headers(self) -> DataFrame:
         """``item_name, file_name, header``: the first line of every file."""
-        return self._index.where("block_start = 0").select("item_name", "file_name", "header")
-
-    def lines(self, from_header: Mapping[str, Column] | None = None) -> DataFrame:
-        """``item_name, file_name, line_no, line_text``, and values computed per block from ``header``."""
-        derived = [value.alias(name) for name, value in (from_header or {}).items()]
-        joined = self._lines.join(self._index.select(*_BLOCK, "shift", *derived), _BLOCK)
-        return joined.withColumn("line_no", F.col("position") + F.col("shift")).drop("block_start", "position", "shift")
+        first_blocks = self.lines.where("block_start = 0").groupBy(PATH)
+        headers = first_blocks.agg(F.min_by("line_text", "position").alias("header"))
+        return self.scratch.cache(_with_names(headers))
+
+    def named_lines(self) -> DataFrame:
+        """The lines, each with its ``item_name`` and ``file_name``."""
+        return _with_names(self.lines)
+
+    def headed_lines(self, **from_header: Column) -> DataFrame:
+        """The lines, each with values that are computed once per file from its ``header``."""
+        per_file = self.headers.withColumns(from_header).select(PATH, *from_header)
+        return self.lines.join(broadcast_if_small(per_file), PATH)
+
+    def numbered(self, lines: DataFrame, parsed: Column) -> DataFrame:
+        """``item_name, file_name, line_no, parsed`` for all lines. Each line is parsed once, and cached.
+
+        Spark reads a large file in blocks, and counts up within each. An index with one row per block
+        says how many lines the earlier blocks of its file have. The cache also pins how files are cut
+        into blocks, so index and lines agree even if the cluster grows or shrinks in between.
+        """
+        block = [PATH, "block_start"]
+        lines = self.scratch.cache(lines.select(*block, "position", parsed.alias("parsed")))
+        blocks = lines.groupBy(*block).agg(F.count("*").alias("line_count"), F.max("position").alias("last_position"))
+        last_line_no = F.sum("line_count").over(Window.partitionBy(PATH).orderBy("block_start"))
+        index = _with_names(blocks.select(*block, (last_line_no - F.col("last_position")).alias("shift")))
+        lines = lines.join(broadcast_if_small(self.scratch.cache(index)), block)
+        return lines.selectExpr("item_name", "file_name", "position + shift AS line_no", "parsed")
 
 
 class LineReader(Reader):
     """Base of the formats that are checked line by line, with item, file and line as lineage."""
 
-    def read(self, items: Sequence[str], caches: Caches) -> Batch:
+    def read(self, items: Sequence[str], scratch: Scratch) -> Batch:
         reader = self.folder.reader().options(**self.source.options)
         scanned = reader.text(self.folder.paths(items), recursiveFileLookup=True)
-        return self.decode(self._with_origin(scanned), caches)
+        return self.decode(self._with_origin(scanned), scratch)
 
     def stream(self) -> DataFrame:
+        if self.source.drop_repeats:
+            raise ConfigError("drop_repeats would upset line numbers; use load_params.skip_seen_rows for this format")
         return self._with_origin(self._stream_reader().load(format="text"))
 
-    def decode(self, scanned: DataFrame, caches: Caches) -> Batch:
-        text = NumberedLines(scanned.withColumnRenamed(self.source.lineage.item, "item_name"), caches)
-        if text.first_item is None:
-            return self._batch(text.lines(), [], F.lit(None).cast("string"), [Layout(())])
-        return self._parse(text)
+    def decode(self, scanned: DataFrame, scratch: Scratch) -> Batch:
+        return Batch.nothing(self.spark) if scanned.isEmpty() else self._parse(TextFiles(scanned, scratch))
 
     @abstractmethod
-    def _parse(self, text: NumberedLines) -> Batch:
+    def _parse(self, text: TextFiles) -> Batch:
         """Split, type and check the lines."""
 
+    @property
+    def _header_lines(self) -> int:
+        return 0
+
     def _with_origin(self, scanned: DataFrame) -> DataFrame:
         return scanned.select(
-            self.folder.item_name().alias(self.source.lineage.item),
-            self.folder.file_name().alias("file_name"),
+            self.folder.relative_path().alias(PATH),
             F.col("_metadata.file_block_start").alias("block_start"),
             F.col("value").alias("line_text"),
         )
 
-    def _batch(self, lines: DataFrame, values: Sequence[Column], problem: Column, layouts: Sequence[Layout]) -> Batch:
-        """A batch whose data columns are ``values``, named after the first of the layouts."""
-        first, *others = layouts
+    def _batch(
+        self, text: TextFiles, lines: DataFrame, layout: Layout, values: Sequence[Column], problem: Column
+    ) -> Batch:
+        """All of the lines as a batch whose data columns are ``values``, named by the layout."""
         lineage = self.source.lineage[:3]
-        names = [name for name, _ in first.columns]
-        clashes = {name.lower() for name in names} & {name.lower() for name in lineage}
-        if clashes:
-            raise ConfigError(f"The source has columns {sorted(clashes)} of its own; set extracts.lineage_prefix")
-        rows = lines.select(
-            *(column(origin).alias(name) for origin, name in zip(("item_name", "file_name", "line_no"), lineage)),
-            *(value.alias(name) for value, name in zip(values, names, strict=True)),
-            problem.alias(PROBLEM),
-            F.col("line_text").alias(RAW_LINE),
-        )
-        return Batch(rows, first, lineage, deviation=next(iter(others), None), costly=True)
+        self._refuse_clashes(layout.names, lineage)
+        named_values = (value.alias(name) for value, name in zip(values, layout.names, strict=True))
+        parsed = F.struct(*named_values, problem.alias(PROBLEM), F.col("line_text").alias(RAW_LINE))
+
+        def to_rows(wanted: DataFrame) -> DataFrame:
+            body = text.numbered(wanted, parsed).where(F.col("line_no") > self._header_lines)
+            rows = body.select("item_name", "file_name", "line_no", "parsed.*")
+            return rows.toDF(*lineage, *layout.names, PROBLEM, RAW_LINE)
+
+        return Batch(lines, layout, to_rows, lineage)
 
 
 def leading_layouts(layouts: DataFrame) -> list[Layout]:
     """The first layout among ``item_name, file_name, columns`` rows, and the first that differs from it."""
     firsts = layouts.groupBy("columns").agg(F.min(F.struct("item_name", "file_name")).alias("first"))
     return [Layout(tuple(map(tuple, row.columns)), row.first.item_name) for row in firsts.orderBy("first").take(2)]
+
+
+def _with_names(rows: DataFrame) -> DataFrame:
+    return rows.withColumns(item_and_file(F.col(PATH)))

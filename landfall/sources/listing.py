@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from landfall import storage
+from landfall.functions.items import item_of_path
 from landfall.functions.layouts import COLUMN_LIST
+from landfall.scratch import materialize
 from landfall.sources.batch import Columns, Layout
 from landfall.sources.footers import INFERENCE_THREADS, schema_digest
 from landfall.sources.landing import LandingFolder
@@ -29,7 +31,7 @@ def list_landed_files(spark: SparkSession, formats: Mapping[str, str]) -> DataFr
     folders = {path: LandingFolder(spark, path) for path in formats if storage.exists(spark, path)}
     listings = [_list(folder, formats[path]) for path, folder in folders.items()]
     files = reduce(DataFrame.union, listings, local_table(spark, [], _LISTING))
-    files = storage.materialize(files.withColumn("digest", schema_digest(F.col("uri"), F.col("format"))), "listing")
+    files = materialize(files.withColumn("digest", schema_digest(F.col("uri"), F.col("format"))), "listing")
 
     def columns_of(sample: Row) -> Columns:
         return Layout.of(folders[sample.src_path].reader().load(unquote(sample.uri), sample.format).schema).columns
@@ -48,7 +50,7 @@ def _list(folder: LandingFolder, file_format: str) -> DataFrame:
     return folder.files().select(
         "_metadata.file_path",
         F.lit(folder.path),
-        folder.item_name(),
+        item_of_path(folder.relative_path()),
         "length",
         F.expr("convert_timezone('UTC', CAST(modificationTime AS timestamp_ntz))"),
         F.lit(file_format.lower()),

@@ -23,10 +23,20 @@ from pyspark.sql.streaming import StreamingQuery
 from landfall import storage
 from landfall.config import Feed, FeedLike, Selection, parse_feed
 from landfall.errors import ConfigError, LoadError, LocationOverlapError
+from landfall.functions.items import item_of_path
 from landfall.functions.sql_text import column, is_among
 from landfall.plans.loader import Loader
 from landfall.results import LoadResult
-from landfall.sources.batch import Caches
+from landfall.scratch import Scratch
+from landfall.session import temporary_settings
+from landfall.sources.batch import PATH
+
+# The digests that ``drop_repeats`` remembers never expire, so they must not live in the executors' memory.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+}
 
 
 def stream_feed(spark: SparkSession, config: FeedLike, progress_path: str) -> list[LoadResult]:
@@ -79,26 +89,30 @@ class _MicroBatchSink:
 
     def _load(self, scanned: DataFrame, stream_id: str, batch_number: int) -> None:
         load_id = f"{stream_id}-{batch_number}"
-        loader = Loader(scanned.sparkSession, self.feed).prepare()
+        loader = Loader(scanned.sparkSession, self.feed).prepare(streaming=True)
         may_be_replay, self._may_be_replay = self._may_be_replay, False
         if may_be_replay and loader.log.has_load(load_id):
             return
         # Rows of these items that this stream did not write in an earlier micro-batch are leftovers.
         stamp = F.coalesce(column(self.feed.source.lineage.load), F.lit(""))
         leftovers = (stamp == load_id) | ~stamp.startswith(stream_id)
-        with Caches() as caches:
-            result = loader.load(loader.reader.decode(scanned, caches), caches, replacing=leftovers, load_id=load_id)
+        with Scratch() as scratch:
+            result = loader.load(loader.reader.decode(scanned, scratch), scratch, replacing=leftovers, load_id=load_id)
         self.on_load(loader.finish(result))
 
 
 def _start(spark: SparkSession, sink: _MicroBatchSink, progress_path: str, **trigger) -> StreamingQuery:
     if storage.overlap(spark, progress_path, sink.feed.source.path):
         raise LocationOverlapError(f"The stream's progress at {progress_path} overlaps the source path")
-    loader = Loader(spark, sink.feed).prepare()
-    passed_over = is_among(sink.feed.source.lineage.item, _loaded_by_others(loader, progress_path))
-    scanned = loader.reader.stream().where(~passed_over)
-    writer = scanned.writeStream.foreachBatch(sink).option("checkpointLocation", progress_path)
-    query = writer.trigger(**trigger).start()
+    loader = Loader(spark, sink.feed).prepare(streaming=True)
+    scanned, passed_over = loader.reader.stream(), _loaded_by_others(loader, progress_path)
+    if passed_over:
+        if sink.feed.source.drop_repeats:
+            raise ConfigError("drop_repeats cannot know what other runs loaded; use load_params.skip_seen_rows")
+        with_item = scanned.withColumn("__item", item_of_path(F.col(PATH)))
+        scanned = with_item.where(~is_among("__item", passed_over)).drop("__item")
+    with temporary_settings(spark, _STATE_ON_DISK):
+        query = scanned.writeStream.foreachBatch(sink).trigger(**trigger).start(checkpointLocation=progress_path)
     sink.stream_id.set_result(query.id)
     return query
 

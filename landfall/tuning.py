@@ -24,6 +24,9 @@ BROADCAST_KEYS = Limit("spark.landfall.maxBroadcastKeys", 2_000_000)
 # Feed configs up to this many are broadcast. They are wider than keys, as they may carry column lists.
 BROADCAST_FEEDS = Limit("spark.landfall.maxBroadcastFeeds", 50_000)
 
+# Tables with one row per landed file or block are broadcast up to this many bytes.
+BROADCAST_BYTES = Limit("spark.landfall.maxBroadcastBytes", 256 * 1024 * 1024)
+
 # Names up to this many are written into a plan as a literal filter; more are joined.
 LITERAL_NAMES = Limit("spark.landfall.maxLiteralNames", 10_000)
 

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import SparkSession
 
 from landfall.functions.sql_text import quote_name, quote_text
-from landfall.storage import new_scratch_path
+from landfall.scratch import new_scratch_path
 
 
 @dataclass(frozen=True)

@@ -49,7 +49,8 @@ def site(spark: SparkSession, tmp_path: Path) -> Site:
 @pytest.fixture(params=["small plans", "large plans"])
 def both_plans(request: pytest.FixtureRequest, spark: SparkSession) -> Iterator[None]:
     """Run a test as it is, and again with every size limit so low that the plans for large data apply."""
-    limits = {tuning.BROADCAST_KEYS: 0, tuning.BROADCAST_FEEDS: 0, tuning.LITERAL_NAMES: 0, tuning.ROWS_PER_BLOCK: 7}
+    broadcasts = (tuning.BROADCAST_KEYS, tuning.BROADCAST_FEEDS, tuning.BROADCAST_BYTES, tuning.LITERAL_NAMES)
+    limits = {**dict.fromkeys(broadcasts, 0), tuning.ROWS_PER_BLOCK: 7}
     large = {"spark.sql.autoBroadcastJoinThreshold": -1, **{limit.key: value for limit, value in limits.items()}}
     with session_settings(spark, large if request.param == "large plans" else {}):
         yield

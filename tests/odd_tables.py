@@ -17,11 +17,12 @@ MIB = 1024 * 1024
 DATES = [
     *(None, "", "  ", "\t", "n/a", "05/01/2024", "13/12/2023", "12/13/2023", "29/02/2024", "29/02/2023", "31/04/2024"),
     *("01/01/0000", "01/01/0001", "10/10/1582", "31/12/9999", "5/1/2024", "05/01/24", " 05 / 01 / 2024"),
-    *("05/01/2024\n", "05/01/2024 00:00", "٠٥/٠١/٢٠٢٤", "20240105", "00000000", "2024-01-05", "05.01.2024", "05x01x2024"),
+    *("05/01/2024\n", "05/01/2024 00:00", "٠٥/٠١/٢٠٢٤", "20240105", "00000000", "2024-01-05"),
+    *("05.01.2024", "05x01x2024"),
 ]
 CODES = [None, "", "  ", "M 1", "M1", " M1 ", "m1", "M\t1", "M\N{NO-BREAK SPACE}1", *(f"M{n}" for n in range(2, 25))]
 TEXTS = [None, "", " ", "a", "A", "é", "😀", "\N{FULLWIDTH TILDE}", "line\nbreak"]
-TIMES = [datetime(2024, 1, 5) + timedelta(days=days, microseconds=days % 2) for days in (0, 1, 2, 9, 15, 16, 27, 30, 35)]
+TIMES = [datetime(2024, 1, 5) + timedelta(days, microseconds=days % 2) for days in (0, 1, 2, 9, 15, 16, 27, 30, 35)]
 FLAGS = [None, "", "true", "TRUE", " true", "false", "false", "false"]
 TABLES = ["a", "a", "a", "A", "b", "c", "", None]
 FOLDERS = ["/in/a", "/in/a", "/in/b", "/in/b/", "/in/c"]
@@ -45,6 +46,7 @@ def write_odd_tables(folder: Path, like: Path, seed: int) -> str:
         "load_log": _log(chance),
         "feed_configs": _feeds(chance),
         "catalog_objects": _catalog(),
+        "landed_shipment_lines": _shipment_lines(chance),
     }
     for name, rows in tables.items():
         schema = parquet.read_schema(like / f"{name}.parquet")
@@ -103,7 +105,8 @@ def _materials(chance: random.Random) -> list[tuple]:
 def _partner_lines(chance: random.Random) -> list[tuple]:
     usual = "PARTNER|/BIC/ZNAME|Postal Code|COUNTRY|CREATED_ON|/BIC/ZLIMIT"
     headers = [usual, usual, usual.lower(), "a|b|c", "a|a|A", "1||2024-01-01", "a", ""]
-    kinds = [["", "1", "-007"], ["1", "2.50", "9" * 19], ["2024-02-29", ""], ["2023-02-29", "1.", ' "é😀', "29.02.2024"], [""]]
+    kinds = [["", "1", "-007"], ["1", "2.50", "9" * 19], ["2024-02-29", ""]]
+    kinds += [["2023-02-29", "1.", ' "é😀', "29.02.2024"], [""]]
     rows = []
     for item, file in ((f"partners_{item:02}", f"f {file}+.csv") for item in range(12) for file in range(1 + item % 2)):
         header = chance.choice(headers)
@@ -114,6 +117,17 @@ def _partner_lines(chance: random.Random) -> list[tuple]:
     return chance.sample(rows, len(rows))
 
 
+def _shipment_lines(chance: random.Random) -> list[tuple]:
+    lines = [
+        *("", " \t", "{}", "null", "17", "[{}]", "{} {}", '{"shipment_id":1', '{"carrier":"é😀","Carrier":5}'),
+        *('{"shipment_id":1,"doc_no":null,"dest":{"country":"XA"}}', '{"doc_no":"1"}', '{"doc_no":2.0}'),
+        *('{"packages":[{"qty":2,"material_code":"M 1"},null]}', '{"packages":[1]}', '{"dest":1,"dest":{}}'),
+    ]
+    files = [(f"shipments_{item}", f"f {file}+.json") for item in range(5) for file in range(1 + item % 2)]
+    rows = [(*file, number, chance.choice(lines)) for file in files for number in chance.sample(range(50), 12)]
+    return [*rows, ("shipments_blank", "f", 1, "")]
+
+
 def _item_name(chance: random.Random, table: str) -> str:
     times = [f"2024-01-{number:02}T{clock}" for number in range(1, 16) for clock in ("020000", "02:00:00")]
     odd = ["2022-12-31T000000", "2023-01-01T01:01:01.1644818", "2024-02-30T000000_2024-02-01T000000"]
@@ -128,7 +142,10 @@ def _files(chance: random.Random) -> list[tuple]:
         size = chance.choice([0, 1, -30 * MIB, 16 * MIB, 16 * MIB, 64 * MIB, 128 * MIB, 300 * MIB])
         item = _item_name(chance, folder[4])
         rows.append((f"{folder}/{item}/{number}", folder, item, size, chance.choice(TIMES), chance.choice(LAYOUTS)))
-    return [*rows, ("/in/silent/x", "/in/silent", "x", 5, TIMES[0], None), ("/in/new/x", "/in/new", "x", 5, TIMES[-1], [])]
+    singles = [("/in/silent", "x", TIMES[0], None), ("/in/new", "x", TIMES[-1], []), ("/in/a", "notes", TIMES[1], None)]
+    arrivals = {1: TIMES[0], 2: TIMES[5], 3: datetime(2024, 1, 15), 9: TIMES[-1], 10: TIMES[5], 11: TIMES[-1]}
+    singles += [("/landing/erp/postings", _posting_item(number), time, None) for number, time in arrivals.items()]
+    return rows + [(f"{folder}/{item}", folder, item, 5, time, layout) for folder, item, time, layout in singles]
 
 
 def _log(chance: random.Random) -> list[tuple]:
@@ -138,6 +155,7 @@ def _log(chance: random.Random) -> list[tuple]:
         item = min(_item_name(chance, "b" if table == "B" else "a") for _ in range(12))
         rows.append((chance.choice([item] * 9 + [None]), table, chance.choice([None, datetime(2024, 1, 20), *TIMES])))
     rows += [(f"a_2024-01-0{number}T020000Z", "A", chance.choice(TIMES)) for number in range(1, 7)]
+    rows += [("zz_test", "C", TIMES[2])]
     postings = [_posting_item(number) for number in (1, 1, 2, 3, 4, 6)] + ["postings_2023-06-01", None]
     return [*rows, *((item, "POSTINGS", time) for item, time in zip(postings, TIMES))]
 

@@ -35,6 +35,8 @@ def test_a_feed_from_first_run_to_rollback(site, run):
     site.land(day(1), id=[3])
     assert [item["item"] for item in run("backfill", site.config())[0]["items"]] == [day(1)]
     assert run("compact", site.config())[0]["files_rewritten"] == 2
+    assert run("compact-log", site.config())[0]["files_rewritten"] == 2
+    assert run("catch-up", site.config()) == []
     assert sorted(row["rows_removed"] for row in run("rollback", site.config(), "2024-01-01")) == [1, 2]
 
 
@@ -58,4 +60,18 @@ def test_reports_run_on_a_snapshot_of_real_feeds(site, run):
     run("report", "config_preflight", snapshot, "--output", site.root / "problems")
     problems = site.spark.read.parquet(str(site.root / "problems")).collect()
     assert sorted(problems) == [(2, "bad_mode"), (2, "empty_source"), (2, "schema_not_found")]
-    assert [row["item_name"] for row in run("report", "landing_purge_list", snapshot, "--cutoff", "9999-01-01")] == [day(1)]
+    purgeable = run("report", "landing_purge_list", snapshot, "--cutoff", "9999-01-01")
+    assert [row["item_name"] for row in purgeable] == [day(1)]
+
+
+def test_the_plan_follows_each_feeds_selection_and_floor(site, run):
+    site.land("early", id=[1])
+    site.land(day(2), id=[2])
+    settings = [
+        {"read_whole_path": True},
+        {"checkpoint_info": site.workspace.checkpoint_info(no_floor=True)},
+        {"checkpoint_info": site.workspace.checkpoint_info(floor=day(2))},
+    ]
+    run("snapshot", site.root / "snapshot", *(site.config(extracts=extracts) for extracts in settings))
+    plan = sorted((row["feed_id"], row["item_name"]) for row in run("report", "load_plan", site.root / "snapshot"))
+    assert plan == [(1, None), (2, "early"), (2, day(2))]

@@ -115,6 +115,12 @@ def test_read_options_become_text():
     assert source.flag("header")
 
 
+def test_options_may_stand_under_a_key_of_their_own():
+    params = {"mode": "overwrite", "options": {"overwriteSchema": "true"}}
+    feed = parse_feed(changed(extracts__read_options={"options": {"header": True}}, loads__load_params=params))
+    assert feed.source.options == {"header": "true"} and feed.target.overwrite_schema
+
+
 def test_configs_are_found_by_system_database_and_table(tmp_path):
     folder = tmp_path / "erp" / "sales"
     folder.mkdir(parents=True)

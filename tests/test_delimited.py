@@ -20,7 +20,8 @@ def delimited(schema: str | None = None, **options) -> dict:
 
 
 def test_every_line_is_loaded_skipped_or_quarantined_with_its_reason(site):
-    lines = ['007| "a |-1.5', "", "||", "1|b", "1|b|1|", "1.0|b|1", " 1|b|1", "1|b|1.005", "1|b|1000", "id|/BIC/N|Max Sum"]
+    lines = ['007| "a |-1.5', "", "||", "1|b", "1|b|1|", "1.0|b|1", " 1|b|1", "1|b|1.005", "1|b|1000"]
+    lines.append("id|/BIC/N|Max Sum")
     site.land_text(day(1), "id|/BIC/N|Max Sum", *lines, file="a.txt")
     site.land_text(day(1), "ID|/BIC/N|Max Sum", "1|b|1", "", file="b.txt")
     site.land_text(day(1), "id|/BIC/N|Max Sum", file="c.txt")
@@ -61,7 +62,8 @@ def test_line_numbers_hold_when_files_are_read_in_many_blocks(site, both_plans):
     site.land_text(day(1), *lines, file="split.txt")
     site.land_text(day(1), *(f"{line}\r" for line in lines[:40]), file="windows.txt")
     (site.landing / day(1) / "whole.txt.gz").write_bytes(gzip.compress("\n".join(lines).encode()))
-    with session_settings(site.spark, {"spark.sql.files.maxPartitionBytes": 1024, "spark.sql.files.openCostInBytes": 1}):
+    small_blocks = {"spark.sql.files.maxPartitionBytes": 1024, "spark.sql.files.openCostInBytes": 1}
+    with session_settings(site.spark, small_blocks):
         run_feed(site.spark, site.config(extracts=delimited("n bigint, pad string")))
     numbers = site.rows("line_no", "n")
     assert len(numbers) == 118 + 39 + 118 and all(line_no == n for line_no, n in numbers)
@@ -116,5 +118,6 @@ def test_later_items_are_held_to_the_types_inferred_from_the_first(site):
     site.land_text(day(4), "id|price|due|note", "4.5|4||")
     with pytest.raises(ColumnMismatchError, match=day(4)):
         run_feed(site.spark, config)
-    assert site.table().read().dtypes[3:] == [("id", "bigint"), ("price", "double"), ("due", "date"), ("note", "string")]
+    data_columns = site.table().read().dtypes[3:]
+    assert data_columns == [("id", "bigint"), ("price", "double"), ("due", "date"), ("note", "string")]
     assert site.rows("price", "note") == [(1.5, "a"), (2.0, None), (3.0, "7"), (4.0, "08")]

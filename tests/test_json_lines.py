@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from landfall import ItemCounts, run_feed
 from landfall.errors import ColumnAddedError
-from landfall.functions.strict_json import decode_json_object, is_json_object
+from landfall.functions.strict_json import decode_json_objects, is_json_object
 from landfall.operators.json_fields import field_census
 from landfall.reports.text_feeds import json_field_census
 from landfall.sources.tables import local_table, read_table
@@ -29,7 +29,8 @@ ODD_LINES = [
     *(f'{{"id":{value}}}' for value in ("-0", "2.0", "1e2", "1e999", '"1"', '""', "true", 2**63 - 1, 2**63, -(2**63))),
     *(f'{{"name":{value}}}' for value in ("1", "true", "{}", "[]", "null", '""', '" "', '"null"', "1e999")),
     *(f'{{"dest":{value}}}' for value in ("{}", "[]", '""', '"{}"', '{"zip":1}', '{"zip":null,"ZIP":1}', "null")),
-    *(f'{{"items":{value}}}' for value in ("[]", "{}", "[null,{}]", "[1,{}]", "[[]]", '["{}"]', '[{"qty":1.5}]', '"[]"')),
+    *(f'{{"items":{value}}}' for value in ("[]", "{}", "[null,{}]", "[1,{}]", "[[]]", '["{}"]', '"[]"')),
+    '{"items":[{"qty":1.5}]}',
     *('{"id":"x","id":2}', '{"id":2,"id":null}', '{"dest":5,"dest":{"n":1,"n":2}}', '{"ID":"x"," id":"x"}'),
     '{"a.b":1,"a":{"b":1,"c":[[2.5],{"":null}]},"d":[1],"d":"x"}',
     json.dumps({"name": 'quote " slash \\ both \\" é 😀 \n', "dest": {"zip": '\\" \\'}}),
@@ -53,7 +54,8 @@ def mutated_lines(count: int) -> list[str]:
 def test_decoding_agrees_with_python(spark):
     lines, schema = [*ODD_LINES, *mutated_lines(4000)], StructType.fromDDL(SCHEMA)
     line = F.col("line")
-    found = local_table(spark, zip(lines), "line string").select(line, is_json_object(line), decode_json_object(line, schema))
+    decoded = decode_json_objects(local_table(spark, zip(lines), "line string").repartition(4), line, schema)
+    found = decoded.select(line, is_json_object(line), F.struct("record", "problem"))
     assert_same_rows(found.collect(), [(line, parse_object(line) is not None, decode(line, schema)) for line in lines])
 
 
@@ -72,7 +74,8 @@ def test_lines_are_loaded_against_the_declared_schema(site):
     result = run_feed(site.spark, site.config(extracts=extracts, loads=QUARANTINE))
     assert result.counts == (ItemCounts(day(1), 5, 2, 2, 1, 0),)
     assert site.rows("line_no", "ok", "price") == [(1, True, 2.0), (5, None, None)]
-    assert site.rows("raw_line", "reasons", table="quarantine") == [('{"ok":"true"}', ["type"]), ('{"price":', ["malformed"])]
+    set_aside = site.rows("raw_line", "reasons", table="quarantine")
+    assert set_aside == [('{"ok":"true"}', ["type"]), ('{"price":', ["malformed"])]
 
 
 def test_later_items_are_held_to_the_fields_of_the_first(site):

@@ -63,4 +63,5 @@ def test_only_unseen_rows_are_appended(site, both_plans):
     site.land(day(4), a=["y", None], b=[None, "y"])
     run_feed(site.spark, config)
     assert site.rows()[3:] == [(day(2), None, "x"), (day(2), "X", ""), (day(3), "y", None)]
-    assert site.logged("rows_loaded", "rows_skipped") == [(day(1), 3, 0), (day(2), 2, 2), (day(3), 1, 1), (day(4), 0, 2)]
+    counts = site.logged("rows_loaded", "rows_skipped")
+    assert counts == [(day(1), 3, 0), (day(2), 2, 2), (day(3), 1, 1), (day(4), 0, 2)]

@@ -23,7 +23,8 @@ def rows_per_block(request, spark):
 
 def test_running_aggregates(spark, rows_per_block):
     chance = random.Random(5)
-    rows = [(chance.choice(["hot", "hot", "cold", None]), place, chance.choice([None, *range(99)])) for place in range(500)]
+    names, values = ["hot", "hot", "cold", None], [None, *range(99)]
+    rows = [(chance.choice(names), place, chance.choice(values)) for place in range(500)]
     frame = local_table(spark, rows, "name string, place bigint, value bigint")
     ordering = Ordering.of(frame, "place")
     found = numbered(preceding(frame, ["name"], ordering, top=(F.max, F.col("value"))), ["name"], ordering, "rank")

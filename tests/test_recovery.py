@@ -34,7 +34,8 @@ def test_a_restart_neither_loses_nor_doubles_rows(site, config, monkeypatch):
     run_feed(site.spark, config)
     insert(site, None, 99)
     land(site, f"{day(2)} copy+1", 2, 3, 3)
-    for job, stopped_at in ((run_feed, (LoadLog, "record")), (restart_feed, (Table, "append")), (restart_feed, (LoadLog, "record"))):
+    writing, logging = (Table, "append"), (LoadLog, "record")
+    for job, stopped_at in ((run_feed, logging), (restart_feed, writing), (restart_feed, logging)):
         with monkeypatch.context() as patch, pytest.raises(Stopped):
             patch.setattr(*stopped_at, stop)
             job(site.spark, config)

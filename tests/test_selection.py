@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import pytest
 
-from landfall import Outcome, item_status, run_feed
-from landfall.errors import DatabaseNotFoundError, EmptySourceError
+from landfall import Outcome, catch_up_feed, item_status, run_feed
+from landfall.errors import ConfigError, DatabaseNotFoundError, EmptySourceError
 from tests.site import day
 
 
@@ -103,6 +103,27 @@ def test_bounded_runs_work_off_a_backlog_in_order(site):
     assert runs == [[day(1)], [day(2), day(3)], [day(4)], []]
 
 
+def test_catching_up_runs_until_nothing_is_due(site):
+    for number in (1, 2, 3):
+        site.land_text(day(number), "xxxx")
+    results = catch_up_feed(site.spark, site.config(extracts={"src_format": "text", "max_batch_bytes": 10}))
+    assert [result.items for result in results] == [[day(1), day(2)], [day(3)]]
+    with pytest.raises(ConfigError, match="incremental"):
+        catch_up_feed(site.spark, site.config(extracts={"read_max": True}))
+
+
+def test_an_unfinished_item_holds_back_those_after_it(site):
+    for number in (1, 2, 3, 4):
+        site.land(day(number), id=[number])
+    for number in (1, 3):
+        site.land_text(day(number), file="_SUCCESS")
+    marked = {"ready_marker": "_SUCCESS"}
+    assert run_feed(site.spark, site.config(extracts=marked)).items == [day(1)]
+    site.land_text(day(2), file="_SUCCESS")
+    assert run_feed(site.spark, site.config(extracts=marked)).items == [day(2), day(3)]
+    assert run_feed(site.spark, site.config(extracts={**marked, "read_max": True})).items == [day(3)]
+
+
 @pytest.mark.parametrize("flag", ["read_max", "read_whole_path"])
 def test_an_empty_source_is_refused_where_something_must_be_loaded(site, flag):
     site.land_text("_SUCCESS", file=None)

@@ -74,6 +74,31 @@ def test_repeats_are_recognized_across_restarts(site):
     assert site.rows("id") == [None, 1, 2]
 
 
+def test_the_streams_state_drops_repeats_across_restarts_and_replays(site, monkeypatch):
+    config = site.config(extracts={**declared("a string, b string"), "drop_repeats": True})
+    site.land(day(2), a=["x", "x", None], b=[None, None, "x"])
+    catch_up(site, config)
+    site.land(day(1), a=["x", "", "X", "X"], b=[None, "x", None, None])
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(LoadLog, "record", stop)
+        catch_up(site, config)
+    site.land(day(3), a=["X", None], b=[None, "x"])
+    catch_up(site, config)
+    expected = [(day(1), "", "x"), (day(1), "X", None), (day(2), None, "x"), (day(2), "x", None)]
+    assert site.rows("item_name", "a", "b") == expected
+    assert site.logged("rows_loaded") == [(day(1), 2), (day(2), 2)]
+
+
+def test_the_streams_state_cannot_stand_in_for_other_runs(site):
+    config = site.config(extracts={**declared(), "drop_repeats": True})
+    site.land(day(1), id=[1])
+    with pytest.raises(ConfigError, match="needs a stream"):
+        run_feed(site.spark, config)
+    run_feed(site.spark, site.config())
+    with pytest.raises(ConfigError, match="other runs"):
+        catch_up(site, config)
+
+
 def test_changes_may_arrive_in_any_order(site):
     merge = {"key": "id", "order_by": "at", "delete_when": "gone", "buckets": 2}
     config = site.config(extracts=declared("id bigint, at bigint, gone boolean"), loads={"merge": merge})

@@ -15,7 +15,8 @@ def converted(spark, transform: Transform, values) -> list:
 @pytest.mark.parametrize(
     ("source", "target", "cases"),
     [
-        ("dd/MM/yyyy", "yyyy-MM-dd", {"29/02/2024": "2024-02-29", "10/10/1582": "1582-10-10", "01/01/0001": "0001-01-01"}),
+        ("dd/MM/yyyy", "yyyy-MM-dd", {"29/02/2024": "2024-02-29", "10/10/1582": "1582-10-10"}),
+        ("dd/MM/yyyy", "yyyy-MM-dd", {"01/01/0001": "0001-01-01", "31/12/9999": "9999-12-31"}),
         ("dd/MM/yyyy", "yyyy-MM-dd", dict.fromkeys([None, "", "29/02/2100", "01/01/0000", "1/1/2024", "01/01/2024\n"])),
         ("yyyyMMdd", "dd.MM.yyyy", {"20111230": "30.12.2011", "00000000": None, "202401011": None}),
         ("dd.MM.yyyy", "yyyyMM", {"05.01.2024": "202401", "05x01x2024": None}),

@@ -153,7 +153,8 @@ def clone_config(site, source: str = "source", **loads) -> dict:
 
 def test_a_deep_clone_replaces_the_target_and_outlives_its_source(site):
     site.sql("CREATE TABLE $.orders USING parquet AS SELECT 'old' AS other")
-    site.sql("CREATE TABLE $.source USING orc PARTITIONED BY (part) AS VALUES (1, 'a'), (1, 'a'), (2, NULL) t(id, part)")
+    rows = "VALUES (1, 'a'), (1, 'a'), (2, NULL) AS t(id, part)"
+    site.sql(f"CREATE TABLE $.source USING orc PARTITIONED BY (part) AS {rows}")
     assert run_feed(site.spark, clone_config(site)).rows_loaded == 3
     site.sql("DROP TABLE $.source")
     assert site.rows() == [(1, "a"), (1, "a"), (2, None)]
