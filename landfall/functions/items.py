@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 # Follows the lower-cased table name in the checkpoint of a feed that was never loaded.
 FLOOR_SUFFIX = "_2023-01-01T01:01:01.1644818Z"
 
-_NAMED_TIME = "_[0-9]{4}-[0-9]{2}-[0-9]{2}T(?:[0-9]{2}:[0-9]{2}:[0-9]{2}|[0-9]{6})"
+_AFTER_YEAR = "-[0-9]{2}-[0-9]{2}T(?:[0-9]{2}:[0-9]{2}:[0-9]{2}|[0-9]{6})"
+# A time in the year 0000 is found but not captured, as a cast would accept it.
+_NAMED_TIME = f"_(?:0000{_AFTER_YEAR}|([0-9]{{4}}{_AFTER_YEAR}))"
 
 
 def floor_name(src_table: Column) -> Column:
@@ -18,9 +20,10 @@ def floor_name(src_table: Column) -> Column:
 
 def named_time(item_name: Column) -> Column:
     """The first time spelled in a name, with or without colons; null if it is no real time."""
-    time = F.replace(F.regexp_substr(item_name, F.lit(_NAMED_TIME)), F.lit(":"), F.lit(""))
-    iso = F.concat(time.substr(2, 13), F.lit(":"), time.substr(15, 2), F.lit(":"), time.substr(17, 2))
-    return F.when(~time.startswith("_0000"), iso.try_cast("timestamp_ntz"))
+    time = F.replace(F.regexp_extract(item_name, _NAMED_TIME, 1), F.lit(":"), F.lit(""))
+    for place in (len("yyyy-MM-ddTHHmm"), len("yyyy-MM-ddTHH")):
+        time = F.overlay(time, F.lit(":"), place + 1, 0)
+    return time.try_cast("timestamp_ntz")
 
 
 def path_below(file_uri: Column, folder_uri: str) -> Column:

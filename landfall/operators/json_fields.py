@@ -1,14 +1,15 @@
 """Discovery of the fields that JSON lines hold, at any depth.
 
 Spark's JSON functions need a schema or a fixed path, so the walk through a line is a small Python
-helper. It sums up each Arrow batch on the spot; what reaches the shuffle is one row per field.
+helper. Lines of the same shape are walked once per Arrow batch, and what reaches the shuffle is one
+row per field.
 """
 
 from __future__ import annotations
 
 import json
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -18,17 +19,14 @@ from landfall.shipping import ship_with_tasks
 
 ship_with_tasks(__name__)
 
+# The keys that lead to a value, with None for each step into an array.
 Steps = tuple[str | None, ...]
 
-_JSON_TYPES = {
-    dict: "object",
-    list: "array",
-    str: "string",
-    bool: "boolean",
-    type(None): "null",
-    int: "integer",
-    float: "number",
-}
+# A value without its data: an object's (key, shape) pairs, the set of an array's shapes, or a scalar's JSON type.
+Shape = tuple | frozenset | str
+
+_CONTAINER_TYPES = {tuple: "object", frozenset: "array"}
+_SCALAR_TYPES = {str: "string", bool: "boolean", type(None): "null", int: "integer", float: "number"}
 
 
 def field_census(lines: DataFrame) -> DataFrame:
@@ -59,34 +57,49 @@ def _count_steps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     return (_count_fields(batch, json.dumps) for batch in batches)
 
 
-def _count_fields(batch: pa.RecordBatch, spell) -> pa.RecordBatch:
-    decoder = json.JSONDecoder(parse_constant=_refuse_constant)
+def _count_fields(batch: pa.RecordBatch, spell: Callable[[Steps], str]) -> pa.RecordBatch:
+    decoder = json.JSONDecoder(object_hook=_object_shape, parse_constant=_refuse_constant)
     items, lines = (values.to_pylist() for values in batch.columns)
-    shapes = Counter(zip(items, (_fields_of(line, decoder) for line in lines)))
+    shapes = Counter(zip(items, (_line_shape(line, decoder) for line in lines)))
     counts = Counter()
-    for (item, fields), line_count in shapes.items():
-        for field in {(spell(steps), _JSON_TYPES[kind]) for steps, kind in fields}:
+    for (item, shape), line_count in shapes.items():
+        for field in {(spell(steps), json_type) for steps, json_type in _fields_of(shape)}:
             counts[item, *field] += line_count
     keys = [pa.array([key[index] for key in counts], pa.string()) for index in range(3)]
     return pa.record_batch([*keys, pa.array(counts.values(), pa.int64())], ["item", "field", "type", "lines"])
 
 
-def _fields_of(line: str, decoder: json.JSONDecoder) -> frozenset[tuple[Steps, type]]:
-    """Place and type of every value in a line; nothing unless the line is one valid object."""
+def _line_shape(line: str, decoder: json.JSONDecoder) -> Shape:
+    """A line that is not one valid object has no fields, like an empty object."""
     try:
         root = decoder.decode(line)
     except (ValueError, RecursionError):
-        return frozenset()
-    fields = []
-    containers = [((), root)] if type(root) is dict else []
+        return ()
+    return root if type(root) is tuple else ()
+
+
+def _object_shape(members: dict) -> Shape:
+    return tuple(zip(members, map(_value_shape, members.values())))
+
+
+def _value_shape(value: object) -> Shape:
+    """The decoder has turned objects into their shapes already."""
+    kind = type(value)
+    if kind is list:
+        return frozenset(map(_value_shape, value))
+    return value if kind is tuple else _SCALAR_TYPES[kind]
+
+
+def _fields_of(root: Shape) -> Iterator[tuple[Steps, str]]:
+    """Place and JSON type of everything inside an object."""
+    containers = [((), root)]
     for steps, container in containers:
-        members = container.items() if type(container) is dict else ((None, value) for value in container)
-        for step, value in members:
-            place, kind = (*steps, step), type(value)
-            fields.append((place, kind))
-            if kind is dict or kind is list:
-                containers.append((place, value))
-    return frozenset(fields)
+        members = container if type(container) is tuple else ((None, element) for element in container)
+        for step, shape in members:
+            place = (*steps, step)
+            yield place, _CONTAINER_TYPES.get(type(shape), shape)
+            if type(shape) in _CONTAINER_TYPES:
+                containers.append((place, shape))
 
 
 def _as_path(steps: Steps) -> str:

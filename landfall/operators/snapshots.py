@@ -10,11 +10,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from landfall.functions.digests import DIGEST, with_digest
 from landfall.functions.sql_text import column, quote_name
 from landfall.operators.joins import broadcast_if_few
 from landfall.operators.ordering import Ordering, preceding
 from landfall.scratch import materialize
 
+# Which of two extracts has something, as bits.
+_OLD, _NEW, _BOTH = 1, 2, 3
+
 
 def newest_items(extracts: DataFrame, count: int) -> list[str]:
     """The greatest item names, newest first. As literals they let a scan skip the other items."""
@@ -33,12 +37,15 @@ def latest_changes(extracts: DataFrame, key: str, attributes: Sequence[str]) ->
     """The keys that the newest extract has ``inserted``, ``deleted`` or ``updated``, with ``changed_columns``.
 
     A key may come more than once, so an attribute has changed if its set of values has. Sets are
-    never collected: each value is a row of its own, which one side or both sides have.
+    never collected: each value is a row of its own, which one side or both sides have. Most keys do not
+    change; their digests cancel out first, so that their values are never taken apart.
     """
     items = newest_items(extracts, 2)
     rows = extracts.where(F.col("item_name").isin(items) & F.isnotnull(column(key)))
-    rows = rows.withColumn("__side", F.when(F.col("item_name").isin(items[:1]), 2).otherwise(1))
-    values = rows.groupingSets(
+    rows = rows.withColumn("__side", F.when(F.col("item_name").isin(items[:1]), _NEW).otherwise(_OLD))
+    digests = with_digest(rows, attributes).groupBy(column(key), *DIGEST).agg(F.bit_or("__side").alias("__sides"))
+    suspects = rows.join(digests.where(F.col("__sides") != _BOTH).select(column(key)).distinct(), [key], "left_semi")
+    values = suspects.groupingSets(
         [[column(key), column(name)] for name in attributes], column(key), *map(column, attributes)
     ).agg(
         F.bit_or("__side").alias("__sides"),
@@ -46,12 +53,12 @@ def latest_changes(extracts: DataFrame, key: str, attributes: Sequence[str]) ->
     )
     keys = values.groupBy(column(key)).agg(
         F.bit_or("__sides").alias("sides"),
-        F.collect_set(F.when(F.col("__sides") != 3, F.col("__attribute"))).alias("changed"),
+        F.collect_set(F.when(F.col("__sides") != _BOTH, F.col("__attribute"))).alias("changed"),
     )
-    in_both = F.col("sides") == 3
+    in_both = F.col("sides") == _BOTH
     return keys.where(F.size("changed") > 0).select(
         column(key),
-        F.when(in_both, "updated").when(F.col("sides") == 2, "inserted").otherwise("deleted").alias("change_type"),
+        F.when(in_both, "updated").when(F.col("sides") == _NEW, "inserted").otherwise("deleted").alias("change_type"),
         F.filter(F.lit(list(attributes)), lambda name: in_both & F.array_contains("changed", name)).alias(
             "changed_columns"
         ),

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Callable, Sequence
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +15,9 @@ from landfall.errors import CountMismatchError
 from landfall.functions.sql_text import column, is_among
 from landfall.sinks.table import Table, clustered
 
+# How far the storage's clock may lag behind ours before new files look old, which would fail the count.
+_CLOCK_TOLERANCE = timedelta(hours=2)
+
 
 class CountedWriter:
     """Writes the rows of one batch. Each method returns the rows per item that the table has gained.
@@ -42,7 +46,7 @@ class CountedWriter:
         """Append rows that depend on those already stored, which are None for a new table."""
         empty = self._make_room(table, schema)
         rows = derive(None if empty else table.read())
-        return self._append(table, rows, Counter(dict(rows.groupBy(self._item).count().collect())), empty)
+        return self._append(table, rows, self._count(rows), empty)
 
     def overwrite(self, table: Table, rows: DataFrame, expected: Counter) -> Counter:
         table.ensure(rows.schema)
@@ -60,10 +64,16 @@ class CountedWriter:
     def _append(self, table: Table, rows: DataFrame, expected: Counter, empty: bool) -> Counter:
         if not expected.total():
             return expected
+        # Older files count the same before and after, so the check costs no more as the table grows.
+        since = datetime.now(timezone.utc) - _CLOCK_TOLERANCE
+
+        def stored() -> Counter:
+            return self._count(table.read_recent(since).where(self._scope))
+
         with table.lock:
-            before = Counter() if empty or self._replacing else table.count_by(self._item, self._scope)
+            before = Counter() if empty or self._replacing else stored()
             table.append(self._clustered(table, rows))
-            gained = table.count_by(self._item, self._scope)
+            gained = stored()
         gained.subtract(before)
         return require_counts(table, expected, gained)
 
@@ -73,7 +83,10 @@ class CountedWriter:
             last = self._items[-1]
             rows, expected = rows.where(self._item == last), Counter({last: expected[last]})
         write(self._clustered(table, rows))
-        return require_counts(table, expected, table.count_by(self._item, F.lit(True)))
+        return require_counts(table, expected, self._count(table.read()))
+
+    def _count(self, rows: DataFrame) -> Counter:
+        return Counter(dict(rows.groupBy(self._item).count().collect()))
 
     def _clustered(self, table: Table, rows: DataFrame) -> DataFrame:
         """Rows come from the scan grouped by lineage; only other partition columns need a shuffle."""

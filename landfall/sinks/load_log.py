@@ -5,10 +5,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime, timezone
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.config import LogSettings
+from landfall.errors import CountMismatchError
 from landfall.functions.dates import utc_time
 from landfall.functions.sql_text import column, quote_name
 from landfall.results import ItemCounts, LoadResult
@@ -21,6 +23,7 @@ _DETAILS = {
     "load_order": "bigint",
     **dict.fromkeys(ItemCounts._fields[1:], "bigint"),
 }
+_WRITE_ATTEMPTS = 5
 
 
 class LoadLog:
@@ -71,7 +74,11 @@ class LoadLog:
         return self.table.exists() and not self.entries().where(F.col("load_id") == load_id).isEmpty()
 
     def record(self, result: LoadResult) -> None:
-        """Log all items of a load. They go into one file, so either all of them appear or none."""
+        """Log all items of a load. They go into one file, so either all of them appear or none.
+
+        Spark applications that append to one folder at the same moment can discard each other's
+        unfinished files, with or without an error. So the entries are looked up, and written again if need be.
+        """
         now = datetime.now(timezone.utc).replace(tzinfo=None)
         entries = self._as_rows(
             [
@@ -81,7 +88,15 @@ class LoadLog:
         )
         with self.table.lock:
             self.table.ensure(entries.schema)
-            self.table.append(entries.coalesce(1))
+            failure = None
+            for _ in range(_WRITE_ATTEMPTS):
+                try:
+                    self.table.append(entries.coalesce(1))
+                except Py4JJavaError as error:
+                    failure = error
+                if self.has_load(result.load_id):
+                    return
+        raise CountMismatchError(str(self.table.name), len(result.counts), 0) from failure
 
     def forget_after(self, checkpoint: str) -> None:
         """Remove this feed's entries above a name. Those of other feeds stay."""

@@ -10,10 +10,11 @@ import json
 import re
 import threading
 import uuid
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from contextlib import AbstractContextManager, nullcontext
 from dataclasses import dataclass, field
+from datetime import datetime
 from itertools import takewhile
 from typing import NamedTuple
 
@@ -78,6 +79,14 @@ class Table:
     def read(self) -> DataFrame:
         return self.spark.table(str(self.name))
 
+    def read_recent(self, since: datetime) -> DataFrame:
+        """At least the rows written since a time. If the table consists of plain files, older ones stay unopened."""
+        rows = self.read()
+        try:
+            return rows.where(rows.metadataColumn("_metadata")["file_modification_time"] >= since)
+        except AnalysisException:
+            return rows
+
     def refresh(self) -> None:
         """Forget this session's file listing, which misses what other sessions have written since."""
         if self.exists():
@@ -102,10 +111,6 @@ class Table:
     def properties(self) -> dict[str, str]:
         return dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect())
 
-    def count_by(self, group: Column, where: Column) -> Counter:
-        """Row counts for a handful of groups, such as the items of one batch."""
-        return Counter(dict(self.read().where(where).groupBy(group).count().collect()))
-
     def create(self, schema: StructType, properties: Mapping[str, str] | None = None) -> None:
         """Create the table, empty, unless it exists."""
         columns = schema.toNullable().toDDL()

@@ -106,6 +106,18 @@ def test_a_repair_reloads_damaged_items_only(site):
     assert repair_items(site.spark, config).items == []
 
 
+def test_a_repair_with_a_corrected_config_releases_quarantined_rows(site):
+    dates = {"standardize_date": {"Column_List": ["due"], "params": {"dt_src_format": "dd/MM/yyyy"}}}
+    settings = {"loads": {"quarantine": {"bad_dates": True}}, "partition_by": "item_name"}
+    site.land(day(1), due=["01/01/2024"])
+    site.land(day(2), due=["02/01/2024", " 03/01/2024", "n/a"])
+    run_feed(site.spark, site.config(transforms=dates, **settings))
+    corrected = site.config(transforms={"remove_spaces": {"Column_List": ["due"]}, **dates}, **settings)
+    assert repair_items(site.spark, corrected).items == [day(2)]
+    assert site.rows("due") == ["2024-01-01", "2024-01-02", "2024-01-03"]
+    assert site.rows("due", table="orders_quarantine") == ["n/a"]
+
+
 def test_an_unpartitioned_external_table_is_not_moved(site):
     config = site.config(loads={"tgt_table_type": "external", "tgt_location": str(site.root / "table")})
     land(site, day(1), 0)

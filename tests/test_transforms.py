@@ -1,9 +1,11 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 from landfall.errors import ConfigError
-from landfall.operators.transforms import RemoveSpaces, StandardizeDate, Transform
+from landfall.operators.transforms import TRANSFORMS, RemoveSpaces, StandardizeDate, Transform, parse_transforms
 from landfall.sources.tables import local_table
 from tests.site import session_settings
 
@@ -40,3 +42,13 @@ def test_columns_are_found_in_any_case_and_keep_their_spelling(spark):
     assert RemoveSpaces(("DUE ON",)).apply(rows).columns == ["Due On"]
     with pytest.raises(ConfigError, match="paid"):
         RemoveSpaces(("paid",)).apply(rows)
+
+
+def test_a_config_can_name_a_transform_of_ones_own(spark, monkeypatch):
+    class UpperCase(Transform):
+        def convert(self, text: Column) -> Column:
+            return F.upper(text)
+
+    monkeypatch.setitem(TRANSFORMS, "upper_case", UpperCase)
+    (transform,) = parse_transforms({"upper_case": {"Column_List": ["Due On"]}})
+    assert converted(spark, transform, ["soon", None]) == ["SOON", None]

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import os
 from datetime import date, datetime
 from decimal import Decimal
+from pathlib import Path
 
 import pyarrow as pa
 import pytest
@@ -146,6 +148,31 @@ def test_lost_rows_fail_the_run_before_it_is_logged(site, monkeypatch):
     assert (raised.value.item, raised.value.difference, site.logged()) == (day(2), 2, [])
 
 
+def test_counting_an_append_does_not_open_old_files(site):
+    site.land(day(1), id=[1])
+    run_feed(site.spark, site.config())
+    (old_file,) = (Path(file.removeprefix("file://")) for file in site.files())
+    old_file.write_text("made-up damage, which fails any job that opens this file")
+    os.utime(old_file, (0, 0))
+    site.land(day(2), id=[2, 2])
+    assert run_feed(site.spark, site.config()).rows_loaded == 2
+
+
+def test_a_log_entry_that_another_application_discards_is_written_again(site, monkeypatch):
+    append, discarded = Table.append, []
+
+    def lossy_append(table: Table, rows) -> None:
+        if table.name.table == "load_log" and not discarded:
+            discarded.append(rows)
+        else:
+            append(table, rows)
+
+    monkeypatch.setattr(Table, "append", lossy_append)
+    site.land(day(1), id=[1])
+    run_feed(site.spark, site.config())
+    assert discarded and site.logged() == [day(1)]
+
+
 def clone_config(site, source: str = "source", **loads) -> dict:
     extracts = {"deep_clone": "true", "src_database": site.workspace.database, "src_table": source}
     return {"extracts": extracts, "loads": {**site.workspace.loads("orders", "overwrite"), **loads}}
