@@ -88,6 +88,8 @@ def _parser() -> argparse.ArgumentParser:
     add_feed_job("compact", "rewrite the target into few large files", landfall.compact_target)
     add_feed_job("compact-log", "rewrite the feed's load log into few files", landfall.compact_log)
     add_feed_job("status", "show where each landed item stands", landfall.item_status, table_result=True)
+    add_feed_job("onboard", "load what is due and report drift", landfall.load_and_report, table_result=True)
+    add_feed_job("history", "show the logged counts beside the stored ones", landfall.load_history, table_result=True)
 
     snapshot = add("snapshot", "describe feeds, landed files, logs and targets as tables", _snapshot)
     snapshot.add_argument("data_dir", help="a new folder for the tables")

@@ -90,6 +90,7 @@ class Source:
     max_batch_bytes: int | None
     ready_marker: str | None
     drop_repeats: bool
+    state_partitions: int | None
     lineage: Lineage
 
     def option(self, name: str, default: str | None = None) -> str | None:
@@ -252,6 +253,7 @@ def _parse_source(extracts: _Section, default_catalog: str) -> Source:
         max_batch_bytes=extracts.positive("max_batch_bytes"),
         ready_marker=extracts.get("ready_marker"),
         drop_repeats=extracts.flag("drop_repeats"),
+        state_partitions=extracts.positive("state_partitions"),
         lineage=Lineage.prefixed(extracts.get("lineage_prefix", "")),
     )
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import json
 from collections import Counter
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -25,16 +25,14 @@ Steps = tuple[str | None, ...]
 # A value without its data: an object's (key, shape) pairs, the set of an array's shapes, or a scalar's JSON type.
 Shape = tuple | frozenset | str
 
+_FIELD = ("item_name", "field_path", "steps", "json_type")
 _CONTAINER_TYPES = {tuple: "object", frozenset: "array"}
 _SCALAR_TYPES = {str: "string", bool: "boolean", type(None): "null", int: "integer", float: "number"}
 
 
 def field_census(lines: DataFrame) -> DataFrame:
     """Every ``field_path`` and ``json_type`` in the valid lines: in how many, and from which item to which."""
-    counts = lines.select("item_name", "line_text").mapInArrow(
-        _count_paths, "item_name string, field_path string, json_type string, line_count bigint"
-    )
-    return counts.groupBy("field_path", "json_type").agg(
+    return _count_fields(lines, by_steps=False).groupBy("field_path", "json_type").agg(
         F.sum("line_count").alias("line_count"),
         F.min("item_name").alias("first_item"),
         F.max("item_name").alias("last_item"),
@@ -42,31 +40,32 @@ def field_census(lines: DataFrame) -> DataFrame:
 
 
 def fields_per_item(lines: DataFrame) -> DataFrame:
-    """``item_name, steps, json_type, line_count``; steps are a JSON list of keys, null for array elements."""
-    counts = lines.select("item_name", "line_text").mapInArrow(
-        _count_steps, "item_name string, steps string, json_type string, line_count bigint"
-    )
-    return counts.groupBy("item_name", "steps", "json_type").agg(F.sum("line_count").alias("line_count"))
+    """``item_name, field_path, steps, json_type, line_count``.
 
+    Steps are a JSON list of keys, with null for array elements. Unlike a path, they tell the key
+    ``a.b`` from the key ``b`` inside ``a``.
+    """
+    return _count_fields(lines, by_steps=True).groupBy(*_FIELD).agg(F.sum("line_count").alias("line_count"))
 
-def _count_paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return (_count_fields(batch, _as_path) for batch in batches)
 
-
-def _count_steps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return (_count_fields(batch, json.dumps) for batch in batches)
+def _count_fields(lines: DataFrame, by_steps: bool) -> DataFrame:
+    schema = ", ".join([*(f"{name} string" for name in _FIELD), "line_count bigint"])
+    return lines.select("item_name", "line_text").mapInArrow(
+        lambda batches: (_count_batch(batch, by_steps) for batch in batches), schema
+    )
 
 
-def _count_fields(batch: pa.RecordBatch, spell: Callable[[Steps], str]) -> pa.RecordBatch:
-    decoder = json.JSONDecoder(object_hook=_object_shape, parse_constant=_refuse_constant)
+def _count_batch(batch: pa.RecordBatch, by_steps: bool) -> pa.RecordBatch:
+    # Any int will do for an integer, and unlike int, len accepts any number of digits.
+    decoder = json.JSONDecoder(object_hook=_object_shape, parse_int=len, parse_constant=_refuse_constant)
     items, lines = (values.to_pylist() for values in batch.columns)
     shapes = Counter(zip(items, (_line_shape(line, decoder) for line in lines)))
     counts = Counter()
     for (item, shape), line_count in shapes.items():
-        for field in {(spell(steps), json_type) for steps, json_type in _fields_of(shape)}:
-            counts[item, *field] += line_count
-    keys = [pa.array([key[index] for key in counts], pa.string()) for index in range(3)]
-    return pa.record_batch([*keys, pa.array(counts.values(), pa.int64())], ["item", "field", "type", "lines"])
+        fields = {(_as_path(steps), json.dumps(steps) if by_steps else None, kind) for steps, kind in _fields_of(shape)}
+        counts.update({(item, *field): line_count for field in fields})
+    keys = [pa.array([key[index] for key in counts], pa.string()) for index in range(len(_FIELD))]
+    return pa.record_batch([*keys, pa.array(counts.values(), pa.int64())], [*_FIELD, "line_count"])
 
 
 def _line_shape(line: str, decoder: json.JSONDecoder) -> Shape:

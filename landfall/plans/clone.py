@@ -8,7 +8,8 @@ from landfall import storage
 from landfall.config import TableName
 from landfall.errors import CountMismatchError, EmptySourceError, LocationOverlapError
 from landfall.results import ItemCounts, LoadResult, Outcome, new_load_id
-from landfall.sinks.table import Table, clustered
+from landfall.sinks.partitions import clustered
+from landfall.sinks.table import Table
 
 
 def clone_table(source_name: TableName, target: Table) -> LoadResult:

@@ -12,7 +12,8 @@ from landfall.config import FeedLike, parse_feed
 from landfall.errors import CountMismatchError
 from landfall.functions.sql_text import column
 from landfall.plans.loader import Loader
-from landfall.sinks.table import Table, in_partitions, partition_values
+from landfall.sinks.partitions import in_partitions, partition_values
+from landfall.sinks.table import Table
 from landfall.sources.tables import local_table
 
 FILE_BYTES = 128 * 1024 * 1024

@@ -16,7 +16,6 @@ from landfall.plans.clone import clone_table
 from landfall.plans.loader import Loader
 from landfall.results import LoadResult, Outcome
 from landfall.scratch import Scratch
-from landfall.sinks.keyed import KeyedTable
 from landfall.sources.batch import Batch
 
 
@@ -81,27 +80,27 @@ def load_rows(config: FeedLike, rows: DataFrame) -> LoadResult:
         return loader.load(Batch.whole(rows), scratch)
 
 
-def read_target(spark: SparkSession, config: FeedLike) -> DataFrame:
-    """A feed's target as it is now. For a feed that merges, these are the keys that are not deleted."""
-    loader = Loader(spark, parse_feed(config))
-    loader.target.refresh()
-    return KeyedTable(loader.target, loader.feed.merge).current_rows() if loader.feed.merge else loader.target.read()
+def load_due_items(loader: Loader, replacing: Column | None = None) -> LoadResult:
+    items, checkpoint = due_items(loader)
+    return loader.finish(replace(loader.load_items(items, replacing), resumed_after=checkpoint))
 
 
-def load_due_items(loader: Loader, replacing: Column | None = None) -> LoadResult:
-    """Load and log the newest item, or those after the checkpoint as far as ``max_batch_bytes`` allows.
+def due_items(loader: Loader) -> tuple[list[str], str | None]:
+    """The newest item, or those after the checkpoint as far as ``max_batch_bytes`` allows; and that checkpoint.
 
     An incremental run stops before an item that is not ready, so that the checkpoint does not pass it.
     """
-    source, folder = loader.feed.source, loader.reader.folder
+    source = loader.feed.source
+    if source.selection not in (Selection.NEWEST, Selection.INCREMENTAL):
+        raise ConfigError(f"A {source.selection.value} feed is loaded as a whole, and has no items to work on")
+    folder = loader.reader.folder
     if source.selection is Selection.NEWEST:
-        newest = islice(filter(folder.is_ready, reversed(folder.require_items())), 1)
-        return loader.finish(loader.load_items(list(newest), replacing))
+        return list(islice(filter(folder.is_ready, reversed(folder.require_items())), 1)), None
     checkpoint = loader.require_log().checkpoint()
     items = takewhile(folder.is_ready, folder.items_after(checkpoint))
     if source.max_batch_bytes is not None:
         items = folder.leading_items(items, source.max_batch_bytes)
-    return loader.finish(replace(loader.load_items(list(items), replacing), resumed_after=checkpoint))
+    return list(items), checkpoint
 
 
 def _shared_state(feed: Feed) -> set:

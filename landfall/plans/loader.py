@@ -5,6 +5,7 @@ Scheduled runs, recovery jobs and streams differ in how they pick a batch, and s
 
 from __future__ import annotations
 
+import logging
 from collections import Counter
 from collections.abc import Sequence
 from functools import cached_property
@@ -28,6 +29,8 @@ from landfall.sinks.table import Table
 from landfall.sources.batch import BLANK, PROBLEM, RAW_LINE, Batch, Reader
 from landfall.sources.formats import open_reader
 
+logger = logging.getLogger(__name__)
+
 
 class Loader:
     """A feed bound to a session: its source, its tables and its log."""
@@ -73,12 +76,16 @@ class Loader:
             table.refresh()
         return self
 
+    def items_to_read(self, items: Sequence[str]) -> Sequence[str]:
+        """Where each item would redefine the table, the last alone decides its columns and rows."""
+        return items[-1:] if self.feed.target.overwrite_schema else items
+
     def load_items(self, items: Sequence[str], replacing: Column | None = None) -> LoadResult:
         """Read and load the given items of the landing folder."""
         if not items:
             return LoadResult(Outcome.IDLE)
         with Scratch() as scratch:
-            batch = self.reader.read(items[-1:] if self.feed.target.overwrite_schema else items, scratch)
+            batch = self.reader.read(self.items_to_read(items), scratch)
             return self.load(batch, scratch, items=items, replacing=replacing)
 
     def load(
@@ -129,6 +136,7 @@ class Loader:
         """
         if self.log and result.counts:
             self.log.record(result)
+        logger.info("%s: %s", self.target.name, result.summary)
         if result.refusal:
             raise result.refusal
         return result

@@ -2,18 +2,28 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from contextlib import suppress
+from functools import partial, reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.config import FeedLike, parse_feed
-from landfall.functions.layouts import column_list, drift_verdict
+from landfall.errors import SchemaDriftError
+from landfall.functions.layouts import COLUMN_LIST, column_list, drift_verdict
 from landfall.functions.sql_text import column
+from landfall.plans.load import due_items
 from landfall.plans.loader import Loader
-from landfall.scratch import Scratch
-from landfall.scratch import materialize
+from landfall.scratch import Scratch, materialize
 from landfall.sources.batch import Batch, Layout
 from landfall.sources.tables import local_table
 
+_FACTS = (
+    "item_name string, listed boolean, logged boolean, stored bigint, "
+    f"file struct<sound:boolean, file_name:string, verdict:string, columns:{COLUMN_LIST}>"
+)
+
 
 def item_status(spark: SparkSession, config: FeedLike) -> DataFrame:
     """``item_name, verdict, outcome, rows_loaded`` for every item in a feed's landing folder.
@@ -24,30 +34,43 @@ def item_status(spark: SparkSession, config: FeedLike) -> DataFrame:
     that the checkpoint has passed is ``skipped``.
     """
     loader = Loader(spark, parse_feed(config)).prepare()
-    log, items = loader.require_log(), loader.reader.folder.items()
-    facts = [
-        local_table(spark, zip(items), "item_name string").selectExpr(
-            "item_name",
-            "true AS landed",
-            "false AS logged",
-            "false AS stored",
-            "CAST(NULL AS struct<file_name:string, verdict:string>) AS drift",
-        ),
-        log.entries().selectExpr("item_name", "true AS logged"),
-    ]
-    if loader.target.exists():
-        item = column(loader.feed.source.lineage.item)
-        facts.append(loader.target.read().select(item.alias("item_name"), F.lit(True).alias("stored")))
+    items = loader.reader.folder.items()
+    with Scratch() as scratch:
+        return _status(loader, items, _read(loader, items, scratch)).drop("source_columns")
+
+
+def load_and_report(spark: SparkSession, config: FeedLike) -> DataFrame:
+    """Load the items that are due, and report drift instead of failing on it. This suits a source that is new.
+
+    Returns the ``item_status`` of those items, with the ``source_columns`` of the file that each verdict
+    is about. Columns that have to be inferred are inferred once, for the load and the report together.
+    """
+    loader = Loader(spark, parse_feed(config)).prepare()
+    loader.require_log()
+    items, _ = due_items(loader)
     with Scratch() as scratch:
-        batch = loader.reader.read(items, scratch) if items else None
-        if batch and batch.file_layouts:
-            verdict = drift_verdict(_expected_columns(loader, batch), F.col("columns"))
-            drifted = batch.file_layouts().withColumn("verdict", verdict).where("verdict != 'ok'")
-            facts.append(drifted.selectExpr("item_name", "struct(file_name, verdict) AS drift"))
-        per_item = materialize(_per_item(facts), "item_status")
-
-    pending = ~F.col("logged") & (F.col("item_name") > log.checkpoint())
-    refused = per_item.where(pending & (F.col("verdict") != "ok")).agg(F.min("item_name")).scalar()
+        batch = _read(loader, loader.items_to_read(items), scratch)
+        with suppress(SchemaDriftError):
+            loader.finish(loader.load(batch, scratch, items=items))
+        return _status(loader, items, batch)
+
+
+def _read(loader: Loader, items: Sequence[str], scratch: Scratch) -> Batch:
+    return loader.reader.read(items, scratch) if items else Batch.nothing(loader.spark)
+
+
+def _status(loader: Loader, items: Sequence[str], batch: Batch) -> DataFrame:
+    summary = _facts(loader, items, batch).groupBy("item_name").agg(
+        F.expr("bool_or(listed) AS listed"),
+        F.expr("bool_or(logged) AS logged"),
+        F.expr("coalesce(min(file).verdict, 'ok') AS verdict"),
+        F.expr("min(file).columns AS source_columns"),
+        F.expr("coalesce(sum(stored), 0) AS rows_loaded"),
+    )
+    summary = materialize(summary.where("listed"), "item_status")
+
+    pending = ~F.col("logged") & (F.col("item_name") > loader.require_log().checkpoint())
+    refused = summary.where(pending & (F.col("verdict") != "ok")).agg(F.min("item_name")).scalar()
     outcome = (
         F.when(F.col("logged"), "loaded")
         .when(~pending, "skipped")
@@ -55,7 +78,23 @@ def item_status(spark: SparkSession, config: FeedLike) -> DataFrame:
         .when(F.col("item_name") > refused, "blocked")
         .otherwise("waiting")
     )
-    return per_item.select("item_name", "verdict", outcome.alias("outcome"), "rows_loaded")
+    return summary.select("item_name", "verdict", outcome.alias("outcome"), "rows_loaded", "source_columns")
+
+
+def _facts(loader: Loader, items: Sequence[str], batch: Batch) -> DataFrame:
+    """What the listing, the log, the target and the files each know about an item, in rows of their own."""
+    facts = [
+        local_table(loader.spark, ((item, True, False, 0, None) for item in items), _FACTS),
+        loader.require_log().entries().selectExpr("item_name", "true AS logged"),
+    ]
+    if loader.target.exists():
+        stored = loader.target.read().groupBy(column(loader.feed.source.lineage.item).alias("item_name"))
+        facts.append(stored.agg(F.count("*").alias("stored")))
+    if batch.file_layouts:
+        verdict = drift_verdict(_expected_columns(loader, batch), F.col("columns"))
+        file = F.struct((verdict == "ok").alias("sound"), "file_name", verdict.alias("verdict"), "columns")
+        facts.append(batch.file_layouts().select("item_name", file.alias("file")))
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), facts)
 
 
 def _expected_columns(loader: Loader, batch: Batch) -> Column:
@@ -63,16 +102,3 @@ def _expected_columns(loader: Loader, batch: Batch) -> Column:
     if loader.guard.drift_from_target(batch) is None:
         return column_list(batch.layout.columns)
     return column_list(Layout.of(loader.guard.data_columns(batch)).columns)
-
-
-def _per_item(facts: list[DataFrame]) -> DataFrame:
-    rows, *others = facts
-    for other in others:
-        rows = rows.unionByName(other, allowMissingColumns=True)
-    summary = rows.groupBy("item_name").agg(
-        F.expr("bool_or(landed) AS landed"),
-        F.expr("bool_or(logged) AS logged"),
-        F.expr("coalesce(min(drift).verdict, 'ok') AS verdict"),
-        F.expr("count_if(stored) AS rows_loaded"),
-    )
-    return summary.where("landed")

@@ -9,6 +9,7 @@ from landfall.operators import profiling, reconcile
 from landfall.operators.changes import count_overtaken_keys
 from landfall.operators.joins import NameFilter
 from landfall.operators.transforms import apply_transforms, parse_transforms
+from landfall.plans.inspection import read_quarantine, read_target
 from landfall.plans.load import run_feed
 from landfall.sources.tables import read_table, read_tables, table_path
 from landfall.workspace import Workspace
@@ -50,20 +51,15 @@ def quarantine_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     workspace = Workspace.create(spark)
     source = {"src_table": "postings", "src_format": "parquet", "src_path": table_path(data_dir, "landed_postings")}
-    quarantine = {"table": "quarantine", "key": KEY, "bad_dates": True}
-    run_feed(
-        spark,
-        {
-            "extracts": {**source, "read_whole_path": True},
-            "transforms": STANDARDIZE_DATES,
-            "loads": {**workspace.loads("target"), "quarantine": quarantine},
-        },
-    )
-    target, set_aside = (
-        spark.table(workspace.table_name(name)).withColumn("destination", F.lit(name))
-        for name in ("target", "quarantine")
-    )
-    return target.withColumn("reasons", F.array().cast("array<string>")).unionByName(set_aside)
+    config = {
+        "extracts": {**source, "read_whole_path": True},
+        "transforms": STANDARDIZE_DATES,
+        "loads": {**workspace.loads("postings"), "quarantine": {"key": KEY, "bad_dates": True}},
+    }
+    run_feed(spark, config)
+    no_reasons = F.array().cast("array<string>")
+    loaded = read_target(spark, config).withColumns({"destination": F.lit("target"), "reasons": no_reasons})
+    return loaded.unionByName(read_quarantine(spark, config).withColumn("destination", F.lit("quarantine")))
 
 
 def date_format_census(spark: SparkSession, data_dir: str) -> DataFrame:

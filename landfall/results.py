@@ -53,6 +53,11 @@ class LoadResult:
     def rows_loaded(self) -> int:
         return sum(counts.rows_loaded for counts in self.counts)
 
+    @property
+    def summary(self) -> str:
+        quarantined = sum(counts.rows_quarantined for counts in self.counts)
+        return f"{self.outcome.value}, {len(self.items)} items, {self.rows_loaded} rows, {quarantined} quarantined"
+
 
 def new_load_id() -> str:
     return uuid.uuid4().hex

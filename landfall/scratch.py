@@ -11,6 +11,10 @@ from pyspark.sql import functions as F
 
 from landfall import storage
 from landfall.errors import ConfigError
+from landfall.session import temporary_setting
+
+# Without this, a cached summary of a few rows keeps all shuffle partitions, and costs as many tasks per use.
+_COALESCE_CACHED_PLANS = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 
 
 class Scratch(ExitStack):
@@ -19,7 +23,9 @@ class Scratch(ExitStack):
     def cache(self, rows: DataFrame) -> DataFrame:
         """Keep rows in memory or on local disk. Those that go down with an executor are computed again."""
         # Packed in a struct, rows are stored as they are. Encoding every column would cost several times more.
-        packed = rows.select(F.struct("*").alias("row")).persist()
+        packed = rows.select(F.struct("*").alias("row"))
+        with temporary_setting(rows.sparkSession, _COALESCE_CACHED_PLANS, "true"):
+            packed.persist()
         self.callback(packed.unpersist)
         return packed.select("row.*")
 

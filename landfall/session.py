@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import threading
-from collections.abc import Iterator, Mapping
+from collections import defaultdict
+from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
@@ -17,7 +18,7 @@ _SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-_SETTINGS_LOCK = threading.RLock()
+_SETTING_LOCKS = defaultdict(threading.RLock)
 
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
@@ -27,14 +28,15 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
 
 
 @contextmanager
-def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Change settings that Spark takes from the session only, and put them back. Threads that do so take turns."""
-    with _SETTINGS_LOCK:
-        before = {key: spark.conf.get(key) for key in settings}
+def temporary_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Change a setting that Spark takes from the session only, and put it back. Threads that do so take turns."""
+    with _SETTING_LOCKS[key]:
+        before = spark.conf.get(key, None)
+        spark.conf.set(key, value)
         try:
-            for key, value in settings.items():
-                spark.conf.set(key, value)
             yield
         finally:
-            for key, value in before.items():
-                spark.conf.set(key, value)
+            if before is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, before)

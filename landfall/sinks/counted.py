@@ -13,7 +13,8 @@ from pyspark.sql.types import StructType
 from landfall.config import Lineage
 from landfall.errors import CountMismatchError
 from landfall.functions.sql_text import column, is_among
-from landfall.sinks.table import Table, clustered
+from landfall.sinks.partitions import clustered
+from landfall.sinks.table import Table
 
 # How far the storage's clock may lag behind ours before new files look old, which would fail the count.
 _CLOCK_TOLERANCE = timedelta(hours=2)

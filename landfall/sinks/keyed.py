@@ -12,7 +12,8 @@ from landfall.config import MergeRule
 from landfall.errors import TableLayoutError
 from landfall.functions.sql_text import column, quote_name
 from landfall.operators.changes import latest_per_key
-from landfall.sinks.table import Table, clustered
+from landfall.sinks.partitions import clustered
+from landfall.sinks.table import Table
 from landfall.tuning import BROADCAST_KEYS
 
 BUCKET = "key_bucket"

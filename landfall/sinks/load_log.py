@@ -50,10 +50,6 @@ class LoadLog:
             *(name if name in present else f"CAST(NULL AS {kind}) AS {name}" for name, kind in _DETAILS.items()),
         )
 
-    def loads(self) -> DataFrame:
-        """The entries that this library wrote, which are those that have a load id and counts."""
-        return self.entries().where("load_id IS NOT NULL")
-
     def checkpoint(self, as_of: datetime | None = None) -> str:
         """The greatest name logged, or logged before a UTC time; the floor if there is none."""
         if not self.table.exists():

@@ -6,13 +6,12 @@ Tasks may therefore fail and be repeated at will: Spark publishes files only whe
 
 from __future__ import annotations
 
-import json
 import re
 import threading
 import uuid
 from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
-from contextlib import AbstractContextManager, nullcontext
+from contextlib import nullcontext
 from dataclasses import dataclass, field
 from datetime import datetime
 from itertools import takewhile
@@ -26,12 +25,16 @@ from pyspark.sql.types import StructType
 from landfall import storage
 from landfall.config import TableName
 from landfall.errors import CountMismatchError, DatabaseNotFoundError, TableLayoutError
-from landfall.functions.sql_text import column, quote_name, quote_text
-from landfall.session import temporary_settings
+from landfall.functions.sql_text import quote_name, quote_text
+from landfall.session import temporary_setting
+from landfall.sinks.partitions import in_partitions, partition_clause, partitions_of
 
 _UNKNOWN_CATALOG = ("CATALOG_NOT_FOUND", "REQUIRES_SINGLE_PART_NAMESPACE")
 _REWRITE_SUFFIX = re.compile(r"\.rewrite-[0-9a-f]{32}$")
 
+# Inserts into catalog tables take this setting from the session only, not from the writer.
+_OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
+
 # Two jobs that write one folder at once break each other's commit, so threads take turns per table.
 _TABLE_LOCKS = defaultdict(threading.RLock)
 
@@ -144,7 +147,8 @@ class Table:
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace all rows. The table keeps its columns and settings."""
-        with self.lock, self._overwrite_mode("static") if self.describe().partition_columns else nullcontext():
+        partitioned = bool(self.describe().partition_columns)
+        with self.lock, temporary_setting(self.spark, _OVERWRITE_MODE, "static") if partitioned else nullcontext():
             self._aligned(rows).write.insertInto(str(self.name), overwrite=True)
 
     def overwrite_partitions(self, rows: DataFrame) -> None:
@@ -152,7 +156,7 @@ class Table:
 
         The rows may come from the table itself.
         """
-        with self.lock, self._overwrite_mode("dynamic"):
+        with self.lock, temporary_setting(self.spark, _OVERWRITE_MODE, "dynamic"):
             self._aligned(rows).write.insertInto(str(self.name), overwrite=True)
 
     def redefine(self, rows: DataFrame) -> None:
@@ -179,10 +183,10 @@ class Table:
                 if not stored.where(condition).isEmpty():
                     self.rewrite(stored.where(stays), stored.where(stays).count())
                 return
-            touched = _partitions_of(stored.where(condition), partition_columns)
+            touched = partitions_of(stored.where(condition), partition_columns)
             if touched:
                 kept = stored.where(in_partitions(partition_columns, touched) & stays)
-                shared = _partitions_of(kept, partition_columns)
+                shared = partitions_of(kept, partition_columns)
                 if shared:
                     self.overwrite_partitions(kept)
                 self._drop_partitions(partition_columns, touched - shared)
@@ -210,7 +214,7 @@ class Table:
             return stored.location
 
     def _drop_partitions(self, partition_columns: list[str], partitions: Iterable[str]) -> None:
-        specs = [_partition_spec(partition_columns, json.loads(values)) for values in partitions]
+        specs = [partition_clause(partition_columns, partition) for partition in partitions]
         if not specs:
             return
         if self.describe().external:
@@ -255,41 +259,6 @@ class Table:
         if home != location and storage.exists(self.spark, home):
             raise TableLayoutError(f"{self.name} cannot be redefined until its superseded folder {home} is cleared")
 
-    def _overwrite_mode(self, mode: str) -> AbstractContextManager:
-        return temporary_settings(self.spark, {"spark.sql.sources.partitionOverwriteMode": mode})
-
-
-def clustered(rows: DataFrame, partition_columns: Sequence[str]) -> DataFrame:
-    """Bring each partition's rows together before a write. Spark splits partitions that are too large."""
-    return rows.hint("rebalance", *map(column, partition_columns)) if partition_columns else rows
-
-
-def partition_values(partition_columns: Sequence[str]) -> Column:
-    """A row's partition as JSON text: the list of its values, each as text or null."""
-    return F.expr(_partition_values_sql(partition_columns))
-
-
-def in_partitions(partition_columns: Sequence[str], partitions: Iterable[str]) -> Column:
-    """A filter that prunes a scan to partitions given by their ``partition_values``."""
-    return F.expr(f"{_partition_values_sql(partition_columns)} IN ({', '.join(map(quote_text, partitions))})")
-
-
-def _partitions_of(rows: DataFrame, partition_columns: Sequence[str]) -> set[str]:
-    partitions = rows.select(*map(quote_name, partition_columns)).distinct()
-    return {row[0] for row in partitions.select(partition_values(partition_columns)).collect()}
-
-
-def _partition_values_sql(partition_columns: Sequence[str]) -> str:
-    return f"to_json(array({', '.join(f'string({quote_name(name)})' for name in partition_columns)}))"
-
-
-def _partition_spec(partition_columns: Sequence[str], values: Sequence[str | None]) -> str:
-    pairs = (
-        f"{quote_name(name)} = {'NULL' if value is None else quote_text(value)}"
-        for name, value in zip(partition_columns, values)
-    )
-    return f"PARTITION ({', '.join(pairs)})"
-
 
 def _assignments(settings: Mapping[str, str]) -> str:
     return ", ".join(f"{quote_text(key)} = {quote_text(value)}" for key, value in settings.items())

@@ -43,7 +43,9 @@ class FileReader(Reader):
 
     def read_whole(self, scratch: Scratch) -> Batch:
         self.folder.require_items()
-        return Batch.whole(self._parsed_once(self.reader(self.declared_schema()).load(self.folder.path), scratch))
+        # Merging lets the guard see a column that only some of the files have.
+        rows = self.reader(self.declared_schema()).load(self.folder.path, mergeSchema=True)
+        return Batch.whole(self._parsed_once(rows, scratch))
 
     def stream(self) -> DataFrame:
         schema = self.declared_schema()
@@ -64,8 +66,8 @@ class FileReader(Reader):
 
     def reader(self, schema: StructType | None = None) -> DataFrameReader:
         reader = self.folder.reader().format(self.source.format)
-        if self.source.format == "csv" and self.source.schema is None:
-            # Otherwise Spark reads all files of an item by the first one's header, whatever theirs say.
+        if self.source.format == "csv":
+            # Otherwise Spark fills columns by position, whatever a file's header says.
             reader = reader.option("enforceSchema", "false")
         reader = reader.options(**self.source.options)
         return reader if schema is None else reader.schema(schema)

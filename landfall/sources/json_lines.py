@@ -50,7 +50,7 @@ class JsonLinesReader(LineReader):
         """Decode against the settled fields. An item that brings any other field has added columns.
 
         Absent fields are no drift, since JSON omits nulls freely. Keys that differ only in case
-        fill one column, since a table cannot tell them apart.
+        fill one column, since a table cannot tell them apart. An item's layout names the first field it adds.
         """
         fields = text.scratch.cache(fields_per_item(text.named_lines()))
         first_item = fields.agg(F.min("item_name")).first()[0]
@@ -66,7 +66,7 @@ class JsonLinesReader(LineReader):
             spellings[row.steps.lower()].add(json.loads(row.steps)[-1])
         batch = self._decode(text, _with_spellings(schema, spellings), first_item)
 
-        first_added = F.min(F.when(~known, F.struct("steps", "json_type")))
+        first_added = F.min(F.when(~known, F.struct("field_path", "json_type")))
         columns = F.concat(column_list(batch.layout.columns), F.array_compact(F.array(first_added)).cast(COLUMN_LIST))
         items = fields.groupBy("item_name").agg(F.lit("").alias("file_name"), columns.alias("columns"))
         wider = leading_layouts(items.where(F.size("columns") > len(schema)))

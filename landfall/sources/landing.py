@@ -19,6 +19,9 @@ _HIDDEN_PREFIXES = ("_", ".")
 # Hadoop's checksummed view of a mounted disk cannot open a file with a colon in its name, as an ISO time has.
 _WITHOUT_CHECKSUMS = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
 
+# Spark sizes tasks for reading whole files. Listing them, or reading their footers, needs far fewer.
+_SCAN_TASKS_PER_LISTING_TASK = 10
+
 
 class LandingFolder:
     """Items are chosen by name from one listing of the folder; Spark then lists and reads the files in them."""
@@ -75,7 +78,8 @@ class LandingFolder:
         """One row per file in the given items, or in all. A file is opened only if its ``content`` is selected."""
         options = {"pathGlobFilter": name_pattern} if name_pattern else {}
         paths = self.path if items is None else self.paths(items)
-        return self.reader().load(paths, "binaryFile", recursiveFileLookup=True, **options)
+        files = self.reader().load(paths, "binaryFile", recursiveFileLookup=True, **options)
+        return files.coalesce(files.rdd.getNumPartitions() // _SCAN_TASKS_PER_LISTING_TASK + 1)
 
     def relative_path(self) -> Column:
         """The path below this folder that a row was read from. A filter on it prunes files before they are opened."""

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from concurrent.futures import Future
+from contextlib import ExitStack
 from dataclasses import replace
 
 from pyspark.errors import StreamingQueryException
@@ -21,21 +22,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from landfall import storage
-from landfall.config import Feed, FeedLike, Selection, parse_feed
+from landfall.config import Feed, FeedLike, Selection, Source, parse_feed
 from landfall.errors import ConfigError, LoadError, LocationOverlapError
 from landfall.functions.items import item_of_path
 from landfall.functions.sql_text import column, is_among
 from landfall.plans.loader import Loader
 from landfall.results import LoadResult
 from landfall.scratch import Scratch
-from landfall.session import temporary_settings
+from landfall.session import temporary_setting
 from landfall.sources.batch import PATH
 
 # The digests that ``drop_repeats`` remembers never expire, so they must not live in the executors' memory.
-_STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+_STATE_STORE = {
+    "providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "rocksdb.changelogCheckpointing.enabled": "true",
+    "rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -73,6 +74,8 @@ def start_stream(
 
 
 class _MicroBatchSink:
+    """Takes each micro-batch through the loader. It keeps a refusal, which Spark would pass on as text only."""
+
     def __init__(self, feed: Feed, on_load: Callable[[LoadResult], None]):
         self.feed = feed
         self.on_load = on_load
@@ -111,12 +114,22 @@ def _start(spark: SparkSession, sink: _MicroBatchSink, progress_path: str, **tri
             raise ConfigError("drop_repeats cannot know what other runs loaded; use load_params.skip_seen_rows")
         with_item = scanned.withColumn("__item", item_of_path(F.col(PATH)))
         scanned = with_item.where(~is_among("__item", passed_over)).drop("__item")
-    with temporary_settings(spark, _STATE_ON_DISK):
+    with ExitStack() as settings:
+        for key, value in _state_settings(sink.feed.source).items():
+            settings.enter_context(temporary_setting(spark, key, value))
         query = scanned.writeStream.foreachBatch(sink).trigger(**trigger).start(checkpointLocation=progress_path)
     sink.stream_id.set_result(query.id)
     return query
 
 
+def _state_settings(source: Source) -> dict[str, str]:
+    """A stream copies these from the session when it starts."""
+    settings = {f"spark.sql.streaming.stateStore.{key}": value for key, value in _STATE_STORE.items()}
+    if source.state_partitions is not None:
+        settings["spark.sql.shuffle.partitions"] = str(source.state_partitions)
+    return settings if source.drop_repeats else {}
+
+
 def _loaded_by_others(loader: Loader, progress_path: str) -> list[str]:
     """The landed items that scheduled runs have logged.
 

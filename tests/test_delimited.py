@@ -8,7 +8,7 @@ from decimal import Decimal
 
 import pytest
 
-from landfall import ItemCounts, Outcome, item_status, run_feed
+from landfall import ItemCounts, Outcome, item_status, load_and_report, run_feed
 from landfall.errors import BadLinesError, ColumnMismatchError, UnusableHeaderError
 from tests.site import day, session_settings
 
@@ -121,3 +121,15 @@ def test_later_items_are_held_to_the_types_inferred_from_the_first(site):
     data_columns = site.table().read().dtypes[3:]
     assert data_columns == [("id", "bigint"), ("price", "double"), ("due", "date"), ("note", "string")]
     assert site.rows("price", "note") == [(1.5, "a"), (2.0, None), (3.0, "7"), (4.0, "08")]
+
+
+def test_a_new_source_is_loaded_as_far_as_it_is_sound_and_reported_on(site):
+    for number, lines in enumerate((["id|kg", "1|2"], ["id|kg", "2|2.5"], ["id", "x"]), start=1):
+        site.land_text(day(number), *lines)
+    config = site.config(extracts=delimited(inferSchema=True), load_until_drift=True)
+    assert sorted(load_and_report(site.spark, config).collect()) == [
+        (day(1), "ok", "loaded", 1, [("id", "bigint"), ("kg", "bigint")]),
+        (day(2), "mismatch", "refused", 0, [("id", "bigint"), ("kg", "double")]),
+        (day(3), "dropped", "blocked", 0, [("id", "string")]),
+    ]
+    assert (site.rows("id", "kg"), site.logged()) == ([(1, 2)], [day(1)])

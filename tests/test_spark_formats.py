@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from py4j.protocol import Py4JJavaError
 
 from landfall import run_feed
 from landfall.errors import ColumnAddedError, ColumnDroppedError
@@ -17,6 +18,23 @@ def test_quoted_csv_with_a_declared_schema(site):
     assert site.rows() == [(day(1), 1, "a;b\nc"), (day(1), 2, None)]
 
 
+def test_a_csv_header_must_name_the_declared_columns(site):
+    site.land_text(day(1), "note,code", "a,b")
+    extracts = {"src_format": "csv", "src_schema": "code string, note string", "read_options": {"header": True}}
+    with pytest.raises(Py4JJavaError, match="header does not conform"):
+        run_feed(site.spark, site.config(extracts=extracts))
+    assert not site.table().exists()
+
+
+def test_a_snapshot_shows_a_column_that_only_some_files_have(site):
+    config = site.config("overwrite", extracts={"read_whole_path": True})
+    site.land("a.parquet", None, id=[1])
+    run_feed(site.spark, config)
+    site.land("b.parquet", None, id=[2], more=[0])
+    with pytest.raises(ColumnAddedError):
+        run_feed(site.spark, config)
+
+
 def test_rows_that_the_reader_drops_do_not_upset_the_counts(site):
     site.land_text(day(1), "1,a", "x,b", "3,c,surplus")
     extracts = {"src_format": "csv", "src_schema": "id int, note string", "read_options": {"mode": "DROPMALFORMED"}}

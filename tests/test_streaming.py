@@ -75,7 +75,7 @@ def test_repeats_are_recognized_across_restarts(site):
 
 
 def test_the_streams_state_drops_repeats_across_restarts_and_replays(site, monkeypatch):
-    config = site.config(extracts={**declared("a string, b string"), "drop_repeats": True})
+    config = site.config(extracts={**declared("a string, b string"), "drop_repeats": True, "state_partitions": 2})
     site.land(day(2), a=["x", "x", None], b=[None, None, "x"])
     catch_up(site, config)
     site.land(day(1), a=["x", "", "X", "X"], b=[None, "x", None, None])
@@ -87,6 +87,7 @@ def test_the_streams_state_drops_repeats_across_restarts_and_replays(site, monke
     expected = [(day(1), "", "x"), (day(1), "X", None), (day(2), None, "x"), (day(2), "x", None)]
     assert site.rows("item_name", "a", "b") == expected
     assert site.logged("rows_loaded") == [(day(1), 2), (day(2), 2)]
+    assert len(list(site.root.glob("progress/state/0/[0-9]*"))) == 2
 
 
 def test_the_streams_state_cannot_stand_in_for_other_runs(site):
