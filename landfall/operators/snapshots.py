@@ -27,8 +27,8 @@ def newest_items(extracts: DataFrame, count: int) -> list[str]:
 
 def ambiguous_keys(extracts: DataFrame, key: str, attributes: Sequence[str]) -> DataFrame:
     """The keys that an extract lists with different attributes: ``item_name``, key, ``row_count, variants``."""
-    keyed = extracts.where(F.isnotnull(column(key)))
-    variants = keyed.groupBy("item_name", column(key), *map(column, attributes)).agg(F.count("*").alias("__rows"))
+    keyed = with_digest(extracts.where(F.isnotnull(column(key))), attributes)
+    variants = keyed.groupBy("item_name", column(key), *DIGEST).agg(F.count("*").alias("__rows"))
     keys = variants.groupBy("item_name", column(key))
     return keys.agg(F.sum("__rows").alias("row_count"), F.count("*").alias("variants")).where("variants > 1")
 

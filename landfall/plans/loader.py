@@ -141,6 +141,13 @@ class Loader:
             raise result.refusal
         return result
 
+    def discard(self, load_id: str) -> None:
+        """Remove the stamped rows that an unfinished load has appended. A merge is simply repeated instead."""
+        stamp = self.feed.source.lineage.load
+        for table in [self.quarantine] if self.feed.merge else self.tables:
+            if table.exists() and stamp in table.read().columns:
+                table.remove_where(column(stamp) == load_id)
+
     def accepted_rows(self, batch: Batch) -> DataFrame:
         """The rows that loading a batch would add to the target."""
         self.guard.check(batch)

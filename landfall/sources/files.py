@@ -92,7 +92,8 @@ class _FileGroups:
     """The files of a batch, grouped by their columns.
 
     Files are grouped by their footers. Those without a readable footer, and those that keep columns
-    in folder names, form one group per item. Spark infers the columns of each group once.
+    in folder names, form one group per item, whose key is a slash and the item's name. Spark infers
+    the columns of each group once.
     """
 
     def __init__(self, reader: FileReader, paths: DataFrame):

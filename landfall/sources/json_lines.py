@@ -10,27 +10,20 @@ kept verbatim in the column ``value``.
 
 from __future__ import annotations
 
-import json
-from collections import Counter, defaultdict
-from collections.abc import Iterator, Mapping
 from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from landfall.errors import ConfigError
 from landfall.functions.layouts import COLUMN_LIST, column_list
-from landfall.functions.strict_json import KEYS, decode_json_objects, is_json_object
-from landfall.operators.json_fields import Steps, fields_per_item
+from landfall.functions.strict_json import decode_json_objects, is_json_object
+from landfall.operators.json_fields import fields_per_item
+from landfall.operators.json_schema import infer_schema, is_field_of, with_spellings
 from landfall.sources.batch import BLANK, Batch, Layout
 from landfall.sources.lines import LineReader, TextFiles, leading_layouts
 
-# More fields than this in one item means that keys carry data; such a feed needs a declared schema.
-MAX_INFERRED_FIELDS = 10_000
-
-_SCALAR_TYPES = {"boolean": T.BooleanType(), "integer": T.LongType(), "number": T.DoubleType()}
-
 
 class JsonLinesReader(LineReader):
     def _parse(self, text: TextFiles) -> Batch:
@@ -49,97 +42,31 @@ class JsonLinesReader(LineReader):
     def _infer(self, text: TextFiles) -> Batch:
         """Decode against the settled fields. An item that brings any other field has added columns.
 
-        Absent fields are no drift, since JSON omits nulls freely. Keys that differ only in case
-        fill one column, since a table cannot tell them apart. An item's layout names the first field it adds.
+        Absent fields are no drift, since JSON omits nulls freely. An item's layout is therefore the
+        settled one, followed by the first field that it adds.
         """
         fields = text.scratch.cache(fields_per_item(text.named_lines()))
         first_item = fields.agg(F.min("item_name")).first()[0]
-        schema = _schema_of(fields.where(F.col("item_name") == first_item))
-        if self.settled_types:
-            own = {field.name.lower(): field.dataType for field in schema}
-            schema = T.StructType()
-            for name, settled in self.settled_types.items():
-                schema.add(name, own.get(name.lower(), "string") if settled is None else settled)
-        known = F.lower("steps").isin([_fold(steps) for steps in _places(schema)])
-        spellings = defaultdict(set)
-        for row in fields.where(known).select("steps").distinct().collect():
-            spellings[row.steps.lower()].add(json.loads(row.steps)[-1])
-        batch = self._decode(text, _with_spellings(schema, spellings), first_item)
+        schema = self._settled(infer_schema(fields.where(F.col("item_name") == first_item)))
+        if not schema.fields:
+            raise ConfigError("No table can be inferred from these JSON lines; declare extracts.src_schema")
+        batch = self._decode(text, with_spellings(schema, fields), first_item)
 
-        first_added = F.min(F.when(~known, F.struct("field_path", "json_type")))
+        first_added = F.min(F.when(~is_field_of(schema), F.struct("field_path", "json_type")))
         columns = F.concat(column_list(batch.layout.columns), F.array_compact(F.array(first_added)).cast(COLUMN_LIST))
         items = fields.groupBy("item_name").agg(F.lit("").alias("file_name"), columns.alias("columns"))
         wider = leading_layouts(items.where(F.size("columns") > len(schema)))
         return replace(batch, deviation=next(iter(wider), None), file_layouts=lambda: items)
 
+    def _settled(self, inferred: T.StructType) -> T.StructType:
+        """The columns of the target, if there is one. The inferred type stands in where a transform hides theirs."""
+        if not self.settled_types:
+            return inferred
+        own, schema = {field.name.lower(): field.dataType for field in inferred}, T.StructType()
+        for name, settled in self.settled_types.items():
+            schema.add(name, own.get(name.lower(), "string") if settled is None else settled)
+        return schema
+
 
 def _blank() -> Column:
     return F.when(F.btrim("line_text", F.lit(" \t")) == "", BLANK)
-
-
-class _Field:
-    """What the lines of an item hold at one place, and below it."""
-
-    def __init__(self):
-        self.names = Counter()
-        self.json_types = Counter()
-        self.children = defaultdict(_Field)
-
-    def data_type(self) -> T.DataType:
-        """The type that most lines use. Lines that use another are unfit and get quarantined."""
-        votes = Counter({kind: lines for kind, lines in self.json_types.items() if kind != "null"})
-        if "number" in votes:
-            votes["number"] += votes.pop("integer", 0)
-        winner = _most_common(votes) if votes else "string"
-        if winner == "array":
-            return T.ArrayType(self.children.get(None, _Field()).data_type())
-        members = [self.children[key] for key in sorted(key for key in self.children if key is not None)]
-        if winner == "object" and members:
-            return T.StructType([T.StructField(_most_common(member.names), member.data_type()) for member in members])
-        return _SCALAR_TYPES.get(winner, T.StringType())
-
-
-def _schema_of(item_fields: DataFrame) -> T.StructType:
-    """One item's fields as columns, sorted by name as Spark's own inference sorts them."""
-    found = item_fields.take(MAX_INFERRED_FIELDS + 1)
-    if not 0 < len(found) <= MAX_INFERRED_FIELDS:
-        raise ConfigError("No table can be inferred from these JSON lines; declare extracts.src_schema")
-    root = _Field()
-    root.json_types["object"] = 1
-    for row in found:
-        field, steps = root, json.loads(row.steps)
-        for step in steps:
-            field = field.children[step and _fold((step,))]
-        field.names[steps[-1]] += row.line_count
-        field.json_types[row.json_type] += row.line_count
-    return root.data_type()
-
-
-def _places(data_type: T.DataType, steps: Steps = ()) -> Iterator[Steps]:
-    yield steps
-    if isinstance(data_type, T.ArrayType):
-        yield from _places(data_type.elementType, (*steps, None))
-    elif isinstance(data_type, T.StructType):
-        for field in data_type:
-            yield from _places(field.dataType, (*steps, field.name))
-
-
-def _with_spellings(data_type: T.DataType, spellings: Mapping[str, set[str]], steps: Steps = ()) -> T.DataType:
-    if isinstance(data_type, T.ArrayType):
-        return T.ArrayType(_with_spellings(data_type.elementType, spellings, (*steps, None)))
-    if not isinstance(data_type, T.StructType):
-        return data_type
-    struct = T.StructType()
-    for field in data_type:
-        place = (*steps, field.name)
-        keys = [field.name, *sorted(spellings[_fold(place)] - {field.name})]
-        struct.add(field.name, _with_spellings(field.dataType, spellings, place), metadata={KEYS: keys})
-    return struct
-
-
-def _fold(steps: Steps) -> str:
-    return json.dumps(steps).lower()
-
-
-def _most_common(votes: Counter) -> str:
-    return max(sorted(votes), key=votes.get)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -53,14 +53,15 @@ class LandingFolder:
         """Whether an item's sender has finished it. Without a ready marker, every item counts as finished."""
         return self.ready_marker is None or storage.exists(self.spark, f"{self.path}/{item}/{self.ready_marker}")
 
-    def leading_items(self, items: Iterable[str], max_bytes: int) -> Iterator[str]:
-        """The first item, whatever its size, and as many of the next as keep the total within bounds."""
-        total = 0
-        for index, item in enumerate(items):
+    def leading_items(self, items: Iterable[str], max_bytes: int) -> list[str]:
+        """The items up to the first with content, whatever its size, and as many more as fit within the bound."""
+        taken, total = [], 0
+        for item in items:
             total += storage.size_in_bytes(self.spark, f"{self.path}/{item}")
-            if index > 0 and total > max_bytes:
-                return
-            yield item
+            if total > max_bytes and taken and not self.files(taken).select("path").isEmpty():
+                break
+            taken.append(item)
+        return taken
 
     def paths(self, items: Sequence[str]) -> list[str]:
         return [f"{self.path}/{item}" for item in items]

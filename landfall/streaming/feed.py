@@ -94,7 +94,7 @@ class _MicroBatchSink:
         load_id = f"{stream_id}-{batch_number}"
         loader = Loader(scanned.sparkSession, self.feed).prepare(streaming=True)
         may_be_replay, self._may_be_replay = self._may_be_replay, False
-        if may_be_replay and loader.log.has_load(load_id):
+        if may_be_replay and self._settle_earlier_attempt(loader, scanned, load_id):
             return
         # Rows of these items that this stream did not write in an earlier micro-batch are leftovers.
         stamp = F.coalesce(column(self.feed.source.lineage.load), F.lit(""))
@@ -103,6 +103,17 @@ class _MicroBatchSink:
             result = loader.load(loader.reader.decode(scanned, scratch), scratch, replacing=leftovers, load_id=load_id)
         self.on_load(loader.finish(result))
 
+    def _settle_earlier_attempt(self, loader: Loader, scanned: DataFrame, load_id: str) -> bool:
+        """Whether this micro-batch was loaded and logged before the stream stopped."""
+        logged = loader.log.has_load(load_id)
+        if self.feed.source.drop_repeats and logged:
+            # The state learns of a micro-batch's rows only as they are read.
+            scanned.count()
+        elif self.feed.source.drop_repeats:
+            # Of equal rows, that attempt may have kept those of an item that has none this time.
+            loader.discard(load_id)
+        return logged
+
 
 def _start(spark: SparkSession, sink: _MicroBatchSink, progress_path: str, **trigger) -> StreamingQuery:
     if storage.overlap(spark, progress_path, sink.feed.source.path):

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from landfall import ItemCounts, run_feed
-from landfall.errors import ColumnAddedError
+from landfall.errors import ColumnAddedError, ConfigError
 from landfall.functions.strict_json import decode_json_objects, is_json_object
 from landfall.operators.json_fields import field_census
 from landfall.reports.text_feeds import json_field_census
@@ -90,3 +90,14 @@ def test_later_items_are_held_to_the_fields_of_the_first(site):
     assert site.table().read().dtypes[3:] == [("id", "bigint"), ("tags", "array<string>"), ("to", "struct<kg:double>")]
     assert site.rows("id", "to.kg") == [(1, 1.0), (2, 0.5), (3, None), (4, 2.0)]
     assert site.rows("raw_line", "reasons", table="quarantine") == [('{"id":"x"}', ["type"])]
+
+
+def test_lines_without_any_field_need_a_target_to_be_judged_by(site):
+    config = site.config(extracts={"src_format": "json_lines", "read_options": {"inferSchema": True}}, loads=QUARANTINE)
+    site.land_text(day(1), '{"id":')
+    with pytest.raises(ConfigError, match="src_schema"):
+        run_feed(site.spark, config)
+    site.land_text(day(2), '{"id":1}')
+    run_feed(site.spark, config)
+    site.land_text(day(3), '{"id":')
+    assert run_feed(site.spark, config).counts == (ItemCounts(day(3), 1, 0, 1, 0, 0),)

@@ -103,6 +103,13 @@ def test_bounded_runs_work_off_a_backlog_in_order(site):
     assert runs == [[day(1)], [day(2), day(3)], [day(4)], []]
 
 
+def test_an_empty_item_does_not_stall_bounded_runs(site):
+    site.land_text(day(1), "finished", file="_SUCCESS")
+    site.land_text(day(2), "x" * 30)
+    config = site.config(extracts={"src_format": "text", "max_batch_bytes": 10})
+    assert run_feed(site.spark, config).items == [day(1), day(2)]
+
+
 def test_catching_up_runs_until_nothing_is_due(site):
     for number in (1, 2, 3):
         site.land_text(day(number), "xxxx")

@@ -74,13 +74,15 @@ def test_repeats_are_recognized_across_restarts(site):
     assert site.rows("id") == [None, 1, 2]
 
 
-def test_the_streams_state_drops_repeats_across_restarts_and_replays(site, monkeypatch):
+@pytest.mark.parametrize("logged_before_stop", [False, True])
+def test_the_streams_state_drops_repeats_across_restarts_and_replays(site, monkeypatch, logged_before_stop):
     config = site.config(extracts={**declared("a string, b string"), "drop_repeats": True, "state_partitions": 2})
     site.land(day(2), a=["x", "x", None], b=[None, None, "x"])
     catch_up(site, config)
     site.land(day(1), a=["x", "", "X", "X"], b=[None, "x", None, None])
+    record = LoadLog.record
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(LoadLog, "record", stop)
+        patch.setattr(LoadLog, "record", lambda *entry: stop(logged_before_stop and record(*entry)))
         catch_up(site, config)
     site.land(day(3), a=["X", None], b=[None, "x"])
     catch_up(site, config)
@@ -90,6 +92,20 @@ def test_the_streams_state_drops_repeats_across_restarts_and_replays(site, monke
     assert len(list(site.root.glob("progress/state/0/[0-9]*"))) == 2
 
 
+def test_a_replay_may_keep_another_of_two_equal_rows(site, monkeypatch):
+    config = site.config(extracts={**declared(), "drop_repeats": True, "state_partitions": 1})
+    site.land(day(1), id=[1])
+    site.land(day(2), id=[1])
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(LoadLog, "record", stop)
+        catch_up(site, config)
+    ((kept, _, load_id),) = site.rows()
+    (other,) = {day(1), day(2)} - {kept}
+    site.sql(f"INSERT OVERWRITE $.orders VALUES ('{other}', 1, '{load_id}')")
+    catch_up(site, config)
+    assert site.rows("id") == [1]
+
+
 def test_the_streams_state_cannot_stand_in_for_other_runs(site):
     config = site.config(extracts={**declared(), "drop_repeats": True})
     site.land(day(1), id=[1])
