@@ -1,4 +1,4 @@
-"""Digests that stand in for whole rows, so that rows can be matched without moving them."""
+"""Comparing rows of any column types: by digests, which spare moving the rows, and by order."""
 
 from __future__ import annotations
 
@@ -31,6 +31,19 @@ def with_digest(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     return rows.withColumns({half: F.xxhash64(F.lit(seed), *values, *nulls) for seed, half in enumerate(DIGEST)})
 
 
+def sortable(field: T.StructField) -> Column:
+    """A column as it is, or as JSON if it holds maps or variants, which Spark cannot put in order."""
+    return column(field.name) if _has_order(field.dataType) else F.to_json(column(field.name), _EXACT_JSON)
+
+
+def _has_order(data_type: T.DataType) -> bool:
+    if isinstance(data_type, T.StructType):
+        return all(_has_order(field.dataType) for field in data_type)
+    if isinstance(data_type, T.ArrayType):
+        return _has_order(data_type.elementType)
+    return not isinstance(data_type, (T.MapType, T.VariantType))
+
+
 def _hashable(field: T.StructField) -> Column:
     """Nested values go by their JSON, which shows the nulls inside them."""
     nested = isinstance(field.dataType, (T.StructType, T.ArrayType, T.MapType, T.VariantType))

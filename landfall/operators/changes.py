@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from landfall.functions.digests import DIGEST, with_digest
+from landfall.functions.digests import DIGEST, sortable, with_digest
 from landfall.functions.sql_text import column, quote_name
 from landfall.tuning import BROADCAST_KEYS
 
@@ -18,8 +18,8 @@ def latest_per_key(changes: DataFrame, key: Sequence[str], order_by: Sequence[st
     The order is total, so the winner does not depend on how changes were batched or repeated. Spark
     keeps each task's own winners before the shuffle, so a key with very many changes is no burden.
     """
-    ranking = [*order_by, *(name for name in changes.columns if name not in (*key, *order_by))]
-    greatest_first = Window.partitionBy(*map(column, key)).orderBy(*(column(name).desc() for name in ranking))
+    others = [sortable(field) for field in changes.schema if field.name not in (*key, *order_by)]
+    greatest_first = Window.partitionBy(*map(column, key)).orderBy(*map(F.desc, [*map(column, order_by), *others]))
     return changes.withColumn("__rank", F.row_number().over(greatest_first)).where("__rank = 1").drop("__rank")
 
 

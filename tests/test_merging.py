@@ -54,6 +54,13 @@ def test_a_merge_rewrites_only_the_buckets_of_its_keys(site):
         run_feed(site.spark, site.config(loads={"merge": MERGE}))
 
 
+def test_ties_are_broken_even_by_columns_that_have_no_order(site):
+    config = site.config(loads={"merge": MERGE})
+    for tags in ("map('a', 2)", "map('a', 1)"):
+        load_rows(config, site.sql(f"SELECT 1 AS id, 1 AS at, 'U' AS op, array({tags}) AS tags"))
+    assert read_target(site.spark, config).collect() == [(1, 1, "U", [{"a": 2}])]
+
+
 def test_only_unseen_rows_are_appended(site, both_plans):
     config = site.config(skip_seen_rows=True)
     site.land(day(1), a=["x", "x", None], b=[None, None, "y"])

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from landfall import run_feed, stream_feed, tuning
 from landfall.cli import FLEET_REPORTS
@@ -90,6 +92,21 @@ def test_line_numbers_survive_lost_caches_and_a_changed_cluster(site, monkeypatc
     assert site.rows("line_no", table="quarantine") == list(range(50, 400, 50))
 
 
+def test_a_task_that_dies_while_writing_leaves_no_rows_behind(site, monkeypatch):
+    @F.udf("boolean")
+    def lives(number: int) -> bool:
+        assert number < 19_000 or TaskContext.get().attemptNumber() > 0
+        return True
+
+    def dying_append(table: Table, rows: DataFrame, append=Table.append) -> None:
+        append(table, rows.where(lives("id")) if table.name.table == "orders" else rows)
+
+    monkeypatch.setattr(Table, "append", dying_append)
+    site.land(day(1), id=range(20_000))
+    run_feed(site.spark, site.config())
+    assert site.rows("id") == list(range(20_000)) and site.logged("rows_loaded") == [(day(1), 20_000)]
+
+
 def test_scratch_is_released_when_its_block_ends(spark):
     with Scratch() as scratch:
         files = scratch.write(spark.range(3)).inputFiles()
