@@ -1,3 +1,5 @@
+"""``python -m landfall``."""
+
 import sys
 
 from landfall.cli import main

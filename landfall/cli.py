@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import json
+import logging
 import sys
 from collections.abc import Callable, Sequence
 from dataclasses import asdict
@@ -14,41 +15,17 @@ from pyspark.sql import DataFrame, SparkSession
 import landfall
 from landfall.config import read_config
 from landfall.errors import LoadError
-from landfall.reports import deliveries, drift, planning, progress
+from landfall.reports.index import REPORTS, REPORTS_WITH_CUTOFF
 from landfall.session import build_session
 
-FLEET_REPORTS = {
-    report.__name__: report
-    for report in (
-        planning.checkpoint_watermarks,
-        planning.load_plan,
-        planning.config_preflight,
-        planning.missing_target_definitions,
-        planning.catch_up_runs,
-        planning.unclaimed_objects,
-        deliveries.landing_item_inventory,
-        deliveries.delivery_gaps,
-        deliveries.landing_purge_list,
-        deliveries.file_size_forecast,
-        drift.schema_drift_verdicts,
-        drift.schema_drift_columns,
-        drift.schema_version_history,
-        progress.skipped_items,
-        progress.stray_checkpoints,
-        progress.items_changed_after_load,
-        progress.feed_backlog,
-        progress.load_delay_quantiles,
-        progress.load_log_audit,
-    )
-}
-_REPORTS_WITH_CUTOFF = ("landing_purge_list", "file_size_forecast")
-
 Command = Callable[[SparkSession, argparse.Namespace], object]
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command. A refused load is reported in one message and ends with status 1."""
     options = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger(landfall.__name__).setLevel(logging.INFO)
     try:
         _emit(options.command(build_session(), options), options.output)
     except LoadError as error:
@@ -94,10 +71,12 @@ def _parser() -> argparse.ArgumentParser:
     snapshot = add("snapshot", "describe feeds, landed files, logs and targets as tables", _snapshot)
     snapshot.add_argument("data_dir", help="a new folder for the tables")
     snapshot.add_argument("configs", nargs="+")
-    report = add("report", "run a report on a snapshot", _report, table_result=True)
-    report.add_argument("name", choices=FLEET_REPORTS)
-    report.add_argument("data_dir")
-    report.add_argument("--cutoff", type=datetime.fromisoformat, help=f"for {' and '.join(_REPORTS_WITH_CUTOFF)}")
+    report = add("report", "run a report on a folder of tables, such as a snapshot", _report, table_result=True)
+    report.add_argument("name", choices=REPORTS, metavar="name", help="one of the reports below")
+    report.add_argument("data_dir", help="the folder of tables")
+    report.add_argument("--cutoff", type=datetime.fromisoformat, help=f"for {' and '.join(REPORTS_WITH_CUTOFF)}")
+    report.formatter_class = argparse.RawDescriptionHelpFormatter
+    report.epilog = "\n".join(f"{name}\n    {job.__doc__.splitlines()[0]}" for name, job in REPORTS.items())
     return parser
 
 
@@ -110,8 +89,8 @@ def _snapshot(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _report(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    report = FLEET_REPORTS[options.name]
-    if options.name not in _REPORTS_WITH_CUTOFF:
+    report = REPORTS[options.name]
+    if options.name not in REPORTS_WITH_CUTOFF:
         return report(spark, options.data_dir)
     if options.cutoff is None:
         raise LoadError(f"{options.name} needs --cutoff")

@@ -58,6 +58,8 @@ MODES = {
 
 
 class TableName(NamedTuple):
+    """As text it is quoted, ready for SQL."""
+
     catalog: str
     database: str
     table: str
@@ -81,6 +83,8 @@ class Lineage(NamedTuple):
 
 @dataclass(frozen=True)
 class Source:
+    """The ``extracts`` of a config."""
+
     table: TableName
     format: str
     path: str
@@ -103,6 +107,8 @@ class Source:
 
 @dataclass(frozen=True)
 class Target:
+    """The ``loads`` of a config. A managed table has no location."""
+
     name: TableName
     location: str | None
     mode: Mode
@@ -110,12 +116,15 @@ class Target:
     options: Mapping[str, str]
     partition_by: tuple[str, ...]
     overwrite_schema: bool
+    atomic_overwrite: bool
     load_until_drift: bool
     stamp_load_id: bool
 
 
 @dataclass(frozen=True)
 class LogSettings:
+    """Where a feed logs its loads, under which key, and its checkpoint before the first."""
+
     name: TableName
     file_field: str
     table_field: str
@@ -125,6 +134,8 @@ class LogSettings:
 
 @dataclass(frozen=True)
 class Quarantine:
+    """Where rows are set aside, and for what besides being unreadable."""
+
     name: TableName
     key: tuple[str, ...]
     bad_dates: bool
@@ -132,6 +143,8 @@ class Quarantine:
 
 @dataclass(frozen=True)
 class MergeRule:
+    """Which change of a key wins, whether it deletes the key, and how keys are spread over buckets."""
+
     key: tuple[str, ...]
     order_by: tuple[str, ...]
     delete_when: str
@@ -292,6 +305,7 @@ def _parse_target(loads: _Section) -> Target:
         options=params.options("options"),
         partition_by=tuple(month.into for month in _parse_month(params)) + params.names("partition_by"),
         overwrite_schema=params.flag("overwriteSchema") or params.section("options").flag("overwriteSchema"),
+        atomic_overwrite=params.flag("atomic_overwrite"),
         load_until_drift=params.flag("load_until_drift"),
         stamp_load_id=params.flag("stamp_load_id"),
     )
@@ -361,6 +375,8 @@ def _refuse_contradictions(feed: Feed) -> None:
         raise ConfigError("A deep clone is an exact copy and takes neither transforms nor a quarantine")
     if target.overwrite_schema and target.mode is not Mode.OVERWRITE:
         raise ConfigError("overwriteSchema replaces the target's columns and needs mode overwrite")
+    if target.atomic_overwrite and (target.overwrite_schema or target.partition_by or target.location):
+        raise ConfigError("atomic_overwrite is for a managed, unpartitioned table whose columns stay as they are")
     if target.mode is Mode.UPSERT and target.partition_by:
         raise ConfigError("A merged target is partitioned by its key; use merge.buckets instead of partition_by")
     names = [str(part.name).lower() for part in (target, feed.log, feed.quarantine) if part]

@@ -191,8 +191,11 @@ class Loader:
                 return scratch.cache(unseen_rows(rows, stored, lineage, accepted.total()))
 
             return writer.append_derived(self.target, rows.schema, unseen)
+        if settings.overwrite_schema:
+            return writer.redefine(self.target, rows, accepted)
         if settings.mode is Mode.OVERWRITE:
-            return (writer.redefine if settings.overwrite_schema else writer.overwrite)(self.target, rows, accepted)
+            overwrite = writer.overwrite_atomically if settings.atomic_overwrite else writer.overwrite
+            return overwrite(self.target, rows, accepted)
         return writer.append(self.target, rows, accepted)
 
 

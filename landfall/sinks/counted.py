@@ -53,6 +53,13 @@ class CountedWriter:
         table.ensure(rows.schema)
         return self._replace(table, table.overwrite, rows, expected)
 
+    def overwrite_atomically(self, table: Table, rows: DataFrame, expected: Counter) -> Counter:
+        """Readers see the old rows until the new ones are complete and counted."""
+        if table.ensure(rows.schema):
+            return self.overwrite(table, rows, expected)
+        last_count = sum(expected[item] for item in self._items[-1:])
+        return self._replace(table, lambda last: table.rewrite(last, last_count), rows, expected)
+
     def redefine(self, table: Table, rows: DataFrame, expected: Counter) -> Counter:
         return self._replace(table, table.redefine, rows, expected)
 

@@ -39,7 +39,10 @@ class LoadLog:
         self.table = Table(spark, settings.name)
 
     def entries(self) -> DataFrame:
-        """This feed's rows that name an item, with the configured fields as ``item_name, table_name``."""
+        """This feed's rows, with the configured fields as ``item_name, table_name``.
+
+        The item is null where a source was loaded as a whole.
+        """
         with self.table.lock:
             self.table.refresh()
             log = self.table.read() if self.table.exists() else self._as_rows([])
@@ -57,7 +60,7 @@ class LoadLog:
         entries = self.entries()
         if as_of is not None:
             entries = entries.where(F.col("loaded_at") < utc_time(as_of))
-        greatest = entries.select("item_name").orderBy(F.desc("item_name")).first()
+        greatest = entries.select("item_name").dropna().orderBy(F.desc("item_name")).first()
         return self.settings.floor if greatest is None else greatest.item_name
 
     def logged_among(self, items: Sequence[str], where: Column | str = "true") -> list[str]:
@@ -100,8 +103,7 @@ class LoadLog:
             self.table.remove_where(self._ours() & (column(self.settings.file_field) > checkpoint))
 
     def _ours(self) -> Column:
-        of_feed = column(self.settings.table_field) == self.settings.feed_key
-        return of_feed & F.isnotnull(column(self.settings.file_field))
+        return column(self.settings.table_field) == self.settings.feed_key
 
     def _as_rows(self, entries: Sequence[Sequence]) -> DataFrame:
         fields = {self.settings.file_field: "string", self.settings.table_field: "string", **_DETAILS}

@@ -202,7 +202,7 @@ class Table:
             stored = self.describe()
             if stored.external:
                 raise TableLayoutError(f"{self.name} must stay at its location; partition it to change it in place")
-            if stored.bucketed or stored.provider not in ("parquet", "orc"):
+            if stored.partition_columns or stored.bucketed or stored.provider not in ("parquet", "orc"):
                 raise TableLayoutError(f"{self.name} is not a plain Parquet or ORC table and cannot be rewritten")
             folder = f"{_REWRITE_SUFFIX.sub('', stored.location)}.rewrite-{uuid.uuid4().hex}"
             rows = self._aligned(rows)

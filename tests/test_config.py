@@ -83,6 +83,7 @@ def test_flags_choose_what_is_read(changes, selection):
         ({"extracts__read_options": "header"}, "must be an object"),
         ({"loads__load_params__mode": "merge"}, "Unknown mode"),
         ({"loads__load_params__overwriteSchema": "true"}, "needs mode overwrite"),
+        ({"loads__load_params__atomic_overwrite": True, "loads__tgt_table_type": "external"}, "managed, unpartitioned"),
         ({"loads__tgt_table_type": "view"}, "managed or external"),
         ({"loads__tgt_table_type": "external", "loads__tgt_location": ""}, "tgt_location is required"),
         ({"loads__merge": {"key": ["id"]}}, "order_by"),

@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 
 from landfall import read_feed
-from landfall.cli import FLEET_REPORTS
+from landfall.reports.index import REPORTS
 
 REPOSITORY = Path(__file__).resolve().parent.parent
 README = (REPOSITORY / "README.md").read_text(encoding="utf-8")
@@ -20,8 +20,8 @@ def test_the_quick_start_loads_its_delivery_once(spark):
     assert sorted(spark.table("demo.orders").select("code", "due").collect()) == [("A1", "2024-01-05"), ("B2", None)]
 
 
-def test_every_fleet_report_is_listed():
-    assert [name for name in FLEET_REPORTS if f"`{name}`" not in README] == []
+def test_every_report_is_listed():
+    assert [name for name in REPORTS if f"`{name}`" not in README] == []
 
 
 @pytest.mark.parametrize("path", sorted(REPOSITORY.glob("examples/feeds/*/*/*.json")), ids=lambda path: path.stem)

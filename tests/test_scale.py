@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landfall import run_feed, stream_feed, tuning
-from landfall.cli import FLEET_REPORTS
 from landfall.operators.changes import latest_per_key
 from landfall.reports import postings
+from landfall.reports.index import FLEET_REPORTS
 from landfall.scratch import Scratch
 from landfall.sinks.table import Table
 from tests.site import day, session_settings
@@ -94,7 +94,7 @@ def test_line_numbers_survive_lost_caches_and_a_changed_cluster(site, monkeypatc
 
 def test_a_task_that_dies_while_writing_leaves_no_rows_behind(site, monkeypatch):
     @F.udf("boolean")
-    def lives(number: int) -> bool:
+    def lives(number):
         assert number < 19_000 or TaskContext.get().attemptNumber() > 0
         return True
 

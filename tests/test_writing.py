@@ -66,6 +66,20 @@ def test_overwrite_keeps_the_last_item_and_logs_all(site, partition_by):
     assert site.logged("rows_read", "rows_loaded") == [(day(1), 1, 1), (day(2), 2, 0), (day(3), 1, 1)]
 
 
+def test_an_atomic_overwrite_that_fails_leaves_the_old_rows(site, monkeypatch):
+    config, rewrite = site.config("overwrite", atomic_overwrite=True), Table.rewrite
+    site.land(day(1), id=[1])
+    run_feed(site.spark, config)
+    site.land(day(2), id=[2])
+    site.land(day(3), id=[3, 4])
+    with monkeypatch.context() as patch, pytest.raises(CountMismatchError):
+        patch.setattr(Table, "rewrite", lambda table, rows, count: rewrite(table, rows.where("id != 3"), count))
+        run_feed(site.spark, config)
+    assert site.rows("id") == [1]
+    run_feed(site.spark, config)
+    assert site.rows("id") == [3, 4]
+
+
 def test_ignore_creates_the_target_and_writes_nothing(site):
     site.land(day(1), id=[1])
     assert run_feed(site.spark, site.config("ignore")).outcome is Outcome.SKIPPED
