@@ -25,7 +25,7 @@ def test_running_aggregates(spark, rows_per_block):
     chance = random.Random(5)
     names, values = ["hot", "hot", "cold", None], [None, *range(99)]
     rows = [(chance.choice(names), place, chance.choice(values)) for place in range(500)]
-    frame = local_table(spark, rows, "name string, place bigint, value bigint")
+    frame = local_table(spark, rows, "name string, place bigint, value bigint").repartition(3)
     ordering = Ordering.of(frame, "place")
     found = numbered(preceding(frame, ["name"], ordering, top=(F.max, F.col("value"))), ["name"], ordering, "rank")
 
@@ -54,4 +54,5 @@ def test_runs_are_cut_as_a_single_pass_cuts_them(spark, rows_per_block):
         else:
             runs.append([feed, runs[-1][1] + 1 if runs and runs[-1][0] == feed else 1, name, name, 1, size])
     frame = local_table(spark, chance.sample(items, len(items)), "feed_id bigint, item_name string, total_bytes bigint")
+    frame = frame.repartition(3)
     assert_same_rows(pack_runs(frame, Ordering.of(frame, "item_name"), 100).collect(), runs)
