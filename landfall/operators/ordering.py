@@ -18,7 +18,10 @@ from landfall.tuning import ROWS_PER_BLOCK
 
 BLOCK = "__block"
 
-_MAX_CUTS = 100_000
+# Many draws per block make blocks even. Beyond the most that are drawn in all, blocks grow instead.
+_DRAWS_PER_BLOCK = 20
+_MAX_DRAWS = 1_000_000
+
 _IS_ROW = "__is_row"
 
 
@@ -39,11 +42,14 @@ class Ordering:
         row_count, rows_per_block = rows.count(), max(ROWS_PER_BLOCK.of(rows.sparkSession) // row_weight, 1)
         if row_count <= rows_per_block:
             return cls(columns, row_count)
-        values = rows.select(*columns)
-        drawn = values.sample(min(1 / rows_per_block, _MAX_CUTS / row_count), seed=0)
-        cuts = {row[0] for row in drawn.select(F.to_json(F.struct(*columns))).collect()}
-        literal = F.from_json(F.lit(f"[{','.join(sorted(cuts))}]"), ArrayType(values.schema))
-        return cls(columns, row_count, _cuts_up_to(F.struct(*columns), F.sort_array(literal), len(cuts)))
+        values, step = rows.select(*columns), min(_DRAWS_PER_BLOCK, rows_per_block)
+        drawn = values.sample(min(step / rows_per_block, _MAX_DRAWS / row_count))
+        in_order = F.sort_array(F.collect_list(F.struct(*columns)))
+        cuts = drawn.agg(F.filter(in_order, lambda _, place: place % step == step - 1).alias("cuts"))
+        as_json, cut_count = cuts.select(F.to_json("cuts"), F.size("cuts")).first()
+        # Sorted once more, since JSON cuts times to milliseconds, which can change their order.
+        literal = F.sort_array(F.from_json(F.lit(as_json), ArrayType(values.schema)))
+        return cls(columns, row_count, _cuts_up_to(F.struct(*columns), literal, cut_count))
 
 
 def preceding(
