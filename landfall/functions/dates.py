@@ -24,23 +24,29 @@ def parse_date(text: Column, pattern: str) -> Column:
     """The day that the whole text spells in the pattern, or null."""
     if not _is_positional_day(pattern):
         return F.to_date(F.try_to_timestamp(text, F.lit(pattern)))
-    shape = "".join(_FIELD_SHAPES.get(part) or re.escape(part) for part in _parts(pattern))
-    return F.when(text.rlike(rf"\A{shape}\z"), _rearrange(text, pattern, ISO_DATE).try_cast("date"))
+    return F.when(_has_shape(text, pattern), _rearrange(text, pattern, ISO_DATE).try_cast("date"))
+
+
+def is_real_day(text: Column, pattern: str) -> Column:
+    """Whether ``parse_date`` would find a day; null for null. Days that every month has need no parsing."""
+    if not _is_positional_day(pattern):
+        return F.when(F.isnotnull(text), F.isnotnull(parse_date(text, pattern)))
+    in_every_month = _rearrange(text, pattern, "dd") <= "28"
+    return _has_shape(text, pattern) & (in_every_month | F.isnotnull(parse_date(text, pattern)))
 
 
 def is_bad_date(text: Column, pattern: str) -> Column:
     """True where there is a value, even an empty one, that is no real day in the pattern."""
-    return F.isnotnull(text) & F.isnull(parse_date(text, pattern))
+    return is_real_day(text, pattern).eqNullSafe(False)
 
 
 def reformat_date(text: Column, source_pattern: str, target_pattern: str) -> Column:
     """The same date as text in another pattern; null where it cannot be parsed."""
     if not _is_positional_day(source_pattern):
         return F.date_format(F.try_to_timestamp(text, F.lit(source_pattern)), target_pattern)
-    day = parse_date(text, source_pattern)
     if not _is_positional(target_pattern):
-        return F.date_format(day, target_pattern)
-    return F.when(F.isnotnull(day), _rearrange(text, source_pattern, target_pattern))
+        return F.date_format(parse_date(text, source_pattern), target_pattern)
+    return F.when(is_real_day(text, source_pattern), _rearrange(text, source_pattern, target_pattern))
 
 
 def utc_time(time: datetime) -> Column:
@@ -63,6 +69,11 @@ def _is_positional_day(pattern: str) -> bool:
     return _is_positional(pattern) and all(pattern.count(field) == 1 for field in _FIELD_SHAPES)
 
 
+def _has_shape(text: Column, pattern: str) -> Column:
+    shape = "".join(_FIELD_SHAPES.get(part) or re.escape(part) for part in _parts(pattern))
+    return text.rlike(rf"\A{shape}\z")
+
+
 def _rearrange(text: Column, source_pattern: str, target_pattern: str) -> Column:
     pieces = [
         F.substring(text, source_pattern.index(part) + 1, len(part)) if part in _FIELD_SHAPES else F.lit(part)

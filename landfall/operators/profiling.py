@@ -10,7 +10,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from landfall.functions.dates import parse_date
+from landfall.functions.dates import is_real_day
 from landfall.functions.sql_text import column, quote_name
 from landfall.functions.text import clean_code, is_blank
 from landfall.operators.ordering import Ordering, preceding
@@ -40,7 +40,7 @@ def count_date_forms(rows: DataFrame, columns: Sequence[str], patterns: Sequence
     value = F.col("value")
     form = F.when(F.isnull(value), "missing").when(is_blank(value), "blank")
     for pattern in patterns:
-        form = form.when(F.isnotnull(parse_date(value, pattern)), pattern)
+        form = form.when(is_real_day(value, pattern), pattern)
     forms = _cells(rows, columns).groupBy("item_name", "column_name", form.otherwise("other").alias("date_form"))
     item_rows = F.sum("value_count").over(Window.partitionBy("item_name", "column_name"))
     return forms.agg(F.count("*").alias("value_count")).withColumn("value_share", F.col("value_count") / item_rows)

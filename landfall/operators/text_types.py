@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from landfall.functions.dates import ISO_DATE, parse_date
+from landfall.functions.dates import ISO_DATE, is_real_day
 from landfall.functions.fields import split_fields
 
 # The types that a value can be read as, one bit each, narrowest first.
@@ -66,6 +66,6 @@ def _fitting_types(value: Column) -> Column:
         F.when(~value.between("-", ":"), 0)
         .when(value.rlike(r"\A-?[0-9]{1,18}+\z"), _BIGINT | _DOUBLE)
         .when(value.rlike(r"\A-?[0-9]++([.][0-9]++)?\z"), _DOUBLE)
-        .when(F.isnotnull(parse_date(value, ISO_DATE)), _DATE)
+        .when(is_real_day(value, ISO_DATE), _DATE)
         .otherwise(0)
     )

@@ -72,7 +72,7 @@ class Batch:
 
     @classmethod
     def nothing(cls, spark: SparkSession) -> Batch:
-        """What items without any content give: no rows, and no columns to judge them by."""
+        """What items without any content give: no rows, and no columns to check."""
         return cls.whole(spark.range(0).select())
 
     @cached_property

@@ -34,7 +34,7 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The names directly below a folder. Sub-folders are not entered."""
     file_system, qualified = locate(spark, folder)
     paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(file_system.listStatus(qualified))
-    # Fetched as one text, "{path,path}", because each entry on its own would cost a round trip to the JVM.
+    # Fetched as one text, "{path,path}", because each entry on its own would cost a call to the JVM.
     joined = getattr(spark._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)[1:-1]
     separator = f",{qualified.toString().rstrip('/')}/"
     return [path.rpartition("/")[2] for path in joined.split(separator) if path]

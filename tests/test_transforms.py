@@ -1,10 +1,14 @@
 from __future__ import annotations
 
+from datetime import date
+from itertools import product
+
 import pytest
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from landfall.errors import ConfigError
+from landfall.functions.dates import is_bad_date, parse_date, reformat_date
 from landfall.operators.transforms import TRANSFORMS, RemoveSpaces, StandardizeDate, Transform, parse_transforms
 from landfall.sources.tables import local_table
 from tests.site import session_settings
@@ -32,6 +36,20 @@ def test_dates_are_rewritten_or_become_null(spark, source, target, cases):
         assert converted(spark, StandardizeDate(("Due On",), source, target), cases) == list(cases.values())
 
 
+def test_every_spelling_of_a_day_agrees_with_the_calendar(spark):
+    expected = [(None, None, None, False)]
+    for year, month, day in product((0, 1, 1582, 1900, 2000, 2023, 2024, 9999), range(14), range(33)):
+        try:
+            iso = date(year, month, day).isoformat()
+        except ValueError:
+            iso = None
+        expected.append((f"{day:02}.{month:02}.{year:04}", iso, iso, iso is None))
+    text, pattern = F.col("text"), "dd.MM.yyyy"
+    results = parse_date(text, pattern).cast("string"), reformat_date(text, pattern, "yyyy-MM-dd")
+    texts = local_table(spark, [row[:1] for row in expected], "text string")
+    assert texts.select(text, *results, is_bad_date(text, pattern)).collect() == expected
+
+
 def test_only_plain_spaces_are_removed(spark):
     others = "\t\n\N{NO-BREAK SPACE}\N{IDEOGRAPHIC SPACE}"
     assert converted(spark, RemoveSpaces(("Due On",)), [" a b ", "  ", None, others]) == ["ab", "", None, others]
