@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from pathlib import Path
 
 import pyarrow as pa
@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from landfall import Workspace
 from landfall.config import TableName
+from landfall.session import temporary_setting
 from landfall.sinks.table import Table
 
 
@@ -88,11 +89,7 @@ def stop(*arguments, **settings) -> None:
 
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
-    before = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, str(value))
-    try:
+    with ExitStack() as changes:
+        for key, value in settings.items():
+            changes.enter_context(temporary_setting(spark, key, str(value)))
         yield
-    finally:
-        for key, value in before.items():
-            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
