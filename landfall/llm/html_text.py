@@ -42,8 +42,8 @@ _FURNITURE_WORDS = frozenset(
     promo related replies share sidebar social sponsor sponsored subscribe widget
     """.split()
 )
-# A class such as "has-sidebar" describes a wrapper, not the thing itself.
-_STATE_WORDS = frozenset("has no with without".split())
+# A class such as "has-sidebar" or "tag-social" says something about an element, not what it is.
+_STATE_WORDS = frozenset("category has no tag with without".split())
 
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -67,6 +67,9 @@ class LineBlocks:
 
     def main_text(self, page: str) -> str:
         lines = _Stripper(self.window).strip(page)
+        if not any(line.length for line in lines):
+            # Some sites wrap the whole page in a form, or in a box that is named after its sidebar.
+            lines = _Stripper(self.window, wrappers=1).strip(page)
         lengths = [line.length for line in lines]
         sums = [sum(lengths[start : start + self.window]) for start in range(len(lines))]
         surge = min(self.surge, max(sums, default=0) / 2)
@@ -108,8 +111,9 @@ class _Line:
 class _Stripper:
     """Turns one page into lines. It tracks only which elements are open, and what kind each is."""
 
-    def __init__(self, gap: int):
+    def __init__(self, gap: int, wrappers: int = 0):
         self._gap = gap
+        self._wrappers = wrappers
         self._lines: list[_Line] = []
         self._pieces: list[str] = []
         self._linked = 0
@@ -178,10 +182,11 @@ class _Stripper:
         labels = " ".join(given.get(key, "") for key in ("class", "id", "role")).split()
         parts = [re.split(r"[^a-z]+", label) for label in labels]
         words = {word for label in parts if label[0] not in _STATE_WORDS for word in label}
-        if name in _FURNITURE or name == "form" or "hidden" in given or _INVISIBLE.search(given.get("style", "")):
-            return "furniture"
-        if name not in ("html", "body", "main") and words & _FURNITURE_WORDS:
+        if name in _FURNITURE or "hidden" in given or _INVISIBLE.search(given.get("style", "")):
             return "furniture"
+        if name == "form" or (words & _FURNITURE_WORDS and name not in ("html", "body", "main")):
+            self._wrappers -= 1
+            return "furniture" if self._wrappers < 0 else None
         if (name == "header" or "header" in words) and not self._inside["article"]:
             return "furniture"
         if name in _ARTICLES or given.get("role") in _ARTICLES:

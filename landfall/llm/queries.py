@@ -5,12 +5,18 @@ Where an operator returns texts, these jobs report their digests, so that two ru
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from itertools import cycle, islice
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.llm.decontamination import find_contamination
 from landfall.llm.exact_dedup import find_exact_copies
 from landfall.llm.html_text import extract_main_text
+from landfall.llm.jaccard import Similarity, find_near_duplicates
+from landfall.llm.language_id import LanguageModel
+from landfall.llm.mixing import mix_sources
+from landfall.llm.quality import ACCEPT_FROM, QualityModel
 from landfall.llm.substring_dedup import remove_repeated_windows
 from landfall.llm.suffix_dedup import remove_repeated_bytes
 from landfall.sources.tables import read_table, read_tables
@@ -18,6 +24,14 @@ from landfall.sources.tables import read_table, read_tables
 # Runs of white space other than a single space.
 _ODD_SPACING = r"[\x09-\x0D][\x20\x09-\x0D]*|\x20[\x20\x09-\x0D]+"
 
+# What ``exact_copies`` returns, in plain DuckDB SQL.
+EXACT_COPIES_SQL = """
+SELECT doc_id, max(doc_id) OVER copies AS keep_id, count(*) OVER copies AS group_size,
+    doc_id = max(doc_id) OVER copies AS kept, sha256(coalesce(text, '')) AS text_sha256
+FROM documents
+WINDOW copies AS (PARTITION BY coalesce(text, ''))
+"""
+
 
 def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document loses when every later occurrence of a 100-byte string is cut."""
@@ -31,6 +45,22 @@ def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_contamination(*read_tables(spark, data_dir, "documents", "benchmark"))
 
 
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, by a model that has not seen the fifth of them that is ``held_out``."""
+    docs, held_out = read_table(spark, data_dir, "documents"), _is_in_fold(0, of=5)
+    languages = LanguageModel.fit(docs.where(~held_out)).identify(docs)
+    return languages.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "n_switches")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality, by a model that has not seen the quarter of them that is ``held_out``."""
+    docs, labels = read_tables(spark, data_dir, "documents", "labels")
+    held_out = _is_in_fold(2, of=4)
+    scores = fit_quality_model(docs.where(~held_out), labels).score(docs)
+    predicted = (F.col("score") >= ACCEPT_FROM).cast("int")
+    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+
+
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, the copy of its text that stays. A new index admits them all, in two steps."""
     return find_exact_copies(read_table(spark, data_dir, "documents"), steps=2).drop("n_rows")
@@ -47,3 +77,29 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     cut = remove_repeated_windows(read_table(spark, data_dir, "documents"), window=35)
     words = F.trim(F.regexp_replace("kept", _ODD_SPACING, " "))
     return cut.select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group, where two are linked if they share 90 percent of their three-word shingles."""
+    return find_near_duplicates(read_table(spark, data_dir, "documents"), Similarity(shingle_words=3, percent=90))
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document a mix takes that is as large as the corpus and repeats none over three times."""
+    return mix_sources(read_table(spark, data_dir, "documents"), tiered_weights, share=1.0, max_repeats=3).usage()
+
+
+def fit_quality_model(docs: DataFrame, labels: DataFrame) -> QualityModel:
+    """Trust the documents whose ``quality`` is labelled 1, and take all documents as unlabelled."""
+    good = labels.where(F.col("quality") == 1).select("doc_id")
+    return QualityModel.fit(docs.join(good, "doc_id", "left_semi"), docs)
+
+
+def tiered_weights(sources: list[str | None]) -> list[int]:
+    """The weights 5, 2 and 1 in turn."""
+    return list(islice(cycle((5, 2, 1)), len(sources)))
+
+
+def _is_in_fold(fold: int, of: int) -> Column:
+    """Folds go by the CRC-32 of the id as text. A null id is in none."""
+    return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % of).eqNullSafe(fold)

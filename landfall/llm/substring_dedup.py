@@ -45,30 +45,30 @@ def remove_repeated_windows(docs: DataFrame, window: int = 35) -> DataFrame:
     if window < 1:
         raise ValueError(f"window must be positive, not {window}")
     docs = keyed(docs)
-    counter = _WindowCounter.plan(docs, window)
+    counter = _plan(docs, window)
     spans = exchange(docs, counter.buckets, counter.super_kmers, counter.repeats, SPAN_COLUMNS)
     schema = f"doc_id long, n_words long, n_removed long, removed {SPANS_TYPE}, kept string"
     return map_texts(with_spans(docs, spans), _cut, schema)
 
 
+def _plan(docs: DataFrame, window: int) -> _WindowCounter:
+    seed, bucket_bytes = min(_SEED_WORDS, window), BUCKET_BYTES.of(docs.sparkSession)
+    buckets = text_bytes(docs) // bucket_bytes + 1
+
+    def seeds_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        words = Words.of(texts)
+        return _narrow(gram_hashes(words.hashes(), range(seed))), words.borders
+
+    common = common_seeds(planning_sample(docs, buckets), seeds_of) if buckets > 1 else np.empty(0, np.int64)
+    return _WindowCounter(Minimizers(window, seed, common), buckets, bucket_bytes)
+
+
 @dataclass(frozen=True)
 class _WindowCounter:
     minimizers: Minimizers
     buckets: int
     run_bytes: int
 
-    @classmethod
-    def plan(cls, docs: DataFrame, window: int) -> _WindowCounter:
-        seed, bucket_bytes = min(_SEED_WORDS, window), BUCKET_BYTES.of(docs.sparkSession)
-        buckets = text_bytes(docs) // bucket_bytes + 1
-
-        def seeds_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-            words = Words.of(texts)
-            return _narrow(gram_hashes(words.hashes(), range(seed))), words.borders
-
-        common = common_seeds(planning_sample(docs, buckets), seeds_of) if buckets > 1 else np.empty(0, np.int64)
-        return cls(Minimizers(window, seed, common), buckets, bucket_bytes)
-
     def super_kmers(self, batch: pa.RecordBatch) -> Iterator[tuple[int | None, Block]]:
         """Each run's distinct super-k-mers. Those that it holds twice are settled at once and travel once."""
         window = self.minimizers.window

@@ -62,12 +62,28 @@ def remove_repeated_bytes(docs: DataFrame, min_length: int = 100) -> DataFrame:
     if not 0 < min_length < 1 << 16:
         raise ValueError(f"min_length must be between 1 and 65535, not {min_length}")
     docs = keyed(docs)
-    sorter = _SuffixSorter.plan(docs, min_length)
+    sorter = _plan(docs, min_length)
     spans = exchange(docs, sorter.buckets, sorter.sorted_runs, sorter.later_repeats, SPAN_COLUMNS)
     schema = f"doc_id long, n_bytes long, n_removed long, removed {SPANS_TYPE}, kept binary"
     return map_texts(with_spans(docs, spans), _cut, schema)
 
 
+def _plan(docs: DataFrame, window: int) -> _SuffixSorter:
+    """Splitters are as long as a seed, so suffixes that could hold equal windows stay in one range."""
+    seed, bucket_bytes = min(_SEED_BYTES, (window + 1) // 2), BUCKET_BYTES.of(docs.sparkSession)
+    run_size, spacing = 3 * bucket_bytes // max(window, 100) + 1, (window - seed + 2) // 2
+    needed = text_bytes(docs) // (run_size * spacing) + 1
+    if needed == 1:
+        return _SuffixSorter(Minimizers(window, seed, np.empty(0, np.int64)), np.empty(0, f"S{seed}"), 1, run_size)
+    sample = planning_sample(docs, needed)
+    minimizers = Minimizers(window, seed, common_seeds(sample, partial(_seeds_of, length=seed)))
+    ranges = min(needed, MAX_RANGES.of(docs.sparkSession))
+    seeds = map_texts(sample, partial(_anchor_seeds, minimizers), "seed binary").distinct()
+    drawn = seeds.orderBy(F.xxhash64("seed")).limit(ranges * _DRAWS_PER_RANGE).toArrow()["seed"]
+    splitters = np.sort(np.array(drawn.to_pylist(), f"S{seed}"))[_DRAWS_PER_RANGE::_DRAWS_PER_RANGE]
+    return _SuffixSorter(minimizers, splitters, -(-needed // (len(splitters) + 1)), run_size)
+
+
 @dataclass(frozen=True)
 class _SuffixSorter:
     minimizers: Minimizers
@@ -75,22 +91,6 @@ class _SuffixSorter:
     lanes: int
     run_size: int
 
-    @classmethod
-    def plan(cls, docs: DataFrame, window: int) -> _SuffixSorter:
-        """Splitters are as long as a seed, so suffixes that could hold equal windows stay in one range."""
-        seed, bucket_bytes = min(_SEED_BYTES, (window + 1) // 2), BUCKET_BYTES.of(docs.sparkSession)
-        run_size, spacing = 3 * bucket_bytes // max(window, 100) + 1, (window - seed + 2) // 2
-        needed = text_bytes(docs) // (run_size * spacing) + 1
-        if needed == 1:
-            return cls(Minimizers(window, seed, np.empty(0, np.int64)), np.empty(0, f"S{seed}"), 1, run_size)
-        sample = planning_sample(docs, needed)
-        minimizers = Minimizers(window, seed, common_seeds(sample, partial(_seeds_of, length=seed)))
-        ranges = min(needed, MAX_RANGES.of(docs.sparkSession))
-        seeds = map_texts(sample, partial(_anchor_seeds, minimizers), "seed binary").distinct()
-        drawn = seeds.orderBy(F.xxhash64("seed")).limit(ranges * _DRAWS_PER_RANGE).toArrow()["seed"]
-        splitters = np.sort(np.array(drawn.to_pylist(), f"S{seed}"))[_DRAWS_PER_RANGE::_DRAWS_PER_RANGE]
-        return cls(minimizers, splitters, -(-needed // (len(splitters) + 1)), run_size)
-
     @property
     def buckets(self) -> int:
         return (len(self.splitters) + 1) * self.lanes

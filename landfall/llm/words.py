@@ -15,9 +15,6 @@ from landfall.shipping import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-# A word, as a pattern for Spark's own functions. It agrees with ``Words.of``.
-WORD_PATTERN = r"[^\x20\x09-\x0D]+"
-
 # The blocks of Unicode that hold most punctuation and spaces beyond ASCII.
 _WIDE_PUNCTUATION = r"[\x{a0}-\x{bf}\x{2000}-\x{206f}\x{3000}-\x{303f}]"
 
