@@ -26,7 +26,14 @@ from landfall.errors import ConfigError
 # Field metadata: the keys that fill a field, if they are not just its name. The first with a value wins.
 KEYS = "json_keys"
 
+# What may stand between the quotes of a string, as a pattern that Java and Python read alike.
+STRING_BODY = r'(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+'
+
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "corrupt"}
+# JSON has no limits of its own. The parser's limit on the length of a key cannot be lifted, so it is avoided.
+_UNLIMITED = dict.fromkeys(("maxNestingDepth", "maxNumLen", "maxStringLen"), str(2**31 - 1))
+_LONGEST_KEY = 10_000
+_OVERLONG_KEY = rf'\G((?:[^"]++|"[^"]{{0,{_LONGEST_KEY}}}+"|"[^"]*+"(?!\s*+:))*+)"{STRING_BODY}"'
 _OPENERS = {T.StructType: "{", T.ArrayType: "["}
 
 
@@ -63,12 +70,14 @@ def _parse_line(line: Column, schema: T.StructType, deep: bool) -> Column:
     # The space after a closing quote is harmless white space.
     for escaped in ("\\", '"'):
         line = F.replace(line, F.lit("\\" + escaped), F.lit(f"\\u{ord(escaped):04x}"))
+    # No column has a key of such a length, so it can give way to another that none has.
+    line = F.regexp_replace(line, _OVERLONG_KEY, r'$1"\\u0000"')
     wrapped = F.concat(F.lit('{"values":['), F.replace(line, F.lit('"'), F.lit('" ')), F.lit(',{"end":1}]}'))
     by_key, by_slot = (
         T.StructType().add("values", T.ArrayType(nodes.add("end", "string"))).add("corrupt", "string")
         for nodes in _node_types(schema, deep)
     )
-    return F.from_json(wrapped, by_key, _STRICT).cast(by_slot)
+    return F.from_json(wrapped, by_key, _STRICT | _UNLIMITED).cast(by_slot)
 
 
 def _root(parsed: Column) -> Column:
@@ -84,7 +93,7 @@ def _content(node: Column, data_type: T.DataType, deep: bool) -> Column:
     if deep:
         return node
     by_key, by_slot = _node_types(data_type, deep=False)
-    return F.when(node.startswith(_OPENERS[type(data_type)]), F.from_json(node, by_key).cast(by_slot))
+    return F.when(node.startswith(_OPENERS[type(data_type)]), F.from_json(node, by_key, _UNLIMITED).cast(by_slot))
 
 
 def _content_fits(content: Column, data_type: T.DataType, deep: bool) -> Column:

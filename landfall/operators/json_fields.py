@@ -1,20 +1,23 @@
 """Discovery of the fields that JSON lines hold, at any depth.
 
 Spark's JSON functions need a schema or a fixed path, so the walk through a line is a small Python
-helper. Lines of the same shape are walked once per Arrow batch, and what reaches the shuffle is one
-row per field.
+helper. It sees few lines: Spark first blanks all values, which leaves each line's shape, and counts
+the lines per shape.
 """
 
 from __future__ import annotations
 
 import json
+import re
 from collections import Counter
 from collections.abc import Iterator
+from functools import cache
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from landfall.functions.strict_json import STRING_BODY
 from landfall.shipping import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -22,12 +25,16 @@ ship_with_tasks(__name__)
 # The keys that lead to a value, with None for each step into an array.
 Steps = tuple[str | None, ...]
 
-# A value without its data: an object's (key, shape) pairs, the set of an array's shapes, or a scalar's JSON type.
-Shape = tuple | frozenset | str
-
 _FIELD = ("item_name", "field_path", "steps", "json_type")
-_CONTAINER_TYPES = {tuple: "object", frozenset: "array"}
-_SCALAR_TYPES = {str: "string", bool: "boolean", type(None): "null", int: "integer", float: "number"}
+
+_SPACE = r"[ \t\n\r]*+"
+_TOKEN = re.compile(
+    rf'{_SPACE}(?:(?P<key>"{STRING_BODY}"){_SPACE}:|(?P<string>"{STRING_BODY}")|(?P<boolean>true|false)|(?P<null>null)'
+    r"|(?P<integer>-?0(?![.eE]))|(?P<number>-?0(?:\.0)?(?:[eE][-+]?0)?)"
+    r"|(?P<object>\{)|(?P<array>\[)|(?P<object_end>\})|(?P<array_end>\])|(?P<comma>,)|(?P<error>.))",
+    re.DOTALL,
+)
+_VALUES = frozenset({"object", "array", "string", "boolean", "null", "integer", "number"})
 
 
 def field_census(lines: DataFrame) -> DataFrame:
@@ -48,64 +55,73 @@ def fields_per_item(lines: DataFrame) -> DataFrame:
     return _count_fields(lines, by_steps=True).groupBy(*_FIELD).agg(F.sum("line_count").alias("line_count"))
 
 
+def line_shape(line: Column) -> Column:
+    """The line with its keys, but with empty strings and zeros for values. It is valid exactly if the line is."""
+    blanked = F.regexp_replace(line, rf'\G((?:[^"]++|"{STRING_BODY}"{_SPACE}:)*+)"{STRING_BODY}"', '$1""')
+    digits = r"(?<=[.eE+]|[eE]-)[0-9]++|0|[1-9][0-9]*+"
+    return F.regexp_replace(blanked, rf'\G(?<before>(?:[^"0-9]++|"{STRING_BODY}")*+)(?:{digits})', "${before}0")
+
+
 def _count_fields(lines: DataFrame, by_steps: bool) -> DataFrame:
     schema = ", ".join([*(f"{name} string" for name in _FIELD), "line_count bigint"])
-    return lines.select("item_name", "line_text").mapInArrow(
-        lambda batches: (_count_batch(batch, by_steps) for batch in batches), schema
-    )
+    shapes = lines.groupBy("item_name", line_shape(F.col("line_text")).alias("shape")).count()
+    return shapes.mapInArrow(lambda batches: (_count_batch(batch, by_steps) for batch in batches), schema)
 
 
 def _count_batch(batch: pa.RecordBatch, by_steps: bool) -> pa.RecordBatch:
-    # Any int will do for an integer, and unlike int, len accepts any number of digits.
-    decoder = json.JSONDecoder(object_hook=_object_shape, parse_int=len, parse_constant=_refuse_constant)
-    items, lines = (values.to_pylist() for values in batch.columns)
-    shapes = Counter(zip(items, (_line_shape(line, decoder) for line in lines)))
+    @cache
+    def fields(shape: str) -> set[tuple]:
+        found = _fields_of(_parse(shape or ""))
+        return {(_as_path(steps), json.dumps(steps) if by_steps else None, kind) for steps, kind in found}
+
     counts = Counter()
-    for (item, shape), line_count in shapes.items():
-        fields = {(_as_path(steps), json.dumps(steps) if by_steps else None, kind) for steps, kind in _fields_of(shape)}
-        counts.update({(item, *field): line_count for field in fields})
+    for item, shape, line_count in zip(*(values.to_pylist() for values in batch.columns)):
+        counts.update({(item, *field): line_count for field in fields(shape)})
     keys = [pa.array([key[index] for key in counts], pa.string()) for index in range(len(_FIELD))]
     return pa.record_batch([*keys, pa.array(counts.values(), pa.int64())], [*_FIELD, "line_count"])
 
 
-def _line_shape(line: str, decoder: json.JSONDecoder) -> Shape:
-    """A line that is not one valid object has no fields, like an empty object."""
-    try:
-        root = decoder.decode(line)
-    except (ValueError, RecursionError):
-        return ()
-    return root if type(root) is tuple else ()
-
+def _parse(shape: str) -> dict:
+    """An object's members as ``{key or place: (JSON type, members)}``; none unless the shape is one valid object.
 
-def _object_shape(members: dict) -> Shape:
-    return tuple(zip(members, map(_value_shape, members.values())))
-
-
-def _value_shape(value: object) -> Shape:
-    """The decoder has turned objects into their shapes already."""
-    kind = type(value)
-    if kind is list:
-        return frozenset(map(_value_shape, value))
-    return value if kind is tuple else _SCALAR_TYPES[kind]
-
-
-def _fields_of(root: Shape) -> Iterator[tuple[Steps, str]]:
+    Python's own decoder recurses, and so gives up on deep lines.
+    """
+    line, key, allowed = {}, None, {"object"}
+    containers = [("line", line)]
+    for token in _TOKEN.finditer(shape.rstrip(" \t\n\r")):
+        kind = token.lastgroup
+        if kind not in allowed:
+            return {}
+        if kind in _VALUES:
+            inside, members = containers[-1]
+            value = members[key if inside == "object" else len(members)] = (kind, {})
+            if kind in ("object", "array"):
+                containers.append(value)
+        elif kind.endswith("_end"):
+            containers.pop()
+        inside = containers[-1][0]
+        member = {"key"} if inside == "object" else _VALUES
+        if kind == "key":
+            key, allowed = json.loads(token["key"]), _VALUES
+        elif kind == "comma":
+            allowed = member
+        else:
+            allowed = set() if inside == "line" else {f"{inside}_end", *(member if kind == inside else ["comma"])}
+    return {} if allowed else line[0][1]
+
+
+def _fields_of(root: dict) -> Iterator[tuple[Steps, str]]:
     """Place and JSON type of everything inside an object."""
     containers = [((), root)]
-    for steps, container in containers:
-        members = container if type(container) is tuple else ((None, element) for element in container)
-        for step, shape in members:
-            place = (*steps, step)
-            yield place, _CONTAINER_TYPES.get(type(shape), shape)
-            if type(shape) in _CONTAINER_TYPES:
-                containers.append((place, shape))
+    while containers:
+        steps, members = containers.pop()
+        for key, (kind, inner) in members.items():
+            place = (*steps, key if isinstance(key, str) else None)
+            yield place, kind
+            containers.append((place, inner))
 
 
 def _as_path(steps: Steps) -> str:
     path = "$" + "".join("[]" if step is None else f".{step}" for step in steps)
     # A key may hold half of a surrogate pair, which UTF-8 cannot carry.
     return path.encode("utf-8", "replace").decode("utf-8")
-
-
-def _refuse_constant(name: str) -> None:
-    raise ValueError(f"{name} is not JSON")

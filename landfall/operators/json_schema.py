@@ -6,10 +6,10 @@ Keys that differ only in case are one column, since a table cannot tell them apa
 from __future__ import annotations
 
 import json
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Iterator, Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -17,25 +17,30 @@ from landfall.errors import ConfigError
 from landfall.functions.strict_json import KEYS
 from landfall.operators.json_fields import Steps
 
-# More fields than this in one item means that keys carry data; such a feed needs a declared schema.
-MAX_INFERRED_FIELDS = 10_000
-
 _SCALAR_TYPES = {"boolean": T.BooleanType(), "integer": T.LongType(), "number": T.DoubleType()}
 
 
 def infer_schema(item_fields: DataFrame) -> T.StructType:
-    """One item's fields as columns, sorted by name as Spark's own inference sorts them."""
-    found = item_fields.take(MAX_INFERRED_FIELDS + 1)
-    if len(found) > MAX_INFERRED_FIELDS:
-        raise ConfigError(f"These JSON lines have over {MAX_INFERRED_FIELDS} fields; declare extracts.src_schema")
+    """One item's fields as columns, sorted by name as Spark's own inference sorts them.
+
+    Each place gets the spelling and the type that most lines use; lines with another type are unfit. Both votes are
+    taken in the cluster, so only the schema itself is collected.
+    """
+    json_type, places = F.col("json_type"), Window.partitionBy("place")
+    types = item_fields.groupBy(F.lower("steps").alias("place"), json_type).agg(F.sum("line_count").alias("line_count"))
+    is_widened = (json_type == "integer") & F.bool_or(json_type == "number").over(places)
+    types = types.withColumn("json_type", F.when(is_widened, "number").otherwise(json_type)).where(json_type != "null")
+    spellings = _most_common(item_fields.withColumn("place", F.lower("steps")), "steps")
     root = _Field()
-    for row in found:
+    for row in spellings.join(_most_common(types, "json_type"), "place", "left").collect():
         field, steps = root, json.loads(row.steps)
         for step in steps:
             field = field.children[None if step is None else _fold((step,))]
-        field.names[steps[-1]] += row.line_count
-        field.json_types[row.json_type] += row.line_count
-    return root.members()
+        field.name, field.json_type = steps[-1], row.json_type
+    try:
+        return root.members()
+    except RecursionError:
+        raise ConfigError("These JSON lines nest deeper than a column's type can; declare extracts.src_schema") from None
 
 
 def is_field_of(schema: T.StructType) -> Column:
@@ -52,28 +57,22 @@ def with_spellings(schema: T.StructType, fields: DataFrame) -> T.StructType:
 
 
 class _Field:
-    """What the lines of an item hold at one place, and below it."""
+    """What most lines of an item hold at one place, and below it."""
 
     def __init__(self):
-        self.names = Counter()
-        self.json_types = Counter()
+        self.name = self.json_type = None
         self.children = defaultdict(_Field)
 
     def members(self) -> T.StructType:
         members = [self.children[key] for key in sorted(key for key in self.children if key is not None)]
-        return T.StructType([T.StructField(_most_common(member.names), member.data_type()) for member in members])
+        return T.StructType([T.StructField(member.name, member.data_type()) for member in members])
 
     def data_type(self) -> T.DataType:
-        """The type that most lines use. Lines that use another are unfit and get quarantined."""
-        votes = Counter({kind: lines for kind, lines in self.json_types.items() if kind != "null"})
-        if "number" in votes:
-            votes["number"] += votes.pop("integer", 0)
-        winner = _most_common(votes) if votes else "string"
-        if winner == "array":
+        if self.json_type == "array":
             return T.ArrayType(self.children.get(None, _Field()).data_type())
-        if winner == "object" and (members := self.members()).fields:
+        if self.json_type == "object" and (members := self.members()).fields:
             return members
-        return _SCALAR_TYPES.get(winner, T.StringType())
+        return _SCALAR_TYPES.get(self.json_type, T.StringType())
 
 
 def _places(data_type: T.DataType, steps: Steps = ()) -> Iterator[Steps]:
@@ -102,5 +101,7 @@ def _fold(steps: Steps) -> str:
     return json.dumps(steps).lower()
 
 
-def _most_common(votes: Counter) -> str:
-    return max(sorted(votes), key=votes.get)
+def _most_common(votes: DataFrame, choice: str) -> DataFrame:
+    """Per ``place``, the choice of the most lines; of several, the least."""
+    totals = votes.groupBy("place", choice).agg((-F.sum("line_count")).alias("rank"))
+    return totals.groupBy("place").agg(F.min(F.struct("rank", choice))[choice].alias(choice))
