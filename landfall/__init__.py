@@ -1,7 +1,7 @@
 """Config-driven loading of landed files into catalog tables, on Spark."""
 
 from landfall.config import Feed, find_feed, parse_feed, read_feed
-from landfall.plans.compaction import compact_log, compact_target
+from landfall.plans.compaction import compact_log, compact_target, superseded_folders
 from landfall.plans.fleet_snapshot import take_fleet_snapshot
 from landfall.plans.inspection import (
     load_history,
@@ -11,8 +11,8 @@ from landfall.plans.inspection import (
     read_target,
     rows_of_load,
 )
-from landfall.plans.load import catch_up_feed, load_rows, run_feed, run_feeds
-from landfall.plans.recovery import backfill_late_items, repair_items, restart_feed, roll_back
+from landfall.plans.load import catch_up_feed, load_rows, run_feed, run_feeds, run_named_feed
+from landfall.plans.recovery import backfill_late_items, release_quarantined, repair_items, restart_feed, roll_back
 from landfall.plans.status import item_status, load_and_report
 from landfall.results import ItemCounts, LoadResult, Outcome
 from landfall.streaming.feed import start_stream, stream_feed
@@ -39,13 +39,16 @@ __all__ = [
     "read_log",
     "read_quarantine",
     "read_target",
+    "release_quarantined",
     "repair_items",
     "restart_feed",
     "roll_back",
     "rows_of_load",
     "run_feed",
     "run_feeds",
+    "run_named_feed",
     "start_stream",
     "stream_feed",
+    "superseded_folders",
     "take_fleet_snapshot",
 ]

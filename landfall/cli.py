@@ -54,16 +54,21 @@ def _parser() -> argparse.ArgumentParser:
         return subparser
 
     add("run", "load what is due for one or more feeds", _run).add_argument("configs", nargs="+")
+    named = add("run-named", "find a feed in a tree of configs and load what is due", _run_named)
+    for name in ("config_root", "system", "database", "table"):
+        named.add_argument(name)
     add_feed_job("catch-up", "run an incremental feed until nothing is due", landfall.catch_up_feed)
     stream = add_feed_job("stream", "stream all files not yet seen, then stop", landfall.stream_feed, "progress")
     stream.add_argument("progress", help="the stream's durable progress folder")
     add_feed_job("restart", "run a feed after a stop, replacing half-written items", landfall.restart_feed)
     add_feed_job("backfill", "load the items that the checkpoint has overtaken", landfall.backfill_late_items)
     add_feed_job("repair", "reload the items whose stored rows are not as landed", landfall.repair_items)
+    add_feed_job("release", "move quarantined rows that now pass to the target", landfall.release_quarantined)
     rollback = add_feed_job("rollback", "undo the loads since a time", landfall.roll_back, "to", table_result=True)
     rollback.add_argument("to", type=datetime.fromisoformat, help="an ISO time; UTC unless it has an offset")
     add_feed_job("compact", "rewrite the target into few large files", landfall.compact_target)
     add_feed_job("compact-log", "rewrite the feed's load log into few files", landfall.compact_log)
+    add_feed_job("superseded", "list the old folders that rewrites have left", landfall.superseded_folders)
     add_feed_job("status", "show where each landed item stands", landfall.item_status, table_result=True)
     add_feed_job("onboard", "load what is due and report drift", landfall.load_and_report, table_result=True)
     add_feed_job("history", "show the logged counts beside the stored ones", landfall.load_history, table_result=True)
@@ -84,6 +89,10 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> list[landfall.Load
     return landfall.run_feeds(spark, map(landfall.read_feed, options.configs))
 
 
+def _run_named(spark: SparkSession, options: argparse.Namespace) -> landfall.LoadResult:
+    return landfall.run_named_feed(spark, options.config_root, options.system, options.database, options.table)
+
+
 def _snapshot(spark: SparkSession, options: argparse.Namespace) -> None:
     landfall.take_fleet_snapshot(spark, [read_config(path) for path in options.configs], options.data_dir)
 
@@ -108,6 +117,7 @@ def _emit(result: object, output: str | None) -> None:
             _emit(part, output)
     elif isinstance(result, landfall.LoadResult):
         items = [counts._asdict() for counts in result.counts]
-        print(json.dumps({"outcome": result.outcome.value, "load_id": result.load_id, "items": items}))
+        hidden = {"hidden": result.hidden} if result.hidden else {}
+        print(json.dumps({"outcome": result.outcome.value, "load_id": result.load_id, "items": items, **hidden}))
     elif result is not None:
-        print(json.dumps(asdict(result)))
+        print(json.dumps(result if isinstance(result, str) else asdict(result)))

@@ -13,6 +13,9 @@ from enum import Enum
 from pathlib import Path
 from typing import Any, NamedTuple
 
+from pyspark.sql import SparkSession
+
+from landfall import storage
 from landfall.errors import ConfigError, ConfigNotFoundError
 from landfall.functions.dates import ISO_DATE
 from landfall.functions.items import FLOOR_SUFFIX
@@ -67,14 +70,21 @@ class TableName(NamedTuple):
     def __str__(self) -> str:
         return ".".join(map(quote_name, self))
 
+    @property
+    def in_catalog(self) -> str:
+        """The name for statements that take no catalog."""
+        return ".".join(map(quote_name, self[1:]))
+
 
 class Lineage(NamedTuple):
-    """Names of the columns that say where a loaded row came from."""
+    """Names of the columns that loads add to a row: where it came from, when, and a digest of its content."""
 
     item: str = "item_name"
     file: str = "file_name"
     line: str = "line_no"
     load: str = "load_id"
+    day: str = "load_day"
+    digest: str = "row_digest"
 
     @classmethod
     def prefixed(cls, prefix: str) -> Lineage:
@@ -107,14 +117,14 @@ class Source:
 
 @dataclass(frozen=True)
 class Target:
-    """The ``loads`` of a config. A managed table has no location."""
+    """The ``loads`` of a config. A managed table has no location. ``partition_by`` is None if left to the job."""
 
     name: TableName
     location: str | None
     mode: Mode
     format: str
     options: Mapping[str, str]
-    partition_by: tuple[str, ...]
+    partition_by: tuple[str, ...] | None
     overwrite_schema: bool
     atomic_overwrite: bool
     load_until_drift: bool
@@ -163,6 +173,14 @@ class Feed:
     quarantine: Quarantine | None
     merge: MergeRule | None
 
+    @property
+    def partition_by(self) -> tuple[str, ...]:
+        """How a new target is partitioned. By default, one that grows item by item can also shed a single item."""
+        if self.target.partition_by is not None:
+            return self.target.partition_by
+        has_items = self.source.selection in (Selection.INCREMENTAL, Selection.NEWEST)
+        return (self.source.lineage.item,) if has_items and self.target.mode in (Mode.APPEND, Mode.APPEND_UNSEEN) else ()
+
 
 FeedLike = Feed | Mapping[str, Any]
 
@@ -188,23 +206,23 @@ def parse_feed(config: FeedLike) -> Feed:
     return feed
 
 
-def read_config(path: str | Path) -> dict[str, Any]:
-    """The content of a JSON config file, unchecked."""
+def read_config(path: str | Path, spark: SparkSession | None = None) -> dict[str, Any]:
+    """The content of a JSON config file, unchecked. With a session, it may lie on any of the cluster's file systems."""
+    if not (storage.exists(spark, str(path)) if spark else Path(path).exists()):
+        raise ConfigNotFoundError(f"No feed config at {path}")
     try:
-        return json.loads(Path(path).read_text(encoding="utf-8"))
-    except FileNotFoundError:
-        raise ConfigNotFoundError(f"No feed config at {path}") from None
-    except json.JSONDecodeError as error:
+        return json.loads(storage.read_text(spark, str(path)) if spark else Path(path).read_text(encoding="utf-8"))
+    except (json.JSONDecodeError, UnicodeDecodeError) as error:
         raise ConfigError(f"{path} is not valid JSON: {error}") from error
 
 
-def read_feed(path: str | Path) -> Feed:
-    return parse_feed(read_config(path))
+def read_feed(path: str | Path, spark: SparkSession | None = None) -> Feed:
+    return parse_feed(read_config(path, spark))
 
 
-def find_feed(config_root: str | Path, system: str, database: str, table: str) -> Feed:
+def find_feed(config_root: str | Path, system: str, database: str, table: str, spark: SparkSession | None = None) -> Feed:
     """Read a feed from a tree of configs laid out as ``<system>/<database>/<table>.json``."""
-    return read_feed(Path(config_root, system, database, f"{table}.json"))
+    return read_feed(f"{config_root}/{system}/{database}/{table}.json", spark)
 
 
 class _Section:
@@ -297,13 +315,14 @@ def _parse_target(loads: _Section) -> Target:
     table_type = loads.get("tgt_table_type", "managed").lower()
     if table_type not in ("managed", "external"):
         raise ConfigError(f"tgt_table_type must be managed or external, not {table_type!r}")
+    partition_by = tuple(month.into for month in _parse_month(params)) + params.names("partition_by")
     return Target(
         name=TableName(*map(loads.required, ("tgt_catalog", "tgt_schema", "tgt_table"))),
         location=loads.required("tgt_location") if table_type == "external" else None,
         mode=_parse_mode(loads),
         format=params.get("format", "parquet").lower(),
         options=params.options("options"),
-        partition_by=tuple(month.into for month in _parse_month(params)) + params.names("partition_by"),
+        partition_by=partition_by if partition_by or params.get("partition_by") is not None else None,
         overwrite_schema=params.flag("overwriteSchema") or params.section("options").flag("overwriteSchema"),
         atomic_overwrite=params.flag("atomic_overwrite"),
         load_until_drift=params.flag("load_until_drift"),

@@ -31,6 +31,12 @@ def with_digest(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     return rows.withColumns({half: F.xxhash64(F.lit(seed), *values, *nulls) for seed, half in enumerate(DIGEST)})
 
 
+def content_sha256(names: Sequence[str]) -> Column:
+    """A digest of the named columns that is fit to be stored: it depends on neither their order nor the session."""
+    as_json = F.to_json(F.struct(*map(column, sorted(names))), {**_EXACT_JSON, "timeZone": "UTC", "ignoreNullFields": "true"})
+    return F.unhex(F.sha2(as_json, 256))
+
+
 def sortable(field: T.StructField) -> Column:
     """A column as it is, or as JSON if it holds maps or variants, which Spark cannot put in order."""
     return column(field.name) if _has_order(field.dataType) else F.to_json(column(field.name), _EXACT_JSON)

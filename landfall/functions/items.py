@@ -37,15 +37,16 @@ def path_below(file_uri: Column, folder_uri: str) -> Column:
 
 def item_of_path(path: Column) -> Column:
     """The item that a file belongs to: the first segment of its ``path_below`` the landing folder."""
-    return _decode(F.substring_index(path, "/", 1))
+    return percent_decoded(F.substring_index(path, "/", 1))
 
 
 def item_and_file(path: Column) -> dict[str, Column]:
     """A path's ``item_name``, and as ``file_name`` its path inside the item, or its own name if it is the item."""
-    return {"item_name": item_of_path(path), "file_name": _decode(F.substr(path, F.instr(path, "/") + 1))}
+    return {"item_name": item_of_path(path), "file_name": percent_decoded(F.substr(path, F.instr(path, "/") + 1))}
 
 
-def _decode(encoded: Column) -> Column:
+def percent_decoded(encoded: Column) -> Column:
+    """Text with its ``%`` escapes decoded, or as it is if they are no valid ones."""
     # url_decode reads '+' as a space, which it is not in a path.
-    decoded = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
-    return F.when(encoded.contains("%"), decoded).otherwise(encoded)
+    decoded = F.try_url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+    return F.coalesce(F.when(encoded.contains("%"), decoded), encoded)

@@ -22,7 +22,7 @@ def column(name: str) -> Column:
     return F.col(quote_name(name))
 
 
-def is_among(name: str, values: Iterable[str]) -> Column:
-    """``column(name).isin(values)``, built in one call to the JVM instead of several per value."""
+def is_among(expression: str, values: Iterable[str]) -> Column:
+    """``expr(expression).isin(values)``, built in one call to the JVM instead of several per value."""
     literals = ", ".join(map(quote_text, values))
-    return F.expr(f"{quote_name(name)} IN ({literals})" if literals else "false")
+    return F.expr(f"{expression} IN ({literals})" if literals else "false")

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from landfall.functions.digests import DIGEST, sortable, with_digest
+from landfall.functions.digests import DIGEST, content_sha256, sortable, with_digest
 from landfall.functions.sql_text import column, quote_name
 from landfall.tuning import BROADCAST_KEYS
 
@@ -43,21 +43,28 @@ def without_repeats(rows: DataFrame, content: Sequence[str]) -> DataFrame:
     return with_digest(rows, content).dropDuplicates(list(DIGEST)).drop(*DIGEST)
 
 
-def unseen_rows(offered: DataFrame, stored: DataFrame | None, lineage: Sequence[str], offered_count: int) -> DataFrame:
+def with_content_digest(rows: DataFrame, lineage: Sequence[str], digest: str) -> DataFrame:
+    """Add a column that identifies each row's content, which is all but its lineage."""
+    return rows.withColumn(digest, content_sha256([name for name in rows.columns if name not in lineage]))
+
+
+def unseen_rows(
+    offered: DataFrame, stored: DataFrame | None, lineage: Sequence[str], digest: str, offered_count: int
+) -> DataFrame:
     """One row per distinct content that is offered and not yet stored, with its least lineage.
 
-    Content is every column but the lineage; null equals null. If few rows are offered, their hashes
-    are broadcast so that only stored rows that may be equal take part in the shuffle. Equality is
-    always decided on the values themselves.
+    Both sides have the column ``digest`` of ``with_content_digest``, and no other of the stored rows is read or
+    shuffled. Only where it is null, as in rows that other loads wrote, is it computed from the values. If few rows
+    are offered, their hashes are broadcast, so that only the stored digests that may match take part in the shuffle.
     """
-    content = [quote_name(name) for name in offered.columns if name not in lineage]
-    candidates = offered.withColumn("__stored", F.lit(False))
-    if stored is not None:
-        stored = stored.select(*content)
-        if offered_count <= BROADCAST_KEYS.of(offered.sparkSession):
-            hashes = offered.select(F.xxhash64(*content).alias("__hash"))
-            stored = stored.join(F.broadcast(hashes), F.xxhash64(*content) == F.col("__hash"), "left_semi")
-        candidates = candidates.unionByName(stored.withColumn("__stored", F.lit(True)), allowMissingColumns=True)
-    first = F.min(F.struct((~F.col("__stored")).alias("__new"), *map(column, lineage)))
-    distinct = candidates.groupBy(*content).agg(first.alias("__first")).select(*content, "__first.*")
-    return distinct.where("__new").select(*map(quote_name, offered.columns))
+    key = column(digest)
+    least_first = Window.partitionBy(key).orderBy(*map(column, [*lineage, digest]))
+    distinct = offered.withColumn("__rank", F.row_number().over(least_first)).where("__rank = 1").drop("__rank")
+    if stored is None:
+        return distinct
+    content = [name for name in offered.columns if name not in (*lineage, digest)]
+    seen = stored.where(key.isNotNull()).select(key).union(stored.where(key.isNull()).select(content_sha256(content)))
+    if offered_count <= BROADCAST_KEYS.of(offered.sparkSession):
+        hashes = offered.select(F.xxhash64(key).alias("__hash"))
+        seen = seen.join(F.broadcast(hashes), F.xxhash64(key) == F.col("__hash"), "left_semi")
+    return distinct.join(seen.distinct().toDF("__seen"), key == F.col("__seen"), "left_anti")

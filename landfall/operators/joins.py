@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Collection
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.functions.sql_text import column, is_among
+from landfall.functions.sql_text import column, is_among, quote_name
 from landfall.scratch import materialize
+from landfall.sources.tables import local_table
 from landfall.tuning import BROADCAST_BYTES, BROADCAST_KEYS, LITERAL_NAMES, Limit
 
 
@@ -21,6 +24,14 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return broadcast_if_few(rows, size or 0, BROADCAST_BYTES)
 
 
+def is_one_of(spark: SparkSession, expression: str, names: Collection[str]) -> Column:
+    """Whether a SQL expression gives one of some names. A long list is joined, and only its range prunes the scan."""
+    if len(names) <= LITERAL_NAMES.of(spark):
+        return is_among(expression, names)
+    listed = broadcast_if_few(local_table(spark, zip(names), "__name string"), len(names))
+    return F.expr(expression).between(min(names), max(names)) & F.expr(expression).isin(listed)
+
+
 class NameFilter:
     """Keeps the rows that have one of a list of names, such as item names.
 
@@ -40,4 +51,4 @@ class NameFilter:
     def keep(self, rows: DataFrame, name: str) -> DataFrame:
         if self._literals is None:
             return rows.join(self._names, column(name) == F.col("__name"), "left_semi")
-        return rows.where(is_among(name, self._literals))
+        return rows.where(is_among(quote_name(name), self._literals))

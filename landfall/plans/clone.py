@@ -6,7 +6,7 @@ from dataclasses import replace
 
 from landfall import storage
 from landfall.config import TableName
-from landfall.errors import CountMismatchError, EmptySourceError, LocationOverlapError
+from landfall.errors import EmptySourceError, LocationOverlapError
 from landfall.results import ItemCounts, LoadResult, Outcome, new_load_id
 from landfall.sinks.partitions import clustered
 from landfall.sinks.table import Table
@@ -33,8 +33,5 @@ def clone_table(source_name: TableName, target: Table) -> LoadResult:
     expected = rows.count()
     target = replace(target, partition_by=target.partition_by or stored.partition_columns)
     same_partitions = list(target.partition_by) == stored.partition_columns
-    target.redefine(rows if same_partitions else clustered(rows, target.partition_by))
-    found = target.read().count()
-    if found != expected:
-        raise CountMismatchError(str(target.name), expected, found)
-    return LoadResult(Outcome.WRITTEN, new_load_id(), (ItemCounts(None, rows_read=expected, rows_loaded=found),))
+    target.redefine(rows if same_partitions else clustered(rows, target.partition_by), target.expecting(expected))
+    return LoadResult(Outcome.WRITTEN, new_load_id(), (ItemCounts(None, rows_read=expected, rows_loaded=expected),))

@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.config import FeedLike, parse_feed
 from landfall.errors import CountMismatchError
 from landfall.functions.sql_text import column
 from landfall.plans.loader import Loader
+from landfall.sinks.keyed import KeyedTable
 from landfall.sinks.partitions import in_partitions, partition_values
 from landfall.sinks.table import Table
+from landfall.sinks.watch import FileWatch
 from landfall.sources.tables import local_table
 
 FILE_BYTES = 128 * 1024 * 1024
@@ -28,52 +31,91 @@ class Compaction:
     superseded_folder: str | None = None
 
 
-def compact_target(spark: SparkSession, config: FeedLike, file_bytes: int = FILE_BYTES) -> Compaction:
-    """Compact a feed's target. No load of the feed may run meanwhile."""
-    return compact_table(Loader(spark, parse_feed(config)).target, file_bytes)
+def compact_target(
+    spark: SparkSession, config: FeedLike, file_bytes: int = FILE_BYTES, min_saving: float = 0.25
+) -> Compaction:
+    """Compact a feed's target; a merged one has all its changes folded in. No load of the feed may run meanwhile."""
+    loader = Loader(spark, parse_feed(config))
+    if loader.feed.merge:
+        return Compaction(*KeyedTable(loader.target, loader.feed.merge).fold(everything=True))
+    return compact_table(loader.target, file_bytes, min_saving)
 
 
 def compact_log(spark: SparkSession, config: FeedLike, file_bytes: int = FILE_BYTES) -> Compaction:
-    """Compact a feed's load log, which gains a file with every run. No feed of that log may run meanwhile."""
-    return compact_table(Loader(spark, parse_feed(config)).require_log().table, file_bytes)
+    """Compact a feed's load log, which gains a file with every run. Its feeds may go on running.
 
+    The log is switched over only if every feed has the same number of entries and the same checkpoint as before.
+    """
+    log = Loader(spark, parse_feed(config)).require_log()
+
+    def checkpoints(entries: DataFrame) -> DataFrame:
+        feeds = entries.groupBy(column(log.settings.table_field))
+        return feeds.agg(F.count("*"), F.max(column(log.settings.file_field)))
+
+    return compact_table(log.table, file_bytes, min_saving=0, summary=checkpoints)
+
+
+def superseded_folders(spark: SparkSession, config: FeedLike) -> list[str]:
+    """The old folders that rewrites of a feed's tables and log have left, for a retention job to clear."""
+    loader = Loader(spark, parse_feed(config))
+    tables = [table for table in (*loader.tables, loader.log and loader.log.table) if table and table.exists()]
+    return [folder for table in tables for folder in table.superseded_folders()]
 
-def compact_table(table: Table, file_bytes: int = FILE_BYTES) -> Compaction:
-    """Rewrite the partitions that have more files than their size needs; the others are left alone.
 
-    An unpartitioned table counts as one partition. Rows do not change, and the old files serve
-    readers until the new ones are complete.
+def compact_table(
+    table: Table, file_bytes: int, min_saving: float, summary: Callable[[DataFrame], DataFrame] | None = None
+) -> Compaction:
+    """Rewrite the partitions that would lose at least the share ``min_saving`` of their files.
+
+    The others are left alone, so full files are not copied for the sake of a few small ones. An
+    unpartitioned table counts as one partition. Rows do not change, and the old files serve readers
+    until the new ones are complete.
     """
     with table.lock:
         table.refresh()
         partition_columns = table.describe().partition_columns
-        fragmented = _fragmented_partitions(table, partition_columns, file_bytes)
+        fragmented = _fragmented_partitions(table, partition_columns, file_bytes, min_saving)
         if not fragmented:
             return Compaction()
         files, rows = (sum(partition[name] for partition in fragmented) for name in ("files", "rows"))
         if partition_columns:
             _rewrite_partitions(table, partition_columns, fragmented, rows)
             return Compaction(files, rows)
-        # Each task merges about one file's worth of small files. There is no shuffle, so rows that
-        # lay together still do, and compress and prune as well as before.
-        return Compaction(files, rows, table.rewrite(table.read().coalesce(fragmented[0].wanted), rows))
+        return Compaction(files, rows, _rewrite_whole(table, fragmented[0].wanted, summary))
 
 
-def _fragmented_partitions(table: Table, partition_columns: Sequence[str], file_bytes: int) -> list[Row]:
-    keys = [column(name) for name in partition_columns]
+def _fragmented_partitions(table: Table, columns: Sequence[str], file_bytes: int, min_saving: float) -> list[Row]:
+    keys = [column(name) for name in columns]
     files = table.read().groupBy(*keys, "_metadata.file_path", F.col("_metadata.file_size").alias("__bytes")).count()
-    partitions = files.groupBy(partition_values(partition_columns).alias("partition")).agg(
+    partitions = files.groupBy(partition_values(columns).alias("partition")).agg(
         F.count("*").alias("files"),
+        F.count_if(F.col("__bytes") < file_bytes / 2).alias("small"),
         F.sum("count").alias("rows"),
         F.ceil(F.sum("__bytes") / file_bytes).alias("wanted"),
     )
-    return partitions.where("files > wanted").collect()
+    saved = F.col("files") - F.col("wanted")
+    is_worth_it = (saved > 1) | ((saved == 1) & (F.col("small") > 1))
+    return partitions.where(is_worth_it & (saved >= min_saving * F.col("files"))).collect()
+
+
+def _rewrite_whole(table: Table, files: int, summary: Callable[[DataFrame], DataFrame] | None) -> str:
+    """Each task merges about a file's worth. There is no shuffle, so rows compress and prune as well as before."""
+    stored, schema = table.describe(), table.read().schema
+    watch = FileWatch(lambda: table.spark.read.load(stored.location, stored.provider, schema, **table.options))
+
+    def verify(written: DataFrame) -> None:
+        if summary is None:
+            table.expecting(watch.rows.count())(written)
+        elif Counter(summary(written).collect()) != Counter(summary(watch.rows).collect()):
+            raise CountMismatchError(str(table.name), watch.rows.count(), written.count())
+
+    return table.rewrite(watch.rows.coalesce(files), verify, late=watch)
 
 
 def _rewrite_partitions(table: Table, partition_columns: Sequence[str], fragmented: list[Row], expected: int) -> None:
     """Deal each partition's old files out to as many tasks as it is to have files, however large it is."""
     wanted = {row.partition: row.wanted for row in fragmented}
-    selected = in_partitions(partition_columns, wanted)
+    selected = in_partitions(table.spark, partition_columns, wanted)
     origins = {
         "__partition": partition_values(partition_columns),
         "__origin": F.xxhash64("_metadata.file_path", "_metadata.file_block_start"),

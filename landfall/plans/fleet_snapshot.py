@@ -11,7 +11,7 @@ from landfall.config import Lineage, TableName
 from landfall.functions.layouts import COLUMN_LIST
 from landfall.functions.sql_text import quote_name
 from landfall.operators.transforms import transform_entries
-from landfall.sinks.keyed import BUCKET, DELETED
+from landfall.sinks.keyed import KEYED_COLUMNS
 from landfall.sinks.table import Table
 from landfall.sources.batch import Layout
 from landfall.sources.listing import list_landed_files
@@ -91,7 +91,7 @@ def _catalog_objects(spark: SparkSession, config: Mapping) -> Iterator[tuple]:
         yield ".".join(name[:2]).lower(), "schema", None
     table = _existing_table(spark, name)
     if table is not None:
-        added = {*Lineage.prefixed(_get(config, "extracts", "lineage_prefix") or ""), BUCKET, DELETED}
+        added = {*Lineage.prefixed(_get(config, "extracts", "lineage_prefix") or ""), *KEYED_COLUMNS}
         added.add(_get(config, "loads", "load_params", "partition_by_month", "into"))
         columns = [column for column in Layout.of(table.read().schema).columns if column[0] not in added]
         yield ".".join(name).lower(), "external" if table.describe().external else "managed", columns

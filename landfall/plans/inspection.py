@@ -18,15 +18,15 @@ def read_target(spark: SparkSession, config: FeedLike) -> DataFrame:
     """A feed's target as it is now. For a feed that merges, these are the keys that are not deleted."""
     loader = Loader(spark, parse_feed(config))
     loader.target.refresh()
-    return KeyedTable(loader.target, loader.feed.merge).current_rows() if loader.feed.merge else loader.target.read()
+    if loader.feed.merge:
+        return KeyedTable(loader.target, loader.feed.merge).current_rows()
+    return _item_first(loader.target.read(), loader.feed)
 
 
 def read_quarantine(spark: SparkSession, config: FeedLike) -> DataFrame:
     """The rows that a feed has set aside, as they landed, with their ``reasons``."""
-    quarantine = Loader(spark, parse_feed(config)).quarantine
-    if quarantine is None:
-        raise ConfigError("This feed has no quarantine; set loads.quarantine")
-    return _read_afresh(quarantine)
+    loader = Loader(spark, parse_feed(config))
+    return _item_first(_read_afresh(loader.require_quarantine()), loader.feed)
 
 
 def read_log(spark: SparkSession, config: FeedLike) -> DataFrame:
@@ -73,6 +73,13 @@ def _written_by(feed: Feed, load: LoadResult) -> Column:
     return F.lit(False) if load.load_id is None else column(feed.source.lineage.load).eqNullSafe(load.load_id)
 
 
+def _item_first(rows: DataFrame, feed: Feed) -> DataFrame:
+    """A table lists its partition columns last, but the item belongs in front."""
+    item = feed.source.lineage.item
+    in_order = sorted(rows.columns, key=lambda name: name != item)
+    return rows.select(*map(column, in_order)) if item in feed.partition_by else rows
+
+
 def _read_afresh(table: Table) -> DataFrame:
     table.refresh()
     return table.read()

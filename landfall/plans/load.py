@@ -10,7 +10,7 @@ from itertools import islice, takewhile
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from landfall.config import Feed, FeedLike, Selection, parse_feed
+from landfall.config import Feed, FeedLike, Selection, find_feed, parse_feed
 from landfall.errors import ConfigError, FeedsFailedError
 from landfall.plans.clone import clone_table
 from landfall.plans.loader import Loader
@@ -36,6 +36,11 @@ def run_feed(spark: SparkSession, config: FeedLike) -> LoadResult:
     return load_due_items(loader)
 
 
+def run_named_feed(spark: SparkSession, config_root: str, system: str, database: str, table: str) -> LoadResult:
+    """Run the feed whose config is ``<system>/<database>/<table>.json`` in a folder on any file system."""
+    return run_feed(spark, find_feed(config_root, system, database, table, spark))
+
+
 def catch_up_feed(spark: SparkSession, config: FeedLike) -> list[LoadResult]:
     """Run an incremental feed until nothing is due, and return the runs that wrote something.
 
@@ -88,19 +93,21 @@ def load_due_items(loader: Loader, replacing: Column | None = None) -> LoadResul
 def due_items(loader: Loader) -> tuple[list[str], str | None]:
     """The newest item, or those after the checkpoint as far as ``max_batch_bytes`` allows; and that checkpoint.
 
-    An incremental run stops before an item that is not ready, so that the checkpoint does not pass it.
+    An incremental run stops before an item that is not ready, and leaves out the last ones while they hold
+    no data, so that the checkpoint does not pass what is still being sent.
     """
     source = loader.feed.source
     if source.selection not in (Selection.NEWEST, Selection.INCREMENTAL):
         raise ConfigError(f"A {source.selection.value} feed is loaded as a whole, and has no items to work on")
     folder = loader.reader.folder
     if source.selection is Selection.NEWEST:
-        return list(islice(filter(folder.is_ready, reversed(folder.require_items())), 1)), None
+        complete = filter(folder.has_data, filter(folder.is_ready, reversed(folder.require_items())))
+        return list(islice(complete, 1)), None
     checkpoint = loader.require_log().checkpoint()
     items = takewhile(folder.is_ready, folder.items_after(checkpoint))
     if source.max_batch_bytes is not None:
         items = folder.leading_items(items, source.max_batch_bytes)
-    return list(items), checkpoint
+    return folder.up_to_last_data(list(items)), checkpoint
 
 
 def _shared_state(feed: Feed) -> set:

@@ -8,16 +8,18 @@ from __future__ import annotations
 import logging
 from collections import Counter
 from collections.abc import Sequence
+from dataclasses import replace
+from datetime import datetime, timezone
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall import storage
-from landfall.config import Feed, Mode
+from landfall.config import Feed, Mode, Selection
 from landfall.errors import BadLinesError, ConfigError, LocationOverlapError, TargetExistsError
 from landfall.functions.sql_text import column
-from landfall.operators.changes import unseen_rows
+from landfall.operators.changes import unseen_rows, with_content_digest
 from landfall.operators.screening import ScreenedRows, Tally, screen
 from landfall.plans.schema_guard import SchemaGuard
 from landfall.results import ItemCounts, LoadResult, Outcome, new_load_id
@@ -39,12 +41,12 @@ class Loader:
         self.spark = spark
         self.feed = feed
         target = feed.target
-        self.target = Table(spark, target.name, target.format, target.location, target.partition_by, target.options)
+        self.target = Table(spark, target.name, target.format, target.location, feed.partition_by, target.options)
         self.guard = SchemaGuard(feed, self.target)
         self.log = LoadLog(spark, feed.log) if feed.log else None
         self.quarantine = None
         if feed.quarantine:
-            by_lineage = [name for name in target.partition_by if name in feed.source.lineage]
+            by_lineage = [name for name in feed.partition_by if name in feed.source.lineage]
             self.quarantine = Table(spark, feed.quarantine.name, partition_by=by_lineage)
 
     @property
@@ -54,8 +56,14 @@ class Loader:
 
     @cached_property
     def reader(self) -> Reader:
-        source = self.feed.source
-        return open_reader(self.spark, source, self.guard.settled_types() if source.flag("inferSchema") else {})
+        rules = self.feed.quarantine
+        may_reject = bool(rules and (rules.key or rules.bad_dates))
+        return open_reader(self.spark, self.feed.source, self.guard.settled_types, may_reject)
+
+    def require_quarantine(self) -> Table:
+        if self.quarantine is None:
+            raise ConfigError("This feed has no quarantine; set loads.quarantine")
+        return self.quarantine
 
     def require_log(self) -> LoadLog:
         if self.log is None:
@@ -107,8 +115,9 @@ class Loader:
             raise TargetExistsError(f"{self.target.name} exists and the mode is 'error'")
         if not batch.layout.columns:
             return LoadResult(Outcome.IDLE)
+        target = self._target_for(batch)
         if mode is Mode.IGNORE:
-            self.target.create(self._stamped(self._screen(batch).accepted(), load_id).schema)
+            target.create(self._stamped(self._screen(batch).accepted(), load_id).schema)
             return LoadResult(Outcome.SKIPPED)
 
         refusal = self.guard.check(batch, may_stop_early=self.feed.target.load_until_drift)
@@ -116,12 +125,15 @@ class Loader:
             items, batch = [item for item in items if item < refusal.item], batch.before_deviation()
         screened = self._screen(batch)
         tally = screened.tally(batch.item)
+        tally = tally._replace(read=batch.rows_landed or tally.read)
         if tally.rejected.total() and not self.quarantine:
             raise BadLinesError(f"{tally.rejected.total()} lines are unfit; set loads.quarantine to keep them aside")
 
         names = sorted({*items, *tally.read}) if batch.lineage else [None]
-        writer = CountedWriter(self.feed.source.lineage, names, replacing)
-        loaded = self._write_target(writer, batch, self._stamped(screened.accepted(), load_id), tally.accepted, scratch)
+        is_snapshot = self.feed.source.selection is Selection.SNAPSHOT
+        writer = CountedWriter(self.spark, self.feed.source.lineage, names, replacing, keep_all=is_snapshot)
+        accepted = self._stamped(screened.accepted(), load_id)
+        loaded = self._write_target(target, writer, batch, accepted, tally.accepted, scratch)
         quarantined = Counter()
         if self.quarantine:
             write = writer.redefine if mode is Mode.OVERWRITE else writer.append
@@ -129,6 +141,13 @@ class Loader:
         counts = tuple(_item_counts(item, tally, loaded[item], quarantined[item]) for item in names)
         return LoadResult(Outcome.WRITTEN, load_id, counts, refusal)
 
+    def hidden_names(self) -> tuple[str, ...]:
+        """What lies in the landing folder under a name that Spark does not read. It is worth a warning."""
+        names = () if self.feed.source.selection is Selection.CLONE else tuple(self.reader.folder.hidden_names())
+        if names:
+            logger.warning("%s: %d hidden names are not loaded, such as %r", self.target.name, len(names), names[0])
+        return names
+
     def finish(self, result: LoadResult) -> LoadResult:
         """Log a load, which moves the checkpoint, and then raise the drift that it stopped at, if any.
 
@@ -136,6 +155,7 @@ class Loader:
         """
         if self.log and result.counts:
             self.log.record(result)
+        result = replace(result, hidden=self.hidden_names())
         logger.info("%s: %s", self.target.name, result.summary)
         if result.refusal:
             raise result.refusal
@@ -168,35 +188,46 @@ class Loader:
         )
         return ScreenedRows(lines.rows.drop(PROBLEM, RAW_LINE))
 
+    def _target_for(self, batch: Batch) -> Table:
+        """The target, ready to be created from this batch."""
+        return replace(self.target, first_properties=self.guard.properties_for(batch))
+
     def _stamped(self, rows: DataFrame, load_id: str) -> DataFrame:
-        if not self.feed.target.stamp_load_id:
-            return rows
-        name = self.feed.source.lineage.load
-        if name.lower() in map(str.lower, rows.columns):
-            raise ConfigError(f"The source has a column {name!r} of its own; set extracts.lineage_prefix")
-        return rows.withColumn(name, F.lit(load_id))
+        """The rows with the load's id and day where the feed keeps them. Rows from elsewhere belong to no item."""
+        lineage, present, stamps = self.feed.source.lineage, {name.lower() for name in rows.columns}, {}
+        if self.feed.target.stamp_load_id:
+            stamps[lineage.load] = F.lit(load_id)
+        if lineage.day in self.feed.partition_by:
+            stamps[lineage.day] = F.lit(datetime.now(timezone.utc).date())
+        if lineage.item in self.feed.partition_by and lineage.item.lower() not in present:
+            stamps[lineage.item] = F.lit(None).cast("string")
+        reserved = [*stamps, *([lineage.digest] if self.feed.target.mode is Mode.APPEND_UNSEEN else [])]
+        if clashes := [name for name in reserved if name.lower() in present]:
+            raise ConfigError(f"The source has columns {clashes} of its own; set extracts.lineage_prefix")
+        return rows.withColumns(stamps) if stamps else rows
 
     def _write_target(
-        self, writer: CountedWriter, batch: Batch, rows: DataFrame, accepted: Counter, scratch: Scratch
+        self, target: Table, writer: CountedWriter, batch: Batch, rows: DataFrame, accepted: Counter, scratch: Scratch
     ) -> Counter:
         """Write in the configured mode. Returns the rows loaded per item."""
-        settings = self.feed.target
+        settings, lineage = self.feed.target, self.feed.source.lineage
         if settings.mode is Mode.UPSERT:
-            KeyedTable(self.target, self.feed.merge).merge(rows, accepted.total())
-            return accepted
+            return KeyedTable(target, self.feed.merge).merge(rows, batch.item)
         if settings.mode is Mode.APPEND_UNSEEN:
-            lineage = [*batch.lineage, *([self.feed.source.lineage.load] if settings.stamp_load_id else [])]
+            own = batch.layout.names if batch.lineage else set(batch.layout.names) - set(self.feed.partition_by)
+            origin = [name for name in lineage if name in rows.columns and name not in own]
+            offered = with_content_digest(rows, origin, lineage.digest)
 
             def unseen(stored: DataFrame | None) -> DataFrame:
-                return scratch.cache(unseen_rows(rows, stored, lineage, accepted.total()))
+                return scratch.write(unseen_rows(offered, stored, origin, lineage.digest, accepted.total()))
 
-            return writer.append_derived(self.target, rows.schema, unseen)
+            return writer.append_derived(target, offered.schema, unseen)
         if settings.overwrite_schema:
-            return writer.redefine(self.target, rows, accepted)
+            return writer.redefine(target, rows, accepted)
         if settings.mode is Mode.OVERWRITE:
             overwrite = writer.overwrite_atomically if settings.atomic_overwrite else writer.overwrite
-            return overwrite(self.target, rows, accepted)
-        return writer.append(self.target, rows, accepted)
+            return overwrite(target, rows, accepted)
+        return writer.append(target, rows, accepted)
 
 
 def _item_counts(item: str | None, tally: Tally, loaded: int, quarantined: int) -> ItemCounts:

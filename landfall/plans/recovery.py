@@ -1,25 +1,33 @@
 """Jobs that put a feed's table right again. Each can be stopped at any point and started anew.
 
 They all work by lineage: an item's rows are removed, and loaded again where that is wanted. On a
-target that is partitioned by item this touches those items alone.
+target that is partitioned by item, as it is by default, this touches those items alone.
 """
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.config import FeedLike, Mode, Selection, parse_feed
 from landfall.errors import ConfigError
-from landfall.functions.sql_text import column, is_among
+from landfall.functions.sql_text import column, quote_name
+from landfall.operators.joins import is_one_of
 from landfall.operators.reconcile import damaged_items
+from landfall.operators.screening import REASONS
 from landfall.plans.load import load_due_items
 from landfall.plans.loader import Loader
-from landfall.results import LoadResult
-from landfall.scratch import Scratch
-from landfall.scratch import materialize
+from landfall.results import LoadResult, Outcome, new_load_id
+from landfall.scratch import Scratch, materialize
+from landfall.sinks.counted import require_counts
+from landfall.sinks.table import Table, count_by
+from landfall.sources.batch import Batch, Layout
+from landfall.sources.formats import LINE_READERS
+
+_RELEASE_ID = "landfall.release_id"
 
 
 def restart_feed(spark: SparkSession, config: FeedLike) -> LoadResult:
@@ -56,11 +64,47 @@ def repair_items(spark: SparkSession, config: FeedLike) -> LoadResult:
         item = loader.feed.source.lineage.item
         with Scratch() as scratch:
             landed = loader.accepted_rows(loader.reader.read(items, scratch))
-            stored = loader.target.read().where(is_among(item, items))
+            stored = loader.target.read().where(is_one_of(spark, quote_name(item), items))
             items = sorted(row[0] for row in damaged_items(landed, stored, item).collect())
     return loader.load_items(items, replacing=F.lit(True))
 
 
+def release_quarantined(spark: SparkSession, config: FeedLike) -> LoadResult:
+    """Judge the quarantined rows again by a corrected config, and move those that now pass to the target.
+
+    The others stay as landed, with the reasons that still apply. Rows that belong to no item are left alone. Neither
+    the landed files nor the log are needed or changed. Moved rows carry the result's ``load_id``.
+
+    The rows are first copied to a table of their own, which stays until all is counted. A release that has stopped
+    starts again from that copy, so each row reaches the target once.
+    """
+    feed = parse_feed(config)
+    if feed.source.format in LINE_READERS:
+        raise ConfigError("Quarantined lines must be read again with their files; use repair_items")
+    feed = replace(feed, target=replace(feed.target, stamp_load_id=True))
+    loader, lineage = _loader(spark, feed, unfit=(Mode.APPEND_UNSEEN, Mode.UPSERT)), feed.source.lineage
+    quarantine, item = loader.require_quarantine(), column(lineage.item)
+    if not quarantine.exists():
+        return LoadResult(Outcome.IDLE)
+    copy, load_id = _rows_to_release(quarantine, item)
+    rows = copy.read().select(item, *(column(name) for name in copy.read().columns if name not in lineage))
+    held = count_by(rows, item)
+    in_scope = is_one_of(spark, quote_name(lineage.item), held)
+    batch = Batch(rows, Layout.of(rows.drop(lineage.item).schema), lineage=(lineage.item,))
+    # A config that does not fit the tables is refused here, before any row is removed.
+    loader.accepted_rows(batch)
+
+    loader.discard(load_id)
+    quarantine.remove_where(in_scope)
+    before = held + count_by(loader.target.read().where(in_scope), item)
+    with Scratch() as scratch:
+        result = loader.load(batch, scratch, load_id=load_id)
+    target_rows, quarantine_rows = (count_by(table.read().where(in_scope), item) for table in loader.tables)
+    require_counts(loader.target, before, target_rows + quarantine_rows)
+    copy.drop()
+    return result
+
+
 def roll_back(spark: SparkSession, config: FeedLike, to: datetime) -> DataFrame:
     """Move a feed's checkpoint back to where it was at a UTC time, so that later items load again.
 
@@ -89,6 +133,16 @@ def roll_back(spark: SparkSession, config: FeedLike, to: datetime) -> DataFrame:
     return report
 
 
+def _rows_to_release(quarantine: Table, item: Column) -> tuple[Table, str]:
+    """The copy that a release works from, and its load id. The id is set last, and so shows that the copy is whole."""
+    copy = quarantine.sibling("under_release")
+    if not (copy.exists() and _RELEASE_ID in copy.properties()):
+        rows = quarantine.read().where(item.isNotNull()).drop(REASONS)
+        copy.redefine(rows, copy.expecting(rows.count()))
+        copy.set_properties({_RELEASE_ID: new_load_id()})
+    return copy, copy.properties()[_RELEASE_ID]
+
+
 def _loader(spark: SparkSession, config: FeedLike, unfit: tuple[Mode, ...] = ()) -> Loader:
     feed = parse_feed(config)
     mode = feed.target.mode

@@ -6,16 +6,19 @@ compared by position and exactly, since any change at the source is worth a pers
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
-from pyspark.sql.types import DataType, StructType
+from pyspark.sql.types import DataType, StructField, StructType
 
 from landfall.config import Feed
 from landfall.errors import ColumnAddedError, ColumnDroppedError, ColumnMismatchError, SchemaDriftError
-from landfall.sinks.keyed import BUCKET, DELETED
+from landfall.sinks.keyed import KEYED_COLUMNS
 from landfall.sinks.table import Table
 from landfall.sources.batch import Batch, Columns, Layout
 
+_SOURCE_TYPES = "landfall.source_types"
+
 
 class SchemaGuard:
     """Holds a feed's batches to the data columns of its target."""
@@ -40,30 +43,45 @@ class SchemaGuard:
         return drift
 
     def drift_from_target(self, batch: Batch) -> SchemaDriftError | None:
-        """How the batch's first item, once transformed, differs from the target, if there is one."""
+        """How the batch's first item differs from the source that the target was made for, if there is one."""
         if not self._target.exists():
             return None
-        columns = [*batch.layout.columns, *((name, "string") for name in self._derived)]
-        offered = tuple((name, "string" if name.lower() in self._turned_to_text else kind) for name, kind in columns)
-        expected = Layout.of(self.data_columns(batch)).columns
-        return find_drift(expected, Layout(offered, batch.layout.item), self._target.describe().partition_columns)
-
-    def data_columns(self, batch: Batch | None = None) -> StructType:
-        """The target's columns without those that loads add for their own purposes, unless a batch brings them."""
-        lineage = self._feed.source.lineage
-        added = {*(batch.lineage if batch else lineage), lineage.load, *((BUCKET, DELETED) if self._feed.merge else ())}
-        added -= set(dict(batch.layout.columns) if batch else ())
-        return StructType([field for field in self._target.read().schema if field.name not in added])
-
-    def settled_types(self) -> dict[str, DataType | None]:
-        """The source columns that an existing target has fixed; the type is None where a transform hides it."""
+        expected = Layout.of(self.source_columns(batch.lineage, batch.layout.names)).columns
+        return find_drift(expected, batch.layout, self._target.describe().partition_columns)
+
+    def source_columns(self, lineage: Sequence[str], offered: Sequence[str] = ()) -> StructType:
+        """The target's columns as its source has them: before any transform, and without those that loads add.
+
+        ``lineage`` is what the reader adds. A source may have ``offered`` columns of its own with such names.
+        """
+        own, partitions = self._feed.source.lineage, self._feed.partition_by
+        added = {*lineage, own.load, own.day, own.digest, *self._derived, *(name for name in own if name in partitions)}
+        added = (added | set(KEYED_COLUMNS if self._feed.merge else ())) - set(offered)
+        hidden = self._hidden_types()
+        fields = [field for field in self._target.read().schema if field.name not in added]
+        return StructType([StructField(field.name, hidden.get(field.name.lower(), field.dataType)) for field in fields])
+
+    def settled_types(self, lineage: Sequence[str]) -> dict[str, DataType]:
+        """The source columns that an existing target has fixed."""
         if self._feed.target.overwrite_schema or not self._target.exists():
             return {}
-        return {
-            field.name: None if field.name.lower() in self._turned_to_text else field.dataType
-            for field in self.data_columns()
-            if field.name not in self._derived
-        }
+        return {field.name: field.dataType for field in self.source_columns(lineage)}
+
+    def properties_for(self, batch: Batch) -> dict[str, str]:
+        """What a target made from this batch must remember: the types that transforms turn into text."""
+        columns = ((name.lower(), kind) for name, kind in batch.layout.columns)
+        hidden = {name: kind for name, kind in columns if name in self._turned_to_text and kind != "string"}
+        return {_SOURCE_TYPES: json.dumps(hidden)} if hidden else {}
+
+    def _hidden_types(self) -> dict[str, DataType]:
+        """The source types of transformed columns: as the target remembers them, or else as they are declared."""
+        if not self._turned_to_text:
+            return {}
+        declared = StructType.fromDDL(self._feed.source.schema) if self._feed.source.schema else ()
+        types = {field.name.lower(): field.dataType for field in declared}
+        remembered = json.loads(self._target.properties().get(_SOURCE_TYPES, "{}"))
+        types.update((name, DataType.fromDDL(kind)) for name, kind in remembered.items())
+        return {name: kind for name, kind in types.items() if name in self._turned_to_text}
 
 
 def find_drift(expected: Columns, layout: Layout, partition_columns: Sequence[str] = ()) -> SchemaDriftError | None:

@@ -20,7 +20,7 @@ from landfall.sources.batch import Batch, Layout
 from landfall.sources.tables import local_table
 
 _FACTS = (
-    "item_name string, listed boolean, logged boolean, stored bigint, "
+    "item_name string, listed boolean, ready boolean, logged boolean, stored bigint, "
     f"file struct<sound:boolean, file_name:string, verdict:string, columns:{COLUMN_LIST}>"
 )
 
@@ -31,12 +31,16 @@ def item_status(spark: SparkSession, config: FeedLike) -> DataFrame:
     The verdict is the schema guard's on the item's first file that is not ``ok``: ``dropped``,
     ``added`` or ``mismatch``. An item is ``loaded`` if it is logged. Of the others, the first one
     with drift is ``refused``, those behind it are ``blocked`` and those before it ``waiting``; one
-    that the checkpoint has passed is ``skipped``.
+    that the checkpoint has passed is ``skipped``. One that its sender has not finished is
+    ``unfinished`` and blocks those behind it too. A name that Spark does not read is ``hidden``.
     """
     loader = Loader(spark, parse_feed(config)).prepare()
     items = loader.reader.folder.items()
+    ready = list(filter(loader.reader.folder.is_ready, items))
     with Scratch() as scratch:
-        return _status(loader, items, _read(loader, items, scratch)).drop("source_columns")
+        status = _status(loader, items, set(ready), _read(loader, ready, scratch)).drop("source_columns")
+    hidden = [(name, "ok", "hidden", 0) for name in loader.reader.folder.hidden_names()]
+    return status.union(local_table(spark, hidden, status.schema.toDDL()))
 
 
 def load_and_report(spark: SparkSession, config: FeedLike) -> DataFrame:
@@ -52,16 +56,17 @@ def load_and_report(spark: SparkSession, config: FeedLike) -> DataFrame:
         batch = _read(loader, loader.items_to_read(items), scratch)
         with suppress(SchemaDriftError):
             loader.finish(loader.load(batch, scratch, items=items))
-        return _status(loader, items, batch)
+        return _status(loader, items, set(items), batch)
 
 
 def _read(loader: Loader, items: Sequence[str], scratch: Scratch) -> Batch:
     return loader.reader.read(items, scratch) if items else Batch.nothing(loader.spark)
 
 
-def _status(loader: Loader, items: Sequence[str], batch: Batch) -> DataFrame:
-    summary = _facts(loader, items, batch).groupBy("item_name").agg(
+def _status(loader: Loader, items: Sequence[str], ready: set[str], batch: Batch) -> DataFrame:
+    summary = _facts(loader, items, ready, batch).groupBy("item_name").agg(
         F.expr("bool_or(listed) AS listed"),
+        F.expr("bool_or(ready) AS ready"),
         F.expr("bool_or(logged) AS logged"),
         F.expr("coalesce(min(file).verdict, 'ok') AS verdict"),
         F.expr("min(file).columns AS source_columns"),
@@ -70,21 +75,22 @@ def _status(loader: Loader, items: Sequence[str], batch: Batch) -> DataFrame:
     summary = materialize(summary.where("listed"), "item_status")
 
     pending = ~F.col("logged") & (F.col("item_name") > loader.require_log().checkpoint())
-    refused = summary.where(pending & (F.col("verdict") != "ok")).agg(F.min("item_name")).scalar()
+    stop = summary.where(pending & ((F.col("verdict") != "ok") | ~F.col("ready"))).agg(F.min("item_name")).scalar()
     outcome = (
         F.when(F.col("logged"), "loaded")
         .when(~pending, "skipped")
-        .when(F.col("item_name") == refused, "refused")
-        .when(F.col("item_name") > refused, "blocked")
+        .when(~F.col("ready"), "unfinished")
+        .when(F.col("item_name") == stop, "refused")
+        .when(F.col("item_name") > stop, "blocked")
         .otherwise("waiting")
     )
     return summary.select("item_name", "verdict", outcome.alias("outcome"), "rows_loaded", "source_columns")
 
 
-def _facts(loader: Loader, items: Sequence[str], batch: Batch) -> DataFrame:
+def _facts(loader: Loader, items: Sequence[str], ready: set[str], batch: Batch) -> DataFrame:
     """What the listing, the log, the target and the files each know about an item, in rows of their own."""
     facts = [
-        local_table(loader.spark, ((item, True, False, 0, None) for item in items), _FACTS),
+        local_table(loader.spark, ((item, True, item in ready, False, 0, None) for item in items), _FACTS),
         loader.require_log().entries().selectExpr("item_name", "true AS logged"),
     ]
     if loader.target.exists():
@@ -101,4 +107,4 @@ def _expected_columns(loader: Loader, batch: Batch) -> Column:
     """The first item's columns if the target accepts them, since they are spelled as files spell them."""
     if loader.guard.drift_from_target(batch) is None:
         return column_list(batch.layout.columns)
-    return column_list(Layout.of(loader.guard.data_columns(batch)).columns)
+    return column_list(Layout.of(loader.guard.source_columns(batch.lineage, batch.layout.names)).columns)

@@ -19,8 +19,8 @@ class Outcome(Enum):
 class ItemCounts(NamedTuple):
     """Where an item's rows went: ``rows_read`` is the sum of loaded, quarantined and skipped.
 
-    Skipped rows are blank lines, rows the target already has, and rows of an item that a later one
-    overwrites. ``item`` is None for a source that is loaded as a whole.
+    Skipped rows are blank lines, repeats, changes that a newer one in their batch beats, and rows of an
+    item that a later one overwrites. ``item`` is None for a source that is loaded as a whole.
     """
 
     item: str | None
@@ -36,7 +36,8 @@ class LoadResult:
     """A run is idle if nothing was due, and skipped if its save mode says to write nothing.
 
     ``refusal`` is the drift at which a feed that loads until drift has stopped. ``resumed_after``
-    is the checkpoint that an incremental run started from.
+    is the checkpoint that an incremental run started from. ``hidden`` are the names in the landing
+    folder that no run reads, because they start with ``_`` or ``.``; known markers are not listed.
     """
 
     outcome: Outcome
@@ -44,6 +45,7 @@ class LoadResult:
     counts: tuple[ItemCounts, ...] = ()
     refusal: SchemaDriftError | None = None
     resumed_after: str | None = None
+    hidden: tuple[str, ...] = ()
 
     @property
     def items(self) -> list[str]:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from landfall import storage
 from landfall.errors import ConfigError
 from landfall.session import temporary_setting
+from landfall.tuning import CACHED_BYTES
 
 # Without this, a cached summary of a few rows keeps all shuffle partitions, and costs as many tasks per use.
 _COALESCE_CACHED_PLANS = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
@@ -29,6 +30,10 @@ class Scratch(ExitStack):
         self.callback(packed.unpersist)
         return packed.select("row.*")
 
+    def hold(self, rows: DataFrame, source_bytes: int) -> DataFrame:
+        """Let all passes see the same rows: cached if their source is small enough, and otherwise pinned."""
+        return self.cache(rows) if source_bytes <= CACHED_BYTES.of(rows.sparkSession) else pinned(rows)
+
     def write(self, rows: DataFrame) -> DataFrame:
         """Keep rows in a new folder of their own, because computing them again could give other rows."""
         path = new_scratch_path(rows.sparkSession, "scratch")
@@ -37,6 +42,17 @@ class Scratch(ExitStack):
         return _write_and_read(rows, path)
 
 
+def pinned(rows: DataFrame) -> DataFrame:
+    """Rows whose physical plan is fixed, so that every pass cuts and parses their files alike. Nothing is stored."""
+    spark, plan = rows.sparkSession, rows._jdf
+    return DataFrame(spark._jsparkSession.internalCreateDataFrame(plan.queryExecution().toRdd(), plan.schema(), False), spark)
+
+
+def scanned_bytes(scan: DataFrame) -> int:
+    """The size of the files behind a bare scan, which Spark knows from listing them."""
+    return int(scan._jdf.queryExecution().analyzed().stats().sizeInBytes())
+
+
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Write rows to the shared folder and read them back, so that they outlive their inputs and their job."""
     return _write_and_read(rows, new_scratch_path(rows.sparkSession, label))

@@ -4,42 +4,46 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Callable, Sequence
-from datetime import datetime, timedelta, timezone
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from landfall.config import Lineage
 from landfall.errors import CountMismatchError
-from landfall.functions.sql_text import column, is_among
+from landfall.functions.sql_text import column, quote_name
+from landfall.operators.joins import is_one_of
 from landfall.sinks.partitions import clustered
-from landfall.sinks.table import Table
-
-# How far the storage's clock may lag behind ours before new files look old, which would fail the count.
-_CLOCK_TOLERANCE = timedelta(hours=2)
+from landfall.sinks.table import Table, Verify, count_by
 
 
 class CountedWriter:
     """Writes the rows of one batch. Each method returns the rows per item that the table has gained.
 
     ``items`` are the batch's item names in order, or ``[None]`` if it is one undivided whole. Before
-    an append, stored rows of those items are removed where ``replacing`` is true.
+    an append, stored rows of those items are removed where ``replacing`` is true. In an overwrite each
+    item would replace the one before it, so only the last is written, unless the batch is to ``keep_all``.
     """
 
-    def __init__(self, lineage: Lineage, items: Sequence[str | None], replacing: Column | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        lineage: Lineage,
+        items: Sequence[str | None],
+        replacing: Column | None = None,
+        keep_all: bool = False,
+    ):
         undivided = None in items
         self._item = F.lit(None).cast("string") if undivided else column(lineage.item)
-        self._items = items
+        self._last_of_several = items[-1] if len(items) > 1 and not keep_all else None
         self._lineage = lineage
-        self._replacing = replacing is not None
-        # Counting only the batch's items lets a scan skip the other items' partitions and row groups.
-        scope = F.lit(True) if undivided else is_among(lineage.item, items)
-        self._scope = scope if replacing is None else scope & replacing
+        self._replacing = replacing
+        # Looking only at the batch's items lets a scan skip the other items' partitions and row groups.
+        self._scope = F.lit(True) if undivided else is_one_of(spark, quote_name(lineage.item), items)
 
     def append(self, table: Table, rows: DataFrame, expected: Counter) -> Counter:
-        empty = self._make_room(table, rows.schema)
-        return self._append(table, rows, expected, empty)
+        self._make_room(table, rows.schema)
+        return self._append(table, rows, expected)
 
     def append_derived(
         self, table: Table, schema: StructType, derive: Callable[[DataFrame | None], DataFrame]
@@ -47,54 +51,37 @@ class CountedWriter:
         """Append rows that depend on those already stored, which are None for a new table."""
         empty = self._make_room(table, schema)
         rows = derive(None if empty else table.read())
-        return self._append(table, rows, self._count(rows), empty)
+        return self._append(table, rows, count_by(rows, self._item))
 
     def overwrite(self, table: Table, rows: DataFrame, expected: Counter) -> Counter:
-        table.ensure(rows.schema)
-        return self._replace(table, table.overwrite, rows, expected)
+        return self._replace(table, table.fill if table.ensure(rows.schema) else table.overwrite, rows, expected)
 
     def overwrite_atomically(self, table: Table, rows: DataFrame, expected: Counter) -> Counter:
-        """Readers see the old rows until the new ones are complete and counted."""
-        if table.ensure(rows.schema):
-            return self.overwrite(table, rows, expected)
-        last_count = sum(expected[item] for item in self._items[-1:])
-        return self._replace(table, lambda last: table.rewrite(last, last_count), rows, expected)
+        """Readers are never disturbed, not even those that are under way."""
+        return self._replace(table, table.fill if table.ensure(rows.schema) else table.rewrite, rows, expected)
 
     def redefine(self, table: Table, rows: DataFrame, expected: Counter) -> Counter:
         return self._replace(table, table.redefine, rows, expected)
 
     def _make_room(self, table: Table, schema: StructType) -> bool:
         empty = table.ensure(schema)
-        if self._replacing and not empty:
-            table.remove_where(self._scope)
+        if self._replacing is not None and not empty:
+            table.remove_where(self._scope & self._replacing)
         return empty
 
-    def _append(self, table: Table, rows: DataFrame, expected: Counter, empty: bool) -> Counter:
+    def _append(self, table: Table, rows: DataFrame, expected: Counter) -> Counter:
         if not expected.total():
             return expected
-        # Older files count the same before and after, so the check costs no more as the table grows.
-        since = datetime.now(timezone.utc) - _CLOCK_TOLERANCE
-
-        def stored() -> Counter:
-            return self._count(table.read_recent(since).where(self._scope))
-
-        with table.lock:
-            before = Counter() if empty or self._replacing else stored()
-            table.append(self._clustered(table, rows))
-            gained = stored()
-        gained.subtract(before)
+        gained = table.append_and_count(self._clustered(table, rows), self._item, self._scope)
         return require_counts(table, expected, gained)
 
-    def _replace(self, table: Table, write: Callable[[DataFrame], None], rows: DataFrame, expected: Counter) -> Counter:
-        """Each item would replace the one before it, so only the last is written."""
-        if len(self._items) > 1:
-            last = self._items[-1]
+    def _replace(
+        self, table: Table, write: Callable[[DataFrame, Verify], object], rows: DataFrame, expected: Counter
+    ) -> Counter:
+        if last := self._last_of_several:
             rows, expected = rows.where(self._item == last), Counter({last: expected[last]})
-        write(self._clustered(table, rows))
-        return require_counts(table, expected, self._count(table.read()))
-
-    def _count(self, rows: DataFrame) -> Counter:
-        return Counter(dict(rows.groupBy(self._item).count().collect()))
+        write(self._clustered(table, rows), lambda found: require_counts(table, expected, count_by(found, self._item)))
+        return expected
 
     def _clustered(self, table: Table, rows: DataFrame) -> DataFrame:
         """Rows come from the scan grouped by lineage; only other partition columns need a shuffle."""

@@ -1,71 +1,149 @@
-"""A table with one row per key, kept current by merging change records into it."""
+"""A table with one current row per key, into which change records are merged at the cost of the changes alone.
+
+It is partitioned by a bucket of the key and by a layer. A merge only appends its batch's winners to the layer of
+changes, and readers resolve them against the base. Once a bucket's changes are large they are folded into a new base.
+
+Nothing is ever overwritten: a fold appends a new layer, counts it, and only then drops those it was made from. Since
+the greatest change of a key wins however often it is stored, the table reads the same wherever a job stops.
+"""
 
 from __future__ import annotations
 
 import json
+import re
+from collections import Counter, defaultdict
+from collections.abc import Iterable
 from dataclasses import replace
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landfall.config import MergeRule
-from landfall.errors import TableLayoutError
+from landfall.errors import CountMismatchError, TableLayoutError
 from landfall.functions.sql_text import column, quote_name
 from landfall.operators.changes import latest_per_key
-from landfall.sinks.partitions import clustered
+from landfall.sinks.partitions import clustered, in_partitions
 from landfall.sinks.table import Table
-from landfall.tuning import BROADCAST_KEYS
+from landfall.tuning import BROADCAST_KEYS, FOLD_BYTES, FOLD_FILES
 
 BUCKET = "key_bucket"
 DELETED = "is_deleted"
 
-_BUCKETING_PROPERTY = "landfall.bucketing"
+# A bucket's highest positive layer is its base, with one row per key. New changes are in layer 0, older ones below.
+LAYER = "key_layer"
 
+KEYED_COLUMNS = (DELETED, BUCKET, LAYER)
+
+_BUCKETING_PROPERTY = "landfall.layered_bucketing"
+
+
+class _Layer(NamedTuple):
+    bucket: int
+    number: int
 
-class KeyedTable:
-    """Holds the winning change of every key, in partitions that are buckets of the key.
 
-    A deleted key stays as a row marked ``is_deleted``. Without it, an older change that is
-    delivered later would bring the key back.
-    """
+class KeyedTable:
+    """A deleted key stays as a row marked ``is_deleted``, or an older change delivered later would bring it back."""
 
     def __init__(self, table: Table, rule: MergeRule):
-        self.table = replace(table, partition_by=(BUCKET,))
         self.rule = rule
+        self._bucketing = json.dumps({"key": rule.key, "buckets": rule.buckets, "key_span": rule.key_span})
+        properties = {**table.first_properties, _BUCKETING_PROPERTY: self._bucketing}
+        self.table = replace(table, partition_by=(BUCKET, LAYER), first_properties=properties)
 
     def current_rows(self) -> DataFrame:
-        return self.table.read().where(~F.col(DELETED)).drop(DELETED, BUCKET)
+        return self._resolved(self.table.read(), self._layers()).where(~F.col(DELETED)).drop(*KEYED_COLUMNS)
 
-    def merge(self, changes: DataFrame, change_count: int) -> None:
-        """Merge changes that all have a full key. Merging the same ones again changes nothing.
+    def merge(self, changes: DataFrame, item: Column) -> Counter:
+        """Merge changes that all have a full key. Merging the same ones again changes no current row.
 
-        Only the buckets that the changes fall into are rewritten. If the changed keys are few enough
-        to broadcast, the other rows of those buckets are copied without a shuffle.
+        Fails unless the table has gained exactly one row per changed key. Returns those rows per ``item``.
         """
-        changes = changes.withColumns(
-            {DELETED: F.coalesce(F.expr(self.rule.delete_when), F.lit(False)), BUCKET: self._bucket()}
-        )
-        if not self.table.exists():
-            self.table.create(changes.schema, {_BUCKETING_PROPERTY: self._bucketing()})
-            self.table.append(self._winners(changes))
-            return
-        if self.table.properties().get(_BUCKETING_PROPERTY) != self._bucketing():
-            raise TableLayoutError(f"{self.table.name} was not created with the bucketing {self._bucketing()}")
+        is_new = not self.table.exists()
+        if not is_new and self.table.properties().get(_BUCKETING_PROPERTY) != self._bucketing:
+            raise TableLayoutError(f"{self.table.name} was not created with the bucketing {self._bucketing}")
+        deleted = F.coalesce(F.expr(self.rule.delete_when), F.lit(False))
+        changes = changes.withColumns({DELETED: deleted, BUCKET: self._bucket(), LAYER: F.lit(int(is_new))})
         self.table.ensure(changes.schema)
+        gained = self._append_counted(self._winners(changes), changes, item)
+        if not is_new:
+            self.fold()
+        return gained
+
+    def fold(self, everything: bool = False) -> tuple[int, int]:
+        """Fold the changes that have grown too large or too many, or all. Returns the files and rows rewritten.
 
-        touched = [row[0] for row in changes.select(BUCKET).distinct().collect()]
-        stored = self.table.read().where(F.col(BUCKET).isin(touched))
-        contested, unchanged = stored, stored.limit(0)
-        if change_count <= BROADCAST_KEYS.of(self.table.spark):
-            key_hash = F.xxhash64(*map(column, self.rule.key))
-            hashes = F.broadcast(changes.select(key_hash.alias("__hash")))
-            contested = stored.join(hashes, key_hash == F.col("__hash"), "left_semi")
-            unchanged = stored.join(hashes, key_hash == F.col("__hash"), "left_anti")
-        winners = self._winners(contested.unionByName(changes, allowMissingColumns=True))
-        self.table.overwrite_partitions(unchanged.unionByName(winners))
+        Changes go into the base when they are half its size, so a row is rewritten only a few times in all. Before
+        that, many small files of changes are merged with each other.
+        """
+        spark, layers, sizes = self.table.spark, self._layers(), self._sizes()
+        into_base, into_changes = [], []
+        for own in layers.values():
+            changes = _changes(own)
+            files, size = (sum(sizes[layer][measure] for layer in changes) for measure in (0, 1))
+            base_size = sum(sizes[layer][1] for layer in own) - size
+            if changes and (everything or size >= max(base_size / 2, FOLD_BYTES.of(spark))):
+                into_base += own
+            elif files >= FOLD_FILES.of(spark):
+                into_changes += changes
+        numbers = [0, *(layer.number for layer in sizes)]
+        rows = self._fold(into_base, max(numbers) + 1, layers) + self._fold(into_changes, min(numbers) - 1, layers)
+        return sum(sizes[layer][0] for layer in into_base + into_changes), rows
+
+    def _fold(self, folded: list[_Layer], number: int, layers: dict[int, list[_Layer]]) -> int:
+        if not folded:
+            return 0
+        stored = self.table.read().where(self._is_in(folded))
+        rows = self._resolved(stored, layers).withColumn(LAYER, F.lit(number))
+        written = self._append_counted(rows, stored, F.lit(None).cast("string"))
+        self.table.drop_partitions(_partitions(folded))
+        return written.total()
+
+    def _append_counted(self, winners: DataFrame, candidates: DataFrame, item: Column) -> Counter:
+        keys = candidates.select(*map(column, self.rule.key)).distinct().count()
+        gained = self.table.append_and_count(clustered(winners, [BUCKET]), item)
+        if gained.total() != keys:
+            raise CountMismatchError(str(self.table.name), keys, gained.total())
+        return gained
+
+    def _resolved(self, stored: DataFrame, layers: dict[int, list[_Layer]]) -> DataFrame:
+        """One row per key. If the changed keys are few enough to broadcast, the other rows are not shuffled."""
+        unfolded = [layer for own in layers.values() for layer in _changes(own)]
+        if not unfolded:
+            return stored
+        is_change = (F.col(LAYER) <= 0) | self._is_in(layer for layer in unfolded if layer.number > 0)
+        base, changes = stored.where(~is_change), stored.where(is_change)
+        if changes.count() > BROADCAST_KEYS.of(self.table.spark):
+            return self._winners(stored)
+        key_hash = F.xxhash64(*map(column, self.rule.key))
+        hashes = F.broadcast(changes.select(key_hash.alias("__hash")))
+        contested, unchanged = (base.join(hashes, key_hash == F.col("__hash"), how) for how in ("semi", "anti"))
+        return unchanged.unionByName(self._winners(contested.unionByName(changes)))
 
     def _winners(self, changes: DataFrame) -> DataFrame:
-        return clustered(latest_per_key(changes, self.rule.key, self.rule.order_by), [BUCKET])
+        return latest_per_key(changes, self.rule.key, self.rule.order_by)
+
+    def _layers(self) -> dict[int, list[_Layer]]:
+        """Each bucket's layers in ascending order."""
+        names = self.table.spark.sql(f"SHOW PARTITIONS {self.table.name}").collect()
+        layers = defaultdict(list)
+        for layer in sorted(_Layer(*map(int, re.findall(r"-?\d+", name))) for (name,) in names):
+            layers[layer.bucket].append(layer)
+        return layers
+
+    def _sizes(self) -> dict[_Layer, tuple[int, int]]:
+        """The files and bytes of each layer, from a listing that opens none."""
+        reader = self.table.spark.read.option("__globPaths__", "false")
+        files = reader.load(self.table.describe().location, "binaryFile")
+        sizes = defaultdict(lambda: (0, 0))
+        if LAYER in files.columns:
+            for row in files.groupBy(BUCKET, LAYER).agg(F.count("*"), F.sum("length")).collect():
+                sizes[_Layer(*row[:2])] = row[2:]
+        return sizes
+
+    def _is_in(self, layers: Iterable[_Layer]) -> Column:
+        return in_partitions(self.table.spark, self.table.partition_by, _partitions(layers))
 
     def _bucket(self) -> Column:
         """With a ``key_span``, runs of neighbouring keys share a bucket, so recent keys touch few buckets."""
@@ -75,5 +153,11 @@ class KeyedTable:
             parts = [F.expr(f"{quote_name(self.rule.key[0])} DIV {self.rule.key_span}")]
         return F.pmod(F.xxhash64(*parts), F.lit(self.rule.buckets)).cast("int")
 
-    def _bucketing(self) -> str:
-        return json.dumps({"key": self.rule.key, "buckets": self.rule.buckets, "key_span": self.rule.key_span})
+
+def _changes(layers: list[_Layer]) -> list[_Layer]:
+    """A bucket's layers without its base."""
+    return layers[:-1] if layers[-1].number > 0 else layers
+
+
+def _partitions(layers: Iterable[_Layer]) -> list[str]:
+    return [f'["{layer.bucket}","{layer.number}"]' for layer in layers]

@@ -65,6 +65,8 @@ class LoadLog:
 
     def logged_among(self, items: Sequence[str], where: Column | str = "true") -> list[str]:
         """Those of the items that have an entry, in name order. The log itself stays in the cluster."""
+        if not (items and self.table.exists()):
+            return []
         names = local_table(self.spark, zip(items), "item_name string")
         logged = self.entries().where(where).join(names, "item_name", "left_semi").select("item_name").distinct()
         return sorted(row.item_name for row in logged.collect())

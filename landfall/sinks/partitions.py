@@ -6,12 +6,13 @@ A partition goes by its *values*: a JSON list with each column's value as text,
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.functions.sql_text import column, quote_name, quote_text
+from landfall.operators.joins import is_one_of
 
 
 def clustered(rows: DataFrame, partition_columns: Sequence[str]) -> DataFrame:
@@ -24,9 +25,9 @@ def partition_values(partition_columns: Sequence[str]) -> Column:
     return F.expr(_partition_values_sql(partition_columns))
 
 
-def in_partitions(partition_columns: Sequence[str], partitions: Iterable[str]) -> Column:
+def in_partitions(spark: SparkSession, partition_columns: Sequence[str], partitions: Collection[str]) -> Column:
     """A filter that prunes a scan to the given partitions."""
-    return F.expr(f"{_partition_values_sql(partition_columns)} IN ({', '.join(map(quote_text, partitions))})")
+    return is_one_of(spark, _partition_values_sql(partition_columns), partitions)
 
 
 def partitions_of(rows: DataFrame, partition_columns: Sequence[str]) -> set[str]:

@@ -9,12 +9,11 @@ from __future__ import annotations
 import re
 import threading
 import uuid
-from collections import defaultdict
-from collections.abc import Iterable, Mapping, Sequence
+from collections import Counter, defaultdict
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from contextlib import nullcontext
-from dataclasses import dataclass, field
-from datetime import datetime
-from itertools import takewhile
+from dataclasses import dataclass, field, replace
+from itertools import batched, takewhile
 from typing import NamedTuple
 
 from pyspark.errors import AnalysisException
@@ -26,11 +25,15 @@ from landfall import storage
 from landfall.config import TableName
 from landfall.errors import CountMismatchError, DatabaseNotFoundError, TableLayoutError
 from landfall.functions.sql_text import quote_name, quote_text
+from landfall.scratch import Scratch
 from landfall.session import temporary_setting
 from landfall.sinks.partitions import in_partitions, partition_clause, partitions_of
+from landfall.sinks.watch import FileWatch
 
 _UNKNOWN_CATALOG = ("CATALOG_NOT_FOUND", "REQUIRES_SINGLE_PART_NAMESPACE")
 _REWRITE_SUFFIX = re.compile(r"\.rewrite-[0-9a-f]{32}$")
+_PLAIN_FORMATS = ("parquet", "orc")
+_PARTITIONS_PER_STATEMENT = 1000
 
 # Inserts into catalog tables take this setting from the session only, not from the writer.
 _OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
@@ -38,6 +41,9 @@ _OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
 # Two jobs that write one folder at once break each other's commit, so threads take turns per table.
 _TABLE_LOCKS = defaultdict(threading.RLock)
 
+# Looks at rows that have been written but not published yet, and raises if they are not as they should be.
+Verify = Callable[[DataFrame], object]
+
 
 class Description(NamedTuple):
     """How the catalog says that a table is stored."""
@@ -59,6 +65,7 @@ class Table:
     location: str | None = None
     partition_by: Sequence[str] = ()
     options: Mapping[str, str] = field(default_factory=dict)
+    first_properties: Mapping[str, str] = field(default_factory=dict)
 
     @property
     def lock(self) -> threading.RLock:
@@ -82,14 +89,6 @@ class Table:
     def read(self) -> DataFrame:
         return self.spark.table(str(self.name))
 
-    def read_recent(self, since: datetime) -> DataFrame:
-        """At least the rows written since a time. If the table consists of plain files, older ones stay unopened."""
-        rows = self.read()
-        try:
-            return rows.where(rows.metadataColumn("_metadata")["file_modification_time"] >= since)
-        except AnalysisException:
-            return rows
-
     def refresh(self) -> None:
         """Forget this session's file listing, which misses what other sessions have written since."""
         if self.exists():
@@ -114,7 +113,18 @@ class Table:
     def properties(self) -> dict[str, str]:
         return dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect())
 
-    def create(self, schema: StructType, properties: Mapping[str, str] | None = None) -> None:
+    def set_properties(self, properties: Mapping[str, str]) -> None:
+        if properties:
+            self.spark.sql(f"ALTER TABLE {self.name} SET TBLPROPERTIES ({_assignments(properties)})")
+
+    def sibling(self, suffix: str) -> Table:
+        """A managed, unpartitioned table beside this one, for a job's own use."""
+        return replace(self, name=self.name._replace(table=f"{self.name.table}_{suffix}"), location=None, partition_by=())
+
+    def drop(self) -> None:
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
+
+    def create(self, schema: StructType) -> None:
         """Create the table, empty, unless it exists."""
         columns = schema.toNullable().toDDL()
         clauses = [f"CREATE TABLE IF NOT EXISTS {self.name} ({columns}) USING {quote_name(self.format)}"]
@@ -124,8 +134,8 @@ class Table:
             clauses.append(f"PARTITIONED BY ({', '.join(map(quote_name, self.partition_by))})")
         if self.location:
             clauses.append(f"LOCATION {quote_text(self._qualified_location())}")
-        if properties:
-            clauses.append(f"TBLPROPERTIES ({_assignments(properties)})")
+        if self.first_properties:
+            clauses.append(f"TBLPROPERTIES ({_assignments(self.first_properties)})")
         self.spark.sql(" ".join(clauses))
 
     def ensure(self, schema: StructType) -> bool:
@@ -145,11 +155,32 @@ class Table:
         with self.lock:
             self._aligned(rows).write.insertInto(str(self.name))
 
-    def overwrite(self, rows: DataFrame) -> None:
-        """Replace all rows. The table keeps its columns and settings."""
-        partitioned = bool(self.describe().partition_columns)
-        with self.lock, temporary_setting(self.spark, _OVERWRITE_MODE, "static") if partitioned else nullcontext():
-            self._aligned(rows).write.insertInto(str(self.name), overwrite=True)
+    def append_and_count(self, rows: DataFrame, by: Column, scope: Column | str = "true") -> Counter:
+        """Append rows that all lie in a scope, and count what the table has gained. Older files stay unopened."""
+        with self.lock:
+            watch = FileWatch(lambda: self.read().where(scope))
+            before = Counter() if watch.sees_files else count_by(self.read().where(scope), by)
+            self.append(rows)
+            gained = count_by(watch.added() if watch.sees_files else self.read().where(scope), by)
+        gained.subtract(before)
+        return gained
+
+    def fill(self, rows: DataFrame, verify: Verify) -> None:
+        """Write the first rows of an empty table."""
+        self.append(rows)
+        verify(self.read())
+
+    def overwrite(self, rows: DataFrame, verify: Verify) -> None:
+        """Replace all rows, once the new ones are written and verified. The table keeps its columns and settings."""
+        with self.lock:
+            stored = self.describe()
+            if not self._can_be_succeeded(stored):
+                self._through_scratch(self._aligned(rows), verify, self._overwrite_in_place)
+                return
+            successor = self.sibling(uuid.uuid4().hex)
+            self.spark.sql(f"CREATE TABLE {successor.name.in_catalog} LIKE {self.name.in_catalog}")
+            successor.set_properties(self.properties())
+            self._hand_over(successor, rows, verify)
 
     def overwrite_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that the rows fall into, once all their new files are complete.
@@ -159,16 +190,26 @@ class Table:
         with self.lock, temporary_setting(self.spark, _OVERWRITE_MODE, "dynamic"):
             self._aligned(rows).write.insertInto(str(self.name), overwrite=True)
 
-    def redefine(self, rows: DataFrame) -> None:
-        """Replace the table as a whole: its columns, settings and rows."""
-        if self.location is None and self.exists():
-            self._require_home_folder()
-        writer = rows.write.format(self.format).partitionBy(*self.partition_by)
-        writer = writer.options(**self._options_for(rows.schema))
-        if self.location:
-            writer = writer.option("path", self._qualified_location())
+    def redefine(self, rows: DataFrame, verify: Verify) -> None:
+        """Replace the table as a whole, with its columns and settings, once the new rows are written and verified."""
         with self.lock:
-            writer.saveAsTable(str(self.name), mode="overwrite", overwriteSchema=True)
+            if not self.exists():
+                self._redefine_in_place(rows)
+                verify(self.read())
+            elif self.location or self.partition_by or not self._can_be_succeeded(self.describe()):
+                self._require_home_folder()
+                self._through_scratch(rows, verify, self._redefine_in_place)
+            else:
+                successor = self.sibling(uuid.uuid4().hex)
+                successor.create(rows.schema)
+                self._hand_over(successor, rows, verify)
+
+    def expecting(self, row_count: int) -> Verify:
+        def verify(written: DataFrame) -> None:
+            if (found := written.count()) != row_count:
+                raise CountMismatchError(str(self.name), row_count, found)
+
+        return verify
 
     def remove_where(self, condition: Column) -> None:
         """Remove the rows for which the condition is true; where it is null they stay.
@@ -181,48 +222,96 @@ class Table:
             stored, partition_columns = self.read(), self.describe().partition_columns
             if not partition_columns:
                 if not stored.where(condition).isEmpty():
-                    self.rewrite(stored.where(stays), stored.where(stays).count())
+                    self.rewrite(stored.where(stays), self.expecting(stored.where(stays).count()))
                 return
             touched = partitions_of(stored.where(condition), partition_columns)
             if touched:
-                kept = stored.where(in_partitions(partition_columns, touched) & stays)
+                kept = stored.where(in_partitions(self.spark, partition_columns, touched) & stays)
                 shared = partitions_of(kept, partition_columns)
                 if shared:
                     self.overwrite_partitions(kept)
-                self._drop_partitions(partition_columns, touched - shared)
+                self.drop_partitions(touched - shared)
 
-    def rewrite(self, rows: DataFrame, expected_rows: int) -> str:
+    def rewrite(self, rows: DataFrame, verify: Verify, late: FileWatch | None = None) -> str:
         """Replace all rows of an unpartitioned table by rows that may come from the table itself.
 
-        They go to a new folder beside the old one and are counted there; one catalog update then
+        They go to a new folder beside the old one and are verified there; one catalog update then
         switches the table over. The old folder stays as it is, for readers that are under way and as
-        a way back. Its path is returned.
+        a way back. Its path is returned. What others append there meanwhile is carried over if it is watched.
         """
         with self.lock:
             stored = self.describe()
             if stored.external:
                 raise TableLayoutError(f"{self.name} must stay at its location; partition it to change it in place")
-            if stored.partition_columns or stored.bucketed or stored.provider not in ("parquet", "orc"):
+            if stored.partition_columns or stored.bucketed or stored.provider not in _PLAIN_FORMATS:
                 raise TableLayoutError(f"{self.name} is not a plain Parquet or ORC table and cannot be rewritten")
             folder = f"{_REWRITE_SUFFIX.sub('', stored.location)}.rewrite-{uuid.uuid4().hex}"
             rows = self._aligned(rows)
-            rows.write.format(stored.provider).options(**self.options).save(folder)
-            found = self.spark.read.load(folder, stored.provider, rows.schema, **self.options).count()
-            if found != expected_rows:
-                raise CountMismatchError(str(self.name), expected_rows, found)
+
+            def carry_over() -> None:
+                while late and late.has_news():
+                    late.added().write.save(folder, stored.provider, "append", **self.options)
+
+            rows.write.save(folder, stored.provider, **self.options)
+            verify(self.spark.read.load(folder, stored.provider, rows.schema, **self.options))
+            carry_over()
             self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {quote_text(folder)}")
+            carry_over()
             return stored.location
 
-    def _drop_partitions(self, partition_columns: list[str], partitions: Iterable[str]) -> None:
-        specs = [partition_clause(partition_columns, partition) for partition in partitions]
-        if not specs:
-            return
-        if self.describe().external:
-            # An external table's partition keeps its rows when dropped, and a later append would revive them.
-            nulls = ", ".join(["NULL"] * (len(self.read().columns) - len(partition_columns)))
-            for spec in specs:
-                self.spark.sql(f"INSERT OVERWRITE {self.name} {spec} SELECT {nulls} WHERE false")
-        self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {', '.join(specs)}")
+    def superseded_folders(self) -> list[str]:
+        """The folders beside the table's own that rewrites have left. No table of this library uses them any more."""
+        parent, _, current = self.describe().location.rpartition("/")
+        home = _REWRITE_SUFFIX.sub("", current)
+        names = storage.child_names(self.spark, parent)
+        return sorted(f"{parent}/{name}" for name in names if name != current and _REWRITE_SUFFIX.sub("", name) == home)
+
+    def drop_partitions(self, partitions: Iterable[str]) -> None:
+        stored = self.describe()
+        for some in batched(partitions, _PARTITIONS_PER_STATEMENT):
+            specs = [partition_clause(stored.partition_columns, partition) for partition in some]
+            if stored.external:
+                # An external table's partition keeps its rows when dropped, and a later append would revive them.
+                nulls = ", ".join(["NULL"] * (len(self.read().columns) - len(stored.partition_columns)))
+                for spec in specs:
+                    self.spark.sql(f"INSERT OVERWRITE {self.name} {spec} SELECT {nulls} WHERE false")
+            self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {', '.join(specs)}")
+
+    def _can_be_succeeded(self, stored: Description) -> bool:
+        """Whether renaming another table would put its files where this one's are. Partitions might not follow."""
+        is_plain = stored.provider in _PLAIN_FORMATS and not (stored.external or stored.partition_columns)
+        return is_plain and self.name.catalog.lower() == "spark_catalog" and not _REWRITE_SUFFIX.search(stored.location)
+
+    def _hand_over(self, successor: Table, rows: DataFrame, verify: Verify) -> None:
+        """Fill a new table and give it this one's name. The rows are written once."""
+        try:
+            successor.fill(rows, verify)
+        except BaseException:
+            successor.drop()
+            raise
+        self.drop()
+        self.spark.sql(f"ALTER TABLE {successor.name} RENAME TO {self.name.in_catalog}")
+
+    def _through_scratch(self, rows: DataFrame, verify: Verify, write: Callable[[DataFrame], None]) -> None:
+        """Spark clears a table before it writes, so the rows are first read in full and put in a safe place."""
+        with Scratch() as scratch:
+            safe = scratch.write(rows)
+            verify(safe)
+            write(safe)
+        verify(self.read())
+
+    def _overwrite_in_place(self, rows: DataFrame) -> None:
+        partitioned = bool(self.describe().partition_columns)
+        with temporary_setting(self.spark, _OVERWRITE_MODE, "static") if partitioned else nullcontext():
+            rows.write.insertInto(str(self.name), overwrite=True)
+
+    def _redefine_in_place(self, rows: DataFrame) -> None:
+        writer = rows.write.format(self.format).partitionBy(*self.partition_by)
+        writer = writer.options(**self._options_for(rows.schema))
+        if self.location:
+            writer = writer.option("path", self._qualified_location())
+        writer.saveAsTable(str(self.name), mode="overwrite", overwriteSchema=True)
+        self.set_properties(self.first_properties)
 
     def _aligned(self, rows: DataFrame) -> DataFrame:
         """The rows in the table's column order. Bookkeeping columns that they lack are null."""
@@ -256,9 +345,13 @@ class Table:
         """Spark would drop a rewritten table and then find its first folder in the way of the new one."""
         location = self.describe().location or ""
         home = _REWRITE_SUFFIX.sub("", location)
-        if home != location and storage.exists(self.spark, home):
+        if self.location is None and home != location and storage.exists(self.spark, home):
             raise TableLayoutError(f"{self.name} cannot be redefined until its superseded folder {home} is cleared")
 
 
+def count_by(rows: DataFrame, key: Column) -> Counter:
+    return Counter(dict(rows.groupBy(key).count().collect()))
+
+
 def _assignments(settings: Mapping[str, str]) -> str:
     return ", ".join(f"{quote_text(key)} = {quote_text(value)}" for key, value in settings.items())

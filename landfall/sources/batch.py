@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
@@ -13,7 +14,7 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import DataType, StructType
 
 from landfall.config import Source
-from landfall.errors import ConfigError
+from landfall.errors import ConfigError, EmptySourceError
 from landfall.functions.items import item_of_path
 from landfall.functions.sql_text import column
 from landfall.scratch import Scratch
@@ -30,8 +31,10 @@ RAW_LINE = "__raw_line"
 BLANK = "blank"
 
 _STREAM_BYTES_PER_CORE = 256 * 1024 * 1024
+_BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
 
 Columns = tuple[tuple[str, str], ...]
+SettledTypes = Callable[[Sequence[str]], Mapping[str, DataType]]
 
 
 @dataclass(frozen=True)
@@ -56,7 +59,8 @@ class Batch:
 
     ``deviation`` is the first layout in the batch that differs from ``layout``. The first of the
     ``lineage`` columns is the item; a batch without lineage is one undivided whole. Where files can
-    differ, ``file_layouts`` gives ``item_name, file_name, columns`` for all of them.
+    differ, ``file_layouts`` gives ``item_name, file_name, columns`` for all of them. If repeats have
+    been dropped from the rows already, ``rows_landed`` says how many each item had.
     """
 
     scanned: DataFrame
@@ -65,6 +69,7 @@ class Batch:
     lineage: tuple[str, ...] = ()
     deviation: Layout | None = None
     file_layouts: Callable[[], DataFrame] | None = None
+    rows_landed: Counter | None = None
 
     @classmethod
     def whole(cls, rows: DataFrame) -> Batch:
@@ -90,33 +95,43 @@ class Batch:
 
 
 class Reader(ABC):
-    """Reads one format. Scanning and decoding are apart, so that batches and streams share the latter.
+    """Reads one format.
 
-    ``settled_types`` are the source columns that an existing target has fixed, for readers that infer
-    types. A type is None where a transform hides it.
+    ``settled_types`` gives the source columns that an existing target has fixed, for readers that infer
+    types; it takes the lineage columns that the reader adds. ``may_reject_fit_rows`` says that a row may
+    still be quarantined after it has been read.
     """
 
-    def __init__(self, source: Source, folder: LandingFolder, settled_types: Mapping[str, DataType | None]):
+    def __init__(self, source: Source, folder: LandingFolder, settled_types: SettledTypes, may_reject_fit_rows: bool):
         self.source = source
         self.folder = folder
         self.settled_types = settled_types
+        self.may_reject_fit_rows = may_reject_fit_rows
         self.spark = folder.spark
 
     @abstractmethod
+    def read_paths(self, paths: Sequence[str], scratch: Scratch) -> Batch:
+        """The files at or below some paths in the landing folder, and no others, as one batch."""
+
     def read(self, items: Sequence[str], scratch: Scratch) -> Batch:
-        """The given items, and no others, as one batch."""
+        return self.read_paths(self.folder.paths(items), scratch)
+
+    def read_whole(self, scratch: Scratch) -> Batch:
+        """Everything at the source path as one batch."""
+        batch = self.read(self.folder.require_items(), scratch)
+        if not batch.layout.columns:
+            raise EmptySourceError(f"The source path {self.folder.path} is empty of data files")
+        return batch
 
-    @abstractmethod
     def stream(self) -> DataFrame:
-        """The folder as a stream of scanned rows, each with its ``PATH``."""
+        """The ``PATH`` of each file as it arrives. A micro-batch then reads its files as any other batch does."""
+        return self._with_path(self._stream_reader().load(format="binaryFile", schema=_BINARY_FILE)).select(PATH)
 
-    @abstractmethod
-    def decode(self, scanned: DataFrame, scratch: Scratch) -> Batch:
-        """One micro-batch of ``stream`` as a batch."""
+    def _listing(self, paths: Sequence[str]) -> DataFrame:
+        return self._with_path(self.folder.files(paths, self.source.option("pathGlobFilter"))).select(PATH)
 
-    def read_whole(self, scratch: Scratch) -> Batch:
-        """Everything at the source path as one batch."""
-        return self.read(self.folder.require_items(), scratch)
+    def _with_path(self, scanned: DataFrame) -> DataFrame:
+        return scanned.withColumn(PATH, self.folder.relative_path())
 
     @staticmethod
     def _refuse_clashes(names: Sequence[str], lineage: Sequence[str]) -> None:

@@ -103,7 +103,7 @@ class DelimitedReader(LineReader):
         types = text.scratch.cache(infer_column_types(text.named_lines(), text.headers, self._separator))
         first = types.where(F.col("item_name") == text.headers.agg(F.min("item_name")).scalar())
         settled = dict(first.select("column_name", "inferred_type").collect())
-        settled.update((name, kind.simpleString()) for name, kind in self.settled_types.items() if kind is not None)
+        settled.update((name, kind.simpleString()) for name, kind in self._settled_types.items())
         held, own = _map(settled)[F.col("column_name")], F.col("inferred_type")
         fits = (held == "string") | (F.col("filled_values") == 0) | ((held == "double") & (own == "bigint"))
         entry = F.struct("column_name", F.coalesce(F.when(fits, held), own))

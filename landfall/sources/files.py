@@ -2,67 +2,72 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
-from urllib.parse import unquote
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, DataFrameReader, Row
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
-from landfall.errors import ConfigError
+from landfall.config import TABLE_FORMATS
+from landfall.errors import ConfigError, EmptySourceError
 from landfall.functions.items import item_and_file, item_of_path
 from landfall.functions.layouts import COLUMN_LIST
 from landfall.operators.changes import without_repeats
-from landfall.scratch import Scratch
+from landfall.scratch import Scratch, scanned_bytes
 from landfall.sources.batch import PATH, Batch, Layout, Reader
+from landfall.sources.folder_columns import FolderColumns
 from landfall.sources.footers import FORMATS_WITH_FOOTERS, INFERENCE_THREADS, schema_digest
 from landfall.sources.tables import local_table
 
-# These are parsed once and cached: parsing is slow, and which rows count as malformed would
-# otherwise depend on the columns that a pass happens to ask for.
+# Which rows of these count as malformed would depend on the columns that a pass happens to ask for.
 _PARSED_FORMATS = ("csv", "json", "xml")
 
+# Marks the rows of a deduplicating stream that only stand for a landed row, so that it can be counted.
+_IS_TICK = "__is_tick"
+
 
 class FileReader(Reader):
-    """Reads all selected items in one scan, and takes each row's item from the path of its file."""
+    """Reads all selected files in one scan, and takes each row's item from the path of its file."""
 
-    def read(self, items: Sequence[str], scratch: Scratch) -> Batch:
-        listing = self.folder.files(items, self.source.option("pathGlobFilter"))
-        files = _FileGroups(self, self._with_path(listing).select(PATH))
-        if files.schema is None:
-            return Batch.nothing(self.spark)
-        if files.partitioned:
-            # Spark finds name=value folders below one root only, so such items get a scan each.
-            scans = [self.reader(files.schema).load(path) for path in self.folder.paths(items)]
-        else:
-            scans = [self.reader(files.schema).load(self.folder.paths(items), recursiveFileLookup=True)]
-        scanned = reduce(DataFrame.unionByName, map(self._with_path, scans))
-        return files.batch(scanned, lambda rows: self._parsed_once(self._with_item(rows), scratch))
+    def read_paths(self, paths: Sequence[str], scratch: Scratch) -> Batch:
+        return self._read(paths, scratch, whole=False)
 
     def read_whole(self, scratch: Scratch) -> Batch:
-        self.folder.require_items()
-        # Merging lets the guard see a column that only some of the files have.
-        rows = self.reader(self.declared_schema()).load(self.folder.path, mergeSchema=True)
-        return Batch.whole(self._parsed_once(rows, scratch))
+        if self.source.format in TABLE_FORMATS:
+            self.folder.require_items()
+            return Batch.whole(self.reader(self.declared_schema()).load(self.folder.path))
+        batch = self._read([self.folder.path], scratch, whole=True)
+        if not batch.layout.columns:
+            raise EmptySourceError(f"The source path {self.folder.path} is empty of data files")
+        return batch
 
     def stream(self) -> DataFrame:
+        """With ``drop_repeats``, the rows that the stream has not seen before, and a tick for every landed row."""
         schema = self.declared_schema()
         if schema is None:
             raise ConfigError("A stream needs its columns declared in extracts.src_schema")
+        if not self.source.drop_repeats:
+            return super().stream()
         scanned = self._with_path(self._stream_reader().load(format=self.source.format, schema=schema))
-        return without_repeats(scanned, schema.names) if self.source.drop_repeats else scanned
+        ticks = scanned.select(PATH, F.lit(True).alias(_IS_TICK))
+        return without_repeats(scanned, schema.names).unionByName(ticks, allowMissingColumns=True)
 
-    def decode(self, scanned: DataFrame, scratch: Scratch) -> Batch:
+    def new_rows(self, micro_batch: DataFrame, scratch: Scratch) -> Batch:
+        """A micro-batch of a stream that drops repeats."""
         # Which of several equal rows is kept, and so which item it counts for, may change if a task is repeated.
-        scanned = scratch.write(scanned) if self.source.drop_repeats else scratch.cache(scanned)
-        files = _FileGroups(self, scanned.select(PATH).distinct())
+        rows = scratch.write(micro_batch)
+        landed = scratch.cache(rows.where(_IS_TICK).groupBy(PATH).count())
+        files = _FileGroups(self, landed.select(PATH), whole=False)
         if files.schema is None:
             return Batch.nothing(self.spark)
-        if files.partitioned:
-            raise ConfigError("A stream cannot read columns from folder names inside items; load this feed in batches")
-        return files.batch(scanned, self._with_item)
+        if files.folder_types:
+            raise ConfigError("drop_repeats cannot read columns from folder names; use load_params.skip_seen_rows")
+        per_item = landed.groupBy(item_of_path(F.col(PATH))).sum("count").collect()
+        batch = files.batch(rows.where(F.isnull(_IS_TICK)).drop(_IS_TICK), self._with_item)
+        return replace(batch, rows_landed=Counter(dict(per_item)))
 
     def reader(self, schema: StructType | None = None) -> DataFrameReader:
         reader = self.folder.reader().format(self.source.format)
@@ -76,74 +81,90 @@ class FileReader(Reader):
         ddl = self.source.schema or ("value string" if self.source.format == "text" else None)
         return None if ddl is None else StructType.fromDDL(ddl)
 
-    def _with_path(self, scanned: DataFrame) -> DataFrame:
-        return scanned.withColumn(PATH, self.folder.relative_path())
+    def _read(self, paths: Sequence[str], scratch: Scratch, whole: bool) -> Batch:
+        files = _FileGroups(self, self._listing(paths), whole)
+        if files.schema is None:
+            return Batch.nothing(self.spark)
+        scan = self.reader(files.scan_schema).load(list(paths), recursiveFileLookup=True)
+
+        def to_rows(scanned: DataFrame) -> DataFrame:
+            rows = scanned.drop(PATH) if whole else self._with_item(scanned)
+            return scratch.hold(rows, scanned_bytes(scan)) if self.source.format in _PARSED_FORMATS else rows
+
+        return files.batch(files.with_folder_columns(self._with_path(scan)), to_rows)
 
     def _with_item(self, scanned: DataFrame) -> DataFrame:
         name = self.source.lineage.item
         self._refuse_clashes(scanned.columns, [name])
         return scanned.select(item_of_path(F.col(PATH)).alias(name), "*").drop(PATH)
 
-    def _parsed_once(self, rows: DataFrame, scratch: Scratch) -> DataFrame:
-        return scratch.cache(rows) if self.source.format in _PARSED_FORMATS else rows
-
 
 class _FileGroups:
-    """The files of a batch, grouped by their columns.
+    """The files of a batch, grouped by their own columns and by those that their folders supply.
 
-    Files are grouped by their footers. Those without a readable footer, and those that keep columns
-    in folder names, form one group per item, whose key is a slash and the item's name. Spark infers
-    the columns of each group once.
+    Files are grouped by their footers, and Spark infers the columns of each group once. A file whose footer Arrow
+    cannot reach is a group of its own, which is slower but checks just as much. Files of formats without footers
+    have the declared columns, or else those inferred from their item, or from all files if they are one whole.
     """
 
-    def __init__(self, reader: FileReader, paths: DataFrame):
+    def __init__(self, reader: FileReader, paths: DataFrame, whole: bool):
         self._reader = reader
         self._declared = reader.declared_schema()
         self._has_footers = reader.source.format in FORMATS_WITH_FOOTERS
-        uri = F.concat(F.lit(f"{reader.folder.uri}/"), PATH)
+        self._lineage = () if whole else (reader.source.lineage.item,)
+        self._folders = FolderColumns(F.col(PATH), from_root=whole)
         if self._has_footers:
-            digest = schema_digest(uri, F.lit(reader.source.format))
+            content = F.coalesce(schema_digest(reader.folder.uri_of(F.col(PATH)), F.lit(reader.source.format)), PATH)
         else:
-            digest = F.lit(None if self._declared is None else "declared").cast("string")
-        self._files = paths.withColumns({**item_and_file(F.col(PATH)), "uri": uri, "digest": digest}).selectExpr(
-            "item_name",
-            "file_name",
-            "uri",
-            "file_name RLIKE '=.*/' AS partitioned",
-            "if(partitioned OR digest IS NULL, '/' || item_name, digest) AS group_key",
-        )
-        firsts = self._files.groupBy("group_key").agg(
-            F.expr("min(struct(item_name, file_name, uri)) AS first"), F.expr("bool_or(partitioned) AS partitioned")
-        )
-        self._groups = sorted(firsts.select("first.*", "group_key", "partitioned").collect())
+            content = F.col("item_name") if self._declared is None and not whole else F.lit("")
+        files = paths.withColumns(item_and_file(F.col(PATH)))
+        self._files = files.withColumns({"content": content, "folders": self._folders.names})
+        firsts = self._files.groupBy("content", "folders").agg(F.min(F.struct("item_name", "file_name", PATH)).alias("at"))
+        self._groups = sorted(firsts.select("at.*", "content", "folders").collect())
+
+        names = sorted({name for group in self._groups for name in group.folders})
+        declared = {field.name: field.dataType for field in self._declared or ()}
+        self.folder_types = self._folders.types(paths, names, declared or reader.settled_types(self._lineage)) if names else {}
         with ThreadPoolExecutor(INFERENCE_THREADS) as pool:
-            self._schemas = list(pool.map(self._infer, self._groups))
-
-    @property
-    def partitioned(self) -> bool:
-        return any(group.partitioned for group in self._groups)
+            self._own = list(pool.map(self._own_columns, self._groups))
+        self._schemas = list(map(self._all_columns, self._own, self._groups))
 
     @property
     def schema(self) -> StructType | None:
         """The columns that all files must have: those declared, or else the first file's. None without files."""
-        return (self._declared or self._schemas[0]) if self._groups else None
+        if not self._groups:
+            return None
+        return self._declared if self._reader.source.schema else self._schemas[0]
+
+    @property
+    def scan_schema(self) -> StructType:
+        return self.schema if self._has_footers else self._own[0]
+
+    def with_folder_columns(self, scanned: DataFrame) -> DataFrame:
+        in_order = {name: self.folder_types[name] for name in self.schema.names if name in self.folder_types}
+        return self._folders.add_to(scanned, in_order)
 
     def batch(self, scanned: DataFrame, to_rows: Callable[[DataFrame], DataFrame]) -> Batch:
-        first = Layout.of(self.schema, self._groups[0].item_name)
-        layouts = (Layout.of(schema, group.item_name) for schema, group in zip(self._schemas, self._groups))
+        first = Layout.of(self.schema, self._groups[0].item_name or None)
+        layouts = (Layout.of(schema, group.item_name or None) for schema, group in zip(self._schemas, self._groups))
         deviation = next((layout for layout in layouts if layout.columns != first.columns), None)
-        return Batch(scanned, first, to_rows, (self._reader.source.lineage.item,), deviation, self._file_layouts)
+        return Batch(scanned, first, to_rows, self._lineage, deviation, self._file_layouts)
 
     def _file_layouts(self) -> DataFrame:
-        columns = [(group.group_key, Layout.of(schema).columns) for group, schema in zip(self._groups, self._schemas)]
-        per_group = local_table(self._reader.spark, columns, f"group_key string, columns {COLUMN_LIST}")
-        return self._files.join(per_group, "group_key").select("item_name", "file_name", "columns")
-
-    def _infer(self, group: Row) -> StructType:
-        if self._declared is not None and not self._has_footers:
-            return self._declared
-        reader = self._reader.reader()
-        if not group.group_key.startswith("/"):
-            return reader.load(unquote(group.uri)).schema
-        reader = reader.options(mergeSchema=True, recursiveFileLookup=not group.partitioned)
-        return reader.load(self._reader.folder.paths([group.item_name])).schema
+        groups = zip(self._groups, self._schemas)
+        columns = [(group.content, group.folders, Layout.of(schema).columns) for group, schema in groups]
+        known = local_table(self._reader.spark, columns, f"content string, folders array<string>, columns {COLUMN_LIST}")
+        return self._files.join(known, ["content", "folders"]).select("item_name", "file_name", "columns")
+
+    def _own_columns(self, group: Row) -> StructType:
+        folder = self._reader.folder
+        if self._has_footers:
+            return self._reader.reader().load(folder.path_of(group[PATH])).schema
+        if self._declared is not None:
+            return StructType([field for field in self._declared if field.name not in self.folder_types])
+        paths = folder.paths([group.item_name]) if self._lineage else folder.path
+        return self._reader.reader().load(paths, recursiveFileLookup=True).schema
+
+    def _all_columns(self, own: StructType, group: Row) -> StructType:
+        supplied = [StructField(name, self.folder_types[name]) for name in group.folders]
+        return StructType([field for field in own if field.name not in group.folders] + supplied)

@@ -29,30 +29,39 @@ INFERENCE_THREADS = 8
 _ARROW_SCHEMES = {"s3a": "s3"}
 
 
+class ArrowFiles:
+    """Opens files by their URI. Arrow does not know the session's Hadoop settings, so this may raise an ``OSError``."""
+
+    def __init__(self):
+        self._file_systems: dict[str, fs.FileSystem | None] = {}
+
+    def open(self, uri: str) -> pa.NativeFile:
+        parts = urlsplit(uri)
+        root = f"{_ARROW_SCHEMES.get(parts.scheme, parts.scheme)}://{parts.netloc}/"
+        if root not in self._file_systems:
+            self._file_systems[root] = None
+            self._file_systems[root], _ = fs.FileSystem.from_uri(root)
+        if self._file_systems[root] is None:
+            raise OSError(f"Arrow cannot reach {root}")
+        return self._file_systems[root].open_input_file(unquote(parts.path))
+
+
 def schema_digest(file_uri: Column, file_format: Column) -> Column:
     """A value that is equal for files with equal columns; null if there is no footer that Arrow can read."""
 
     def digests(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        file_systems = {}
+        files = ArrowFiles()
         for uris, formats in batches:
-            files = zip(uris.to_pylist(), formats.to_pylist())
-            yield pa.array([_digest(uri, kind, file_systems) for uri, kind in files], pa.string())
+            yield pa.array([_digest(files, *file) for file in zip(uris.to_pylist(), formats.to_pylist())], pa.string())
 
     return F.arrow_udf(digests, StringType())(file_uri, file_format)
 
 
-def _digest(uri: str, file_format: str, file_systems: dict[str, fs.FileSystem | None]) -> str | None:
+def _digest(files: ArrowFiles, uri: str, file_format: str) -> str | None:
     if file_format not in FORMATS_WITH_FOOTERS:
         return None
-    parts = urlsplit(uri)
-    root = f"{_ARROW_SCHEMES.get(parts.scheme, parts.scheme)}://{parts.netloc}/"
     try:
-        if root not in file_systems:
-            file_systems[root] = None
-            file_systems[root], _ = fs.FileSystem.from_uri(root)
-        if file_systems[root] is None:
-            return None
-        with file_systems[root].open_input_file(unquote(parts.path)) as file:
+        with files.open(uri) as file:
             schema = parquet.read_schema(file) if file_format == "parquet" else orc.ORCFile(file).schema
     except (OSError, pa.ArrowException):
         return None

@@ -2,13 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import SparkSession
-from pyspark.sql.types import DataType
 
 from landfall.config import Source
-from landfall.sources.batch import Reader
+from landfall.sources.batch import Reader, SettledTypes
 from landfall.sources.delimited import DelimitedReader
 from landfall.sources.files import FileReader
 from landfall.sources.json_lines import JsonLinesReader
@@ -18,6 +15,6 @@ from landfall.sources.landing import LandingFolder
 LINE_READERS = {"delimited": DelimitedReader, "json_lines": JsonLinesReader}
 
 
-def open_reader(spark: SparkSession, source: Source, settled_types: Mapping[str, DataType | None]) -> Reader:
+def open_reader(spark: SparkSession, source: Source, settled_types: SettledTypes, may_reject_fit_rows: bool) -> Reader:
     reader = LINE_READERS.get(source.format, FileReader)
-    return reader(source, LandingFolder(spark, source.path, source.ready_marker), settled_types)
+    return reader(source, LandingFolder(spark, source.path, source.ready_marker), settled_types, may_reject_fit_rows)

@@ -47,7 +47,8 @@ class JsonLinesReader(LineReader):
         """
         fields = text.scratch.cache(fields_per_item(text.named_lines()))
         first_item = fields.agg(F.min("item_name")).first()[0]
-        schema = self._settled(infer_schema(fields.where(F.col("item_name") == first_item)))
+        settled = T.StructType([T.StructField(*column) for column in self._settled_types.items()])
+        schema = settled or infer_schema(fields.where(F.col("item_name") == first_item))
         if not schema.fields:
             raise ConfigError("No table can be inferred from these JSON lines; declare extracts.src_schema")
         batch = self._decode(text, with_spellings(schema, fields), first_item)
@@ -58,15 +59,6 @@ class JsonLinesReader(LineReader):
         wider = leading_layouts(items.where(F.size("columns") > len(schema)))
         return replace(batch, deviation=next(iter(wider), None), file_layouts=lambda: items)
 
-    def _settled(self, inferred: T.StructType) -> T.StructType:
-        """The columns of the target, if there is one. The inferred type stands in where a transform hides theirs."""
-        if not self.settled_types:
-            return inferred
-        own, schema = {field.name.lower(): field.dataType for field in inferred}, T.StructType()
-        for name, settled in self.settled_types.items():
-            schema.add(name, own.get(name.lower(), "string") if settled is None else settled)
-        return schema
-
 
 def _blank() -> Column:
     return F.when(F.btrim("line_text", F.lit(" \t")) == "", BLANK)

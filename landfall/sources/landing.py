@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Sequence
+from itertools import dropwhile
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -12,9 +14,17 @@ from pyspark.sql.streaming import DataStreamReader
 from landfall import storage
 from landfall.errors import EmptySourceError
 from landfall.functions.items import path_below
+from landfall.scratch import scanned_bytes
 
 # Spark and Hadoop keep these prefixes for markers, checksums and unfinished output.
 _HIDDEN_PREFIXES = ("_", ".")
+_KNOWN_MARKERS = re.compile(r"_(SUCCESS|STARTED|FAILED|temporary|metadata|common_metadata|delta_log)|\..*\.crc")
+
+# Hadoop writers keep this folder inside their output until they commit, and leave the marker when they have.
+_UNCOMMITTED, _COMMITTED = "_temporary", "_SUCCESS"
+
+# A file must never be passed over: not for being damaged or gone, whatever the session says, nor for being old.
+_SKIP_NOTHING = {"ignoreCorruptFiles": "false", "ignoreMissingFiles": "false", "maxFileAge": "36500d"}
 
 # Hadoop's checksummed view of a mounted disk cannot open a file with a colon in its name, as an ISO time has.
 _WITHOUT_CHECKSUMS = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
@@ -33,13 +43,18 @@ class LandingFolder:
         self.path = path
         self.ready_marker = ready_marker
         self.uri = storage.uri_of(spark, path)
-        self._access_options = _WITHOUT_CHECKSUMS if self.uri.startswith("file:") else {}
+        self._access_options = _SKIP_NOTHING | (_WITHOUT_CHECKSUMS if self.uri.startswith("file:") else {})
 
     def items(self) -> list[str]:
         """All item names in code point order. One listing call; no item is opened."""
         names = storage.child_names(self.spark, self.path)
         return sorted(name for name in names if not name.startswith(_HIDDEN_PREFIXES))
 
+    def hidden_names(self) -> list[str]:
+        """What Spark will not read for its first character, other than known markers."""
+        names = set(storage.child_names(self.spark, self.path)) - {self.ready_marker}
+        return sorted(name for name in names if name.startswith(_HIDDEN_PREFIXES) and not _KNOWN_MARKERS.fullmatch(name))
+
     def items_after(self, checkpoint: str) -> list[str]:
         return [name for name in self.items() if name > checkpoint]
 
@@ -50,15 +65,26 @@ class LandingFolder:
         return items
 
     def is_ready(self, item: str) -> bool:
-        """Whether an item's sender has finished it. Without a ready marker, every item counts as finished."""
-        return self.ready_marker is None or storage.exists(self.spark, f"{self.path}/{item}/{self.ready_marker}")
+        """Whether an item's sender has finished it: it has its ready marker, or else no sign of a running write."""
+
+        def holds(name: str) -> bool:
+            return storage.exists(self.spark, f"{self.path}/{item}/{name}")
+
+        return holds(self.ready_marker) if self.ready_marker else not holds(_UNCOMMITTED) or holds(_COMMITTED)
+
+    def has_data(self, item: str) -> bool:
+        return scanned_bytes(self.reader().load(self.paths([item]), "binaryFile", recursiveFileLookup=True)) > 0
+
+    def up_to_last_data(self, items: Sequence[str]) -> list[str]:
+        """The items without those at the end that hold no data. Their senders may only just have begun."""
+        return list(dropwhile(lambda item: not self.has_data(item), reversed(items)))[::-1]
 
     def leading_items(self, items: Iterable[str], max_bytes: int) -> list[str]:
         """The items up to the first with content, whatever its size, and as many more as fit within the bound."""
         taken, total = [], 0
         for item in items:
             total += storage.size_in_bytes(self.spark, f"{self.path}/{item}")
-            if total > max_bytes and taken and not self.files(taken).select("path").isEmpty():
+            if total > max_bytes and taken and any(map(self.has_data, reversed(taken))):
                 break
             taken.append(item)
         return taken
@@ -66,6 +92,13 @@ class LandingFolder:
     def paths(self, items: Sequence[str]) -> list[str]:
         return [f"{self.path}/{item}" for item in items]
 
+    def path_of(self, relative_path: str) -> str:
+        """Where a file lies, given its ``relative_path``. That is empty if the source path is itself the file."""
+        return f"{self.path}/{unquote(relative_path)}".rstrip("/")
+
+    def uri_of(self, relative_path: Column) -> Column:
+        return F.rtrim(F.concat(F.lit(f"{self.uri}/"), relative_path), F.lit("/"))
+
     def reader(self) -> DataFrameReader:
         """A reader that takes paths literally, even if they hold characters such as ``*`` or ``[``."""
         return self.spark.read.options(**self._access_options).option("__globPaths__", "false")
@@ -75,11 +108,10 @@ class LandingFolder:
         literal_path = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.path)
         return self.spark.readStream.options(**self._access_options, recursiveFileLookup=True, path=literal_path)
 
-    def files(self, items: Sequence[str] | None = None, name_pattern: str | None = None) -> DataFrame:
-        """One row per file in the given items, or in all. A file is opened only if its ``content`` is selected."""
+    def files(self, paths: Sequence[str] | None = None, name_pattern: str | None = None) -> DataFrame:
+        """One row per file below the given paths, or in all. A file is opened only if its ``content`` is selected."""
         options = {"pathGlobFilter": name_pattern} if name_pattern else {}
-        paths = self.path if items is None else self.paths(items)
-        files = self.reader().load(paths, "binaryFile", recursiveFileLookup=True, **options)
+        files = self.reader().load(list(paths or [self.path]), "binaryFile", recursiveFileLookup=True, **options)
         return files.coalesce(files.rdd.getNumPartitions() // _SCAN_TASKS_PER_LISTING_TASK + 1)
 
     def relative_path(self) -> Column:

@@ -3,32 +3,40 @@
 from __future__ import annotations
 
 from abc import abstractmethod
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from landfall.errors import ConfigError
 from landfall.functions.items import item_and_file
 from landfall.operators.joins import broadcast_if_small
-from landfall.scratch import Scratch
+from landfall.scratch import Scratch, pinned, scanned_bytes
 from landfall.sources.batch import PATH, PROBLEM, RAW_LINE, Batch, Layout, Reader
+from landfall.sources.headers import first_line
+from landfall.tuning import CACHED_BYTES
 
 
 class TextFiles:
     """The lines of some text files. ``lines`` has their ``line_text``, and private columns for where they lie."""
 
-    def __init__(self, scanned: DataFrame, scratch: Scratch):
+    def __init__(self, scanned: DataFrame, size: int, first_lines: Callable[[], DataFrame], scratch: Scratch):
         self.scratch = scratch
-        self.lines = scanned.withColumn("position", F.monotonically_increasing_id())
+        self._first_lines = first_lines
+        self._is_small = size <= CACHED_BYTES.of(scanned.sparkSession)
+        lines = scanned.withColumn("position", F.monotonically_increasing_id())
+        self.lines = lines if self._is_small else pinned(lines)
 
     @cached_property
     def headers(self) -> DataFrame:
-        """``item_name, file_name, header``: the first line of every file."""
+        """``item_name, file_name, header``: the first line of every file. Only if Arrow fails are the files scanned."""
+        found = self.scratch.cache(self._first_lines())
+        if found.where(F.isnull("first_line")).isEmpty():
+            return _with_names(found.select(PATH, F.explode("first_line").alias("header")))
         first_blocks = self.lines.where("block_start = 0").groupBy(PATH)
-        headers = first_blocks.agg(F.min_by("line_text", "position").alias("header"))
-        return self.scratch.cache(_with_names(headers))
+        return self.scratch.cache(_with_names(first_blocks.agg(F.min_by("line_text", "position").alias("header"))))
 
     def named_lines(self) -> DataFrame:
         """The lines, each with its ``item_name`` and ``file_name``."""
@@ -40,15 +48,19 @@ class TextFiles:
         return self.lines.join(broadcast_if_small(per_file), PATH)
 
     def numbered(self, lines: DataFrame, parsed: Column) -> DataFrame:
-        """``item_name, file_name, line_no, parsed`` for all lines. Each line is parsed once, and cached.
+        """``item_name, file_name, line_no, parsed`` for all lines.
 
         Spark reads a large file in blocks, and counts up within each. An index with one row per block
-        says how many lines the earlier blocks of its file have. The cache also pins how files are cut
-        into blocks, so index and lines agree even if the cluster grows or shrinks in between.
+        says how many lines the earlier blocks of its file have. A small batch is parsed once and cached;
+        a large one is pinned, and nothing of it is stored. Either fixes how files are cut into blocks,
+        so index and lines agree even if the cluster grows or shrinks in between.
         """
         block = [PATH, "block_start"]
-        lines = self.scratch.cache(lines.select(*block, "position", parsed.alias("parsed")))
-        blocks = lines.groupBy(*block).agg(F.count("*").alias("line_count"), F.max("position").alias("last_position"))
+        # Behind a generator, a line is parsed once per pass, however many filters look at the result.
+        lines = lines.select(*block, "position", F.explode(F.array(parsed)).alias("parsed"))
+        lines = self.scratch.cache(lines) if self._is_small else lines
+        blocks = (lines if self._is_small else self.lines).groupBy(*block)
+        blocks = blocks.agg(F.count("*").alias("line_count"), F.max("position").alias("last_position"))
         last_line_no = F.sum("line_count").over(Window.partitionBy(PATH).orderBy("block_start"))
         index = _with_names(blocks.select(*block, (last_line_no - F.col("last_position")).alias("shift")))
         lines = lines.join(broadcast_if_small(self.scratch.cache(index)), block)
@@ -58,18 +70,25 @@ class TextFiles:
 class LineReader(Reader):
     """Base of the formats that are checked line by line, with item, file and line as lineage."""
 
-    def read(self, items: Sequence[str], scratch: Scratch) -> Batch:
-        reader = self.folder.reader().options(**self.source.options)
-        scanned = reader.text(self.folder.paths(items), recursiveFileLookup=True)
-        return self.decode(self._with_origin(scanned), scratch)
+    def read_paths(self, paths: Sequence[str], scratch: Scratch) -> Batch:
+        scan = self.folder.reader().options(**self.source.options).text(list(paths), recursiveFileLookup=True)
+        if scan.isEmpty():
+            return Batch.nothing(self.spark)
+
+        def first_lines() -> DataFrame:
+            found = first_line(self.folder.uri_of(F.col(PATH)), self.source.option("lineSep"))
+            return self._listing(paths).withColumn("first_line", found)
+
+        return self._parse(TextFiles(self._with_origin(scan), scanned_bytes(scan), first_lines, scratch))
 
     def stream(self) -> DataFrame:
         if self.source.drop_repeats:
             raise ConfigError("drop_repeats would upset line numbers; use load_params.skip_seen_rows for this format")
-        return self._with_origin(self._stream_reader().load(format="text"))
+        return super().stream()
 
-    def decode(self, scanned: DataFrame, scratch: Scratch) -> Batch:
-        return Batch.nothing(self.spark) if scanned.isEmpty() else self._parse(TextFiles(scanned, scratch))
+    @cached_property
+    def _settled_types(self) -> Mapping[str, DataType]:
+        return self.settled_types(self.source.lineage[:3])
 
     @abstractmethod
     def _parse(self, text: TextFiles) -> Batch:
@@ -93,10 +112,11 @@ class LineReader(Reader):
         lineage = self.source.lineage[:3]
         self._refuse_clashes(layout.names, lineage)
         named_values = (value.alias(name) for value, name in zip(values, layout.names, strict=True))
-        parsed = F.struct(*named_values, problem.alias(PROBLEM), F.col("line_text").alias(RAW_LINE))
+        raw_line = F.when(F.lit(self.may_reject_fit_rows) | F.isnotnull(PROBLEM), F.col("line_text"))
+        parsed = F.struct(*named_values, PROBLEM, raw_line.alias(RAW_LINE))
 
         def to_rows(wanted: DataFrame) -> DataFrame:
-            body = text.numbered(wanted, parsed).where(F.col("line_no") > self._header_lines)
+            body = text.numbered(wanted.withColumn(PROBLEM, problem), parsed).where(F.col("line_no") > self._header_lines)
             rows = body.select("item_name", "file_name", "line_no", "parsed.*")
             return rows.toDF(*lineage, *layout.names, PROBLEM, RAW_LINE)
 

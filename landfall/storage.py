@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import re
+from contextlib import closing
+
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -34,13 +37,28 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The names directly below a folder. Sub-folders are not entered."""
     file_system, qualified = locate(spark, folder)
     paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(file_system.listStatus(qualified))
-    # Fetched as one text, "{path,path}", because each entry on its own would cost a call to the JVM.
-    joined = getattr(spark._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)[1:-1]
     separator = f",{qualified.toString().rstrip('/')}/"
-    return [path.rpartition("/")[2] for path in joined.split(separator) if path]
+    return [path.rpartition("/")[2] for path in _joined(spark, paths).split(separator) if path]
+
+
+def input_files(rows: DataFrame) -> list[str]:
+    """``rows.inputFiles()``, fetched in one call."""
+    return [uri for uri in re.split(r",(?=[\w+.-]+:/)", _joined(rows.sparkSession, rows._jdf.inputFiles())) if uri]
 
 
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     """The size of a file, or of all files below a folder."""
     file_system, qualified = locate(spark, path)
     return file_system.getContentSummary(qualified).getLength()
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small UTF-8 file."""
+    file_system, qualified = locate(spark, path)
+    with closing(file_system.open(qualified)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def _joined(spark: SparkSession, array: JavaObject) -> str:
+    """A Java array's entries with commas between them, because each on its own would cost a call to the JVM."""
+    return getattr(spark._jvm, "org.apache.commons.lang3.ArrayUtils").toString(array)[1:-1]

@@ -11,13 +11,14 @@ reaches target, quarantine and log exactly once, and they stay plain tables that
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 from concurrent.futures import Future
 from contextlib import ExitStack
 from dataclasses import replace
 
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -25,12 +26,14 @@ from landfall import storage
 from landfall.config import Feed, FeedLike, Selection, Source, parse_feed
 from landfall.errors import ConfigError, LoadError, LocationOverlapError
 from landfall.functions.items import item_of_path
-from landfall.functions.sql_text import column, is_among
+from landfall.functions.sql_text import column, quote_name
+from landfall.operators.joins import is_one_of
 from landfall.plans.loader import Loader
-from landfall.results import LoadResult
+from landfall.results import LoadResult, Outcome
 from landfall.scratch import Scratch
 from landfall.session import temporary_setting
-from landfall.sources.batch import PATH
+from landfall.sinks.table import Table
+from landfall.sources.batch import PATH, Batch
 
 # The digests that ``drop_repeats`` remembers never expire, so they must not live in the executors' memory.
 _STATE_STORE = {
@@ -58,6 +61,8 @@ def stream_feed(spark: SparkSession, config: FeedLike, progress_path: str) -> li
         loader = Loader(spark, sink.feed)
         for table in (*loader.tables, loader.log.table):
             table.refresh()
+    if not results and (hidden := loader.hidden_names()):
+        return [LoadResult(Outcome.IDLE, hidden=hidden)]
     return results
 
 
@@ -82,6 +87,7 @@ class _MicroBatchSink:
         self.stream_id: Future[str] = Future()
         self.refusal: LoadError | None = None
         self._may_be_replay = True
+        self._took_over = False
 
     def __call__(self, scanned: DataFrame, batch_number: int) -> None:
         try:
@@ -96,13 +102,32 @@ class _MicroBatchSink:
         may_be_replay, self._may_be_replay = self._may_be_replay, False
         if may_be_replay and self._settle_earlier_attempt(loader, scanned, load_id):
             return
-        # Rows of these items that this stream did not write in an earlier micro-batch are leftovers.
         stamp = F.coalesce(column(self.feed.source.lineage.load), F.lit(""))
-        leftovers = (stamp == load_id) | ~stamp.startswith(stream_id)
         with Scratch() as scratch:
-            result = loader.load(loader.reader.decode(scanned, scratch), scratch, replacing=leftovers, load_id=load_id)
+            batch, logged = self._read(loader, scanned, stream_id, scratch)
+            # Besides this micro-batch's earlier attempt, a stopped run may have left rows of an item that is not logged.
+            is_logged = is_one_of(loader.spark, quote_name(self.feed.source.lineage.item), logged)
+            leftovers = (stamp == load_id) | ~(stamp.startswith(stream_id) | is_logged)
+            if may_be_replay:
+                self._took_over = any(_has_foreign_rows(table, loader.feed, stream_id) for table in loader.tables)
+            replacing = leftovers if may_be_replay or self._took_over else None
+            result = loader.load(batch, scratch, replacing=replacing, load_id=load_id)
         self.on_load(loader.finish(result))
 
+    def _read(self, loader: Loader, scanned: DataFrame, stream_id: str, scratch: Scratch) -> tuple[Batch, list[str]]:
+        """The micro-batch as a batch, and those of its items that are in the log.
+
+        Items that other runs have logged are passed over unopened, which lets a feed switch to streaming.
+        """
+        if self.feed.source.drop_repeats:
+            batch = loader.reader.new_rows(scanned, scratch)
+            return batch, loader.log.logged_among(list(batch.rows_landed or ()))
+        item_of = dict(scanned.select(PATH, item_of_path(F.col(PATH))).collect())
+        logged = loader.log.logged_among(list(set(item_of.values())))
+        passed_over = set(loader.log.logged_among(logged, _by_others(stream_id)))
+        paths = [loader.reader.folder.path_of(path) for path, item in item_of.items() if item not in passed_over]
+        return loader.reader.read_paths(paths, scratch) if paths else Batch.nothing(loader.spark), logged
+
     def _settle_earlier_attempt(self, loader: Loader, scanned: DataFrame, load_id: str) -> bool:
         """Whether this micro-batch was loaded and logged before the stream stopped."""
         logged = loader.log.has_load(load_id)
@@ -119,12 +144,9 @@ def _start(spark: SparkSession, sink: _MicroBatchSink, progress_path: str, **tri
     if storage.overlap(spark, progress_path, sink.feed.source.path):
         raise LocationOverlapError(f"The stream's progress at {progress_path} overlaps the source path")
     loader = Loader(spark, sink.feed).prepare(streaming=True)
-    scanned, passed_over = loader.reader.stream(), _loaded_by_others(loader, progress_path)
-    if passed_over:
-        if sink.feed.source.drop_repeats:
-            raise ConfigError("drop_repeats cannot know what other runs loaded; use load_params.skip_seen_rows")
-        with_item = scanned.withColumn("__item", item_of_path(F.col(PATH)))
-        scanned = with_item.where(~is_among("__item", passed_over)).drop("__item")
+    scanned = loader.reader.stream()
+    if sink.feed.source.drop_repeats and _loaded_by_others(loader, progress_path):
+        raise ConfigError("drop_repeats cannot know what other runs loaded; use load_params.skip_seen_rows")
     with ExitStack() as settings:
         for key, value in _state_settings(sink.feed.source).items():
             settings.enter_context(temporary_setting(spark, key, value))
@@ -142,23 +164,28 @@ def _state_settings(source: Source) -> dict[str, str]:
 
 
 def _loaded_by_others(loader: Loader, progress_path: str) -> list[str]:
-    """The landed items that scheduled runs have logged.
-
-    Passing over them lets a feed switch to streaming. Their files are pruned by path, and never opened.
-    """
-    if not loader.log.table.exists():
-        return []
+    """The landed items that scheduled runs or other streams have logged."""
     by_others, metadata = F.lit(True), f"{progress_path}/metadata"
     if storage.exists(loader.spark, metadata):
-        stream_id = loader.spark.read.json(metadata, "id string").first().id
-        by_others = ~F.coalesce("load_id", F.lit("")).startswith(stream_id)
+        by_others = _by_others(json.loads(storage.read_text(loader.spark, metadata))["id"])
     return loader.log.logged_among(loader.reader.folder.items(), by_others)
 
 
+def _by_others(stream_id: str, stamp: str = "load_id") -> Column:
+    return ~F.coalesce(column(stamp), F.lit("")).startswith(stream_id)
+
+
+def _has_foreign_rows(table: Table, feed: Feed, stream_id: str) -> bool:
+    if not table.exists():
+        return False
+    rows, stamp = table.read(), feed.source.lineage.load
+    return not (rows.where(_by_others(stream_id, stamp)) if stamp in rows.columns else rows).isEmpty()
+
+
 def _as_stream(feed: Feed) -> Feed:
-    """The feed with load ids on its rows. Unless told otherwise, a new target is partitioned by them."""
+    """The feed with load ids on its rows. Unless told otherwise, a new target is partitioned by the day of loading."""
     if feed.source.selection is not Selection.INCREMENTAL or not feed.target.mode.accumulates:
         raise ConfigError("A stream needs an incremental feed in mode append")
-    partition_by = feed.target.partition_by or (feed.source.lineage.load,)
+    partition_by = (feed.source.lineage.day,) if feed.target.partition_by is None else feed.target.partition_by
     target = replace(feed.target, stamp_load_id=True, load_until_drift=False, partition_by=partition_by)
     return replace(feed, target=target)

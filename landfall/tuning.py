@@ -32,3 +32,12 @@ LITERAL_NAMES = Limit("spark.landfall.maxLiteralNames", 10_000)
 
 # Ordered work on more rows than this is cut into blocks of about this size.
 ROWS_PER_BLOCK = Limit("spark.landfall.rowsPerBlock", 100_000)
+
+# Text is cached once parsed if its files have up to this many bytes. More is parsed anew by each pass.
+CACHED_BYTES = Limit("spark.landfall.maxCachedBytes", 4 * 1024**3)
+
+# A merged table's bucket takes its changes into its base only when they have at least this many bytes.
+FOLD_BYTES = Limit("spark.landfall.minFoldBytes", 16 * 1024 * 1024)
+
+# Until then, its changes are merged with each other whenever they have this many files.
+FOLD_FILES = Limit("spark.landfall.maxChangeFiles", 16)

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from landfall import Workspace
 from landfall.config import TableName
+from landfall.functions.sql_text import quote_name
 from landfall.session import temporary_setting
 from landfall.sinks.table import Table
 
@@ -54,6 +55,11 @@ class Site:
         """Deliver a made-up broken Parquet file, which fails any job that opens it."""
         self.land_text(item, "this is no Parquet file", file="part-0.parquet")
 
+    def damage(self, item: str) -> None:
+        """Put made-up garbage in place of the first values of an item's Parquet file. Its footer stays sound."""
+        with (self.landing / item / "part-0.parquet").open("r+b") as file:
+            file.write(b"PAR1" + b"\xff" * 30)
+
     def sql(self, statement: str) -> DataFrame:
         """Run a statement in which ``$`` stands for the site's database."""
         return self.spark.sql(statement.replace("$", self.workspace.database))
@@ -61,9 +67,14 @@ class Site:
     def table(self, name: str = "orders") -> Table:
         return Table(self.spark, TableName(self.workspace.catalog, self.workspace.database, name))
 
+    def read(self, table: str = "orders") -> DataFrame:
+        """A table with ``item_name`` first, even where that partitions it."""
+        stored = self.table(table).read()
+        return stored.select(*map(quote_name, sorted(stored.columns, key=lambda name: name != "item_name")))
+
     def rows(self, *columns: str, table: str = "orders") -> list:
         """A table's rows in sorted order; bare values if one column is asked for."""
-        rows = self.table(table).read().select(*columns or ["*"])
+        rows = self.read(table).select(*columns or ["*"])
         found = [tuple(row) for row in rows.orderBy(*range(1, len(rows.columns) + 1)).collect()]
         return [row[0] for row in found] if len(columns) == 1 else found
 

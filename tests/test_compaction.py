@@ -4,9 +4,10 @@ from pathlib import Path
 
 import pytest
 
-from landfall import compact_target, run_feed
+from landfall import compact_log, compact_target, run_feed, superseded_folders
 from landfall.errors import CountMismatchError, TableLayoutError
 from landfall.plans.compaction import Compaction
+from landfall.sinks.table import Table
 from tests.site import day
 
 
@@ -17,7 +18,7 @@ def fragment(site, config: dict, regions: list[str | None]) -> None:
 
 
 def test_an_unpartitioned_table_becomes_one_file_and_goes_on_loading(site):
-    config = site.config()
+    config = site.config(partition_by=[])
     fragment(site, config, ["north"] * 3)
     rows, old_files = site.rows(), site.files()
 
@@ -29,6 +30,7 @@ def test_an_unpartitioned_table_becomes_one_file_and_goes_on_loading(site):
     site.land(day(4), id=[4], region=["south"])
     run_feed(site.spark, config)
     assert compact_target(site.spark, config).rows_rewritten == 10
+    assert len(superseded_folders(site.spark, config)) == 2 and result.superseded_folder in superseded_folders(site.spark, config)
     site.land(day(5), id=[5])
     with pytest.raises(TableLayoutError, match="superseded folder"):
         run_feed(site.spark, site.config("overwrite", overwriteSchema=True))
@@ -54,5 +56,43 @@ def test_a_rewrite_with_the_wrong_count_changes_nothing(site):
     site.spark.range(4).write.saveAsTable(str(site.table().name))
     files = site.files()
     with pytest.raises(CountMismatchError):
-        site.table().rewrite(site.table().read().where("id > 0"), expected_rows=4)
+        site.table().rewrite(site.table().read().where("id > 0"), site.table().expecting(4))
     assert site.files() == files
+
+
+def test_full_files_are_not_copied_for_the_sake_of_a_few_small_ones(site):
+    def add(rows: int, files: int) -> None:
+        values = site.spark.range(0, rows, numPartitions=files).selectExpr("xxhash64(id) AS id")
+        values.write.saveAsTable(str(site.table().name), mode="append")
+
+    add(10_000, 1)
+    full = max(Path(file.removeprefix("file://")).stat().st_size for file in site.files())
+    add(1, 1)
+    assert compact_target(site.spark, site.config(), file_bytes=full + 2000) == Compaction()
+    add(120_000, 12)
+    add(2, 2)
+    assert compact_target(site.spark, site.config(), file_bytes=full + 2000) == Compaction()
+
+
+def test_an_entry_that_arrives_while_the_log_is_compacted_is_kept(site, monkeypatch):
+    config, rewrite = site.config(), Table.rewrite
+    fragment(site, config, ["north"] * 3)
+    site.land(day(4), id=[4], region=["south"])
+
+    def interrupted(table: Table, rows, verify, late) -> str:
+        return rewrite(table, rows, lambda written: (verify(written), run_feed(site.spark, config)), late)
+
+    monkeypatch.setattr(Table, "rewrite", interrupted)
+    assert compact_log(site.spark, config).files_rewritten == 3
+    assert site.logged() == [day(number) for number in (1, 2, 3, 4)] and len(site.files("load_log")) == 2
+    assert run_feed(site.spark, config).items == []
+
+
+def test_a_log_whose_checkpoint_would_move_stays_in_place(site, monkeypatch):
+    config, rewrite = site.config(), Table.rewrite
+    fragment(site, config, ["north"] * 3)
+    files = site.files("load_log")
+    monkeypatch.setattr(Table, "rewrite", lambda table, rows, verify, late: rewrite(table, rows.replace(day(3), "z"), verify))
+    with pytest.raises(CountMismatchError):
+        compact_log(site.spark, config)
+    assert site.files("load_log") == files

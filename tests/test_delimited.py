@@ -10,6 +10,7 @@ import pytest
 
 from landfall import ItemCounts, Outcome, item_status, load_and_report, run_feed
 from landfall.errors import BadLinesError, ColumnMismatchError, UnusableHeaderError
+from landfall.sources import footers
 from tests.site import day, session_settings
 
 QUARANTINE = {"quarantine": {"table": "quarantine"}}
@@ -28,7 +29,7 @@ def test_every_line_is_loaded_skipped_or_quarantined_with_its_reason(site):
     config = site.config(extracts=delimited("id bigint, `/BIC/N` string, `Max Sum` decimal(5,2)"), loads=QUARANTINE)
 
     assert run_feed(site.spark, config).counts == (ItemCounts(day(1), 12, 2, 8, 2, 0),)
-    assert site.table().read().columns == ["item_name", "file_name", "line_no", "id", "/BIC/N", "Max Sum"]
+    assert site.read().columns == ["item_name", "file_name", "line_no", "id", "/BIC/N", "Max Sum"]
     assert site.rows() == [(day(1), "a.txt", 2, 7, ' "a ', Decimal("-1.50")), (day(1), "a.txt", 4, None, None, None)]
     assert site.rows("file_name", "line_no", "raw_line", "reasons", table="quarantine") == [
         *(("a.txt", number, lines[number - 2], ["field_count"]) for number in (5, 6)),
@@ -118,7 +119,7 @@ def test_later_items_are_held_to_the_types_inferred_from_the_first(site):
     site.land_text(day(4), "id|price|due|note", "4.5|4||")
     with pytest.raises(ColumnMismatchError, match=day(4)):
         run_feed(site.spark, config)
-    data_columns = site.table().read().dtypes[3:]
+    data_columns = site.read().dtypes[3:]
     assert data_columns == [("id", "bigint"), ("price", "double"), ("due", "date"), ("note", "string")]
     assert site.rows("price", "note") == [(1.5, "a"), (2.0, None), (3.0, "7"), (4.0, "08")]
 
@@ -133,3 +134,15 @@ def test_a_new_source_is_loaded_as_far_as_it_is_sound_and_reported_on(site):
         (day(3), "dropped", "blocked", 0, [("id", "string")]),
     ]
     assert (site.rows("id", "kg"), site.logged()) == ([(1, 2)], [day(1)])
+
+
+@pytest.mark.parametrize("reachable", [True, False])
+def test_headers_are_found_alike_with_and_without_arrow(site, monkeypatch, reachable):
+    monkeypatch.setattr(footers, "_ARROW_SCHEMES", {} if reachable else {"file": "unreachable"})
+    name = "n" * 40_000
+    site.land_text(day(1), f"\N{BYTE ORDER MARK}id,{name}\r", "1,a\r")
+    (site.landing / f"{day(2)}.gz").write_bytes(gzip.compress(f"id,{name}\n2,b".encode()))
+    (site.landing / f"{day(3)}.gz").write_bytes(gzip.compress(b""))
+    (site.landing / day(4)).write_text(f"id,{name}")
+    run_feed(site.spark, site.config(extracts={"src_format": "delimited", "read_options": {"header": True}}))
+    assert site.rows("id", name) == [("1", "a"), ("2", "b")]

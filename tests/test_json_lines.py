@@ -12,7 +12,8 @@ from pyspark.sql.types import StructType
 from landfall import ItemCounts, run_feed
 from landfall.errors import ColumnAddedError, ConfigError
 from landfall.functions.strict_json import decode_json_objects, is_json_object
-from landfall.operators.json_fields import field_census
+from landfall.operators.json_fields import field_census, fields_per_item, line_shape
+from landfall.operators.json_schema import infer_schema
 from landfall.reports.text_feeds import json_field_census
 from landfall.sources.tables import local_table, read_table
 from tests.comparison import assert_same_rows
@@ -68,6 +69,28 @@ def test_census_agrees_with_a_plain_walk(spark, data_root):
     assert_same_rows(json_field_census(spark, data_dir).collect(), census(lines))
 
 
+def test_no_depth_or_length_makes_a_valid_line_malformed(spark):
+    extras = ['"x":' + "[" * 1100 + "1.5" + "]" * 1100, '"x":' + "9" * 1100, f'"{"k" * 60_000}":1', f'"x":"{"s" * 21_000_000}"']
+    valid = [f'{{{extra},"id":7}}' for extra in extras]
+    lines = local_table(spark, [(day(1), line) for line in (*valid, valid[0][:-9] + "}")], "item_name string, line_text string")
+    decoded = decode_json_objects(lines, F.col("line_text"), StructType.fromDDL(SCHEMA))
+    assert decoded.select("record.id", "problem").collect() == [(7, None)] * 4 + [(None, "malformed")]
+    fields = {(row.field_path, row.json_type): row.line_count for row in field_census(lines).collect()}
+    assert fields["$.id", "integer"] == 4 and fields["$.x" + "[]" * 1100, "number"] == 1
+
+
+def test_lines_that_differ_only_in_their_values_have_one_shape(spark):
+    lines = [(json.dumps({"a1": number, "b": [f'"{number}', number + 0.25]}),) for number in range(200)]
+    shapes = local_table(spark, lines, "line string").select(line_shape(F.col("line"))).distinct()
+    assert shapes.collect() == [('{"a1": 0, "b": ["", 0.0]}',)]
+
+
+def test_a_schema_is_inferred_from_any_number_of_fields(spark):
+    line = json.dumps({f"key{number}": number for number in range(12_000)})
+    fields = fields_per_item(local_table(spark, [(day(1), line)], "item_name string, line_text string"))
+    assert len(infer_schema(fields)) == 12_000
+
+
 def test_lines_are_loaded_against_the_declared_schema(site):
     site.land_text(day(1), '{"ok":true,"price":2,"due":"2024-01-31"}', " \t", '{"ok":"true"}', '{"price":', "{}")
     extracts = {"src_format": "json_lines", "src_schema": "ok boolean, price double, due date"}
@@ -87,7 +110,7 @@ def test_later_items_are_held_to_the_fields_of_the_first(site):
     site.land_text(day(3), '{"id":5,"to":{"kg":1,"route":"r"}}')
     with pytest.raises(ColumnAddedError, match=day(3)):
         run_feed(site.spark, config)
-    assert site.table().read().dtypes[3:] == [("id", "bigint"), ("tags", "array<string>"), ("to", "struct<kg:double>")]
+    assert site.read().dtypes[3:] == [("id", "bigint"), ("tags", "array<string>"), ("to", "struct<kg:double>")]
     assert site.rows("id", "to.kg") == [(1, 1.0), (2, 0.5), (3, None), (4, 2.0)]
     assert site.rows("raw_line", "reasons", table="quarantine") == [('{"id":"x"}', ["type"])]
 

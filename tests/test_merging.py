@@ -7,11 +7,12 @@ import random
 import pyarrow as pa
 import pytest
 
-from landfall import load_rows, read_target, run_feed
-from landfall.errors import TableLayoutError
+from landfall import compact_target, load_rows, read_target, run_feed, tuning
+from landfall.errors import CountMismatchError, TableLayoutError
+from landfall.sinks.table import Table
 from landfall.sources.tables import local_table
 from tests.comparison import assert_same_rows
-from tests.site import day
+from tests.site import Stopped, day, session_settings, stop
 
 MERGE = {"key": ["id"], "order_by": ["at"], "delete_when": "op IN ('D', 'd')", "buckets": 4}
 
@@ -21,7 +22,8 @@ def land_changes(site, item: str, changes: list[tuple]) -> None:
     site.land(item, id=pa.array(ids, pa.int64()), at=pa.array(times, pa.int64()), op=site.texts(ops))
 
 
-def test_merging_in_batches_equals_one_pass_over_all_changes(site, both_plans):
+@pytest.mark.parametrize("folding", [{}, {tuning.FOLD_BYTES.key: 0}, {tuning.FOLD_FILES.key: 2}])
+def test_merging_in_batches_equals_one_pass_over_all_changes(site, both_plans, folding):
     chance, everything = random.Random(3), []
     config = site.config(loads={"merge": MERGE})
     for number in (1, 2, 3):
@@ -30,7 +32,8 @@ def test_merging_in_batches_equals_one_pass_over_all_changes(site, both_plans):
             for _ in range(40)
         ]
         land_changes(site, day(number), changes)
-        run_feed(site.spark, config)
+        with session_settings(site.spark, folding):
+            run_feed(site.spark, config)
         everything += [(day(number), *change) for change in changes]
 
     ranked = sorted(everything, key=lambda row: (row[2] or 0, row[0], row[3] or ""))
@@ -39,13 +42,13 @@ def test_merging_in_batches_equals_one_pass_over_all_changes(site, both_plans):
     assert_same_rows(site.rows(table="orders_quarantine"), [(*r, ["no_key"]) for r in everything if r[1] is None])
 
 
-def test_a_merge_rewrites_only_the_buckets_of_its_keys(site):
+def test_a_merge_adds_only_its_changes_and_leaves_all_files_untouched(site):
     config = site.config(loads={"merge": {**MERGE, "buckets": 64, "key_span": 100}})
     load_rows(config, local_table(site.spark, [(key, 1, "N") for key in range(300)], "id bigint, at bigint, op string"))
     before = site.files()
     land_changes(site, day(1), [(200, 2, "D"), (250, 0, "D"), (299, 2, "U")])
     run_feed(site.spark, config)
-    assert len(before) == 3 and len(before & site.files()) == 2
+    assert len(before) == 3 and before < site.files() and site.table().read().count() == 303
     current = read_target(site.spark, config).where("id IN (0, 200, 250, 299)").select("id", "op", "item_name")
     assert sorted(current.collect()) == [(0, "N", None), (250, "N", None), (299, "U", day(1))]
 
@@ -54,6 +57,32 @@ def test_a_merge_rewrites_only_the_buckets_of_its_keys(site):
         run_feed(site.spark, site.config(loads={"merge": MERGE}))
 
 
+def test_a_merge_that_loses_rows_fails_before_it_is_logged(site, monkeypatch):
+    config, append = site.config(loads={"merge": MERGE}), Table.append
+    land_changes(site, day(1), [(key, 1, "N") for key in range(100)])
+    monkeypatch.setattr(Table, "append", lambda table, rows: append(table, rows.where("id < 50")))
+    with pytest.raises(CountMismatchError):
+        run_feed(site.spark, config)
+    assert site.logged() == []
+
+
+@pytest.mark.parametrize("failure", ["stop", "loss"])
+def test_a_fold_that_breaks_off_changes_no_current_row_and_can_be_repeated(site, monkeypatch, failure):
+    config, append = site.config(loads={"merge": MERGE}), Table.append
+    for number in (1, 2):
+        land_changes(site, day(number), [(key, number, "D" if key == 4 else "U") for key in range(0, 20, number)])
+        run_feed(site.spark, config)
+    expected = read_target(site.spark, config).collect()
+    with monkeypatch.context() as patch, pytest.raises((Stopped, CountMismatchError)):
+        patch.setattr(Table, "drop_partitions", stop)
+        patch.setattr(Table, "append", lambda table, rows: append(table, rows.where(f"id < 9 OR '{failure}' = 'stop'")))
+        compact_target(site.spark, config)
+    assert_same_rows(read_target(site.spark, config).collect(), expected)
+    compact_target(site.spark, config)
+    assert_same_rows(read_target(site.spark, config).collect(), expected)
+    assert site.rows("id") == list(range(20))
+
+
 def test_ties_are_broken_even_by_columns_that_have_no_order(site):
     config = site.config(loads={"merge": MERGE})
     for tags in ("map('a', 2)", "map('a', 1)"):
@@ -69,6 +98,8 @@ def test_only_unseen_rows_are_appended(site, both_plans):
     site.land(day(3), a=[None, "y"], b=["x", None])
     site.land(day(4), a=["y", None], b=[None, "y"])
     run_feed(site.spark, config)
-    assert site.rows()[3:] == [(day(2), None, "x"), (day(2), "X", ""), (day(3), "y", None)]
+    assert site.rows("item_name", "a", "b")[3:] == [(day(2), None, "x"), (day(2), "X", ""), (day(3), "y", None)]
     counts = site.logged("rows_loaded", "rows_skipped")
     assert counts == [(day(1), 3, 0), (day(2), 2, 2), (day(3), 1, 1), (day(4), 0, 2)]
+    site.land(day(5), a=["y", "z"], b=site.texts([None, None]))
+    assert run_feed(site.spark, config).rows_loaded == 1

@@ -4,17 +4,17 @@ from datetime import datetime, timezone
 
 import pytest
 
-from landfall import backfill_late_items, repair_items, restart_feed, roll_back, run_feed
+from landfall import backfill_late_items, release_quarantined, repair_items, restart_feed, roll_back, run_feed
 from landfall.errors import ConfigError, TableLayoutError
 from landfall.sinks.load_log import LoadLog
 from landfall.sinks.table import Table
 from tests.site import Stopped, day, stop
 
 
-@pytest.fixture(params=["unpartitioned", "by item", "by region", "external by item"])
+@pytest.fixture(params=["unpartitioned", "default", "by region", "default external"])
 def config(request, site) -> dict:
     """The same feed with each layout of target, since each has its own way of removing rows."""
-    partition_by = {"unpartitioned": [], "by region": ["region"]}.get(request.param, ["item_name"])
+    partition_by = {"unpartitioned": [], "by region": ["region"]}.get(request.param)
     external = {"tgt_table_type": "external", "tgt_location": str(site.root / "table")}
     return site.config(partition_by=partition_by, loads=external if "external" in request.param else {})
 
@@ -72,7 +72,7 @@ def test_a_restart_replaces_quarantined_rows_too(site, monkeypatch):
 
 
 def test_a_backfill_loads_overtaken_items_only(site):
-    config = site.config(partition_by="item_name")
+    config = site.config()
     assert backfill_late_items(site.spark, config).items == []
     land(site, day(3), 3)
     run_feed(site.spark, config)
@@ -118,8 +118,27 @@ def test_a_repair_with_a_corrected_config_releases_quarantined_rows(site):
     assert site.rows("due", table="orders_quarantine") == ["n/a"]
 
 
+@pytest.mark.parametrize("stopped_at", [None, "remove_where", "append_and_count", "drop"])
+def test_a_release_moves_each_row_once_wherever_it_stops(site, monkeypatch, stopped_at):
+    dates = {"standardize_date": {"Column_List": ["due"], "params": {"dt_src_format": "dd/MM/yyyy"}}}
+    rules = {"quarantine": {"key": "id", "bad_dates": True}}
+    site.land(day(1), id=[1, 2, 2, None, 4], due=["02/01/2024", " 03/01/2024", " 03/01/2024", " 04/01/2024", "n/a"])
+    run_feed(site.spark, site.config(transforms=dates, loads=rules))
+    site.land_unreadable(day(1))
+    corrected = site.config(transforms={"remove_spaces": {"Column_List": ["due"]}, **dates}, loads=rules)
+    if stopped_at:
+        step = getattr(Table, stopped_at)
+        with monkeypatch.context() as patch, pytest.raises(Stopped):
+            patch.setattr(Table, stopped_at, lambda *arguments: stop(stopped_at != "drop" and step(*arguments)))
+            release_quarantined(site.spark, corrected)
+    assert [release_quarantined(site.spark, corrected).rows_loaded for _ in range(2)] == [2, 0]
+    assert site.rows("id", "due") == [(1, "2024-01-02"), (2, "2024-01-03"), (2, "2024-01-03")]
+    assert site.rows("due", "reasons", table="orders_quarantine") == [(" 04/01/2024", ["no_key"]), ("n/a", ["bad_due"])]
+    assert site.logged() == [day(1)]
+
+
 def test_an_unpartitioned_external_table_is_not_moved(site):
-    config = site.config(loads={"tgt_table_type": "external", "tgt_location": str(site.root / "table")})
+    config = site.config(loads={"tgt_table_type": "external", "tgt_location": str(site.root / "table")}, partition_by=[])
     land(site, day(1), 0)
     run_feed(site.spark, config)
     land(site, day(2), 3)

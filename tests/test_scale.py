@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from pathlib import Path
 
 import pytest
@@ -9,13 +10,15 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landfall import run_feed, stream_feed, tuning
-from landfall.operators.changes import latest_per_key
+from landfall import repair_items, restart_feed, run_feed, stream_feed, tuning
+from landfall.operators import joins
+from landfall.operators.changes import latest_per_key, unseen_rows, with_content_digest
 from landfall.reports import postings
 from landfall.reports.index import FLEET_REPORTS
 from landfall.scratch import Scratch
+from landfall.sinks.load_log import LoadLog
 from landfall.sinks.table import Table
-from tests.site import day, session_settings
+from tests.site import Stopped, day, session_settings, stop
 
 NO_BROADCASTS = {
     "spark.sql.autoBroadcastJoinThreshold": -1,
@@ -72,8 +75,49 @@ def test_audits_leave_wide_columns_unread(spark, odd_tables, plan_of, report):
     assert "memo" not in plan_of(report(spark, odd_tables))
 
 
+def test_only_digests_of_stored_rows_are_shuffled(spark, plan_of, tmp_path):
+    rows = with_content_digest(spark.range(9).selectExpr("'a' AS item", "string(id) AS memo"), ["item"], "digest")
+    rows.write.parquet(str(tmp_path / "stored"))
+    stored = spark.read.parquet(str(tmp_path / "stored"))
+    with session_settings(spark, NO_BROADCASTS):
+        plan = plan_of(unseen_rows(rows, stored, ["item"], "digest", 9))
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan)
+    assert len(shuffled) == 2 and sum("memo" in columns for columns in shuffled) == 1
+
+
+def test_long_lists_of_items_are_joined_and_not_written_into_plans(site, monkeypatch):
+    lengths, is_among = [], joins.is_among
+    monkeypatch.setattr(joins, "is_among", lambda name, values: lengths.append(len(values)) or is_among(name, values))
+    config = site.config(extracts={"src_schema": "id bigint"})
+    for number in (1, 2, 3):
+        site.land(day(number), id=[number])
+    with session_settings(site.spark, {tuning.LITERAL_NAMES.key: 2}):
+        with monkeypatch.context() as patch, pytest.raises(Stopped):
+            patch.setattr(LoadLog, "record", stop)
+            run_feed(site.spark, config)
+        restart_feed(site.spark, config)
+        assert repair_items(site.spark, config).items == []
+        for number in (4, 5, 6):
+            site.land(day(number), id=[number])
+        stream_feed(site.spark, config, str(site.root / "progress"))
+    assert site.rows("id") == [1, 2, 3, 4, 5, 6] and max(lengths) <= 2
+
+
+@pytest.mark.parametrize("file_format", ["csv", "delimited"])
+def test_large_text_is_loaded_without_being_cached(site, monkeypatch, file_format):
+    cached, cache = [], Scratch.cache
+    monkeypatch.setattr(Scratch, "cache", lambda scratch, rows: cached.append(rows.count()) or cache(scratch, rows))
+    site.land_text(day(1), "n", "unfit", *map(str, range(300)))
+    options = {"header": True, "mode": "DROPMALFORMED"}
+    extracts = {"src_format": file_format, "src_schema": "n bigint", "read_options": options, "read_whole_path": True}
+    with session_settings(site.spark, {tuning.CACHED_BYTES.key: 100}):
+        run_feed(site.spark, site.config(extracts=extracts, loads={"quarantine": {"table": "quarantine"}}))
+    assert site.rows("n") == list(range(300)) and max(cached, default=0) <= 1
+
+
+@pytest.mark.parametrize("cached_bytes", [0, 10_000])
 @pytest.mark.parametrize("streaming", [False, True])
-def test_line_numbers_survive_lost_caches_and_a_changed_cluster(site, monkeypatch, streaming):
+def test_line_numbers_survive_lost_caches_and_a_changed_cluster(site, monkeypatch, streaming, cached_bytes):
     def lose_executors(*_) -> None:
         for cached in list(site.spark.sparkContext._jsc.getPersistentRDDs().values()):
             cached.unpersist(True)
@@ -83,7 +127,7 @@ def test_line_numbers_survive_lost_caches_and_a_changed_cluster(site, monkeypatc
     site.land_text(day(1), "n", *(f"{number}" if number % 50 else "unfit" for number in range(2, 400)))
     extracts = {"src_format": "delimited", "src_schema": "n bigint", "read_options": {"header": True}}
     config = site.config(extracts=extracts, loads={"quarantine": {"table": "quarantine"}})
-    with session_settings(site.spark, {"spark.sql.files.maxPartitionBytes": 200}):
+    with session_settings(site.spark, {"spark.sql.files.maxPartitionBytes": 200, tuning.CACHED_BYTES.key: cached_bytes}):
         if streaming:
             stream_feed(site.spark, config, str(site.root / "progress"))
         else:

@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+from datetime import date
+
 import pyarrow as pa
 import pytest
 from pyarrow import orc
@@ -85,15 +87,44 @@ def test_orc_footers_are_checked_too(site):
     assert site.rows("id", "name") == [(1, "a"), (1, "a")]
 
 
-def test_items_are_still_checked_where_arrow_cannot_reach_the_files(site, monkeypatch):
+@pytest.mark.parametrize("drift", ["added", "dropped", "swapped"])
+def test_each_file_is_still_checked_where_arrow_cannot_reach_it(site, monkeypatch, drift):
     monkeypatch.setattr(footers, "_ARROW_SCHEMES", {"file": "unreachable"})
     site.land(day(1), **USUAL)
     site.land(day(2), **USUAL)
-    site.land(day(2), "part-1.parquet", **USUAL, more=[0])
-    with pytest.raises(ColumnAddedError, match=day(2)):
+    site.land(day(2), "part-1.parquet", **DRIFTS[drift][0])
+    with pytest.raises(DRIFTS[drift][1], match=day(2)):
         run_feed(site.spark, site.config())
 
 
+@pytest.mark.parametrize("first", ["20240101", 20240101])
+@pytest.mark.parametrize("runs", [1, 2])
+def test_a_transform_does_not_hide_a_changed_type(site, first, runs):
+    dates = {"standardize_date": {"Column_List": ["due"], "params": {"dt_src_format": "yyyyMMdd"}}}
+    config = site.config("overwrite", transforms=dates)
+    for number in (1, 2):
+        site.land(day(number), due=[first])
+        if runs == 2:
+            run_feed(site.spark, config)
+    site.land(day(3), due=[date(2024, 1, 3)])
+    with pytest.raises(ColumnMismatchError, match=day(3)):
+        run_feed(site.spark, config)
+    assert (site.rows("due"), site.logged()) == (["2024-01-01"], [day(1), day(2)]) if runs == 2 else not site.logged()
+
+
+@pytest.mark.parametrize("schema", [None, "id bigint, name string"])
+def test_a_drifted_file_refuses_a_snapshot(site, schema):
+    config = site.config("overwrite", extracts={"read_whole_path": True, "src_schema": schema})
+    site.land("a", **USUAL)
+    run_feed(site.spark, config)
+    files = site.files() | site.files("load_log")
+    for columns, error, _, _ in DRIFTS.values():
+        site.land("b", **columns)
+        with pytest.raises(error):
+            run_feed(site.spark, config)
+    assert site.files() | site.files("load_log") == files
+
+
 def test_guard_and_reports_give_the_same_verdicts(spark):
     table = (("a", "int"), ("b", "string"))
     sources = [table, table[:1], (*table, ("c", "int")), table[::-1], (("A", "int"), table[1]), ()]

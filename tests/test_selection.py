@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import json
+
 import pytest
 
-from landfall import Outcome, catch_up_feed, item_status, run_feed
+from landfall import Outcome, catch_up_feed, item_status, run_feed, run_named_feed
 from landfall.errors import ConfigError, DatabaseNotFoundError, EmptySourceError
 from tests.site import day
 
@@ -69,6 +71,30 @@ def test_items_without_rows_are_logged_too(site):
     assert site.logged("rows_loaded") == [(day(1), 1), (day(2), 0), (day(3), 1)]
 
 
+@pytest.mark.parametrize("mode", ["append", "overwrite"])
+@pytest.mark.parametrize("content", ["_temporary/0/part-0.parquet", "_STARTED"])
+def test_an_item_that_is_still_being_sent_is_loaded_once_it_is_complete(site, mode, content):
+    site.land(day(2), id=[2])
+    site.land(day(3), content, id=[3])
+    assert run_feed(site.spark, site.config(mode)).items == [day(2)]
+    assert run_feed(site.spark, site.config("overwrite", extracts={"read_max": True})).items == [day(2)]
+    site.land(day(3), id=[3])
+    site.land_text(day(3), file="_SUCCESS")
+    assert run_feed(site.spark, site.config(mode)).items == [day(3)]
+    assert site.rows("id") == ([2, 3] if mode == "append" else [3])
+
+
+def test_a_running_write_holds_back_later_items_and_hidden_names_are_reported(site):
+    site.land(day(1), "_temporary/0/part-0.parquet", id=[1])
+    site.land(day(2), id=[2])
+    site.land("_resend", id=[3])
+    site.land_text("_SUCCESS", file=None)
+    result = run_feed(site.spark, site.config())
+    assert (result.outcome, result.hidden) == (Outcome.IDLE, ("_resend",))
+    outcomes = dict(item_status(site.spark, site.config()).select("item_name", "outcome").collect())
+    assert outcomes == {day(1): "unfinished", day(2): "blocked", "_resend": "hidden"}
+
+
 def test_a_batch_without_any_file_waits(site):
     (site.landing / day(1)).mkdir()
     assert run_feed(site.spark, site.config()).outcome is Outcome.IDLE
@@ -95,6 +121,46 @@ def test_a_snapshot_reads_the_whole_path_and_adds_no_lineage(site):
     assert site.logged("rows_loaded") == [(None, 2), (None, 2)]
 
 
+@pytest.mark.parametrize("schema", [None, "id bigint"])
+def test_a_snapshot_reads_files_at_any_depth(site, schema):
+    config = site.config("overwrite", extracts={"read_whole_path": True, "src_schema": schema})
+    site.land("one", id=[1])
+    site.land("two", "deep/er/part-0.parquet", id=[2])
+    assert run_feed(site.spark, config).rows_loaded == 2
+    site.land("loose.parquet", None, id=[3])
+    run_feed(site.spark, config)
+    assert site.rows("id") == [1, 2, 3]
+
+
+def test_a_snapshot_reads_loose_files_beside_folders_that_supply_a_column(site):
+    site.land("code=007", id=[1])
+    site.land("code=a%2Fb c+", id=[2])
+    site.land("code=__HIVE_DEFAULT_PARTITION__", id=[3])
+    site.land("loose.parquet", None, id=[4], code=["own"])
+    run_feed(site.spark, site.config("overwrite", extracts={"read_whole_path": True}))
+    assert site.rows() == [(1, "007"), (2, "a/b c+"), (3, None), (4, "own")]
+
+
+def test_a_snapshot_of_lines_overwrites_with_all_its_items(site):
+    for number in (1, 2):
+        site.land_text(day(number), f'{{"id": {number}}}')
+    extracts = {"read_whole_path": True, "src_format": "json_lines", "src_schema": "id bigint"}
+    run_feed(site.spark, site.config("overwrite", extracts=extracts))
+    assert site.rows("id") == [1, 2]
+
+
+def test_a_feed_is_run_by_its_name(site):
+    folder = site.root / "configs" / "shop" / "sales"
+    folder.mkdir(parents=True)
+    (folder / "orders.json").write_text(json.dumps(site.config(format="orc")))
+    site.land(day(1), id=[1])
+    root = (site.root / "configs").as_uri()
+    assert run_named_feed(site.spark, root, "shop", "sales", "orders").items == [day(1)]
+    assert all(file.endswith(".orc") for file in site.files())
+    with pytest.raises(ConfigError, match="sales/returns.json"):
+        run_named_feed(site.spark, root, "shop", "sales", "returns")
+
+
 def test_bounded_runs_work_off_a_backlog_in_order(site):
     for number, size in enumerate((30, 4, 4, 4), start=1):
         site.land_text(day(number), "x" * size)

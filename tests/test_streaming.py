@@ -1,5 +1,8 @@
 from __future__ import annotations
 
+import os
+from datetime import datetime, timedelta
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -32,8 +35,35 @@ def test_every_file_is_loaded_once_whatever_its_name_and_batch(site):
     assert site.logged("rows_loaded") == [("OLD 2020+1", 1), (day(2), 1), (day(2), 1), (day(2), 2)]
 
 
+@pytest.mark.parametrize("file_format", ["parquet", "json_lines", "deduplicated"])
+def test_a_file_that_arrives_a_month_old_is_loaded_once(site, file_format):
+    extracts = {"src_format": "json_lines"} if file_format == "json_lines" else {"drop_repeats": file_format != "parquet"}
+    config = site.config(extracts={**declared(), **extracts, "state_partitions": 1})
+    for number, age in ((1, timedelta(0)), (2, timedelta(days=30))):
+        if file_format == "json_lines":
+            site.land_text(day(number), f'{{"id": {number}}}', file=None)
+        else:
+            site.land(day(number), None, id=[number])
+        os.utime(site.landing / day(number), ((datetime.now() - age).timestamp(),) * 2)
+        catch_up(site, config)
+    assert catch_up(site, config) == [] and site.rows("id") == [1, 2]
+
+
+def test_partitions_grow_by_the_day_and_not_by_the_micro_batch(site):
+    for number in (1, 2, 3):
+        site.land(day(number), f"region={number}/part-0.parquet", id=[number])
+    catch_up(site, site.config(extracts=declared("id bigint, region string", **ONE_FILE_AT_A_TIME)))
+    assert site.rows("region") == ["1", "2", "3"] and len(set(site.rows("load_id"))) == 3
+    assert site.sql("SHOW PARTITIONS $.orders").count() == len(set(site.rows("load_day"))) < 3
+
+
+def test_a_hidden_item_is_reported(site):
+    site.land("_resend", id=[1])
+    assert [result.hidden for result in catch_up(site, site.config(extracts=declared()))] == [("_resend",)]
+
+
 @pytest.mark.parametrize("logged_before_stop", [False, True])
-@pytest.mark.parametrize("partition_by", [[], ["item_name"]])
+@pytest.mark.parametrize("partition_by", [None, ["item_name"]])
 def test_a_replayed_batch_doubles_nothing(site, monkeypatch, logged_before_stop, partition_by):
     config = site.config(extracts=declared(), loads={"quarantine": {"key": "id"}}, partition_by=partition_by)
     site.land(day(1), id=[1])
@@ -52,7 +82,7 @@ def test_a_stream_takes_over_from_scheduled_runs(site):
     config = site.config(extracts=declared())
     site.land(day(2), id=[2])
     run_feed(site.spark, config)
-    site.sql(f"INSERT INTO $.orders VALUES ('{day(3)}', 3), (NULL, 99)")
+    site.sql(f"INSERT INTO $.orders (item_name, id) VALUES ('{day(3)}', 3), (NULL, 99)")
     site.land_unreadable(day(2))
     site.land(day(1), id=[1])
     site.land(day(3), id=[3, 4])
@@ -88,7 +118,7 @@ def test_the_streams_state_drops_repeats_across_restarts_and_replays(site, monke
     catch_up(site, config)
     expected = [(day(1), "", "x"), (day(1), "X", None), (day(2), None, "x"), (day(2), "x", None)]
     assert site.rows("item_name", "a", "b") == expected
-    assert site.logged("rows_loaded") == [(day(1), 2), (day(2), 2)]
+    assert site.logged("rows_read", "rows_loaded", "rows_skipped") == [(day(1), 4, 2, 2), (day(2), 3, 2, 1), (day(3), 2, 0, 2)]
     assert len(list(site.root.glob("progress/state/0/[0-9]*"))) == 2
 
 
@@ -99,9 +129,9 @@ def test_a_replay_may_keep_another_of_two_equal_rows(site, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
         patch.setattr(LoadLog, "record", stop)
         catch_up(site, config)
-    ((kept, _, load_id),) = site.rows()
+    ((kept, _, load_id, load_day),) = site.rows()
     (other,) = {day(1), day(2)} - {kept}
-    site.sql(f"INSERT OVERWRITE $.orders VALUES ('{other}', 1, '{load_id}')")
+    site.sql(f"INSERT OVERWRITE $.orders VALUES ('{other}', 1, '{load_id}', DATE '{load_day}')")
     catch_up(site, config)
     assert site.rows("id") == [1]
 

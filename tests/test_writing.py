@@ -9,6 +9,7 @@ from pathlib import Path
 
 import pyarrow as pa
 import pytest
+from py4j.protocol import Py4JJavaError
 
 from landfall import ItemCounts, Outcome, run_feed, run_feeds
 from landfall.errors import (
@@ -66,6 +67,32 @@ def test_overwrite_keeps_the_last_item_and_logs_all(site, partition_by):
     assert site.logged("rows_read", "rows_loaded") == [(day(1), 1, 1), (day(2), 2, 0), (day(3), 1, 1)]
 
 
+@pytest.mark.parametrize("layout", ["managed", "external", "partitioned", "redefined", "redefined external"])
+def test_a_damaged_file_leaves_an_overwritten_table_as_it_was(site, layout):
+    external = {"tgt_table_type": "external", "tgt_location": str(site.root / "table")} if "external" in layout else {}
+    partition_by = ["item_name"] if layout == "partitioned" else []
+    config = site.config("overwrite", loads=external, partition_by=partition_by, overwriteSchema="redefined" in layout)
+    site.land(day(1), id=[1])
+    run_feed(site.spark, config)
+    site.land(day(2), id=[2, 3])
+    site.damage(day(2))
+    with session_settings(site.spark, {"spark.sql.files.ignoreCorruptFiles": True}), pytest.raises(Py4JJavaError):
+        run_feed(site.spark, config)
+    assert (site.rows("id"), site.logged()) == ([1], [day(1)])
+    site.land(day(2), id=[2, 3])
+    run_feed(site.spark, config)
+    assert site.rows("id") == [2, 3]
+    assert {row.tableName for row in site.sql("SHOW TABLES IN $").collect()} == {"orders", "load_log"}
+
+
+def test_an_overwritten_table_keeps_its_settings_and_leaves_no_folder_behind(site):
+    site.sql("CREATE TABLE $.orders (item_name string, id bigint) USING orc TBLPROPERTIES (team = 'finance')")
+    site.land(day(1), id=[1])
+    run_feed(site.spark, site.config("overwrite"))
+    assert (site.table().describe().provider, site.table().properties()) == ("orc", {"team": "finance"})
+    assert site.rows("id") == [1] and site.table().describe().location.endswith("/orders")
+
+
 def test_an_atomic_overwrite_that_fails_leaves_the_old_rows(site, monkeypatch):
     config, rewrite = site.config("overwrite", atomic_overwrite=True), Table.rewrite
     site.land(day(1), id=[1])
@@ -73,7 +100,7 @@ def test_an_atomic_overwrite_that_fails_leaves_the_old_rows(site, monkeypatch):
     site.land(day(2), id=[2])
     site.land(day(3), id=[3, 4])
     with monkeypatch.context() as patch, pytest.raises(CountMismatchError):
-        patch.setattr(Table, "rewrite", lambda table, rows, count: rewrite(table, rows.where("id != 3"), count))
+        patch.setattr(Table, "rewrite", lambda table, rows, verify: rewrite(table, rows.where("id != 3"), verify))
         run_feed(site.spark, config)
     assert site.rows("id") == [1]
     run_feed(site.spark, config)
@@ -99,7 +126,7 @@ def test_a_table_from_before_lineage_gains_the_column(site):
     site.sql("CREATE TABLE $.orders USING parquet AS SELECT 0L AS id")
     site.land(day(1), id=[1])
     run_feed(site.spark, site.config())
-    assert site.rows() == [(0, None), (1, day(1))]
+    assert site.rows() == [(None, 0), (day(1), 1)]
 
 
 def test_a_source_may_have_columns_named_like_the_lineage(site):
@@ -118,7 +145,7 @@ def test_an_external_table_lives_at_its_location(site):
         run_feed(site.spark, config)
     assert site.table().describe().external
     site.sql("DROP TABLE $.orders")
-    assert sorted(site.spark.read.parquet(str(location)).collect()) == [(day(1), 1), (day(2), 2)]
+    assert sorted(site.spark.read.parquet(str(location)).collect()) == [(1, day(1)), (2, day(2))]
 
 
 @pytest.mark.parametrize("location", ["{landing}", "file://{landing}//", "{landing}/table", "{landing}/.."])
@@ -162,14 +189,21 @@ def test_lost_rows_fail_the_run_before_it_is_logged(site, monkeypatch):
     assert (raised.value.item, raised.value.difference, site.logged()) == (day(2), 2, [])
 
 
-def test_counting_an_append_does_not_open_old_files(site):
+@pytest.mark.parametrize("partition_by", [[], ["item_name"]])
+def test_counting_an_append_opens_no_old_file_and_trusts_no_clock(site, monkeypatch, partition_by):
+    def append_with_a_late_clock(table: Table, rows, append=Table.append) -> None:
+        append(table, rows)
+        for file in table.read().inputFiles():
+            os.utime(file.removeprefix("file://"), (0, 0))
+        table.refresh()
+
     site.land(day(1), id=[1])
-    run_feed(site.spark, site.config())
+    run_feed(site.spark, site.config(partition_by=partition_by))
     (old_file,) = (Path(file.removeprefix("file://")) for file in site.files())
     old_file.write_text("made-up damage, which fails any job that opens this file")
-    os.utime(old_file, (0, 0))
+    monkeypatch.setattr(Table, "append", append_with_a_late_clock)
     site.land(day(2), id=[2, 2])
-    assert run_feed(site.spark, site.config()).rows_loaded == 2
+    assert run_feed(site.spark, site.config(partition_by=partition_by)).rows_loaded == 2
 
 
 def test_a_log_entry_that_another_application_discards_is_written_again(site, monkeypatch):
