@@ -179,7 +179,8 @@ class Feed:
         if self.target.partition_by is not None:
             return self.target.partition_by
         has_items = self.source.selection in (Selection.INCREMENTAL, Selection.NEWEST)
-        return (self.source.lineage.item,) if has_items and self.target.mode in (Mode.APPEND, Mode.APPEND_UNSEEN) else ()
+        appends = self.target.mode in (Mode.APPEND, Mode.APPEND_UNSEEN)
+        return (self.source.lineage.item,) if has_items and appends else ()
 
 
 FeedLike = Feed | Mapping[str, Any]
@@ -220,7 +221,9 @@ def read_feed(path: str | Path, spark: SparkSession | None = None) -> Feed:
     return parse_feed(read_config(path, spark))
 
 
-def find_feed(config_root: str | Path, system: str, database: str, table: str, spark: SparkSession | None = None) -> Feed:
+def find_feed(
+    config_root: str | Path, system: str, database: str, table: str, spark: SparkSession | None = None
+) -> Feed:
     """Read a feed from a tree of configs laid out as ``<system>/<database>/<table>.json``."""
     return read_feed(f"{config_root}/{system}/{database}/{table}.json", spark)
 

@@ -33,7 +33,8 @@ def with_digest(rows: DataFrame, names: Sequence[str]) -> DataFrame:
 
 def content_sha256(names: Sequence[str]) -> Column:
     """A digest of the named columns that is fit to be stored: it depends on neither their order nor the session."""
-    as_json = F.to_json(F.struct(*map(column, sorted(names))), {**_EXACT_JSON, "timeZone": "UTC", "ignoreNullFields": "true"})
+    options = {**_EXACT_JSON, "timeZone": "UTC", "ignoreNullFields": "true"}
+    as_json = F.to_json(F.struct(*map(column, sorted(names))), options)
     return F.unhex(F.sha2(as_json, 256))
 
 

@@ -40,7 +40,7 @@ def infer_schema(item_fields: DataFrame) -> T.StructType:
     try:
         return root.members()
     except RecursionError:
-        raise ConfigError("These JSON lines nest deeper than a column's type can; declare extracts.src_schema") from None
+        raise ConfigError("These JSON lines nest deeper than a column can; declare extracts.src_schema") from None
 
 
 def is_field_of(schema: T.StructType) -> Column:

@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.config import Feed, FeedLike, parse_feed
-from landfall.errors import ConfigError
 from landfall.functions.sql_text import column
 from landfall.plans.loader import Loader
 from landfall.results import LoadResult

@@ -45,7 +45,8 @@ class Scratch(ExitStack):
 def pinned(rows: DataFrame) -> DataFrame:
     """Rows whose physical plan is fixed, so that every pass cuts and parses their files alike. Nothing is stored."""
     spark, plan = rows.sparkSession, rows._jdf
-    return DataFrame(spark._jsparkSession.internalCreateDataFrame(plan.queryExecution().toRdd(), plan.schema(), False), spark)
+    fixed = spark._jsparkSession.internalCreateDataFrame(plan.queryExecution().toRdd(), plan.schema(), False)
+    return DataFrame(fixed, spark)
 
 
 def scanned_bytes(scan: DataFrame) -> int:

@@ -119,7 +119,8 @@ class Table:
 
     def sibling(self, suffix: str) -> Table:
         """A managed, unpartitioned table beside this one, for a job's own use."""
-        return replace(self, name=self.name._replace(table=f"{self.name.table}_{suffix}"), location=None, partition_by=())
+        name = self.name._replace(table=f"{self.name.table}_{suffix}")
+        return replace(self, name=name, location=None, partition_by=())
 
     def drop(self) -> None:
         self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")

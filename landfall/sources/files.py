@@ -119,12 +119,15 @@ class _FileGroups:
             content = F.col("item_name") if self._declared is None and not whole else F.lit("")
         files = paths.withColumns(item_and_file(F.col(PATH)))
         self._files = files.withColumns({"content": content, "folders": self._folders.names})
-        firsts = self._files.groupBy("content", "folders").agg(F.min(F.struct("item_name", "file_name", PATH)).alias("at"))
+        first = F.min(F.struct("item_name", "file_name", PATH))
+        firsts = self._files.groupBy("content", "folders").agg(first.alias("at"))
         self._groups = sorted(firsts.select("at.*", "content", "folders").collect())
 
         names = sorted({name for group in self._groups for name in group.folders})
         declared = {field.name: field.dataType for field in self._declared or ()}
-        self.folder_types = self._folders.types(paths, names, declared or reader.settled_types(self._lineage)) if names else {}
+        self.folder_types = {}
+        if names:
+            self.folder_types = self._folders.types(paths, names, declared or reader.settled_types(self._lineage))
         with ThreadPoolExecutor(INFERENCE_THREADS) as pool:
             self._own = list(pool.map(self._own_columns, self._groups))
         self._schemas = list(map(self._all_columns, self._own, self._groups))
@@ -153,7 +156,8 @@ class _FileGroups:
     def _file_layouts(self) -> DataFrame:
         groups = zip(self._groups, self._schemas)
         columns = [(group.content, group.folders, Layout.of(schema).columns) for group, schema in groups]
-        known = local_table(self._reader.spark, columns, f"content string, folders array<string>, columns {COLUMN_LIST}")
+        schema = f"content string, folders array<string>, columns {COLUMN_LIST}"
+        known = local_table(self._reader.spark, columns, schema)
         return self._files.join(known, ["content", "folders"]).select("item_name", "file_name", "columns")
 
     def _own_columns(self, group: Row) -> StructType:

@@ -35,7 +35,7 @@ class FolderColumns:
         self.names, self._values = parts(1), parts(2)
 
     def types(self, files: DataFrame, names: Sequence[str], settled: Mapping[str, T.DataType]) -> dict[str, T.DataType]:
-        """Each column's settled type if all its values fit that, and otherwise the first type that keeps them exactly."""
+        """Each column's settled type if all its values fit that, or else the first type that keeps them exactly."""
         choices = []
         for name in names:
             value = self._value(name)

@@ -16,7 +16,8 @@ from landfall.sources.footers import ArrowFiles
 ship_with_tasks(__name__)
 
 # The endings of compressed files that Spark reads. Those without a codec have a framing that Arrow does not know.
-_CODECS = {"gz": "gzip", "gzip": "gzip", "bz2": "bz2", "zst": "zstd", "zstd": "zstd", "deflate": "", "lz4": "", "snappy": ""}
+_CODECS = {"gz": "gzip", "gzip": "gzip", "bz2": "bz2", "zst": "zstd", "zstd": "zstd"}
+_CODECS |= dict.fromkeys(("deflate", "lz4", "snappy"), "")
 _FIRST_READ_BYTES = 1 << 14
 
 

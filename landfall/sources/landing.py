@@ -53,7 +53,8 @@ class LandingFolder:
     def hidden_names(self) -> list[str]:
         """What Spark will not read for its first character, other than known markers."""
         names = set(storage.child_names(self.spark, self.path)) - {self.ready_marker}
-        return sorted(name for name in names if name.startswith(_HIDDEN_PREFIXES) and not _KNOWN_MARKERS.fullmatch(name))
+        hidden = (name for name in names if name.startswith(_HIDDEN_PREFIXES))
+        return sorted(name for name in hidden if not _KNOWN_MARKERS.fullmatch(name))
 
     def items_after(self, checkpoint: str) -> list[str]:
         return [name for name in self.items() if name > checkpoint]

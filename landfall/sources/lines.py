@@ -116,7 +116,8 @@ class LineReader(Reader):
         parsed = F.struct(*named_values, PROBLEM, raw_line.alias(RAW_LINE))
 
         def to_rows(wanted: DataFrame) -> DataFrame:
-            body = text.numbered(wanted.withColumn(PROBLEM, problem), parsed).where(F.col("line_no") > self._header_lines)
+            numbered = text.numbered(wanted.withColumn(PROBLEM, problem), parsed)
+            body = numbered.where(F.col("line_no") > self._header_lines)
             rows = body.select("item_name", "file_name", "line_no", "parsed.*")
             return rows.toDF(*lineage, *layout.names, PROBLEM, RAW_LINE)
 

@@ -105,7 +105,7 @@ class _MicroBatchSink:
         stamp = F.coalesce(column(self.feed.source.lineage.load), F.lit(""))
         with Scratch() as scratch:
             batch, logged = self._read(loader, scanned, stream_id, scratch)
-            # Besides this micro-batch's earlier attempt, a stopped run may have left rows of an item that is not logged.
+            # Besides this micro-batch's earlier attempt, a stopped run may have left rows of an unlogged item.
             is_logged = is_one_of(loader.spark, quote_name(self.feed.source.lineage.item), logged)
             leftovers = (stamp == load_id) | ~(stamp.startswith(stream_id) | is_logged)
             if may_be_replay:

@@ -29,13 +29,15 @@ def run(site, capsys):
 
 
 def test_a_feed_from_first_run_to_rollback(site, run):
-    site.land(day(2), id=[1, 2])
+    site.land(day(2), id=[1])
+    site.land(day(2), "part-1.parquet", id=[2])
     (result,) = run("run", site.config())
     assert (result["outcome"], result["items"][0]["rows_loaded"]) == ("written", 2)
     site.land(day(1), id=[3])
     assert [item["item"] for item in run("backfill", site.config())[0]["items"]] == [day(1)]
     assert run("compact", site.config())[0]["files_rewritten"] == 2
     assert run("compact-log", site.config())[0]["files_rewritten"] == 2
+    assert [folder.rpartition("/")[2] for folder in run("superseded", site.config())] == ["load_log"]
     assert run("catch-up", site.config()) == []
     assert sorted(row["rows_removed"] for row in run("rollback", site.config(), "2024-01-01")) == [1, 2]
 

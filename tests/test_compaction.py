@@ -30,7 +30,8 @@ def test_an_unpartitioned_table_becomes_one_file_and_goes_on_loading(site):
     site.land(day(4), id=[4], region=["south"])
     run_feed(site.spark, config)
     assert compact_target(site.spark, config).rows_rewritten == 10
-    assert len(superseded_folders(site.spark, config)) == 2 and result.superseded_folder in superseded_folders(site.spark, config)
+    left_behind = superseded_folders(site.spark, config)
+    assert len(left_behind) == 2 and result.superseded_folder in left_behind
     site.land(day(5), id=[5])
     with pytest.raises(TableLayoutError, match="superseded folder"):
         run_feed(site.spark, site.config("overwrite", overwriteSchema=True))
@@ -92,7 +93,7 @@ def test_a_log_whose_checkpoint_would_move_stays_in_place(site, monkeypatch):
     config, rewrite = site.config(), Table.rewrite
     fragment(site, config, ["north"] * 3)
     files = site.files("load_log")
-    monkeypatch.setattr(Table, "rewrite", lambda table, rows, verify, late: rewrite(table, rows.replace(day(3), "z"), verify))
+    monkeypatch.setattr(Table, "rewrite", lambda log, rows, check, late: rewrite(log, rows.replace(day(3), "z"), check))
     with pytest.raises(CountMismatchError):
         compact_log(site.spark, config)
     assert site.files("load_log") == files

@@ -70,9 +70,11 @@ def test_census_agrees_with_a_plain_walk(spark, data_root):
 
 
 def test_no_depth_or_length_makes_a_valid_line_malformed(spark):
-    extras = ['"x":' + "[" * 1100 + "1.5" + "]" * 1100, '"x":' + "9" * 1100, f'"{"k" * 60_000}":1', f'"x":"{"s" * 21_000_000}"']
+    deep, long_text = "[" * 1100 + "1.5" + "]" * 1100, "s" * 21_000_000
+    extras = [f'"x":{deep}', '"x":' + "9" * 1100, f'"{"k" * 60_000}":1', f'"x":"{long_text}"']
     valid = [f'{{{extra},"id":7}}' for extra in extras]
-    lines = local_table(spark, [(day(1), line) for line in (*valid, valid[0][:-9] + "}")], "item_name string, line_text string")
+    rows = [(day(1), line) for line in (*valid, valid[0][:-9] + "}")]
+    lines = local_table(spark, rows, "item_name string, line_text string")
     decoded = decode_json_objects(lines, F.col("line_text"), StructType.fromDDL(SCHEMA))
     assert decoded.select("record.id", "problem").collect() == [(7, None)] * 4 + [(None, "malformed")]
     fields = {(row.field_path, row.json_type): row.line_count for row in field_census(lines).collect()}

@@ -138,7 +138,8 @@ def test_a_release_moves_each_row_once_wherever_it_stops(site, monkeypatch, stop
 
 
 def test_an_unpartitioned_external_table_is_not_moved(site):
-    config = site.config(loads={"tgt_table_type": "external", "tgt_location": str(site.root / "table")}, partition_by=[])
+    external = {"tgt_table_type": "external", "tgt_location": str(site.root / "table")}
+    config = site.config(loads=external, partition_by=[])
     land(site, day(1), 0)
     run_feed(site.spark, config)
     land(site, day(2), 3)

@@ -100,7 +100,7 @@ def test_long_lists_of_items_are_joined_and_not_written_into_plans(site, monkeyp
         for number in (4, 5, 6):
             site.land(day(number), id=[number])
         stream_feed(site.spark, config, str(site.root / "progress"))
-    assert site.rows("id") == [1, 2, 3, 4, 5, 6] and max(lengths) <= 2
+    assert site.rows("id") == [1, 2, 3, 4, 5, 6] and max(lengths, default=0) <= 2
 
 
 @pytest.mark.parametrize("file_format", ["csv", "delimited"])
@@ -127,7 +127,8 @@ def test_line_numbers_survive_lost_caches_and_a_changed_cluster(site, monkeypatc
     site.land_text(day(1), "n", *(f"{number}" if number % 50 else "unfit" for number in range(2, 400)))
     extracts = {"src_format": "delimited", "src_schema": "n bigint", "read_options": {"header": True}}
     config = site.config(extracts=extracts, loads={"quarantine": {"table": "quarantine"}})
-    with session_settings(site.spark, {"spark.sql.files.maxPartitionBytes": 200, tuning.CACHED_BYTES.key: cached_bytes}):
+    settings = {"spark.sql.files.maxPartitionBytes": 200, tuning.CACHED_BYTES.key: cached_bytes}
+    with session_settings(site.spark, settings):
         if streaming:
             stream_feed(site.spark, config, str(site.root / "progress"))
         else:

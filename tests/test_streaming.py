@@ -37,7 +37,7 @@ def test_every_file_is_loaded_once_whatever_its_name_and_batch(site):
 
 @pytest.mark.parametrize("file_format", ["parquet", "json_lines", "deduplicated"])
 def test_a_file_that_arrives_a_month_old_is_loaded_once(site, file_format):
-    extracts = {"src_format": "json_lines"} if file_format == "json_lines" else {"drop_repeats": file_format != "parquet"}
+    extracts = {"json_lines": {"src_format": "json_lines"}, "deduplicated": {"drop_repeats": True}}.get(file_format, {})
     config = site.config(extracts={**declared(), **extracts, "state_partitions": 1})
     for number, age in ((1, timedelta(0)), (2, timedelta(days=30))):
         if file_format == "json_lines":
@@ -118,7 +118,8 @@ def test_the_streams_state_drops_repeats_across_restarts_and_replays(site, monke
     catch_up(site, config)
     expected = [(day(1), "", "x"), (day(1), "X", None), (day(2), None, "x"), (day(2), "x", None)]
     assert site.rows("item_name", "a", "b") == expected
-    assert site.logged("rows_read", "rows_loaded", "rows_skipped") == [(day(1), 4, 2, 2), (day(2), 3, 2, 1), (day(3), 2, 0, 2)]
+    counts = site.logged("rows_read", "rows_loaded", "rows_skipped")
+    assert counts == [(day(1), 4, 2, 2), (day(2), 3, 2, 1), (day(3), 2, 0, 2)]
     assert len(list(site.root.glob("progress/state/0/[0-9]*"))) == 2
 
 
