@@ -29,7 +29,7 @@ from landfall.sinks.keyed import KeyedTable
 from landfall.sinks.load_log import LoadLog
 from landfall.sinks.table import Table
 from landfall.sources.batch import BLANK, PROBLEM, RAW_LINE, Batch, Reader
-from landfall.sources.formats import open_reader
+from landfall.sources.formats import lineage_of, open_reader
 
 logger = logging.getLogger(__name__)
 
@@ -214,8 +214,8 @@ class Loader:
         if settings.mode is Mode.UPSERT:
             return KeyedTable(target, self.feed.merge).merge(rows, batch.item)
         if settings.mode is Mode.APPEND_UNSEEN:
-            own = batch.layout.names if batch.lineage else set(batch.layout.names) - set(self.feed.partition_by)
-            origin = [name for name in lineage if name in rows.columns and name not in own]
+            stamps = [name for name in (lineage.load, lineage.day) if name not in batch.layout.names]
+            origin = [name for name in (*lineage_of(self.feed.source), *stamps) if name in rows.columns]
             offered = with_content_digest(rows, origin, lineage.digest)
 
             def unseen(stored: DataFrame | None) -> DataFrame:

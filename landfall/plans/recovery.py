@@ -49,7 +49,8 @@ def backfill_late_items(spark: SparkSession, config: FeedLike) -> LoadResult:
     log, folder = loader.require_log(), loader.reader.folder
     checkpoint = log.checkpoint()
     passed = [item for item in folder.items_after(log.settings.floor) if item < checkpoint]
-    late = sorted(filter(folder.is_ready, set(passed) - set(log.logged_among(passed))))
+    unlogged = sorted(set(passed) - set(log.logged_among(passed)))
+    late = [item for item in unlogged if folder.is_ready(item) and folder.has_data(item)]
     return loader.finish(loader.load_items(late, replacing=F.lit(True)))
 
 

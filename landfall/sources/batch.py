@@ -128,7 +128,7 @@ class Reader(ABC):
         return self._with_path(self._stream_reader().load(format="binaryFile", schema=_BINARY_FILE)).select(PATH)
 
     def _listing(self, paths: Sequence[str]) -> DataFrame:
-        return self._with_path(self.folder.files(paths, self.source.option("pathGlobFilter"))).select(PATH)
+        return self._with_path(self.folder.files(paths)).select(PATH)
 
     def _with_path(self, scanned: DataFrame) -> DataFrame:
         return scanned.withColumn(PATH, self.folder.relative_path())

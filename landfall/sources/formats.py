@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-from landfall.config import Source
+from landfall.config import Selection, Source
 from landfall.sources.batch import Reader, SettledTypes
 from landfall.sources.delimited import DelimitedReader
 from landfall.sources.files import FileReader
@@ -15,6 +15,13 @@ from landfall.sources.landing import LandingFolder
 LINE_READERS = {"delimited": DelimitedReader, "json_lines": JsonLinesReader}
 
 
+def lineage_of(source: Source) -> tuple[str, ...]:
+    """The columns that the source's reader adds to its rows."""
+    if source.format in LINE_READERS:
+        return source.lineage.item, source.lineage.file, source.lineage.line
+    return () if source.selection is Selection.SNAPSHOT else (source.lineage.item,)
+
+
 def open_reader(spark: SparkSession, source: Source, settled_types: SettledTypes, may_reject_fit_rows: bool) -> Reader:
-    reader = LINE_READERS.get(source.format, FileReader)
-    return reader(source, LandingFolder(spark, source.path, source.ready_marker), settled_types, may_reject_fit_rows)
+    folder = LandingFolder(spark, source.path, source.ready_marker, source.option("pathGlobFilter"))
+    return LINE_READERS.get(source.format, FileReader)(source, folder, settled_types, may_reject_fit_rows)

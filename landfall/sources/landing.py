@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Sequence
+from functools import partial
 from itertools import dropwhile
 from urllib.parse import unquote
 
@@ -36,12 +37,13 @@ _SCAN_TASKS_PER_LISTING_TASK = 10
 class LandingFolder:
     """Items are chosen by name from one listing of the folder; Spark then lists and reads the files in them."""
 
-    def __init__(self, spark: SparkSession, path: str, ready_marker: str | None = None):
+    def __init__(self, spark: SparkSession, path: str, ready_marker: str | None = None, file_glob: str | None = None):
         if not storage.exists(spark, path):
             raise EmptySourceError(f"The source path {path} does not exist")
         self.spark = spark
         self.path = path
         self.ready_marker = ready_marker
+        self._file_filter = {"pathGlobFilter": file_glob} if file_glob else {}
         self.uri = storage.uri_of(spark, path)
         self._access_options = _SKIP_NOTHING | (_WITHOUT_CHECKSUMS if self.uri.startswith("file:") else {})
 
@@ -67,14 +69,11 @@ class LandingFolder:
 
     def is_ready(self, item: str) -> bool:
         """Whether an item's sender has finished it: it has its ready marker, or else no sign of a running write."""
-
-        def holds(name: str) -> bool:
-            return storage.exists(self.spark, f"{self.path}/{item}/{name}")
-
+        holds = partial(storage.holds, self.spark, f"{self.path}/{item}")
         return holds(self.ready_marker) if self.ready_marker else not holds(_UNCOMMITTED) or holds(_COMMITTED)
 
     def has_data(self, item: str) -> bool:
-        return scanned_bytes(self.reader().load(self.paths([item]), "binaryFile", recursiveFileLookup=True)) > 0
+        return scanned_bytes(self._list(self.paths([item]))) > 0
 
     def up_to_last_data(self, items: Sequence[str]) -> list[str]:
         """The items without those at the end that hold no data. Their senders may only just have begun."""
@@ -109,12 +108,14 @@ class LandingFolder:
         literal_path = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.path)
         return self.spark.readStream.options(**self._access_options, recursiveFileLookup=True, path=literal_path)
 
-    def files(self, paths: Sequence[str] | None = None, name_pattern: str | None = None) -> DataFrame:
+    def files(self, paths: Sequence[str] | None = None) -> DataFrame:
         """One row per file below the given paths, or in all. A file is opened only if its ``content`` is selected."""
-        options = {"pathGlobFilter": name_pattern} if name_pattern else {}
-        files = self.reader().load(list(paths or [self.path]), "binaryFile", recursiveFileLookup=True, **options)
+        files = self._list(paths or [self.path])
         return files.coalesce(files.rdd.getNumPartitions() // _SCAN_TASKS_PER_LISTING_TASK + 1)
 
     def relative_path(self) -> Column:
         """The path below this folder that a row was read from. A filter on it prunes files before they are opened."""
         return path_below(F.col("_metadata.file_path"), self.uri)
+
+    def _list(self, paths: Sequence[str]) -> DataFrame:
+        return self.reader().load(list(paths), "binaryFile", recursiveFileLookup=True, **self._file_filter)

@@ -33,6 +33,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(qualified)
 
 
+def holds(spark: SparkSession, path: str, name: str) -> bool:
+    """Whether a path is a folder with an entry of this name. Some file systems refuse to look below a file."""
+    file_system, qualified = locate(spark, path)
+    return file_system.isDirectory(qualified) and exists(spark, f"{path}/{name}")
+
+
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The names directly below a folder. Sub-folders are not entered."""
     file_system, qualified = locate(spark, folder)

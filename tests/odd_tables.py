@@ -47,6 +47,7 @@ def write_odd_tables(folder: Path, like: Path, seed: int) -> str:
         "feed_configs": _feeds(chance),
         "catalog_objects": _catalog(),
         "landed_shipment_lines": _shipment_lines(chance),
+        "landing_markers": _markers(chance, sorted({row[0] for row in landed})),
     }
     for name, rows in tables.items():
         schema = parquet.read_schema(like / f"{name}.parquet")
@@ -55,6 +56,14 @@ def write_odd_tables(folder: Path, like: Path, seed: int) -> str:
     return str(folder)
 
 
+def _markers(chance: random.Random, items: list[str]) -> list[tuple]:
+    """Each item but the third from last is finished, some exactly at midnight; all have markers that do not count."""
+    folder, unfinished = "/landing/erp/postings", items[-3]
+    markers = [(folder, item, "_SUCCESS") for item in [*items, "no such item"] if item != unfinished]
+    markers += [(path, item, name) for item in items for path, name in ((folder, "_success"), ("/other", "_SUCCESS"))]
+    return [("/".join(marker), *marker, datetime(2024, 1, chance.choice([2, 9, 15, 15, 17, 29]))) for marker in markers]
+
+
 def _posting_item(number: int) -> str:
     return f"postings_2024-01-{number:02}T020000.0000000Z"
 

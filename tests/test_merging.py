@@ -103,3 +103,12 @@ def test_only_unseen_rows_are_appended(site, both_plans):
     assert counts == [(day(1), 3, 0), (day(2), 2, 2), (day(3), 1, 1), (day(4), 0, 2)]
     site.land(day(5), a=["y", "z"], b=site.texts([None, None]))
     assert run_feed(site.spark, config).rows_loaded == 1
+
+
+@pytest.mark.parametrize("partition_by", [None, []])
+def test_rows_from_elsewhere_count_as_seen(site, partition_by):
+    config = site.config(skip_seen_rows=True, partition_by=partition_by)
+    load_rows(config, site.sql("SELECT 'migrated' AS item_name, 1L AS id"))
+    site.land(day(1), id=[1, 2])
+    run_feed(site.spark, config)
+    assert site.rows("id", "item_name") == [(1, "migrated"), (2, day(1))]

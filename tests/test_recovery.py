@@ -81,6 +81,7 @@ def test_a_backfill_loads_overtaken_items_only(site):
     insert(site, day(2), 99)
     site.land_unreadable("orders_2022-01-01T000000Z")
     site.land_unreadable(day(4))
+    site.land_text(day(1), file="_STARTED")
 
     assert backfill_late_items(site.spark, config).items == [day(2)]
     assert (site.rows("id"), site.logged()) == ([2, 2, 3], [day(2), day(3)])
