@@ -49,10 +49,15 @@ def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     return rows.join(broadcast_if_few(keys, count * len(KEY)), KEY, "left_anti").select("row.*")
 
 
-def bounded_sample(rows: DataFrame, size: int) -> DataFrame:
-    """The keyed rows with the smallest hashes, at most ``size`` of them. Reruns draw the same rows."""
-    chosen = rows.select(*KEY).distinct().orderBy(F.xxhash64(*KEY)).limit(size)
-    return rows.join(broadcast_if_few(chosen, size), KEY, "left_semi").dropDuplicates(KEY)
+def draw(values: DataFrame, size: int) -> DataFrame:
+    """At most ``size`` distinct rows, chosen by their hashes. Only a few times as many are ever shuffled."""
+    luck = F.pmod(F.xxhash64(*values.columns), F.lit(max(values.count(), 1)))
+    return values.where(luck < 2 * size).distinct().orderBy(luck, *values.columns).limit(size)
+
+
+def bounded_sample(docs: DataFrame, size: int) -> DataFrame:
+    """At most ``size`` keyed documents. Reruns draw the same ones."""
+    return docs.join(broadcast_if_few(draw(docs.select(*KEY), size), size), KEY, "left_semi").dropDuplicates(KEY)
 
 
 def map_texts(

@@ -24,6 +24,7 @@ from landfall.shipping import ship_with_tasks
 ship_with_tasks(__name__)
 
 ACCEPT_FROM = 0.7
+MAX_EXAMPLES = 20_000
 
 # The characters whose shares are measured: capitals, digits, sentence marks, other symbols, and line breaks.
 _CHARACTER_CLASSES = (string.ascii_uppercase, string.digits, ".,;:?'\"()-", "!#$%&*+/<=>@[\\]^_`{|}~", "\n")
@@ -81,7 +82,7 @@ class QualityModel:
 
     @classmethod
     def fit(
-        cls, trusted: DataFrame, unlabelled: DataFrame, prior: float | None = None, max_examples: int = 20_000
+        cls, trusted: DataFrame, unlabelled: DataFrame, prior: float | None = None, max_examples: int = MAX_EXAMPLES
     ) -> QualityModel:
         """Learn from at most ``max_examples`` documents of each table, drawn by hash and read whole.
 

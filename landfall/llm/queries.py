@@ -11,14 +11,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.llm.decontamination import find_contamination
+from landfall.llm.documents import draw, stage
 from landfall.llm.exact_dedup import find_exact_copies
 from landfall.llm.html_text import extract_main_text
 from landfall.llm.jaccard import Similarity, find_near_duplicates
 from landfall.llm.language_id import LanguageModel
 from landfall.llm.mixing import mix_sources
-from landfall.llm.quality import ACCEPT_FROM, QualityModel
+from landfall.llm.quality import ACCEPT_FROM, MAX_EXAMPLES, QualityModel
 from landfall.llm.substring_dedup import remove_repeated_windows
 from landfall.llm.suffix_dedup import remove_repeated_bytes
+from landfall.operators.joins import broadcast_if_few
 from landfall.sources.tables import read_table, read_tables
 
 # Runs of white space other than a single space.
@@ -89,10 +91,15 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return mix_sources(read_table(spark, data_dir, "documents"), tiered_weights, share=1.0, max_repeats=3).usage()
 
 
-def fit_quality_model(docs: DataFrame, labels: DataFrame) -> QualityModel:
-    """Trust the documents whose ``quality`` is labelled 1, and take all documents as unlabelled."""
-    good = labels.where(F.col("quality") == 1).select("doc_id")
-    return QualityModel.fit(docs.join(good, "doc_id", "left_semi"), docs)
+def fit_quality_model(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES) -> QualityModel:
+    """Trust the documents whose ``quality`` is labelled 1, and take all documents as unlabelled.
+
+    The trusted examples are drawn by id, so that no text has to be shuffled to meet its label.
+    """
+    good = labels.where(F.col("quality") == 1).select("doc_id").join(docs.select("doc_id"), "doc_id", "left_semi")
+    drawn = stage(draw(good, max_examples), "trusted")
+    trusted = docs.join(broadcast_if_few(drawn, max_examples), "doc_id", "left_semi")
+    return QualityModel.fit(trusted, docs, max_examples=max_examples)
 
 
 def tiered_weights(sources: list[str | None]) -> list[int]:
