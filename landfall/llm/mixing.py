@@ -23,6 +23,7 @@ from landfall.operators.joins import broadcast_if_few
 from landfall.operators.ordering import Ordering, preceding
 from landfall.shipping import ship_with_tasks
 from landfall.sources.tables import local_table
+from landfall.tuning import ROWS_PER_BLOCK
 
 ship_with_tasks(__name__)
 
@@ -30,6 +31,7 @@ ship_with_tasks(__name__)
 MAX_SOURCES = 1_000_000
 
 _SLOTS_PER_TASK = 1_000_000
+_LEAST_STRETCH_BITS = 8
 
 Weights = Mapping[str | None, float] | Callable[[list[str | None]], Sequence[float]]
 
@@ -105,15 +107,18 @@ def mix_sources(
     numbered = sized.join(broadcast_if_few(sources, len(names)), F.col("source").eqNullSafe(F.col("name"))).drop("name")
     placed = stage(_laid_end_to_end(numbered, seed), "placed")
     slots = _slots(spark, Schedule(sizes, targets.round().astype(np.int64), block_words, shard_blocks, seed))
-    spans = slots.join(_in_blocks(placed, block_words), ["source_no", "block"]).where(F.col("offset") < F.col("n_words"))
+    spans = slots.join(_in_blocks(placed, block_words), ["source_no", "block"]).where("offset < n_words")
     spans = spans.withColumn("n_words", F.least("length", F.col("n_words") - F.col("offset"))).drop("length")
     return Mixture(sources.select(F.col("name").alias("source"), "source_size", "target"), spans, placed, docs)
 
 
 def _laid_end_to_end(sized: DataFrame, seed: int) -> DataFrame:
-    """Each document's ``start`` among its source's words. The sum runs in blocks, so a large source is split."""
+    """Each document's ``start`` among its source's words. The sum runs in stretches, so every source is split."""
     rows = sized.withColumn("turn", F.xxhash64(F.lit(seed), *KEY))
-    rows = preceding(rows, ["source_no"], Ordering.of(rows, "turn", *KEY), start=(F.sum, F.col("size")))
+    count = rows.count()
+    bits = max((count // ROWS_PER_BLOCK.of(rows.sparkSession)).bit_length(), _LEAST_STRETCH_BITS)
+    ordering = Ordering(("turn", *KEY), count, block=F.shiftright("turn", 64 - bits))
+    rows = preceding(rows, ["source_no"], ordering, start=(F.sum, F.col("size")))
     return rows.withColumn("start", F.zeroifnull("start")).drop("turn")
 
 
@@ -141,7 +146,9 @@ def _slots(spark: SparkSession, schedule: Schedule) -> DataFrame:
             yield from (pa.record_batch(schedule.slots(shard)) for shard in batch["id"].to_pylist())
 
     shards = spark.range(0, schedule.shards, numPartitions=int(schedule.quotas.sum()) // _SLOTS_PER_TASK + 1)
-    return shards.mapInArrow(of_shards, "shard long, slot long, source_no long, block long, epoch long, n_words long")
+    slots = shards.mapInArrow(of_shards, "shard long, slot long, source_no long, block long, epoch long, n_words long")
+    # Written out, because Spark would judge their size by that of the few shard numbers, and broadcast them.
+    return stage(slots, "slots")
 
 
 def _pieces(batch: pa.RecordBatch) -> dict:
