@@ -11,7 +11,9 @@ import hashlib
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from functools import reduce
 from itertools import batched, groupby
+from operator import or_
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -69,10 +71,12 @@ class ChatTemplate:
         return [self.start, *(control for _, *pair in self.roles for control in pair), *self.named]
 
     def escape(self, text: Column) -> Column:
-        return F.regexp_replace(text, f"({self._first_characters()})", r"$1\\")
+        may_hold_one = reduce(or_, map(text.contains, sorted({control[0] for control in self.controls})))
+        return F.when(may_hold_one, F.regexp_replace(text, f"({self._first_characters()})", r"$1\\")).otherwise(text)
 
     def unescape(self, text: Column) -> Column:
-        return F.regexp_replace(text, rf"({self._first_characters()})\\", "$1")
+        restored = F.regexp_replace(text, rf"({self._first_characters()})\\", "$1")
+        return F.when(text.contains("\\"), restored).otherwise(text)
 
     def render(self, role: Column, text: Column) -> tuple[Column, Column, Column]:
         """A turn's opening, its escaped text and its closing."""
@@ -84,18 +88,23 @@ class ChatTemplate:
 
     def parse(self, formatted: Column) -> Column:
         """The ``role`` and ``text`` of each turn of a formatted text."""
-        closings = "|".join(map(re.escape, [*(closes for *_, closes in self.roles), self.named[2]]))
-        pieces = F.split(F.replace(formatted, F.lit(self.start)), closings)
+        body, end = F.replace(formatted, F.lit(self.start)), F.lit(self.named[2])
+        for *_, closes in self.roles:
+            body = F.replace(body, F.lit(closes), end)
 
-        def turn(piece: Column) -> Column:
-            named = F.split(F.substr(piece, F.lit(len(self.named[0]) + 1)), re.escape(self.named[1]))
-            role, text = self.unescape(F.get(named, 0)), F.get(named, 1)
+        def split(piece: Column) -> Column:
+            named, after_name = F.substr(piece, F.lit(len(self.named[0]) + 1)), F.lit(self.named[1])
+            turn = F.array(*(F.split_part(named, after_name, F.lit(part)) for part in (1, 2)))
             for name, opens, _ in self.roles:
-                role = F.when(piece.startswith(opens), name).otherwise(role)
-                text = F.when(piece.startswith(opens), F.substr(piece, F.lit(len(opens) + 1))).otherwise(text)
-            return F.struct(role.alias("role"), self.unescape(text).alias("text"))
+                known = F.array(self.escape(F.lit(name)), F.substr(piece, F.lit(len(opens) + 1)))
+                turn = F.when(piece.startswith(opens), known).otherwise(turn)
+            return turn
 
-        return F.transform(F.filter(pieces, lambda piece: piece != ""), turn)
+        def restore(turn: Column) -> Column:
+            return F.struct(self.unescape(turn[0]).alias("role"), self.unescape(turn[1]).alias("text"))
+
+        pieces = F.array_remove(F.split(body, re.escape(self.named[2])), "")
+        return F.transform(F.transform(pieces, split), restore)
 
     def _first_characters(self) -> str:
         """A pattern for the first character of a control string, however often it has been escaped."""
@@ -107,8 +116,8 @@ def expand_conversations(
 ) -> DataFrame:
     """One example per assistant turn of the rows ``conv_id``, ``turn``, ``role``, ``text``.
 
-    Returns ``conv_id``, the example's number of turns ``n_turns``, the ``part`` from 0 and its ``text``. In the last
-    part, the loss mask covers the code points from ``loss_start`` to before ``loss_end``; elsewhere both are null.
+    Returns ``conv_id``, the example's ``n_turns``, whether it ``is_whole`` and so holds all turns, the ``part`` from 0
+    and its ``text``. In the last part, the loss mask covers the code points from ``loss_start`` to before ``loss_end``.
     Turns after the last reply train nothing. With ``keep_unanswered`` they end a further example without a mask.
 
     A null text or role counts as empty. Null turns come last, and ties go by role and then by text. Repeated rows are
@@ -117,35 +126,37 @@ def expand_conversations(
     parts = stage(_parts(_in_order(turns), template, part_turns), "parts")
     # Only a full part can be followed by another.
     is_full = F.size("marks") == part_turns
-    followers = parts.where(F.col("part") > 0).select("conversation", (F.col("part") - 1).alias("part"))
-    last = parts.where(~is_full).unionByName(parts.where(is_full).join(followers, followers.columns, "left_anti"))
-
-    replies = F.filter("marks", lambda mark: mark["loss_start"].isNotNull())
-    ends = parts.select("conversation", "part", "text", F.inline(replies))
-    if keep_unanswered:
-        tails = last.select("conversation", "part", "text", F.inline(F.slice("marks", -1, 1)))
-        ends = ends.unionByName(tails.where(F.col("loss_start").isNull()))
+    followed = parts.where("part > 0").selectExpr("conversation", "part - 1 AS part", "true AS is_followed")
+    full = parts.where(is_full).join(followed, ["conversation", "part"], "left")
+    last_turn = F.when(F.isnull("is_followed"), F.element_at("marks", -1)["n_turns"])
+    ends = full.unionByName(parts.where(~is_full), allowMissingColumns=True)
+    ends = ends.select("conversation", "part", "text", last_turn.alias("last_turn"), F.inline("marks"))
+    ends = ends.withColumn("is_whole", F.col("n_turns").eqNullSafe(F.col("last_turn")))
+    ends = ends.where(F.isnotnull("loss_start") | (F.col("is_whole") & F.lit(keep_unanswered)))
+
     earlier = F.explode(F.sequence(F.lit(0), F.col("part") - 1)).alias("part")
-    needed = ends.where(F.col("part") > 0).select("conversation", "n_turns", earlier)
+    needed = ends.where("part > 0").select("conversation", "n_turns", "is_whole", earlier)
     contexts = needed.join(parts.where(is_full).drop("marks"), ["conversation", "part"])
     examples = ends.withColumn("text", F.left("text", "end")).unionByName(contexts, allowMissingColumns=True)
-    return examples.select("conversation.conv_id", "n_turns", "part", "text", "loss_start", "loss_end")
+    return examples.select("conversation.conv_id", "n_turns", "is_whole", "part", "text", "loss_start", "loss_end")
 
 
 def read_back(examples: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
     """Audit examples: what their text and masks alone say of each conversation.
 
-    ``n_turns`` and ``turns_sha256`` (of role, line break, text, line break per turn) describe the longest example.
+    ``n_turns`` and ``turns_sha256`` (of role, line break, text, line break per turn) describe the whole example.
     ``loss_chars`` and ``loss_sha256`` describe all unescaped text under the masks, in order. ``formatted_chars`` is
     the length of all ``n_examples``. A digest must see its input in order, so it is fed from a sorted stream of parts.
     """
-    examples = examples.withColumn("conversation", F.struct("conv_id"))
-    longest = stage(examples.groupBy("conversation").agg(F.max("n_turns").alias("longest")), "longest")
     masked = F.substr("text", F.col("loss_start") + 1, F.col("loss_end") - F.col("loss_start"))
-    losses = examples.select("conv_id", "n_turns", "part", template.unescape(masked).alias("loss"), F.length("text"))
-    whole = examples.join(longest.withColumnRenamed("longest", "n_turns"), ["conversation", "n_turns"], "left_semi")
-    whole = whole.select("conv_id", "n_turns", "part", template.parse(F.col("text")).alias("turns"))
-    pieces = losses.toDF(*losses.columns[:-1], "chars").unionByName(whole, allowMissingColumns=True)
+    pieces = examples.withColumn("masked", masked).select(
+        "conv_id",
+        "n_turns",
+        "part",
+        template.unescape(F.col("masked")).alias("loss"),
+        F.length("text").alias("chars"),
+        F.when(F.col("is_whole"), template.parse(F.col("text"))).alias("turns"),
+    )
     in_order = pieces.repartition("conv_id").sortWithinPartitions("conv_id", "n_turns", "part")
     return in_order.mapInArrow(_digests, from_arrow_schema(_DIGESTS))
 
@@ -186,7 +197,8 @@ def _parts(turns: DataFrame, template: ChatTemplate, part_turns: int) -> DataFra
 
     no_marks = F.array().cast("array<struct<n_turns: long, loss_start: long, loss_end: long, end: long>>")
     text = F.array_join(F.transform("turns", lambda turn: F.concat(turn["opening"], turn["body"], turn["closing"])), "")
-    return parts.select("conversation", "part", text.alias("text"), F.aggregate("turns", no_marks, with_mark).alias("marks"))
+    marks = F.aggregate("turns", no_marks, with_mark)
+    return parts.select("conversation", "part", text.alias("text"), marks.alias("marks"))
 
 
 def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -200,12 +212,11 @@ def _digest(conv_id: int | None, pieces: Iterator[dict]) -> tuple:
     turns, loss = hashlib.sha256(), hashlib.sha256()
     n_turns = loss_chars = formatted_chars = n_examples = 0
     for piece in pieces:
-        if piece["turns"] is None:
-            loss.update((piece["loss"] or "").encode())
-            loss_chars += len(piece["loss"] or "")
-            formatted_chars += piece["chars"]
-            n_examples += piece["part"] == 0
-        else:
-            turns.update("".join(f"{turn['role']}\n{turn['text']}\n" for turn in piece["turns"]).encode())
-            n_turns += len(piece["turns"])
+        masked, said = piece["loss"] or "", piece["turns"] or []
+        loss.update(masked.encode())
+        turns.update("".join(f"{turn['role']}\n{turn['text']}\n" for turn in said).encode())
+        n_turns += len(said)
+        loss_chars += len(masked)
+        formatted_chars += piece["chars"]
+        n_examples += piece["part"] == 0
     return conv_id, n_turns, turns.hexdigest(), loss_chars, loss.hexdigest(), formatted_chars, n_examples

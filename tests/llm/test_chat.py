@@ -46,7 +46,7 @@ def test_each_reply_is_an_example_with_all_before_it_as_context(spark):
     assert second.text == first.text + "[ROLE]tool[/ROLE]t[END][REPLY]a2</s>"
     assert [row.text[row.loss_start : row.loss_end] for row in (first, second)] == ["😀1", "a2"]
     last = expand_conversations(turns, keep_unanswered=True).orderBy("n_turns").collect()[-1]
-    assert last == (1, 6, 0, second.text + "[INST]bye[/INST]", None, None)
+    assert last == (1, 6, True, 0, second.text + "[INST]bye[/INST]", None, None)
 
 
 def test_escaping_hides_every_control_string_and_can_be_undone(spark):
@@ -62,8 +62,9 @@ def test_escaping_hides_every_control_string_and_can_be_undone(spark):
 def test_odd_conversations_are_read_back_exactly(spark, both_plans, part_turns):
     rng = random.Random(1)
     roles = ["user", "assistant", "assistant", "system", None, "", "[END]", "Assistant"]
+    turns = [None, *range(-2, 25)]
     rows = [
-        (rng.choice([None, 1, 1, 1, 2, rng.randint(3, 20)]), rng.choice([None, *range(-2, 25)]), rng.choice(roles), text)
+        (rng.choice([None, 1, 1, 1, 2, rng.randint(3, 20)]), rng.choice(turns), rng.choice(roles), text)
         for text in (None, None, *(hostile_text(rng) for _ in range(90)))
     ]
     rows += [*rows[:9], (30, 0, "user", "x" * 2_000_000), (30, 1, "assistant", "y</s>" * 100_000)]
