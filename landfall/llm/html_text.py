@@ -5,7 +5,7 @@ window of lines. Where that sum surges the main text has begun, and where it div
 built, so broken markup does no harm.
 
 Pages are often sent as one long line, so lines come from the markup rather than from line breaks: a paragraph ends a
-line, and a layout box adds an empty one. What the markup itself calls a menu, an advert or the like is stripped with it.
+line, and a layout box adds an empty one. What the markup itself calls a menu, an advert or the like goes with it.
 """
 
 from __future__ import annotations

@@ -79,7 +79,8 @@ def test_nulls_and_repeated_rows_on_both_sides(spark):
 
 def test_empty_tables(spark):
     assert find_contamination(documents(spark, []), benchmark(spark, [(1, "a " * 20)])).collect() == []
-    assert find_contamination(documents(spark, [(1, "a " * 20)]), benchmark(spark, [])).collect() == [(1, False, 0, 0, [])]
+    found = find_contamination(documents(spark, [(1, "a " * 20)]), benchmark(spark, []))
+    assert found.collect() == [(1, False, 0, 0, [])]
 
 
 def test_the_job_finds_every_item_that_is_quoted_whole(spark, data_root):

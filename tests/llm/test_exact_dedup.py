@@ -32,7 +32,8 @@ def test_the_index_outlives_its_catalog_entry_and_a_repeated_batch_changes_nothi
     find_exact_copies(documents(site.spark, [(1, "old"), (2, "old")]), open_index(site))
     later, reopened = documents(site.spark, [(7, "old"), (8, "new")]), open_index(site, "reopened")
     for _ in range(2):
-        assert_same_rows(find_exact_copies(later, reopened).select(VERDICT).collect(), [(7, 2, 1, False), (8, 8, 1, True)])
+        found = find_exact_copies(later, reopened).select(VERDICT).collect()
+        assert_same_rows(found, [(7, 2, 1, False), (8, 8, 1, True)])
         assert site.rows("keep_id", table="reopened") == [2, 8]
 
 

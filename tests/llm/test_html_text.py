@@ -71,7 +71,8 @@ def test_odd_rows(spark):
     rows = [(1, None, None), (None, "u", ""), (2, "u", "Hi"), (2, "u", "Hi"), (3, "u", MENU), (4, "u", long)]
     pages = with_clashes(local_table(spark, rows, "page_id long, url string, html string"))
     texts = ["", "", "Hi", "Hi", "", "\n\n".join(["word"] * 100_000)]
-    assert_same_rows(extract_main_text(pages).collect(), [(*row[:2], text) for row, text in zip(rows, texts, strict=True)])
+    expected = [(*row[:2], text) for row, text in zip(rows, texts, strict=True)]
+    assert_same_rows(extract_main_text(pages).collect(), expected)
     assert extract_main_text(pages.limit(0)).collect() == []
 
 

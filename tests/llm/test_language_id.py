@@ -36,7 +36,8 @@ def test_forward_backward_matches_the_sum_over_all_labellings():
     marginals, moves = np.zeros((12, 3)), np.zeros((3, 3))
     for start, length in zip(np.cumsum(lengths) - lengths, lengths, strict=True):
         paths, places = [list(path) for path in product(range(3), repeat=length)], np.arange(start, start + length)
-        weights = np.exp([scores[places, path].sum() + sum(transitions[move] for move in pairwise(path)) for path in paths])
+        moved = [sum(transitions[move] for move in pairwise(path)) for path in paths]
+        weights = np.exp(np.add([scores[places, path].sum() for path in paths], moved))
         for path, probability in zip(paths, weights / weights.sum(), strict=True):
             marginals[places, path] += probability
             for move in pairwise(path):
@@ -75,7 +76,8 @@ def test_empty_tables(spark, model):
 def test_the_job_is_accurate_on_held_out_documents_and_blind_to_their_labels(spark, data_root, tmp_path):
     docs = read_table(spark, str(data_root / "sf0.01"), "documents")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
-    docs.withColumn("lang", F.when(held_out, "xx").otherwise(F.col("lang"))).write.parquet(f"{tmp_path}/documents.parquet")
+    mislabelled = docs.withColumn("lang", F.when(held_out, "xx").otherwise(F.col("lang")))
+    mislabelled.write.parquet(f"{tmp_path}/documents.parquet")
     found = queries.document_languages(spark, str(tmp_path)).join(docs.withColumn("fold", held_out), "doc_id").collect()
     assert len(found) == docs.count() and all(row.held_out == row.fold and row.lang_pred != "xx" for row in found)
     assert np.mean([row.lang_pred == row.lang for row in found if row.held_out]) > 0.98

@@ -31,7 +31,8 @@ def test_prior_and_classes_are_recovered_without_any_negative_label(prior):
 def test_the_gradient_is_that_of_the_risk_and_the_risk_is_never_negative():
     (positives, unlabelled, _), weights = two_clouds(0.5), np.array([0.3, -0.1, 0.2])
     risk, gradient = non_negative_risk(weights, positives, unlabelled, 0.5)
-    slopes = [(non_negative_risk(weights + step, positives, unlabelled, 0.5)[0] - risk) / 1e-6 for step in 1e-6 * np.eye(3)]
+    nearby = [non_negative_risk(weights + step, positives, unlabelled, 0.5)[0] for step in 1e-6 * np.eye(3)]
+    slopes = (np.array(nearby) - risk) / 1e-6
     assert slopes == pytest.approx(gradient, abs=1e-4)
     assert 0 <= non_negative_risk(np.array([9.0, 9, 0]), positives, unlabelled, 0.9)[0] < 0.01
 

@@ -102,5 +102,5 @@ def test_no_rows_give_no_rows(spark):
 def test_the_job_reports_digests_of_what_is_left(spark, data_root):
     data_dir = str(data_root / "sf0.001")
     rows = read_table(spark, data_dir, "documents").select("doc_id", "text").collect()
-    expected = [(*counts, len(spans), hashlib.sha256(kept).hexdigest()) for *counts, spans, kept in brute_force(rows, 100)]
+    expected = [(*row, len(spans), hashlib.sha256(kept).hexdigest()) for *row, spans, kept in brute_force(rows, 100)]
     assert_same_rows(queries.repeated_bytes(spark, data_dir).collect(), expected)
