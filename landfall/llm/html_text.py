@@ -45,6 +45,9 @@ _FURNITURE_WORDS = frozenset(
 # A class such as "has-sidebar" or "tag-social" says something about an element, not what it is.
 _STATE_WORDS = frozenset("category has no tag with without".split())
 
+_MAX_LINKED_PER_CHARACTER = 2
+_LEAST_ARTICLE_SHARE = 0.25
+
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<(?P<raw>script|style|title|textarea|noscript|iframe)(?=[\s/>]).*?(?:</(?P=raw)\s*>|\Z)"
@@ -53,7 +56,8 @@ _MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
-_INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
+_INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_WORD_BREAK = re.compile(r"[^A-Za-z]+|(?<=[a-z])(?=[A-Z])")
 # Python refuses to read very long numbers. These are beyond Unicode anyway.
 _OVERLONG_REFERENCE = re.compile(r"&#\d{100,};?")
 
@@ -74,10 +78,12 @@ class LineBlocks:
         sums = [sum(lengths[start : start + self.window]) for start in range(len(lines))]
         surge = min(self.surge, max(sums, default=0) / 2)
         kept = []
-        for has_text, between_dives in groupby(range(len(lines)), lambda place: sums[place] > 0):
-            places = list(between_dives)
-            if has_text and any(sums[place] >= surge for place in places):
-                start = next(place for place in places if lengths[place])
+        for _, between_dives in groupby(range(len(lines)), lambda place: sums[place] > 0):
+            places = [place for place in between_dives if lengths[place]]
+            surging = [place for place in places if max(sums[max(place + 1 - self.window, 0) : place + 1]) >= surge]
+            if surging:
+                # Short lines before the surge belong to the text only from its heading on.
+                start = next(place for place in places if place == surging[0] or lines[place].may_begin)
                 kept += (line.text for line in lines[start : places[-1] + 1] if line.text)
         return "\n\n".join(kept)
 
@@ -99,13 +105,18 @@ def extract_main_text(pages: DataFrame, method: LineBlocks = LineBlocks()) -> Da
     return map_texts(given, extract, "page_id long, url string, text string", column="html")
 
 
-@dataclass
+@dataclass(frozen=True)
 class _Line:
-    """``length`` leaves out the text of links, and is zero outside the article of a page that marks one."""
+    """``length`` leaves out the text of links, and is zero if they are most of the line."""
 
     text: str = ""
     length: int = 0
     in_article: bool = False
+    heading: str | None = None
+
+    @property
+    def may_begin(self) -> bool:
+        return self.in_article or self.heading is not None
 
 
 class _Stripper:
@@ -138,9 +149,7 @@ class _Stripper:
             elif name and name not in _VOID and not tag["attributes"].endswith(("'/", '"/', " /")):
                 self._start(name, tag["attributes"])
         self._end_line()
-        if any(line.length and line.in_article for line in self._lines):
-            return [line if line.in_article else _Line() for line in self._lines]
-        return self._lines
+        return _within_marked_article(self._lines)
 
     def _add_text(self, text: str) -> None:
         if text and not self._inside["furniture"]:
@@ -152,8 +161,10 @@ class _Stripper:
         if self._inside["furniture"]:
             return
         if words := "".join(self._pieces).split():
-            text = " ".join(words)
-            self._lines.append(_Line(text, len(text) - len(words) + 1 - self._linked, self._inside["article"] > 0))
+            own = sum(map(len, words)) - self._linked
+            length = own if _MAX_LINKED_PER_CHARACTER * own >= self._linked else 0
+            heading = next((name for name in ("h1", "h2", "h3") if self._names[name]), None)
+            self._lines.append(_Line(" ".join(words), length, self._inside["article"] > 0, heading))
         self._pieces, self._linked = [], 0
         if not self._inside["article"]:
             self._lines += [_Line()] * empty_lines
@@ -178,9 +189,9 @@ class _Stripper:
                 break
 
     def _kind(self, name: str, attributes: str) -> str | None:
-        given = {key: "".join(values) for key, *values in _ATTRIBUTE.findall(attributes.lower())}
+        given = {key.lower(): "".join(values) for key, *values in _ATTRIBUTE.findall(attributes)}
         labels = " ".join(given.get(key, "") for key in ("class", "id", "role")).split()
-        parts = [re.split(r"[^a-z]+", label) for label in labels]
+        parts = [[word.lower() for word in _WORD_BREAK.split(label)] for label in labels]
         words = {word for label in parts if label[0] not in _STATE_WORDS for word in label}
         if name in _FURNITURE or "hidden" in given or _INVISIBLE.search(given.get("style", "")):
             return "furniture"
@@ -191,7 +202,16 @@ class _Stripper:
             return "furniture"
         if name in _ARTICLES or given.get("role") in _ARTICLES:
             return "article"
-        return "link" if name == "a" and "href" in given else None
+        return "link" if name == "a" and "href" in given and not self._names["h1"] else None
+
+
+def _within_marked_article(lines: list[_Line]) -> list[_Line]:
+    """Blank all that lies outside the page's article elements, unless those are mere teasers beside its real text."""
+    inside = [line for line in lines if line.in_article and line.length]
+    share = sum(line.length for line in inside) / max(sum(line.length for line in lines), 1)
+    if share < _LEAST_ARTICLE_SHARE and not any(line.heading == "h1" for line in inside):
+        return lines
+    return [line if line.in_article else _Line() for line in lines]
 
 
 def _tokens(page: str) -> Iterator[tuple[str, re.Match | None]]:

@@ -25,6 +25,17 @@ def test_the_distribution_alone_finds_the_story_in_anonymous_boxes():
     assert main_text(page) == EXPECTED
 
 
+def test_short_lines_and_link_bars_next_to_the_story_are_left_out():
+    bar = " | ".join(["<a href=/x>Section</a>"] * 5)
+    before = "".join(f"<p>{line}</p>" for line in ("Welcome", "Log in today"))
+    assert main_text(f"<div>{bar}</div><div>{before}</div><div>{STORY}</div><div>{bar}</div>") == EXPECTED
+
+
+def test_a_teaser_marked_as_an_article_does_not_displace_the_story():
+    story = STORY.replace("Title", "<a href=/self>Title</a>")
+    assert main_text(f"<div>{story}</div><article><h3>Next</h3><p>Read this too.</p></article>") == EXPECTED
+
+
 def test_text_surges_again_after_a_dive():
     gap = "<div><div><div>Buy now</div></div></div>"
     assert main_text(f"<div>{FIRST}</div>{gap}<div>{SECOND}</div>") == f"{FIRST}\n\n{SECOND}"
@@ -39,6 +50,7 @@ def test_text_surges_again_after_a_dive():
         "<footer>{}</footer>",
         "<form><label>Name</label>{}<input></form>",
         '<div class="x cookie-notice"><div>{}</div>more</div>',
+        '<div id="rightSidebar">{}</div>',
         "<SECTION ID=comments><article><p>{}</article></SECTION>",
         "<div style='display: none'>{}</div>",
         '<script>var end = "</p>{}";</script>',
