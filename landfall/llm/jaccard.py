@@ -5,16 +5,18 @@ few shingles, so only those prefixes are joined, and a document whose prefix no
 positional and suffix filters thin out the candidates, and each remaining pair is verified once.
 
 Groups of copies are never expanded into all their pairs. Equal sets are one node from the start. Near copies are
-first compared with one pivot per prefix shingle, which joins most of them. After that, every candidate pair that
+first compared with pivots, one per prefix shingle, which joins most of them. After that, every candidate pair that
 is not connected yet is compared, so the groups are exactly those of the full join.
 """
 
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -25,13 +27,14 @@ from landfall.llm.arrays import list_array
 from landfall.llm.components import connected_components, with_roots
 from landfall.llm.documents import KEY, keyed, map_texts, stage, stage_counted, without
 from landfall.llm.shingles import SHINGLE_BITS, shingle_frequencies, shingle_sets
+from landfall.llm.tiling import UnconnectedPairs
 from landfall.shipping import ship_with_tasks
-from landfall.tuning import Limit
 
 ship_with_tasks(__name__)
 
-# The sets that share a prefix shingle are compared in tiles of about this many on each side.
-TILE_SETS = Limit("spark.landfall.llm.tileSets", 512)
+# Pivots are drawn again as long as each draw leaves at most this share of the unconnected pairs.
+_WORTHWHILE_SHARE = 0.8
+_PIVOTS_PER_DRAW = 4
 
 _PARITY_WORDS = 8
 _SUFFIX_DEPTH = 2
@@ -112,20 +115,35 @@ def _linked_roots(sets: DataFrame, similarity: Similarity) -> DataFrame:
     schema = "node binary, size long, parity array<long>, prefix array<long>"
     prefixes = sets.mapInArrow(partial(_prefixes, similarity), schema)
     postings = stage(prefixes, "prefixes").select("*", F.posexplode("prefix").alias("place", "token"))
-    postings = postings.where(F.shiftright("token", SHINGLE_BITS) > 0)
-    postings = postings.select("token", "node", F.struct("place", "size", "node", "parity").alias("set"))
+    # Of two sets that link, the smaller has their first shared shingle in a shorter prefix still.
+    is_early = similarity.is_enough(F.col("size") - F.col("place"), F.col("size"), F.col("size"))
+    postings = postings.where(F.shiftright("token", SHINGLE_BITS) > 0).select(
+        "token", "node", is_early.alias("is_early"), F.struct("place", "size", "node", "parity").alias("set")
+    )
 
     # The set with the fewest rarer shingles is nearest to what a group of near copies has in common.
-    pivots = postings.groupBy("token").agg(F.min("set").alias("other"), F.count("*").alias("sets"))
-    pivots = stage(pivots.where(F.col("sets") > 1), "pivots")
-    with_pivot = postings.join(pivots, "token")
-    verified = _verified(with_pivot.where(_may_link(similarity)), sets, similarity)
+    pairs = _with_pivots(postings, F.col("set.place"))
+    verified = _verified(pairs, sets, similarity)
     roots = connected_components(verified.where("linked"))
 
     # Two sets that are alone with a shingle have been dealt with, since one of them was its pivot.
-    crowded = with_pivot.where(F.col("sets") > 2).select(postings.columns)
-    remaining = _unconnected_pairs(with_roots(crowded, roots, "node", "root")).where(_may_link(similarity))
-    return connected_components(_verified(remaining, sets, similarity, verified).where("linked"), roots)
+    crowded, before = pairs.where(F.col("sets") > 2).select(postings.columns), math.inf
+    for attempt in count():
+        left = UnconnectedPairs.among(with_roots(crowded, roots, "node", "root"))
+        if left.are_few or left.count > _WORTHWHILE_SHARE * before:
+            return connected_components(_verified(left.pairs(), sets, similarity, verified).where("linked"), roots)
+        # If many of the remaining pairs link, pivots drawn at random soon connect them.
+        luck = F.xxhash64(F.lit(attempt), F.col("token") % _PIVOTS_PER_DRAW, "node")
+        more = _verified(_with_pivots(left.postings, luck), sets, similarity, verified)
+        verified, roots = verified.union(more), connected_components(more.where("linked"), roots)
+        crowded, before = left.postings.select(postings.columns), left.count
+
+
+def _with_pivots(postings: DataFrame, rank: Column) -> DataFrame:
+    """Each posting with its shingle's number of ``sets`` and, as ``other``, the early one of them that ranks first."""
+    first = F.min(F.when(F.col("is_early"), F.struct(rank.alias("rank"), "set")))
+    pivots = postings.groupBy("token").agg(first["set"].alias("other"), F.count("*").alias("sets"))
+    return postings.join(stage(pivots.where((F.col("sets") > 1) & F.col("other").isNotNull()), "pivots"), "token")
 
 
 def _prefixes(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -143,35 +161,6 @@ def _prefixes(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iter
         )
 
 
-def _unconnected_pairs(postings: DataFrame) -> DataFrame:
-    """Every two sets that share a prefix shingle but have different roots, as ``set`` and ``other``.
-
-    One of the two lies outside the shingle's largest group, so only such sets are held against the rest. Both sides
-    are cut into tiles, which spreads a frequent shingle over many tasks.
-    """
-    postings, tile_sets = stage(postings, "postings"), TILE_SETS.of(postings.sparkSession)
-    groups = postings.groupBy("token", "root").count()
-    tokens = groups.groupBy("token").agg(F.max(F.struct("count", "root")).alias("main"), F.sum("count").alias("total"))
-    contested = tokens.select(
-        "token",
-        F.col("main.root").alias("main"),
-        F.ceil((F.col("total") - F.col("main.count")) / tile_sets).alias("rows"),
-        F.ceil(F.col("total") / tile_sets).alias("columns"),
-    )
-    postings = postings.join(stage(contested.where(F.col("rows") > 0), "contested"), "token")
-
-    def tiled(rows: DataFrame, own: str, across: str) -> DataFrame:
-        placed = rows.withColumn(own, F.pmod(F.xxhash64("node"), own))
-        return placed.withColumn(across, F.explode(F.sequence(F.lit(0), F.col(across) - 1)))
-
-    outside = tiled(postings.where(F.col("root") != F.col("main")), "rows", "columns")
-    others = tiled(postings, "columns", "rows").select(
-        "token", "rows", "columns", F.col("set").alias("other"), F.col("root").alias("other_root")
-    )
-    once = (F.col("other_root") == F.col("main")) | (F.col("other_root") < F.col("root"))
-    return outside.join(others, ["token", "rows", "columns"]).where(once)
-
-
 def _may_link(similarity: Similarity) -> Column:
     """Three upper bounds on the overlap of two sets. A true link passes them at the first shingle that it shares."""
     first, second = F.col("set"), F.col("other")
@@ -184,11 +173,11 @@ def _may_link(similarity: Similarity) -> Column:
 
 
 def _verified(found: DataFrame, sets: DataFrame, similarity: Similarity, done: DataFrame | None = None) -> DataFrame:
-    """Each candidate pair ``a``, ``b`` that is not done yet, once, and whether it is ``linked``."""
+    """Each pair ``a``, ``b`` that passes the filters and is not done yet, once, and whether it is ``linked``."""
     ends = F.least("set.node", "other.node").alias("a"), F.greatest("set.node", "other.node").alias("b")
-    pairs = found.groupBy(*ends).agg(F.min("token").alias("token"))
-    pairs, count = stage_counted(pairs if done is None else pairs.join(done, ["a", "b"], "left_anti"), "pairs")
-    if not count:
+    pairs = found.where(_may_link(similarity)).groupBy(*ends).agg(F.min("token").alias("token"))
+    pairs, n_pairs = stage_counted(pairs if done is None else pairs.join(done, ["a", "b"], "left_anti"), "pairs")
+    if not n_pairs:
         return pairs.select("a", "b", F.lit(False).alias("linked")).limit(0)
     filled = pairs.join(sets.toDF("a", "first"), "a").join(sets.toDF("b", "second"), "b")
 

@@ -11,7 +11,8 @@ from hypothesis import strategies as st
 
 from landfall.llm import jaccard, queries
 from landfall.llm.components import connected_components
-from landfall.llm.jaccard import TILE_SETS, Similarity, drop_near_duplicates, find_near_duplicates, suffix_bound
+from landfall.llm.jaccard import Similarity, drop_near_duplicates, find_near_duplicates, suffix_bound
+from landfall.llm.tiling import TILE_SETS
 from landfall.sources.tables import local_table, read_table
 from tests.comparison import assert_same_rows
 from tests.llm.corpus import documents, invented_words, small_buckets, words_of
@@ -55,6 +56,18 @@ def test_groups_match_brute_force(spark, size, percent):
     assert_same_rows(found, brute_force(rows, size, percent))
 
 
+def test_the_last_comparison_alone_loses_no_link_among_three_or_more_sets(spark, monkeypatch):
+    verify, rows = jaccard._verified, families(seed=9)
+
+    def without_pivots(found, sets, similarity, done=None):
+        return verify(found.where("sets = 2") if "sets" in found.columns else found, sets, similarity, done)
+
+    monkeypatch.setattr(jaccard, "_verified", without_pivots)
+    with small_buckets(spark, **{TILE_SETS.key: 2}):
+        found = find_near_duplicates(documents(spark, rows), Similarity(3, 90)).collect()
+    assert_same_rows(found, brute_force(rows, 3, 90))
+
+
 def test_a_pair_exactly_at_the_threshold_links_and_long_texts_count_whole(spark):
     words, long = [f"w{number}" for number in range(10)], [f"v{number}" for number in range(100_000)]
     texts = [words, words[:9], words[2:], long, long[:90_000], long[:80_000]]
@@ -63,13 +76,15 @@ def test_a_pair_exactly_at_the_threshold_links_and_long_texts_count_whole(spark)
     assert [row.component_id for row in found] == [0, 0, 2, 3, 3, 5]
 
 
-def test_a_large_group_is_joined_without_its_pairs_and_no_pair_is_verified_twice(spark, monkeypatch):
+@pytest.mark.parametrize("first_pivots", ["good", "useless"])
+def test_a_large_group_is_joined_without_its_pairs_and_no_pair_is_verified_twice(spark, monkeypatch, first_pivots):
     base = invented_words(random.Random(1), 300)
     near = [" ".join([*base[:place], f"new{place}", *base[place + 1 :]]) for place in range(300)]
     pairs, verify = [], jaccard._verified
 
-    def watched(*arguments):
-        verified = verify(*arguments)
+    def watched(found, sets, similarity, done=None):
+        is_withheld = done is None and first_pivots == "useless"
+        verified = verify(found.limit(0) if is_withheld else found, sets, similarity, done)
         pairs.extend((bytes(row.a), bytes(row.b)) for row in verified.collect())
         return verified
 
