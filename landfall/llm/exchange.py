@@ -3,14 +3,17 @@
 Suffixes, word windows and shingles outnumber documents by hundreds to one. As rows of their own they would take
 several times the corpus in shuffle space. Here each task packs what a bounded run of its documents has for a bucket
 into one row, Spark shuffles those rows, and each bucket is unpacked and worked on alone.
+
+A text with very many copies sends the same records from every run. A bucket that outgrows its size in that way is
+combined as it is read, so that a task holds only its distinct records.
 """
 
 from __future__ import annotations
 
 import zlib
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import groupby
-from typing import NamedTuple
+from typing import NamedTuple, Protocol
 
 import numpy as np
 import pyarrow as pa
@@ -42,6 +45,10 @@ _PACKED = pa.schema(
 _BUCKETS_PER_TASK = 4
 _BATCH_BYTES = 4 << 20
 
+# Unpacked, an ordinary bucket takes up to five times the text that it stands for.
+_COMBINE_FROM_BUCKETS = 8
+_BLOCK_OVERHEAD_BYTES = 400
+
 
 class Block(NamedTuple):
     """Records as a matrix of integers with one row each, and the bytes that go with them."""
@@ -50,8 +57,20 @@ class Block(NamedTuple):
     payload: bytes = b""
 
 
-Scatter = Callable[[pa.RecordBatch], Iterable[tuple[int | None, Block]]]
-Gather = Callable[[list[Block]], np.ndarray]
+class Exchanger(Protocol):
+    """What is sent to the buckets, and what becomes of it there. Results are rows of integers."""
+
+    @property
+    def buckets(self) -> int: ...
+
+    def scatter(self, batch: pa.RecordBatch) -> Iterable[tuple[int | None, Block]]:
+        """The blocks of some documents, with their buckets. One for the bucket None holds results that are settled."""
+
+    def combine(self, blocks: list[Block]) -> tuple[np.ndarray, Block]:
+        """The results that a part of a bucket settles, and one block that can take the place of that part."""
+
+    def gather(self, blocks: list[Block]) -> np.ndarray:
+        """The results of a bucket."""
 
 
 def text_bytes(docs: DataFrame) -> int:
@@ -65,35 +84,49 @@ def bucket_slices(buckets: np.ndarray) -> Iterator[tuple[int, slice]]:
         yield int(buckets[start]), slice(start, end)
 
 
-def exchange(docs: DataFrame, buckets: int, scatter: Scatter, gather: Gather, columns: Sequence[str]) -> DataFrame:
-    """The rows of integers that ``gather`` makes of each bucket's blocks.
+def exchange(docs: DataFrame, job: Exchanger, columns: Sequence[str]) -> DataFrame:
+    """The results of a job over keyed documents.
 
-    ``scatter`` turns a batch of keyed documents, sorted by key and free of repeated rows, into blocks and their
-    buckets. A block for the bucket None holds rows of the result that are settled already. The sort also makes a
-    task that is run again send the very same blocks.
+    The job gets batches that are sorted by key and free of repeated rows. The sort also makes a task that is run
+    again send the very same blocks.
     """
-    names = list(columns)
+    names, buckets, max_bytes = list(columns), job.buckets, _COMBINE_FROM_BUCKETS * BUCKET_BYTES.of(docs.sparkSession)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             first = run_heads(np.column_stack([batch[name] for name in KEY]))
-            blocks = scatter(batch if first.all() else batch.filter(first))
+            blocks = job.scatter(batch if first.all() else batch.filter(first))
             yield from _batched(_pack(bucket, block, buckets) for bucket, block in blocks if len(block.fields))
 
     def receive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in batch.to_pylist())
         for (_, settled), group in groupby(rows, lambda row: (row["bucket"], row["settled"])):
             blocks = map(_unpack, group)
-            for result in (block.fields for block in blocks) if settled else [gather(list(blocks))]:
+            for result in (block.fields for block in blocks) if settled else _work_off(job, blocks, max_bytes):
                 yield pa.record_batch(list(np.ascontiguousarray(result.T)), names)
 
     packed = docs.select(*KEY, "text").sortWithinPartitions(*KEY).mapInArrow(send, from_arrow_schema(_PACKED))
-    dealt = packed.repartition(_task_count(docs, buckets), "bucket").sortWithinPartitions("bucket", "settled")
+    tasks = max(buckets // _BUCKETS_PER_TASK, min(buckets, 2 * docs.sparkSession.sparkContext.defaultParallelism))
+    dealt = packed.repartition(tasks, "bucket")
+    dealt = dealt.sortWithinPartitions("bucket", "settled")
     return dealt.mapInArrow(receive, ", ".join(f"{name} long" for name in names))
 
 
-def _task_count(docs: DataFrame, buckets: int) -> int:
-    return max(buckets // _BUCKETS_PER_TASK, min(buckets, 2 * docs.sparkSession.sparkContext.defaultParallelism))
+def _work_off(job: Exchanger, blocks: Iterable[Block], max_bytes: int) -> Iterator[np.ndarray]:
+    held, size = [], 0
+    for block in blocks:
+        if size > max_bytes:
+            settled, combined = job.combine(held)
+            yield settled
+            held, size = [combined], _size_of(combined)
+            max_bytes = max(max_bytes, 2 * size)
+        held.append(block)
+        size += _size_of(block)
+    yield job.gather(held)
+
+
+def _size_of(block: Block) -> int:
+    return block.fields.nbytes + len(block.payload) + _BLOCK_OVERHEAD_BYTES
 
 
 def _pack(bucket: int | None, block: Block, buckets: int) -> dict:

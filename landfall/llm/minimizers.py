@@ -18,12 +18,14 @@ from pyspark.sql import functions as F
 
 from landfall.llm.arrays import owners, ragged, run_heads
 from landfall.llm.documents import KEY, map_texts, stage
+from landfall.llm.exchange import text_bytes
 from landfall.shipping import ship_with_tasks
 
 ship_with_tasks(__name__)
 
 _SLOT_BITS = 20
 _MAX_COMMON_SEEDS = 1 << 18
+_MAX_RANKED_SEEDS = 1 << 26
 _COMMON_FROM = 4
 
 # One document in this many is looked at to plan the buckets, and a bucket's worth of text at least.
@@ -91,5 +93,6 @@ def common_seeds(sample: DataFrame, seeds_of: Callable[[pa.Array], tuple[np.ndar
         return {"seed": distinct, "texts": texts}
 
     counts = map_texts(sample, count, "seed long, texts long").groupBy("seed").agg(F.sum("texts").alias("texts"))
-    common = counts.where(F.col("texts") >= _COMMON_FROM).orderBy(F.desc("texts"), "seed").limit(_MAX_COMMON_SEEDS)
+    least = max(_COMMON_FROM, text_bytes(sample) // _MAX_RANKED_SEEDS)
+    common = counts.where(F.col("texts") >= least).orderBy(F.desc("texts"), "seed").limit(_MAX_COMMON_SEEDS)
     return common.toArrow()["seed"].to_numpy()

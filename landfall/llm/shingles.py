@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -43,9 +43,7 @@ def shingle_frequencies(docs: DataFrame, size: int) -> tuple[DataFrame, DataFram
     of shingles that no other has. An id of several rows is left out of the latter, as its count belongs to none alone.
     """
     run_bytes = BUCKET_BYTES.of(docs.sparkSession)
-    buckets = text_bytes(docs) // run_bytes + 1
-    scatter = partial(_counted_runs, size, run_bytes, buckets)
-    counted = exchange(docs, buckets, scatter, _totals, ["key", "frequency"])
+    counted = exchange(docs, _ShingleCounter(size, run_bytes, text_bytes(docs) // run_bytes + 1), ["key", "frequency"])
     counted = counted.withColumn("is_shared", F.col("frequency") > 1)
     rows = docs.select(F.col("id").alias("key"), F.lit(False).alias("is_shared"), F.lit(1).alias("rows"))
     both = counted.unionByName(rows, allowMissingColumns=True).groupBy("is_shared", "key")
@@ -55,23 +53,32 @@ def shingle_frequencies(docs: DataFrame, size: int) -> tuple[DataFrame, DataFram
     return shared, unique
 
 
-def _counted_runs(size: int, run_bytes: int, buckets: int, batch: pa.RecordBatch) -> Iterator[tuple[int, Block]]:
-    """Each run's distinct shingles, with their counts and the id of one document that has them."""
-    for run in text_slices(batch, run_bytes):
-        sets = shingle_sets(run["text"], size)
-        shingles = np.concatenate(sets)
-        order = np.argsort(shingles)
-        heads = np.flatnonzero(run_heads(shingles[order]))
-        owner = np.repeat(run["id"].to_numpy(), list(map(len, sets)))
-        fields = np.column_stack([shingles[order[heads]], np.diff(heads, append=len(order)), owner[order[heads]]])
-        for bucket, part in bucket_slices(fields[:, 0] // ((1 << SHINGLE_BITS) // buckets + 1)):
-            yield bucket, Block(fields[part])
+@dataclass(frozen=True)
+class _ShingleCounter:
+    """Its records are a shingle, its count so far, and the id of one document that has it."""
 
+    size: int
+    run_bytes: int
+    buckets: int
 
-def _totals(blocks: list[Block]) -> np.ndarray:
-    """Each shingle with its frequency. In place of one that occurs once stands the id of its document."""
-    shingle, count, owner = np.concatenate([block.fields for block in blocks]).T
+    def scatter(self, batch: pa.RecordBatch) -> Iterator[tuple[int, Block]]:
+        for run in text_slices(batch, self.run_bytes):
+            sets = shingle_sets(run["text"], self.size)
+            owner = np.repeat(run["id"].to_numpy(), list(map(len, sets)))
+            fields = _summed(np.concatenate(sets), np.ones_like(owner), owner)
+            for bucket, part in bucket_slices(fields[:, 0] // ((1 << SHINGLE_BITS) // self.buckets + 1)):
+                yield bucket, Block(fields[part])
+
+    def combine(self, blocks: list[Block]) -> tuple[np.ndarray, Block]:
+        return np.empty((0, 2), np.int64), Block(_summed(*np.concatenate([block.fields for block in blocks]).T))
+
+    def gather(self, blocks: list[Block]) -> np.ndarray:
+        """Each shingle with its frequency. In place of one that occurs once stands the id of its document."""
+        shingle, frequency, owner = self.combine(blocks)[1].fields.T
+        return np.column_stack([np.where(frequency > 1, shingle, owner), frequency])
+
+
+def _summed(shingle: np.ndarray, count: np.ndarray, owner: np.ndarray) -> np.ndarray:
     order = np.argsort(shingle)
     heads = np.flatnonzero(run_heads(shingle[order]))
-    frequency = np.add.reduceat(count[order], heads)
-    return np.column_stack([np.where(frequency > 1, shingle[order[heads]], owner[order[heads]]), frequency])
+    return np.column_stack([shingle[order[heads]], np.add.reduceat(count[order], heads), owner[order[heads]]])

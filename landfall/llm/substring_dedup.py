@@ -45,8 +45,7 @@ def remove_repeated_windows(docs: DataFrame, window: int = 35) -> DataFrame:
     if window < 1:
         raise ValueError(f"window must be positive, not {window}")
     docs = keyed(docs)
-    counter = _plan(docs, window)
-    spans = exchange(docs, counter.buckets, counter.super_kmers, counter.repeats, SPAN_COLUMNS)
+    spans = exchange(docs, _plan(docs, window), SPAN_COLUMNS)
     schema = f"doc_id long, n_words long, n_removed long, removed {SPANS_TYPE}, kept string"
     return map_texts(with_spans(docs, spans), _cut, schema)
 
@@ -69,7 +68,7 @@ class _WindowCounter:
     buckets: int
     run_bytes: int
 
-    def super_kmers(self, batch: pa.RecordBatch) -> Iterator[tuple[int | None, Block]]:
+    def scatter(self, batch: pa.RecordBatch) -> Iterator[tuple[int | None, Block]]:
         """Each run's distinct super-k-mers. Those that it holds twice are settled at once and travel once."""
         window = self.minimizers.window
         for run in text_slices(batch, self.run_bytes):
@@ -93,26 +92,43 @@ class _WindowCounter:
             for bucket, part in bucket_slices(minimizer[order] % self.buckets):
                 yield bucket, Block(fields[order[part]], b"".join(strings[index] for index in order[part].tolist()))
 
-    def repeats(self, blocks: list[Block]) -> np.ndarray:
-        """For each super-k-mer, the span of its repeated windows. They all hold the minimiser, so it is one span."""
-        window = self.minimizers.window
-        fields = np.concatenate([block.fields for block in blocks])
-        payload = np.frombuffer(b"".join(block.payload for block in blocks), np.uint8)
-        _, group, sizes = np.unique(fields[:, _MINIMIZER], return_inverse=True, return_counts=True)
-        # Within one super-k-mer no two windows are equal, as each has the minimiser at another offset.
-        chosen = np.flatnonzero(sizes[group] > 1)
-        chosen = chosen[np.unique(dense_ranks(fields[chosen, _POSITION]), return_index=True)[1]]
-        words = pc.split_pattern(binary_array(payload, borders_of(fields[:, _LENGTH])).take(chosen), b" ")
-        counts = words.value_lengths().to_numpy()
-        ranks = _window_ranks(words.flatten().dictionary_encode().indices.to_numpy(), window)
-        owner, offset = ragged(counts - window + 1)
-        ranks = ranks[borders_of(counts)[owner] + offset]
-        repeated = np.bincount(ranks)[ranks] > 1
-        owner, offset = owner[repeated], offset[repeated]
-        heads = run_heads(owner)
-        fields = fields[chosen[owner[heads]]]
-        place = fields[:, _PLACE]
-        return np.column_stack([fields[:, :_PLACE], place + offset[heads], place + offset[np.roll(heads, -1)] + window])
+    def gather(self, blocks: list[Block]) -> np.ndarray:
+        return _repeats(*_joined(blocks), self.minimizers.window)[0]
+
+    def combine(self, blocks: list[Block]) -> tuple[np.ndarray, Block]:
+        fields, strings = _joined(blocks)
+        spans, is_needed = _repeats(fields, strings, self.minimizers.window)
+        return spans, Block(fields[is_needed], flat_bytes(strings.filter(is_needed))[0].tobytes())
+
+
+def _joined(blocks: list[Block]) -> tuple[np.ndarray, pa.Array]:
+    fields = np.concatenate([block.fields for block in blocks])
+    payload = np.frombuffer(b"".join(block.payload for block in blocks), np.uint8)
+    return fields, binary_array(payload, borders_of(fields[:, _LENGTH]))
+
+
+def _repeats(fields: np.ndarray, strings: pa.Array, window: int) -> tuple[np.ndarray, np.ndarray]:
+    """The span of each super-k-mer's repeated windows, and which super-k-mers it takes to hold every window once.
+
+    The windows of a super-k-mer all have its minimiser, each at another offset. So they overlap, and no two are equal.
+    """
+    _, group, sizes = np.unique(fields[:, _MINIMIZER], return_inverse=True, return_counts=True)
+    is_needed = sizes[group] == 1
+    chosen = np.flatnonzero(~is_needed)
+    chosen = chosen[np.unique(dense_ranks(fields[chosen, _POSITION]), return_index=True)[1]]
+    words = pc.split_pattern(strings.take(chosen), b" ")
+    counts = words.value_lengths().to_numpy()
+    ranks = _window_ranks(words.flatten().dictionary_encode().indices.to_numpy(), window)
+    owner, offset = ragged(counts - window + 1)
+    ranks = ranks[borders_of(counts)[owner] + offset]
+    is_needed[chosen[owner[np.unique(ranks, return_index=True)[1]]]] = True
+
+    repeated = np.bincount(ranks)[ranks] > 1
+    owner, offset = owner[repeated], offset[repeated]
+    heads = run_heads(owner)
+    fields = fields[chosen[owner[heads]]]
+    start, last = fields[:, _PLACE] + offset[heads], fields[:, _PLACE] + offset[np.roll(heads, -1)]
+    return np.column_stack([fields[:, :_PLACE], start, last + window]), is_needed
 
 
 def _window_ranks(word_numbers: np.ndarray, window: int) -> np.ndarray:

@@ -23,10 +23,9 @@ import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from landfall.llm.arrays import binary_array, borders_of, dense_ranks, flat_bytes, mix, run_heads
-from landfall.llm.documents import KEY, keyed, map_texts
+from landfall.llm.arrays import binary_array, borders_of, dense_ranks, flat_bytes, mix, ragged, run_heads
+from landfall.llm.documents import KEY, draw, keyed, map_texts, stage
 from landfall.llm.exchange import BUCKET_BYTES, Block, bucket_slices, exchange, text_bytes
 from landfall.llm.loser_tree import front_decode, merge_runs
 from landfall.llm.minimizers import Minimizers, Stretches, common_seeds, planning_sample
@@ -62,8 +61,7 @@ def remove_repeated_bytes(docs: DataFrame, min_length: int = 100) -> DataFrame:
     if not 0 < min_length < 1 << 16:
         raise ValueError(f"min_length must be between 1 and 65535, not {min_length}")
     docs = keyed(docs)
-    sorter = _plan(docs, min_length)
-    spans = exchange(docs, sorter.buckets, sorter.sorted_runs, sorter.later_repeats, SPAN_COLUMNS)
+    spans = exchange(docs, _plan(docs, min_length), SPAN_COLUMNS)
     schema = f"doc_id long, n_bytes long, n_removed long, removed {SPANS_TYPE}, kept binary"
     return map_texts(with_spans(docs, spans), _cut, schema)
 
@@ -78,8 +76,8 @@ def _plan(docs: DataFrame, window: int) -> _SuffixSorter:
     sample = planning_sample(docs, needed)
     minimizers = Minimizers(window, seed, common_seeds(sample, partial(_seeds_of, length=seed)))
     ranges = min(needed, MAX_RANGES.of(docs.sparkSession))
-    seeds = map_texts(sample, partial(_anchor_seeds, minimizers), "seed binary").distinct()
-    drawn = seeds.orderBy(F.xxhash64("seed")).limit(ranges * _DRAWS_PER_RANGE).toArrow()["seed"]
+    seeds = map_texts(sample, partial(_anchor_seeds, minimizers), "seed binary")
+    drawn = draw(stage(seeds.distinct(), "seeds"), ranges * _DRAWS_PER_RANGE).toArrow()["seed"]
     splitters = np.sort(np.array(drawn.to_pylist(), f"S{seed}"))[_DRAWS_PER_RANGE::_DRAWS_PER_RANGE]
     return _SuffixSorter(minimizers, splitters, -(-needed // (len(splitters) + 1)), run_size)
 
@@ -95,7 +93,8 @@ class _SuffixSorter:
     def buckets(self) -> int:
         return (len(self.splitters) + 1) * self.lanes
 
-    def sorted_runs(self, batch: pa.RecordBatch) -> Iterator[tuple[int | None, Block]]:
+    def scatter(self, batch: pa.RecordBatch) -> Iterator[tuple[int | None, Block]]:
+        """Sorted, front-coded runs. After its suffixes, a run has the bytes before each of them, reversed."""
         window, seed = self.minimizers.window, self.minimizers.seed
         keys = np.column_stack([batch[name] for name in KEY])
         data, borders = flat_bytes(batch["text"])
@@ -123,51 +122,86 @@ class _SuffixSorter:
                 payload = suffixes[part][tails[part]].tobytes() + contexts[part][filled[part]].tobytes()
                 yield bucket, Block(fields[part], payload)
 
-    def later_repeats(self, runs: list[Block]) -> np.ndarray:
+    def gather(self, blocks: list[Block]) -> np.ndarray:
+        return self._repeats(_SuffixArray.merging(blocks))[0]
+
+    def combine(self, blocks: list[Block]) -> tuple[np.ndarray, Block]:
+        merged = _SuffixArray.merging(blocks)
+        spans, is_needed = self._repeats(merged)
+        return spans, merged.as_run(np.flatnonzero(is_needed))
+
+    def _repeats(self, merged: _SuffixArray) -> tuple[np.ndarray, np.ndarray]:
+        """The spans of the windows that also start earlier, and which suffixes hold the first of some window."""
         window, seed = self.minimizers.window, self.minimizers.seed
-        fields = np.concatenate([run.fields for run in runs])
-        suffixes, contexts = [], bytearray()
+        follows_its_like = merged.fields[:, _LCP] >= seed
+        is_needed = ~(follows_its_like | np.roll(follows_its_like, -1))
+        chosen = np.flatnonzero(~is_needed)
+        fields, text = merged.fields[chosen], np.pad(merged.contexts, (0, window))
+        contexts = _padded(text, merged.context_starts[chosen], fields[:, _BEFORE], window - seed + 1)
+        spans, is_needed[chosen] = _repeated_spans(fields, contexts, window)
+        return spans, is_needed
+
+    def _buckets_of(self, seeds: np.ndarray) -> np.ndarray:
+        lane = mix(seeds @ mix(np.arange(seeds.shape[1]))) % self.lanes
+        return np.searchsorted(self.splitters, _as_strings(seeds)) * self.lanes + lane.astype(np.int64)
+
+
+@dataclass(frozen=True)
+class _SuffixArray:
+    """A range of the suffix array with its LCP array, and where each suffix's reversed context starts."""
+
+    suffixes: list[bytes]
+    fields: np.ndarray
+    contexts: np.ndarray
+    context_starts: np.ndarray
+
+    @classmethod
+    def merging(cls, runs: list[Block]) -> _SuffixArray:
+        fields, suffixes, contexts = np.concatenate([run.fields for run in runs]), [], bytearray()
         for run in runs:
             lcp, length = run.fields[:, _LCP], run.fields[:, _LENGTH]
             suffixes += front_decode(run.payload, lcp.tolist(), length.tolist())
             contexts += run.payload[(length - lcp).sum() :]
         run_borders = borders_of([len(run.fields) for run in runs]).tolist()
-        order, lcp = map(np.array, merge_runs(suffixes, fields[:, _LCP].tolist(), run_borders))
-
-        has_neighbour = (lcp >= seed) | np.roll(lcp >= seed, -1)
-        order, lcp = order[has_neighbour], lcp[has_neighbour]
-        text, places = np.frombuffer(contexts + bytes(window), np.uint8), borders_of(fields[:, _BEFORE])
-        before = _padded(text, places[order], fields[order, _BEFORE], window - seed + 1)
-        return _repeated_spans(fields[order], lcp, before, window)
+        order, lcp = merge_runs(suffixes, fields[:, _LCP].tolist(), run_borders)
+        fields, starts = fields[order], borders_of(fields[:, _BEFORE])[order]
+        fields[:, _LCP] = lcp
+        return cls([suffixes[index] for index in order], fields, np.frombuffer(contexts, np.uint8), starts)
 
-    def _buckets_of(self, seeds: np.ndarray) -> np.ndarray:
-        lane = mix(seeds @ mix(np.arange(seeds.shape[1]))) % self.lanes
-        return np.searchsorted(self.splitters, _as_strings(seeds)) * self.lanes + lane.astype(np.int64)
+    def as_run(self, kept: np.ndarray) -> Block:
+        """Some of the suffixes. Two of them share the least of the prefixes that those between them share."""
+        fields = self.fields[kept]
+        fields[:, _LCP] = np.minimum.reduceat(self.fields[: kept[-1] + 1, _LCP], np.append(0, kept[:-1] + 1))
+        tails = b"".join(self.suffixes[index][lcp:] for index, lcp in zip(kept, fields[:, _LCP], strict=True))
+        owner, offset = ragged(fields[:, _BEFORE])
+        return Block(fields, tails + self.contexts[self.context_starts[kept][owner] + offset].tobytes())
 
 
-def _repeated_spans(fields: np.ndarray, lcp: np.ndarray, contexts: np.ndarray, window: int) -> np.ndarray:
-    """For each of some sorted suffixes, the span of its windows that also start earlier, if any does.
+def _repeated_spans(fields: np.ndarray, contexts: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
+    """For some sorted suffixes: the spans of their windows that also start earlier, and whether each has a first one.
 
     The windows that start ``offset`` bytes before their suffixes fall into classes: one interval of the suffix order
     and one interval of the order of the reversed contexts. All windows of a suffix overlap, so they form one span.
     """
-    count, length, before = len(fields), fields[:, _LENGTH], fields[:, _BEFORE]
+    count, lcp, length, before = len(fields), fields[:, _LCP], fields[:, _LENGTH], fields[:, _BEFORE]
     position = dense_ranks(fields[:, _POSITION])
     by_context = np.lexsort((before, _as_strings(contexts)))
     context_lcp = _adjacent_lcps(contexts[by_context], before[by_context])
-    context_class = np.empty(count, np.int64)
+    context_class, has_first = np.empty(count, np.int64), np.zeros(count, bool)
     nearest, farthest = np.full(count, window), np.full(count, -1)
     for offset in range(contexts.shape[1]):
         context_class[by_context] = np.cumsum(context_lcp < offset)
         held = np.flatnonzero((before >= offset) & (length >= window - offset))
         pairs = np.cumsum(lcp < window - offset)[held] * (count + 1) + context_class[held]
         classes, member_of = np.unique(pairs, return_inverse=True)
-        earliest = np.full(len(classes), count)
-        np.minimum.at(earliest, member_of, position[held])
+        least = np.full(len(classes), count * count)
+        np.minimum.at(least, member_of, position[held] * count + held)
+        earliest, first = np.divmod(least, count)
+        has_first[first] = True
         later = held[position[held] > earliest[member_of]]
         nearest[later], farthest[later] = np.minimum(nearest[later], offset), offset
     place = fields[:, _PLACE]
-    return np.column_stack([fields[:, :_PLACE], place - farthest, place - nearest + window])[farthest >= 0]
+    return np.column_stack([fields[:, :_PLACE], place - farthest, place - nearest + window])[farthest >= 0], has_first
 
 
 def _suffix_runs(minimizers: Minimizers, data: np.ndarray, borders: np.ndarray, size: int) -> Iterator[Stretches]:
