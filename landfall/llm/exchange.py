@@ -107,7 +107,7 @@ def exchange(docs: DataFrame, job: Exchanger, columns: Sequence[str]) -> DataFra
 
     packed = docs.select(*KEY, "text").sortWithinPartitions(*KEY).mapInArrow(send, from_arrow_schema(_PACKED))
     tasks = max(buckets // _BUCKETS_PER_TASK, min(buckets, 2 * docs.sparkSession.sparkContext.defaultParallelism))
-    dealt = packed.repartition(tasks, "bucket")
+    dealt = packed.repartitionById(tasks, (F.col("bucket") % tasks).cast("int"))
     dealt = dealt.sortWithinPartitions("bucket", "settled")
     return dealt.mapInArrow(receive, ", ".join(f"{name} long" for name in names))
 
