@@ -8,6 +8,7 @@ its text, so rows that share only an id stay apart, and repeated rows get the sa
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping
+from contextlib import ExitStack
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -23,8 +24,13 @@ from landfall.session import temporary_setting
 KEY = ["id", "text_hash"]
 LAST_ID = 2**63 - 1
 
-_SLICE_BYTES = 1 << 20
-_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+SLICE_BYTES = 1 << 20
+
+# A step gives back the disk space of its shuffles when it ends, and hands text to Python in modest portions.
+_STEP_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "15m",
+}
 
 
 def whole_text(column: str = "text") -> Column:
@@ -68,7 +74,7 @@ def map_texts(
 
     def over_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in text_slices(batch, _SLICE_BYTES, column):
+            for part in text_slices(batch, SLICE_BYTES, column):
                 made = compute(part)
                 yield pa.record_batch([made[name] if name in made else part[name] for name in fields.names], fields)
 
@@ -76,8 +82,10 @@ def map_texts(
 
 
 def stage(rows: DataFrame, label: str) -> DataFrame:
-    """Write rows to the shared folder, and give back the disk space of the shuffles that made them."""
-    with temporary_setting(rows.sparkSession, _RELEASE_SHUFFLES, "true"):
+    """Compute rows as a step of their own: write them to the shared folder and read them back."""
+    with ExitStack() as settings:
+        for key, value in _STEP_SETTINGS.items():
+            settings.enter_context(temporary_setting(rows.sparkSession, key, value))
         return materialize(rows, label)
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landfall.llm.arrays import ragged, run_heads, text_slices
-from landfall.llm.documents import stage
+from landfall.llm.documents import SLICE_BYTES, stage
 from landfall.llm.exchange import BUCKET_BYTES, Block, bucket_slices, exchange, text_bytes
 from landfall.llm.words import Words, gram_hashes
 from landfall.shipping import ship_with_tasks
@@ -63,7 +63,7 @@ class _ShingleCounter:
 
     def scatter(self, batch: pa.RecordBatch) -> Iterator[tuple[int, Block]]:
         for run in text_slices(batch, self.run_bytes):
-            sets = shingle_sets(run["text"], self.size)
+            sets = [found for part in text_slices(run, SLICE_BYTES) for found in shingle_sets(part["text"], self.size)]
             owner = np.repeat(run["id"].to_numpy(), list(map(len, sets)))
             fields = _summed(np.concatenate(sets), np.ones_like(owner), owner)
             for bucket, part in bucket_slices(fields[:, 0] // ((1 << SHINGLE_BITS) // self.buckets + 1)):
