@@ -15,7 +15,7 @@ README = (REPOSITORY / "README.md").read_text(encoding="utf-8")
 
 
 def test_the_quick_start_loads_its_delivery_once(spark):
-    (code,) = re.findall(r"```python\n(.*?)```", README, re.DOTALL)
+    (code,) = re.findall(r"## Quick start\s+```python\n(.*?)```", README, re.DOTALL)
     exec(code, {})
     assert sorted(spark.table("demo.orders").select("code", "due").collect()) == [("A1", "2024-01-05"), ("B2", None)]
 
