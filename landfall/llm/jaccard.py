@@ -32,7 +32,8 @@ from landfall.shipping import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-# Pivots are drawn again as long as each draw leaves at most this share of the unconnected pairs.
+# Pivots are drawn again as long as each draw finds this many links and leaves this share of the pairs at most.
+_WORTHWHILE_LINKS = 32
 _WORTHWHILE_SHARE = 0.8
 _PIVOTS_PER_DRAW = 4
 
@@ -128,15 +129,22 @@ def _linked_roots(sets: DataFrame, similarity: Similarity) -> DataFrame:
 
     # Two sets that are alone with a shingle have been dealt with, since one of them was its pivot.
     crowded, before = pairs.where(F.col("sets") > 2).select(postings.columns), math.inf
+    late_links = verified.limit(0)
     for attempt in count():
         left = UnconnectedPairs.among(with_roots(crowded, roots, "node", "root"))
         if left.are_few or left.count > _WORTHWHILE_SHARE * before:
-            return connected_components(_verified(left.pairs(), sets, similarity, verified).where("linked"), roots)
+            break
         # If many of the remaining pairs link, pivots drawn at random soon connect them.
         luck = F.xxhash64(F.lit(attempt), F.col("token") % _PIVOTS_PER_DRAW, "node")
         more = _verified(_with_pivots(left.postings, luck), sets, similarity, verified)
-        verified, roots = verified.union(more), connected_components(more.where("linked"), roots)
+        verified = verified.union(more)
+        if more.where("linked").count() < _WORTHWHILE_LINKS:
+            late_links = more.where("linked")
+            break
+        roots = connected_components(more.where("linked"), roots)
         crowded, before = left.postings.select(postings.columns), left.count
+    links = _verified(left.pairs(), sets, similarity, verified).where("linked")
+    return connected_components(links.union(late_links), roots)
 
 
 def _with_pivots(postings: DataFrame, rank: Column) -> DataFrame:

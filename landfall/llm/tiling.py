@@ -13,7 +13,7 @@ from landfall.tuning import Limit
 # The sets that share a prefix shingle are compared in tiles of about this many on each side.
 TILE_SETS = Limit("spark.landfall.llm.tileSets", 512)
 
-_FEW_PAIRS_PER_SET = 16
+_FEW_PAIRS_PER_SET = 128
 
 
 @dataclass(frozen=True)
