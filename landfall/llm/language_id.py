@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import string
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import count, islice
 
 import numpy as np
@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from landfall.llm.arrays import list_array, mix, ragged, run_heads
+from landfall.llm.arrays import borders_of, list_array, mix, ragged, run_heads
 from landfall.llm.crf import ChainModel, Chains, Features, sums_by
 from landfall.llm.documents import KEY, keyed, map_texts, stage, whole_text
 from landfall.llm.words import Words
@@ -36,9 +36,15 @@ _AFFIX_BYTES = (1, 2, 3, 4)
 _GRAM_BYTES = (2, 4)
 _LEXICON_LEVELS = 5
 
-# A longer text is labelled in several chains of this many words. Context further off has no measurable weight.
+# Rarer words do not compete for the lexicon, so that a language never has more than this many contenders per entry.
+_CONTENDERS_PER_ENTRY = 10
+
+# A longer text is labelled in several chains of this many words. Every word is labelled, with the context of its chain.
 _CHAIN_WORDS = 256
 
+# Forward-backward holds several numbers per word and language, so it takes only this many such pairs at a time.
+_CELLS_AT_ONCE = 1 << 21
+
 _PASSAGE_CHARS = (24, 400)
 _PASSAGES_PER_CHAIN = 3
 _PASSAGES_PER_STEP = 96
@@ -139,7 +145,13 @@ def _label(texts: pa.Array, lexicon: Lexicon, chain: ChainModel) -> tuple[Words,
     pieces = -(-words.counts // _CHAIN_WORDS)
     row, piece = ragged(pieces)
     lengths = (words.counts[row] + piece) // pieces[row]
-    return words, chain.marginals(_features(words, lexicon), lengths)
+    marginals, borders = np.empty((len(words.starts), len(chain.transitions))), borders_of(lengths)
+    at_once = _CELLS_AT_ONCE // (_CHAIN_WORDS * len(chain.transitions))
+    for first in range(0, len(lengths), at_once):
+        part = slice(borders[first], borders[min(first + at_once, len(lengths))])
+        features = _features(replace(words, starts=words.starts[part], ends=words.ends[part]), lexicon)
+        marginals[part] = chain.marginals(features, lengths[first : first + at_once])
+    return words, marginals
 
 
 def _texts(docs: DataFrame) -> DataFrame:
@@ -174,12 +186,14 @@ def _count_lexicon(labelled: DataFrame, n_labels: int, size: int) -> Lexicon:
     counts = map_texts(labelled.select("text", "label"), count_words, "word long, label long, count_all long")
     counts = stage(counts.groupBy("word", "label").agg(F.sum("count_all").alias("uses")), "lexicon")
     totals = dict(counts.groupBy("label").sum("uses").collect())
-    rate = F.col("uses") / F.lit([totals.get(label, 1) for label in range(n_labels)]).cast("array<long>")[F.col("label")]
+    words_by_label = F.lit([totals.get(label, 1) for label in range(n_labels)]).cast("array<long>")
+    rate = F.col("uses") / words_by_label[F.col("label")]
     entries = counts.groupBy("word").agg(
         F.max(F.struct(rate.alias("rate"), "label")).alias("top"), F.sum(rate).alias("all"), F.sum("uses").alias("uses")
     )
     level = F.ceil(F.round(F.col("top.rate") / F.col("all"), 6) * _LEXICON_LEVELS)
-    frequent = entries.where(F.col("uses") > 1).orderBy(F.desc("top.rate"), "word").limit(size)
+    contenders = entries.where((F.col("uses") > 1) & (F.col("top.rate") * size * _CONTENDERS_PER_ENTRY >= 1))
+    frequent = contenders.orderBy(F.desc("top.rate"), "word").limit(size)
     table = frequent.select("word", (F.col("top.label") * _LEXICON_LEVELS + level).alias("code")).toArrow()
     table = table.sort_by("word")
     return Lexicon(table["word"].to_numpy(), table["code"].to_numpy())
@@ -196,8 +210,8 @@ def _passages(labelled: DataFrame, sizes: list[int], limit: int) -> pa.Table:
     start = 1 + draw("start", F.greatest(F.length("text") - length, F.lit(1)))
     passage = F.substr(F.concat(F.lit(" "), "text", F.lit(" ")), start, length)
     whole_words = F.when(passage.rlike(r"\s\S+\s"), F.regexp_replace(passage, r"^\S++|\s\S++\z", "")).otherwise(passage)
-    priority = draw("priority", F.lit(1 << 24)) * F.lit(sizes).cast("array<double>")[F.col("label")]
-    passages = labelled.select(priority.alias("priority"), "label", whole_words.alias("text"))
+    priority = draw("priority", F.lit(sizes).cast("array<long>")[F.col("label")])
+    passages = labelled.where(priority < limit).select(priority.alias("priority"), "label", whole_words.alias("text"))
     return passages.orderBy(passages.columns).limit(limit).toArrow()
 
 
