@@ -4,6 +4,10 @@ Suffixes, word windows and shingles outnumber documents by hundreds to one. As r
 several times the corpus in shuffle space. Here each task packs what a bounded run of its documents has for a bucket
 into one row, Spark shuffles those rows, and each bucket is unpacked and worked on alone.
 
+Buckets multiply with the corpus, so a run that was cut into all of them would end up as blocks of single records.
+A run is therefore cut into a bounded number of blocks, each for a range of buckets. Any bucket of that range merges it
+with the others that it gets, and cuts them into narrower ranges. Hops grow with the logarithm of the corpus.
+
 A text with very many copies sends the same records from every run. A bucket that outgrows its size in that way is
 combined as it is read, so that a task holds only its distinct records.
 """
@@ -11,8 +15,9 @@ combined as it is read, so that a task holds only its distinct records.
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterable, Iterator, Sequence
-from itertools import groupby
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import partial
+from itertools import count, groupby
 from typing import NamedTuple, Protocol
 
 import numpy as np
@@ -31,6 +36,12 @@ ship_with_tasks(__name__)
 # A run covers this much text, and a bucket gets the records of about as much. It bounds a task's memory.
 BUCKET_BYTES = Limit("spark.landfall.llm.bucketBytes", 4 << 20)
 
+# The most blocks that a run is cut into. One hop then reaches the buckets of 128 GB of text, and two those of 4 PB.
+FAN_OUT = Limit("spark.landfall.llm.fanOut", 32_768)
+
+# Spark keeps track of every pair of a sending and a receiving task. Beyond this many, each takes more buckets in turn.
+MAX_TASKS = Limit("spark.landfall.llm.maxTasks", 65_536)
+
 _PACKED = pa.schema(
     [
         ("bucket", pa.int64()),
@@ -57,17 +68,24 @@ class Block(NamedTuple):
     payload: bytes = b""
 
 
+# Blocks with the number of the range of buckets that they are for. One for None holds results that are settled.
+Routed = Iterable[tuple[int | None, Block]]
+
+
 class Exchanger(Protocol):
     """What is sent to the buckets, and what becomes of it there. Results are rows of integers."""
 
     @property
     def buckets(self) -> int: ...
 
-    def scatter(self, batch: pa.RecordBatch) -> Iterable[tuple[int | None, Block]]:
-        """The blocks of some documents, with their buckets. One for the bucket None holds results that are settled."""
+    def scatter(self, batch: pa.RecordBatch, reach: int) -> Routed:
+        """The blocks of some documents, for ranges of ``reach`` buckets each."""
+
+    def split(self, block: Block, reach: int) -> Routed:
+        """The records of a block, for ranges of ``reach`` buckets each."""
 
     def combine(self, blocks: list[Block]) -> tuple[np.ndarray, Block]:
-        """The results that a part of a bucket settles, and one block that can take the place of that part."""
+        """The results that some blocks settle among themselves, and one block that can take their place."""
 
     def gather(self, blocks: list[Block]) -> np.ndarray:
         """The results of a bucket."""
@@ -84,62 +102,100 @@ def bucket_slices(buckets: np.ndarray) -> Iterator[tuple[int, slice]]:
         yield int(buckets[start]), slice(start, end)
 
 
+def hop_reaches(buckets: int, fan_out: int) -> list[int]:
+    """How many buckets a block is for, hop by hop. There are as few hops as can be, and all cut about equally fine."""
+    if fan_out < 2:
+        raise ValueError(f"{FAN_OUT.key} must be at least 2, not {fan_out}")
+    hops = next(hops for hops in count(1) if fan_out**hops >= buckets)
+    cuts = next(cuts for cuts in count(1) if cuts**hops >= buckets)
+    return [cuts**hop for hop in reversed(range(hops))]
+
+
 def exchange(docs: DataFrame, job: Exchanger, columns: Sequence[str]) -> DataFrame:
     """The results of a job over keyed documents.
 
-    The job gets batches that are sorted by key and free of repeated rows. The sort also makes a task that is run
-    again send the very same blocks.
+    The job gets batches that are sorted by key and free of repeated rows. Every task that sends blocks reads its input
+    in a fixed order, so that it sends the very same ones if it is run again.
     """
-    names, buckets, max_bytes = list(columns), job.buckets, _COMBINE_FROM_BUCKETS * BUCKET_BYTES.of(docs.sparkSession)
+    spark, names, buckets = docs.sparkSession, list(columns), job.buckets
+    max_bytes = _COMBINE_FROM_BUCKETS * BUCKET_BYTES.of(spark)
+    tasks = max(buckets // _BUCKETS_PER_TASK, min(buckets, 2 * spark.sparkContext.defaultParallelism))
+    tasks = min(tasks, MAX_TASKS.of(spark))
+    first_reach, *later_reaches = hop_reaches(buckets, FAN_OUT.of(spark))
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             first = run_heads(np.column_stack([batch[name] for name in KEY]))
-            blocks = job.scatter(batch if first.all() else batch.filter(first))
-            yield from _batched(_pack(bucket, block, buckets) for bucket, block in blocks if len(block.fields))
+            blocks = job.scatter(batch if first.all() else batch.filter(first), first_reach)
+            yield from _addressed(blocks, first_reach, buckets)
+
+    def relay(reach: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _addressed(_work_off(job, batches, max_bytes, partial(_cut_finer, job, reach)), reach, buckets)
 
     def receive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in batch.to_pylist())
-        for (_, settled), group in groupby(rows, lambda row: (row["bucket"], row["settled"])):
-            blocks = map(_unpack, group)
-            for result in (block.fields for block in blocks) if settled else _work_off(job, blocks, max_bytes):
-                yield pa.record_batch(list(np.ascontiguousarray(result.T)), names)
+        for _, results in _work_off(job, batches, max_bytes, lambda blocks: [(None, Block(job.gather(blocks)))]):
+            yield pa.record_batch(list(np.ascontiguousarray(results.fields.T)), names)
+
+    def delivered(blocks: DataFrame, *ties: str) -> DataFrame:
+        dealt = blocks.repartitionById(tasks, (F.col("bucket") % tasks).cast("int"))
+        return dealt.sortWithinPartitions("bucket", "settled", *ties)
 
     packed = docs.select(*KEY, "text").sortWithinPartitions(*KEY).mapInArrow(send, from_arrow_schema(_PACKED))
-    tasks = max(buckets // _BUCKETS_PER_TASK, min(buckets, 2 * docs.sparkSession.sparkContext.defaultParallelism))
-    dealt = packed.repartitionById(tasks, (F.col("bucket") % tasks).cast("int"))
-    dealt = dealt.sortWithinPartitions("bucket", "settled")
-    return dealt.mapInArrow(receive, ", ".join(f"{name} long" for name in names))
+    for reach in later_reaches:
+        packed = delivered(packed, "fields", "payload").mapInArrow(partial(relay, reach), packed.schema)
+    return delivered(packed).mapInArrow(receive, ", ".join(f"{name} long" for name in names))
 
 
-def _work_off(job: Exchanger, blocks: Iterable[Block], max_bytes: int) -> Iterator[np.ndarray]:
-    held, size = [], 0
-    for block in blocks:
-        if size > max_bytes:
-            settled, combined = job.combine(held)
-            yield settled
-            held, size = [combined], _size_of(combined)
-            max_bytes = max(max_bytes, 2 * size)
-        held.append(block)
-        size += _size_of(block)
-    yield job.gather(held)
+def _work_off(
+    job: Exchanger, batches: Iterator[pa.RecordBatch], max_bytes: int, finish: Callable[[list[Block]], Routed]
+) -> Routed:
+    """Pass on the results that are settled, and call ``finish`` with the other blocks of each bucket."""
+    rows = (row for batch in batches for row in batch.to_pylist())
+    for (_, is_settled), group in groupby(rows, lambda row: (row["bucket"], row["settled"])):
+        if is_settled:
+            yield from ((None, _unpack(row)) for row in group)
+            continue
+        held, size, limit = [], 0, max_bytes
+        for block in map(_unpack, group):
+            if size > limit:
+                settled, combined = job.combine(held)
+                yield None, Block(settled)
+                held, size = [combined], _size_of(combined)
+                limit = max(limit, 2 * size)
+            held.append(block)
+            size += _size_of(block)
+        yield from finish(held)
+
+
+def _cut_finer(job: Exchanger, reach: int, blocks: list[Block]) -> Routed:
+    settled, combined = job.combine(blocks)
+    yield None, Block(settled)
+    yield from job.split(combined, reach)
+
+
+def _addressed(blocks: Routed, reach: int, buckets: int) -> Iterator[pa.RecordBatch]:
+    """Each block goes to one bucket of its range, which its content chooses. Settled results can go to any."""
+
+    def row_of(number: int | None, block: Block) -> dict:
+        choices = range(buckets) if number is None else range(number * reach, min((number + 1) * reach, buckets))
+        row = _pack(block)
+        return {"bucket": choices[zlib.crc32(row["fields"]) % len(choices)], "settled": number is None, **row}
+
+    return _batched(row_of(number, block) for number, block in blocks if len(block.fields))
 
 
 def _size_of(block: Block) -> int:
     return block.fields.nbytes + len(block.payload) + _BLOCK_OVERHEAD_BYTES
 
 
-def _pack(bucket: int | None, block: Block, buckets: int) -> dict:
+def _pack(block: Block) -> dict:
     codec = pa.Codec("zstd", compression_level=1)
     # Laid out byte plane by byte plane, the high bytes of small or sorted numbers compress to almost nothing.
     planes = np.ascontiguousarray(block.fields, "<i8").view(np.uint8).T
-    fields = codec.compress(planes.tobytes(), asbytes=True)
     return {
-        "bucket": zlib.crc32(fields) % buckets if bucket is None else bucket,
-        "settled": bucket is None,
         "height": block.fields.shape[0],
         "width": block.fields.shape[1],
-        "fields": fields,
+        "fields": codec.compress(planes.tobytes(), asbytes=True),
         "length": len(block.payload),
         "payload": codec.compress(block.payload, asbytes=True),
     }

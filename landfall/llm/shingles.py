@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -13,7 +12,7 @@ from pyspark.sql import functions as F
 
 from landfall.llm.arrays import ragged, run_heads, text_slices
 from landfall.llm.documents import SLICE_BYTES, stage
-from landfall.llm.exchange import BUCKET_BYTES, Block, bucket_slices, exchange, text_bytes
+from landfall.llm.exchange import BUCKET_BYTES, Block, Routed, bucket_slices, exchange, text_bytes
 from landfall.llm.words import Words, gram_hashes
 from landfall.shipping import ship_with_tasks
 
@@ -61,13 +60,16 @@ class _ShingleCounter:
     run_bytes: int
     buckets: int
 
-    def scatter(self, batch: pa.RecordBatch) -> Iterator[tuple[int, Block]]:
+    def scatter(self, batch: pa.RecordBatch, reach: int) -> Routed:
         for run in text_slices(batch, self.run_bytes):
             sets = [found for part in text_slices(run, SLICE_BYTES) for found in shingle_sets(part["text"], self.size)]
             owner = np.repeat(run["id"].to_numpy(), list(map(len, sets)))
-            fields = _summed(np.concatenate(sets), np.ones_like(owner), owner)
-            for bucket, part in bucket_slices(fields[:, 0] // ((1 << SHINGLE_BITS) // self.buckets + 1)):
-                yield bucket, Block(fields[part])
+            yield from self.split(Block(_summed(np.concatenate(sets), np.ones_like(owner), owner)), reach)
+
+    def split(self, block: Block, reach: int) -> Routed:
+        shingles_per_bucket = (1 << SHINGLE_BITS) // self.buckets + 1
+        for number, part in bucket_slices(block.fields[:, 0] // (shingles_per_bucket * reach)):
+            yield number, Block(block.fields[part])
 
     def combine(self, blocks: list[Block]) -> tuple[np.ndarray, Block]:
         return np.empty((0, 2), np.int64), Block(_summed(*np.concatenate([block.fields for block in blocks]).T))

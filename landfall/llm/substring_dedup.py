@@ -7,7 +7,6 @@ There the windows are sorted by their words and counted. Hashes choose the bucke
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,7 +16,7 @@ from pyspark.sql import DataFrame
 
 from landfall.llm.arrays import binary_array, borders_of, dense_ranks, flat_bytes, ragged, run_heads, text_slices
 from landfall.llm.documents import KEY, keyed, map_texts
-from landfall.llm.exchange import BUCKET_BYTES, Block, bucket_slices, exchange, text_bytes
+from landfall.llm.exchange import BUCKET_BYTES, Block, Routed, bucket_slices, exchange, text_bytes
 from landfall.llm.minimizers import Minimizers, common_seeds, planning_sample
 from landfall.llm.spans import SPAN_COLUMNS, SPANS_TYPE, Spans, with_spans
 from landfall.llm.words import Words, gram_hashes
@@ -68,7 +67,7 @@ class _WindowCounter:
     buckets: int
     run_bytes: int
 
-    def scatter(self, batch: pa.RecordBatch) -> Iterator[tuple[int | None, Block]]:
+    def scatter(self, batch: pa.RecordBatch, reach: int) -> Routed:
         """Each run's distinct super-k-mers. Those that it holds twice are settled at once and travel once."""
         window = self.minimizers.window
         for run in text_slices(batch, self.run_bytes):
@@ -88,9 +87,11 @@ class _WindowCounter:
             found, strings = found.take(first), list(numbers)
             minimizer, place = seeds[found.anchor].view(np.int64), found.first - words.borders[found.row]
             fields = np.column_stack([keys[found.row], place, minimizer, (ends - starts)[first]])
-            order = np.argsort(minimizer % self.buckets, kind="stable")
-            for bucket, part in bucket_slices(minimizer[order] % self.buckets):
-                yield bucket, Block(fields[order[part]], b"".join(strings[index] for index in order[part].tolist()))
+            yield from self._by_minimizer(fields, strings, reach)
+
+    def split(self, block: Block, reach: int) -> Routed:
+        fields, strings = _joined([block])
+        return self._by_minimizer(fields, strings.to_pylist(), reach)
 
     def gather(self, blocks: list[Block]) -> np.ndarray:
         return _repeats(*_joined(blocks), self.minimizers.window)[0]
@@ -100,6 +101,12 @@ class _WindowCounter:
         spans, is_needed = _repeats(fields, strings, self.minimizers.window)
         return spans, Block(fields[is_needed], flat_bytes(strings.filter(is_needed))[0].tobytes())
 
+    def _by_minimizer(self, fields: np.ndarray, strings: list[bytes], reach: int) -> Routed:
+        numbers = fields[:, _MINIMIZER] % self.buckets // reach
+        order = np.argsort(numbers, kind="stable")
+        for number, part in bucket_slices(numbers[order]):
+            yield number, Block(fields[order[part]], b"".join(strings[index] for index in order[part].tolist()))
+
 
 def _joined(blocks: list[Block]) -> tuple[np.ndarray, pa.Array]:
     fields = np.concatenate([block.fields for block in blocks])

@@ -7,7 +7,7 @@ bytes before it that its windows cover, and no repeat is missed.
 1. Each task sorts bounded runs of its suffixes. Copies within a run are settled there, so a text with very many
    copies travels once per run.
 2. Runs are cut at common splitters and exchanged front-coded, with their LCP arrays (Bingmann, Sanders and Schimek,
-   2020).
+   2020). Where ranges are very many, runs are cut coarsely first, then merged and cut again.
 3. A loser tree merges the runs of each range, which gives that range of the suffix array and its LCP array.
 4. Two windows are equal if their suffixes share enough bytes and so do the bytes before them. Hashes choose the
    suffixes, but only bytes decide what is equal.
@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 
 from landfall.llm.arrays import binary_array, borders_of, dense_ranks, flat_bytes, mix, ragged, run_heads
 from landfall.llm.documents import KEY, draw, keyed, map_texts, stage
-from landfall.llm.exchange import BUCKET_BYTES, Block, bucket_slices, exchange, text_bytes
+from landfall.llm.exchange import BUCKET_BYTES, Block, Routed, bucket_slices, exchange, text_bytes
 from landfall.llm.loser_tree import front_decode, merge_runs
 from landfall.llm.minimizers import Minimizers, Stretches, common_seeds, planning_sample
 from landfall.llm.spans import SPAN_COLUMNS, SPANS_TYPE, Spans, with_spans
@@ -93,7 +93,7 @@ class _SuffixSorter:
     def buckets(self) -> int:
         return (len(self.splitters) + 1) * self.lanes
 
-    def scatter(self, batch: pa.RecordBatch) -> Iterator[tuple[int | None, Block]]:
+    def scatter(self, batch: pa.RecordBatch, reach: int) -> Routed:
         """Sorted, front-coded runs. After its suffixes, a run has the bytes before each of them, reversed."""
         window, seed = self.minimizers.window, self.minimizers.seed
         keys = np.column_stack([batch[name] for name in KEY])
@@ -111,7 +111,7 @@ class _SuffixSorter:
             yield None, Block(Spans.merging(borders, copies.row, copies.first, copies.last + window).to_rows(keys))
 
             order = order[first]
-            buckets = self._buckets_of(suffixes[order, :seed])
+            buckets = self._buckets_of(suffixes[order, :seed]) // reach
             order, buckets = order[np.argsort(buckets, kind="stable")], np.sort(buckets)
             found, suffixes, length, before = found.take(order), suffixes[order], length[order], before[order]
             lcp = np.where(run_heads(buckets), 0, _adjacent_lcps(suffixes, length))
@@ -122,6 +122,14 @@ class _SuffixSorter:
                 payload = suffixes[part][tails[part]].tobytes() + contexts[part][filled[part]].tobytes()
                 yield bucket, Block(fields[part], payload)
 
+    def split(self, block: Block, reach: int) -> Routed:
+        run, seed = _SuffixArray.merging([block]), self.minimizers.seed
+        seeds = np.array(run.suffixes, f"S{seed}").view(np.uint8).reshape(-1, seed)
+        numbers = self._buckets_of(seeds) // reach
+        order = np.argsort(numbers, kind="stable")
+        for number, part in bucket_slices(numbers[order]):
+            yield number, run.as_run(order[part])
+
     def gather(self, blocks: list[Block]) -> np.ndarray:
         return self._repeats(_SuffixArray.merging(blocks))[0]
 
@@ -170,8 +178,8 @@ class _SuffixArray:
 
     def as_run(self, kept: np.ndarray) -> Block:
         """Some of the suffixes. Two of them share the least of the prefixes that those between them share."""
-        fields = self.fields[kept]
-        fields[:, _LCP] = np.minimum.reduceat(self.fields[: kept[-1] + 1, _LCP], np.append(0, kept[:-1] + 1))
+        fields, between = self.fields[kept], self.fields[kept[0] + 1 : kept[-1] + 1, _LCP]
+        fields[:, _LCP] = np.append(0, np.minimum.reduceat(between, kept[:-1] - kept[0]))
         tails = b"".join(self.suffixes[index][lcp:] for index, lcp in zip(kept, fields[:, _LCP], strict=True))
         owner, offset = ragged(fields[:, _BEFORE])
         return Block(fields, tails + self.contexts[self.context_starts[kept][owner] + offset].tobytes())

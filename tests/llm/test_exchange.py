@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -23,35 +24,67 @@ JOBS = {
     "windows": substring_dedup._WindowCounter(Minimizers(35, 5, NO_SEEDS), 1, 10_000),
     "shingles": shingles._ShingleCounter(3, 10_000, 1),
 }
+JOBS_OF_12_BUCKETS = {
+    "suffixes": suffix_dedup._SuffixSorter(Minimizers(100, 24, NO_SEEDS), np.array(list("elr"), "S24"), 3, 1 << 20),
+    "windows": substring_dedup._WindowCounter(Minimizers(35, 5, NO_SEEDS), 12, 1 << 20),
+    "shingles": shingles._ShingleCounter(3, 1 << 20, 12),
+}
 
 
 @pytest.mark.parametrize("job", JOBS.values(), ids=JOBS)
 def test_copies_from_any_number_of_runs_combine_to_the_records_of_one(job):
     text = " ".join(invented_words(random.Random(0), 200))
     runs = (pa.record_batch({"id": [number], "text_hash": [0], "text": [text]}) for number in [*range(50), 0])
-    blocks = [block for run in runs for bucket, block in job.scatter(run) if bucket is not None]
+    blocks = [block for run in runs for bucket, block in job.scatter(run, 1) if bucket is not None]
     assert len(job.combine(blocks)[1].fields) == len(blocks[0].fields)
 
 
-def test_combining_buckets_as_they_are_read_changes_no_result(spark, monkeypatch):
+@pytest.mark.parametrize(("buckets", "hops"), [(1, 1), (8192, 1), (8193, 2), (25_000_000, 2), (8192**2 + 1, 3)])
+def test_no_hop_cuts_a_run_into_more_blocks_than_allowed(buckets, hops):
+    reaches = exchange.hop_reaches(buckets, 8192)
+    assert len(reaches) == hops and reaches[-1] == 1
+    assert all(wide <= 8192 * narrow for wide, narrow in pairwise([buckets, *reaches]))
+
+
+def test_a_fan_out_that_would_never_arrive_is_refused():
+    with pytest.raises(ValueError, match="fanOut"):
+        exchange.hop_reaches(5, 1)
+
+
+@pytest.mark.parametrize("job", JOBS_OF_12_BUCKETS.values(), ids=JOBS_OF_12_BUCKETS)
+def test_cutting_a_run_in_two_steps_gives_the_blocks_of_one(job):
+    ids, texts = zip(*sorted((doc_id, text) for doc_id, text in patchwork(seed=4) if text), strict=True)
+    run = pa.record_batch({"id": ids, "text_hash": [0] * len(ids), "text": texts})
+
+    def listed(blocks: exchange.Routed) -> list[tuple]:
+        return [(bucket, block.fields.tolist(), block.payload) for bucket, block in blocks if bucket is not None]
+
+    coarse = [block for number, block in job.scatter(run, 4) if number is not None]
+    assert len(coarse) == 3
+    assert listed(fine for block in coarse for fine in job.split(block, 1)) == listed(job.scatter(run, 1))
+
+
+@pytest.mark.parametrize(("combine_from", "fan_out"), [(0, 8192), (8, 3), (0, 8)])
+def test_combining_and_relaying_blocks_change_no_result(spark, monkeypatch, combine_from, fan_out):
     rows = patchwork(seed=5, count=90)
     docs = documents(spark, rows)
     frequencies = [table.collect() for table in shingles.shingle_frequencies(keyed(docs), 3)]
-    monkeypatch.setattr(exchange, "_COMBINE_FROM_BUCKETS", 0)
-    with small_buckets(spark):
+    monkeypatch.setattr(exchange, "_COMBINE_FROM_BUCKETS", combine_from)
+    with small_buckets(spark, **{exchange.FAN_OUT.key: fan_out, exchange.MAX_TASKS.key: 5}):
         assert_same_rows(suffix_dedup.remove_repeated_bytes(docs).collect(), test_suffix_dedup.brute_force(rows, 100))
         assert_same_rows(test_substring_dedup.removal(spark, rows, 12), test_substring_dedup.brute_force(rows, 12))
         for table, expected in zip(shingles.shingle_frequencies(keyed(docs), 3), frequencies, strict=True):
             assert_same_rows(table.collect(), expected)
 
 
-def test_tasks_that_die_and_are_run_again_change_no_result(spark):
+@pytest.mark.parametrize("fan_out", [8192, 4])
+def test_tasks_that_die_and_are_run_again_change_no_result(spark, fan_out):
     @F.udf("boolean")
     def lives(doc_id):
         assert doc_id % 7 or TaskContext.get().attemptNumber() > 0
         return True
 
     rows = patchwork(seed=6)
-    with small_buckets(spark):
+    with small_buckets(spark, **{exchange.FAN_OUT.key: fan_out}):
         found = suffix_dedup.remove_repeated_bytes(documents(spark, rows).where(lives("doc_id"))).collect()
     assert_same_rows(found, test_suffix_dedup.brute_force(rows, 100))
