@@ -6,7 +6,8 @@ positional and suffix filters thin out the candidates, and each remaining pair i
 
 Groups of copies are never expanded into all their pairs. Equal sets are one node from the start. Near copies are
 first compared with pivots, one per prefix shingle, which joins most of them. After that, every candidate pair that
-is not connected yet is compared, so the groups are exactly those of the full join.
+is not connected yet is compared, so the groups are exactly those of the full join. Where the links themselves are
+wanted, ``join_near_duplicates`` goes without pivots and lists them all.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import count
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -61,6 +63,17 @@ class Similarity:
         return (size - place) * 100 >= size * self.percent
 
 
+class SimilarityJoin(NamedTuple):
+    """A join in which documents with equal sets are one, named by ``set_id``: the smallest ``doc_id`` among them.
+
+    ``members`` has one row per input row: ``doc_id``, ``n_shingles`` and ``set_id``. ``links`` has one row per pair of
+    different sets that link: the smaller ``set_id``, the ``other_id`` and their ``jaccard`` similarity.
+    """
+
+    members: DataFrame
+    links: DataFrame
+
+
 def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Give each document the smallest ``doc_id`` that it can reach by links, itself included.
 
@@ -79,19 +92,48 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     return without(docs, _grouped(docs, similarity).where(F.col("first") != F.col("self")))
 
 
+def join_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> SimilarityJoin:
+    """Every link between different sets with its similarity, to choose a threshold or to see why a group formed.
+
+    Words and odd rows are treated as in ``find_near_duplicates``. Exact copies add no links, but the links among near
+    copies grow with the square of their number, so that function is the one to use where the groups are enough.
+    """
+    members, sets = _members_and_sets(docs, similarity)
+    firsts = members.where(F.col("node").isNotNull()).groupBy("node").agg(F.min("self").alias("first"))
+    firsts = stage(firsts, "firsts")
+    candidates = UnconnectedPairs.among(_postings(sets, similarity).withColumn("root", F.col("node"))).pairs()
+    links = _verified(candidates, sets, similarity).where("linked")
+    links = links.join(firsts.toDF("a", "one"), "a").join(firsts.toDF("b", "other"), "b")
+    ends = F.least("one", "other")["doc_id"].alias("set_id"), F.greatest("one", "other")["doc_id"].alias("other_id")
+    named = _with_loners(members.join(firsts, "node"), members)
+    return SimilarityJoin(
+        named.select("doc_id", "n_shingles", F.col("first.doc_id").alias("set_id")), links.select(*ends, "jaccard")
+    )
+
+
 def _grouped(docs: DataFrame, similarity: Similarity) -> DataFrame:
+    members, sets = _members_and_sets(docs, similarity)
+    linkable = members.where(F.col("node").isNotNull())
+    linkable = stage(with_roots(linkable, _linked_roots(sets, similarity), "node", "root"), "members")
+    firsts = stage(linkable.groupBy("root").agg(F.min("self").alias("first")), "firsts")
+    return _with_loners(linkable.join(firsts, "root"), members)
+
+
+def _with_loners(linkable: DataFrame, members: DataFrame) -> DataFrame:
+    """Add the documents that can link with nothing, each as the ``first`` of its own group."""
+    alone = members.where(F.col("node").isNull()).withColumn("first", F.col("self"))
+    return linkable.unionByName(alone, allowMissingColumns=True)
+
+
+def _members_and_sets(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
+    """Each row with the ``node`` of its set, which is null if it can link with nothing, and the sets of all nodes."""
     docs = keyed(docs)
     shared, unique = shingle_frequencies(docs, similarity.shingle_words)
     counted = docs.join(unique, "id", "left").fillna(0, "n_unique")
     schema = "id long, text_hash long, doc_id long, n_shingles long, node binary, shingles array<long>"
     members = stage(map_texts(counted, partial(_open_sets, similarity), schema), "shingles")
-    members = members.withColumn("self", F.struct(*KEY, "doc_id"))
-    linkable, alone = members.where(F.col("node").isNotNull()), members.where(F.col("node").isNull())
-    roots = _linked_roots(_rare_first(linkable, shared), similarity)
-    linkable = stage(with_roots(linkable.drop("shingles"), roots, "node", "root"), "members")
-    firsts = stage(linkable.groupBy("root").agg(F.min("self").alias("first")), "firsts")
-    alone = alone.withColumn("first", F.col("self"))
-    return linkable.join(firsts, "root").unionByName(alone, allowMissingColumns=True)
+    sets = _rare_first(members.where(F.col("node").isNotNull()), shared)
+    return members.withColumn("self", F.struct(*KEY, "doc_id")).drop("shingles"), sets
 
 
 def _open_sets(similarity: Similarity, batch: pa.RecordBatch) -> dict:
@@ -112,16 +154,20 @@ def _rare_first(members: DataFrame, shared: DataFrame) -> DataFrame:
     return stage(shingles.groupBy("node").agg(F.sort_array(F.collect_list(token)).alias("tokens")), "sets")
 
 
-def _linked_roots(sets: DataFrame, similarity: Similarity) -> DataFrame:
+def _postings(sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """A row for each set and each ``token`` of its prefix that another document has too."""
     schema = "node binary, size long, parity array<long>, prefix array<long>"
     prefixes = sets.mapInArrow(partial(_prefixes, similarity), schema)
     postings = stage(prefixes, "prefixes").select("*", F.posexplode("prefix").alias("place", "token"))
     # Of two sets that link, the smaller has their first shared shingle in a shorter prefix still.
     is_early = similarity.is_enough(F.col("size") - F.col("place"), F.col("size"), F.col("size"))
-    postings = postings.where(F.shiftright("token", SHINGLE_BITS) > 0).select(
+    return postings.where(F.shiftright("token", SHINGLE_BITS) > 0).select(
         "token", "node", is_early.alias("is_early"), F.struct("place", "size", "node", "parity").alias("set")
     )
 
+
+def _linked_roots(sets: DataFrame, similarity: Similarity) -> DataFrame:
+    postings = _postings(sets, similarity)
     # The set with the fewest rarer shingles is nearest to what a group of near copies has in common.
     pairs = _with_pivots(postings, F.col("set.place"))
     verified = _verified(pairs, sets, similarity)
@@ -181,30 +227,33 @@ def _may_link(similarity: Similarity) -> Column:
 
 
 def _verified(found: DataFrame, sets: DataFrame, similarity: Similarity, done: DataFrame | None = None) -> DataFrame:
-    """Each pair ``a``, ``b`` that passes the filters and is not done yet, once, and whether it is ``linked``."""
+    """Each pair ``a``, ``b`` that passes the filters and is not done yet, once. A ``linked`` one has a ``jaccard``."""
     ends = F.least("set.node", "other.node").alias("a"), F.greatest("set.node", "other.node").alias("b")
     pairs = found.where(_may_link(similarity)).groupBy(*ends).agg(F.min("token").alias("token"))
     pairs, n_pairs = stage_counted(pairs if done is None else pairs.join(done, ["a", "b"], "left_anti"), "pairs")
     if not n_pairs:
-        return pairs.select("a", "b", F.lit(False).alias("linked")).limit(0)
+        return pairs.selectExpr("a", "b", "false AS linked", "double(null) AS jaccard").limit(0)
     filled = pairs.join(sets.toDF("a", "first"), "a").join(sets.toDF("b", "second"), "b")
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = zip(batch["first"], batch["second"], batch["token"].to_numpy(), strict=True)
-            linked = [_links(x.values.to_numpy(), y.values.to_numpy(), token, similarity) for x, y, token in rows]
-            yield pa.record_batch({"a": batch["a"], "b": batch["b"], "linked": linked})
+            shares = [_jaccard(x.values.to_numpy(), y.values.to_numpy(), token, similarity) for x, y, token in rows]
+            jaccard = pa.array(shares, pa.float64())
+            yield pa.record_batch({"a": batch["a"], "b": batch["b"], "linked": jaccard.is_valid(), "jaccard": jaccard})
 
-    return stage(filled.mapInArrow(verify, "a binary, b binary, linked boolean"), "verified")
+    return stage(filled.mapInArrow(verify, "a binary, b binary, linked boolean, jaccard double"), "verified")
 
 
-def _links(first: np.ndarray, second: np.ndarray, token: int, similarity: Similarity) -> bool:
-    """Apply the suffix filter behind a shared token, and then count the overlap."""
+def _jaccard(first: np.ndarray, second: np.ndarray, token: int, similarity: Similarity) -> float | None:
+    """Apply the suffix filter behind a shared token, and then count the overlap. None if the sets do not link."""
     mine, theirs = int(first.searchsorted(token)), int(second.searchsorted(token))
     bound = min(mine, theirs) + 1 + suffix_bound(first[mine + 1 :], second[theirs + 1 :], _SUFFIX_DEPTH)
     if not similarity.is_enough(bound, len(first), len(second)):
-        return False
-    return similarity.is_enough(len(np.intersect1d(first, second, assume_unique=True)), len(first), len(second))
+        return None
+    overlap = len(np.intersect1d(first, second, assume_unique=True))
+    is_link = similarity.is_enough(overlap, len(first), len(second))
+    return overlap / (len(first) + len(second) - overlap) if is_link else None
 
 
 def suffix_bound(first: np.ndarray, second: np.ndarray, depth: int) -> int:

@@ -9,7 +9,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from landfall.llm import jaccard, queries
+from landfall.llm import jaccard, join_near_duplicates, queries
 from landfall.llm.components import connected_components
 from landfall.llm.jaccard import Similarity, drop_near_duplicates, find_near_duplicates, suffix_bound
 from landfall.llm.tiling import TILE_SETS
@@ -20,11 +20,13 @@ from tests.llm.corpus import documents, invented_words, small_buckets, words_of
 ASCII_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
 
+def shingles_of(text: str | None, size: int) -> frozenset[tuple]:
+    words = words_of((text or "").translate(ASCII_LOWER))
+    return frozenset(tuple(words[at : at + size]) for at in range(max(len(words) - size + 1, len(words) > 0)))
+
+
 def brute_force(rows: list[tuple], size: int, percent: int) -> list[tuple]:
-    sets = {}
-    for doc_id, text in rows:
-        words = words_of((text or "").translate(ASCII_LOWER))
-        sets[doc_id] = {tuple(words[at : at + size]) for at in range(max(len(words) - size + 1, len(words) > 0))}
+    sets = {doc_id: shingles_of(text, size) for doc_id, text in rows}
     group = {doc_id: doc_id for doc_id in sets}
     for (a, first), (b, second) in combinations(sets.items(), 2):
         shared = len(first & second)
@@ -56,6 +58,27 @@ def test_groups_match_brute_force(spark, size, percent):
     assert_same_rows(found, brute_force(rows, size, percent))
 
 
+@pytest.mark.parametrize(("size", "percent"), [(3, 90), (1, 50)])
+def test_links_match_brute_force(spark, size, percent):
+    rows = families(seed=size)
+    sets = {doc_id: shingles_of(text, size) for doc_id, text in rows}
+    names = {sets[doc_id]: doc_id for doc_id in sorted(sets, reverse=True) if sets[doc_id]}
+    pairs = ((a, b, len(sets[a] & sets[b]), len(sets[a] | sets[b])) for a, b in combinations(sorted(names.values()), 2))
+    expected = [(a, b, shared / union) for a, b, shared, union in pairs if 100 * shared >= percent * union]
+    with small_buckets(spark, **{TILE_SETS.key: 3}):
+        members, links = join_near_duplicates(documents(spark, rows), Similarity(size, percent))
+    assert len(expected) > 100
+    assert_same_rows(links.collect(), expected)
+    assert_same_rows(members.collect(), [(doc_id, len(own), names.get(own, doc_id)) for doc_id, own in sets.items()])
+
+
+def test_copies_and_odd_rows_add_no_links(spark):
+    rows = [(None, "a b c"), (7, "a b"), (7, "a b"), (9, "B A"), (8, None), (5, "")]
+    members, links = join_near_duplicates(documents(spark, rows), Similarity(1, 60))
+    assert_same_rows(members.collect(), [(None, 3, None), (7, 2, 7), (7, 2, 7), (9, 2, 7), (8, 0, 8), (5, 0, 5)])
+    assert links.collect() == [(7, None, 2 / 3)]
+
+
 def test_the_last_comparison_alone_loses_no_link_among_three_or_more_sets(spark, monkeypatch):
     verify, rows = jaccard._verified, families(seed=9)
 
@@ -106,6 +129,7 @@ def test_null_shared_and_repeated_ids(spark):
 
 def test_no_rows_give_no_rows(spark):
     assert find_near_duplicates(documents(spark, [])).collect() == []
+    assert [table.collect() for table in join_near_duplicates(documents(spark, []))] == [[], []]
 
 
 @given(st.sets(st.integers(0, 30)), st.sets(st.integers(0, 30)), st.integers(0, 3))
