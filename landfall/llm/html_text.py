@@ -5,7 +5,8 @@ window of lines. Where that sum surges the main text has begun, and where it div
 built, so broken markup does no harm.
 
 Pages are often sent as one long line, so lines come from the markup rather than from line breaks: a paragraph ends a
-line, and a layout box adds an empty one. What the markup itself calls a menu, an advert or the like goes with it.
+line, and a layout box adds an empty one. What the markup itself calls a menu, an advert or the like goes with it,
+unless it turns out to be wrapped around the article.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from __future__ import annotations
 import html
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Container, Iterator
 from dataclasses import dataclass
 from itertools import groupby
 
@@ -33,6 +34,7 @@ _SPACERS = frozenset("br td th".split())
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _FURNITURE = frozenset("nav footer aside menu dialog select button label svg template object".split())
 _ARTICLES = frozenset("article main".split())
+_SUBHEADINGS = frozenset("h2 h3 h4 h5 h6".split())
 
 # Words in a class, id or role that mark an element as no part of the article.
 _FURNITURE_WORDS = frozenset(
@@ -45,6 +47,12 @@ _FURNITURE_WORDS = frozenset(
 # A class such as "has-sidebar" or "tag-social" says something about an element, not what it is.
 _STATE_WORDS = frozenset("category has no tag with without".split())
 
+# Headings under which readers have their say.
+_COMMENTS_HEADING = re.compile(
+    r"(?:(?:\d+ |reader |user )?comments?|\d+ (?:responses?|repl(?:y|ies))|leave a (?:comment|reply))(?: \(\d+\))?:?",
+    re.IGNORECASE,
+)
+
 _MAX_LINKED_PER_CHARACTER = 2
 _LEAST_ARTICLE_SHARE = 0.25
 
@@ -70,14 +78,14 @@ class LineBlocks:
     surge: int = 160
 
     def main_text(self, page: str) -> str:
-        lines = _Stripper(self.window).strip(page)
-        if not any(line.length for line in lines):
-            # Some sites wrap the whole page in a form, or in a box that is named after its sidebar.
-            lines = _Stripper(self.window, wrappers=1).strip(page)
+        stripper = _Stripper(self.window)
+        lines = stripper.strip(page)
+        if wrappers := stripper.wrappers(self.surge):
+            lines = _Stripper(self.window, wrappers).strip(page)
         lengths = [line.length for line in lines]
         sums = [sum(lengths[start : start + self.window]) for start in range(len(lines))]
         surge = min(self.surge, max(sums, default=0) / 2)
-        kept = []
+        kept, text_boxes = [], set()
         for _, between_dives in groupby(range(len(lines)), lambda place: sums[place] > 0):
             places = [place for place in between_dives if lengths[place]]
             surging = [place for place in places if max(sums[max(place + 1 - self.window, 0) : place + 1]) >= surge]
@@ -85,6 +93,10 @@ class LineBlocks:
                 # Short lines before the surge belong to the text only from its heading on.
                 start = next(place for place in places if place == surging[0] or lines[place].may_begin)
                 kept += (line.text for line in lines[start : places[-1] + 1] if line.text)
+                text_boxes.update(lines[place].box for place in surging if lines[place].box)
+            else:
+                # A picture or an embedded box makes the sum dive, though the paragraphs around it go on.
+                kept += (lines[place].text for place in places if lines[place].box in text_boxes)
         return "\n\n".join(kept)
 
 
@@ -107,28 +119,47 @@ def extract_main_text(pages: DataFrame, method: LineBlocks = LineBlocks()) -> Da
 
 @dataclass(frozen=True)
 class _Line:
-    """``length`` leaves out the text of links, and is zero if they are most of the line."""
+    """``length`` leaves out the text of links, and is zero if they are most of the line.
+
+    A ``p`` element has the number of the ``box`` that it stands in, unless that is the page's body.
+    """
 
     text: str = ""
     length: int = 0
     in_article: bool = False
     heading: str | None = None
+    box: int = 0
 
     @property
     def may_begin(self) -> bool:
         return self.in_article or self.heading is not None
 
 
+@dataclass
+class _Suspect:
+    """A form, or an element that is named like furniture. Text in a further suspect inside it is not its own."""
+
+    number: int
+    parent: _Suspect | None
+    has_other_use: bool
+    has_title: bool = False
+    own_length: int = 0
+
+
 class _Stripper:
     """Turns one page into lines. It tracks only which elements are open, and what kind each is."""
 
-    def __init__(self, gap: int, wrappers: int = 0):
+    def __init__(self, gap: int, wrappers: Container[int] = ()):
         self._gap = gap
         self._wrappers = wrappers
         self._lines: list[_Line] = []
         self._pieces: list[str] = []
         self._linked = 0
-        self._open: list[tuple[str, str | None]] = []
+        self._open: list[tuple[str, str | None, int]] = []
+        self._started = 0
+        self._suspects: list[_Suspect] = []
+        self._suspect: _Suspect | None = None
+        self._has_article = False
         self._names: Counter[str] = Counter()
         self._inside: Counter[str | None] = Counter()
 
@@ -146,25 +177,56 @@ class _Stripper:
             after_break = name == "br"
             if name and tag["closes"]:
                 self._close(name)
+                if name in _SUBHEADINGS:
+                    self._skip_announced_comments()
             elif name and name not in _VOID and not tag["attributes"].endswith(("'/", '"/', " /")):
                 self._start(name, tag["attributes"])
         self._end_line()
         return _within_marked_article(self._lines)
 
+    def wrappers(self, surge: int) -> set[int]:
+        """The numbers of the suspects that the article was stripped with, if the page showed none outside them.
+
+        Some sites wrap it in a form, or in a box that is named after the sidebar. Such a one has the title and more
+        text than the rest of the page. Without a title, it has the page's only text and a name that says more.
+        """
+        if any(line.length and (line.in_article or line.heading == "h1") for line in self._lines):
+            return set()
+        outside = sum(line.length for line in self._lines)
+        likely = [suspect for suspect in self._suspects if suspect.has_title and suspect.own_length > outside]
+        if not (likely or outside or self._has_article):
+            likely = [suspect for suspect in self._suspects if suspect.has_other_use and suspect.own_length >= surge]
+        wrapper, numbers = max(likely, key=lambda suspect: suspect.own_length, default=None), set()
+        while wrapper:
+            numbers.add(wrapper.number)
+            wrapper = wrapper.parent
+        return numbers
+
     def _add_text(self, text: str) -> None:
-        if text and not self._inside["furniture"]:
+        if not text or self._inside["furniture"]:
+            return
+        if not self._suspect:
             self._pieces.append(html.unescape(_OVERLONG_REFERENCE.sub("�", text)) if "&" in text else text)
             if self._inside["link"]:
                 self._linked += len("".join(self._pieces[-1].split()))
+        elif not (self._inside["link"] or self._names["h1"]):
+            self._suspect.own_length += len("".join(text.split()))
+
+    def _skip_announced_comments(self) -> None:
+        """Outside an article, a heading such as "3 comments" makes furniture of the rest of the element around it."""
+        if self._lines and not self._names["article"] and _COMMENTS_HEADING.fullmatch(self._lines[-1].text):
+            self._lines[-1] = _Line()
+            self._start("aside", "")
 
     def _end_line(self, empty_lines: int = 0) -> None:
-        if self._inside["furniture"]:
+        if self._inside["furniture"] or self._suspect:
             return
         if words := "".join(self._pieces).split():
             own = sum(map(len, words)) - self._linked
             length = own if _MAX_LINKED_PER_CHARACTER * own >= self._linked else 0
             heading = next((name for name in ("h1", "h2", "h3") if self._names[name]), None)
-            self._lines.append(_Line(" ".join(words), length, self._inside["article"] > 0, heading))
+            box = self._open[-1][2] if self._names["p"] else 0
+            self._lines.append(_Line(" ".join(words), length, self._inside["article"] > 0, heading, box))
         self._pieces, self._linked = [], 0
         if not self._inside["article"]:
             self._lines += [_Line()] * empty_lines
@@ -172,32 +234,42 @@ class _Stripper:
     def _start(self, name: str, attributes: str) -> None:
         if name in ("a", "p") or (name in ("li", "dt", "dd", "tr", "td") and self._open and self._open[-1][0] == name):
             self._close(name)
-        kind = self._kind(name, attributes)
-        if kind == "article":
+        self._started += 1
+        given = {key.lower(): "".join(values) for key, *values in _ATTRIBUTE.findall(attributes)}
+        labels = " ".join(given.get(key, "") for key in ("class", "id", "role")).split()
+        kind = self._kind(name, given, labels)
+        if kind == "suspect":
+            has_other_use = not labels or any(_FURNITURE_WORDS.isdisjoint(_naming_words(label)) for label in labels)
+            self._suspect = _Suspect(self._started, self._suspect, has_other_use)
+            self._suspects.append(self._suspect)
+        elif self._suspect:
+            self._suspect.has_title |= name in ("h1", "main")
+        elif kind == "article":
             self._end_line(self._gap)
-        self._open.append((name, kind))
+            self._has_article |= name == "article" and not self._inside["furniture"]
+        outer_box = self._open[-1][2] if self._open else 0
+        self._open.append((name, kind, self._started if name in _BOXES and name != "body" else outer_box))
         self._names[name] += 1
         self._inside[kind] += 1
 
     def _close(self, name: str) -> None:
         """Close the innermost element of this name, and all that were left open inside it."""
         while self._names[name]:
-            closed, kind = self._open.pop()
+            closed, kind, _ = self._open.pop()
             self._names[closed] -= 1
             self._inside[kind] -= 1
+            if kind == "suspect":
+                self._suspect = self._suspect.parent
             if closed == name:
                 break
 
-    def _kind(self, name: str, attributes: str) -> str | None:
-        given = {key.lower(): "".join(values) for key, *values in _ATTRIBUTE.findall(attributes)}
-        labels = " ".join(given.get(key, "") for key in ("class", "id", "role")).split()
-        parts = [[word.lower() for word in _WORD_BREAK.split(label)] for label in labels]
-        words = {word for label in parts if label[0] not in _STATE_WORDS for word in label}
+    def _kind(self, name: str, given: dict[str, str], labels: list[str]) -> str | None:
+        words = {word for label in labels for word in _naming_words(label)}
         if name in _FURNITURE or "hidden" in given or _INVISIBLE.search(given.get("style", "")):
             return "furniture"
-        if name == "form" or (words & _FURNITURE_WORDS and name not in ("html", "body", "main")):
-            self._wrappers -= 1
-            return "furniture" if self._wrappers < 0 else None
+        is_suspect = name == "form" or (words & _FURNITURE_WORDS and name not in ("html", "body", "main"))
+        if is_suspect and self._started not in self._wrappers:
+            return "suspect"
         if (name == "header" or "header" in words) and not self._inside["article"]:
             return "furniture"
         if name in _ARTICLES or given.get("role") in _ARTICLES:
@@ -205,6 +277,12 @@ class _Stripper:
         return "link" if name == "a" and "href" in given and not self._names["h1"] else None
 
 
+def _naming_words(label: str) -> list[str]:
+    """The words of a class, id or role that say what an element is."""
+    words = [word.lower() for word in _WORD_BREAK.split(label)]
+    return [] if words[0] in _STATE_WORDS else words
+
+
 def _within_marked_article(lines: list[_Line]) -> list[_Line]:
     """Blank all that lies outside the page's article elements, unless those are mere teasers beside its real text."""
     inside = [line for line in lines if line.in_article and line.length]

@@ -68,6 +68,47 @@ def test_a_wrapper_around_the_whole_page_is_no_furniture(wrapper):
     assert main_text(f"{wrapper}<nav>{MENU}</nav><div class=ad>{FIRST}</div><div>{STORY}</div>") == EXPECTED
 
 
+@pytest.mark.parametrize("before", ["", "<div>Skip intro</div>", f"<div class=cookie>{SECOND * 3}</div>"])
+@pytest.mark.parametrize(
+    "wrapper",
+    [
+        "<form id=page><div>{}</div></form>",
+        "<div class='page sidebar-left'><article>{}</article><div class=sidebar>About us</div></div>",
+        "<article class='post comments-open'>{}</article>",
+        "<form><div class=menu-closed><main>{}<form>Your name</form></main></div></form>",
+    ],
+)
+def test_a_wrapped_story_is_found_whatever_stands_outside(before, wrapper):
+    assert main_text(f"<body>{before}{wrapper.format(STORY)}<div><div>All rights reserved.</div></div>") == EXPECTED
+
+
+def test_a_sidebar_with_a_title_does_not_displace_a_short_story():
+    assert main_text(f"<div class=sidebar>{STORY}</div><div><h1>Brief</h1><p>Yes.</p></div>") == "Brief\n\nYes."
+
+
+@pytest.mark.parametrize("rest", ["", "<form>Sign up</form>", f"<article></article><div class='ad wide'>{FIRST}</div>"])
+def test_a_page_of_furniture_alone_has_no_text(rest):
+    assert main_text(f"<nav>{MENU}</nav><div class=ad>{FIRST}</div>{rest}") == ""
+
+
+def test_a_short_last_paragraph_survives_a_picture_before_it():
+    picture = "<div><figure><img src=x></figure></div>"
+    page = f"<div>{STORY}{picture}<p>The end.</p></div><div><div><p>Imprint</p></div></div>"
+    assert main_text(page) == f"{EXPECTED}\n\nThe end."
+
+
+@pytest.mark.parametrize("heading", ["Comments", "12 responses", "Reader comments (3)", "Leave a Reply"])
+def test_comments_are_known_by_their_heading_except_inside_the_article(heading):
+    section = f"<section><h3>{heading}</h3><p>{SECOND}</p></section>"
+    assert main_text(f"<div>{STORY}</div>{section}") == EXPECTED
+    assert main_text(f"<main>{section}<article>{STORY}</article>{section}</main>") == EXPECTED
+    assert main_text(f"<article>{STORY}{section}</article>") == f"{EXPECTED}\n\n{heading}\n\n{SECOND}"
+
+
+def test_deeply_nested_forms_do_no_harm():
+    assert main_text("<form>" * 100_000 + STORY) == EXPECTED
+
+
 def test_references_spacing_and_inline_markup():
     page = "<article><header><h1> A &amp;amp; B </h1></header><p>x<b>y</b>\n <a href=/ title='a>b'>z</a>&nbsp;&#233;"
     assert main_text(page + "<br>1 < 2 &lt;p&gt;<br><br>next") == "A &amp; B\n\nxy z é 1 < 2 <p>\n\nnext"
