@@ -16,6 +16,8 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from landfall import storage
+from landfall.errors import TableLayoutError
 from landfall.llm.documents import KEY, LAST_ID, key_columns, stage, stage_counted, whole_text
 from landfall.operators.joins import broadcast_if_few
 from landfall.scratch import new_scratch_path
@@ -23,6 +25,9 @@ from landfall.sources.tables import local_table
 
 _DIGESTS_PER_BUCKET = 2_000_000
 
+# Data files do not say how many buckets they were cut into, so an empty file beside them does, by its name.
+_BUCKETS_MARKER = "_buckets_"
+
 
 @dataclass(frozen=True)
 class DigestIndex:
@@ -37,14 +42,25 @@ class DigestIndex:
 
     @classmethod
     def open(cls, spark: SparkSession, table: str, location: str, buckets: int) -> DigestIndex:
-        """Create the index, or take up the one at ``location``. Its number of buckets must never change."""
+        """Create the index, or take up the one at ``location``.
+
+        With another number of buckets than it was made with, digests would be sought in the wrong files. That raises
+        ``TableLayoutError``, as does a ``table`` that stands for another index. To change the number, use ``copy_to``.
+        """
+        marker = f"{_BUCKETS_MARKER}{int(buckets)}"
+        for name in storage.child_names(spark, location) if storage.exists(spark, location) else ():
+            if name.startswith(_BUCKETS_MARKER) and name != marker:
+                raise TableLayoutError(f"{location} has {name.removeprefix(_BUCKETS_MARKER)} buckets, not {buckets}")
         spark.sql(
             "CREATE TABLE IF NOT EXISTS IDENTIFIER(:table) (digest BINARY, keep_id BIGINT) USING parquet "
             f"CLUSTERED BY (digest) SORTED BY (digest) INTO {int(buckets)} BUCKETS LOCATION :location",
             {"table": table, "location": location},
         )
         index = cls(spark, table, buckets)
+        index._require_location(location)
         index._append(local_table(spark, [], "digest binary, keep_id long"))
+        file_system, marker_path = storage.locate(spark, f"{location}/{marker}")
+        file_system.createNewFile(marker_path)
         return index
 
     @classmethod
@@ -69,6 +85,22 @@ class DigestIndex:
     def admit(self, digests: DataFrame) -> None:
         self._append(self.unseen(digests))
 
+    def copy_to(self, table: str, location: str, buckets: int) -> DigestIndex:
+        """A new index with the same entries, in one sorted file per bucket. This one stays as it is.
+
+        Every batch adds a file to each bucket, so do this when the files have become many or the buckets large.
+        """
+        copy = DigestIndex.open(self.spark, table, location, buckets)
+        copy.admit(self.spark.table(self.table).withColumnRenamed("keep_id", "doc_id"))
+        return copy
+
+    def _require_location(self, location: str) -> None:
+        described = self.spark.sql("DESCRIBE TABLE EXTENDED IDENTIFIER(:table)", {"table": self.table})
+        details = {name: value for name, value, _ in described.collect()}
+        is_there = storage.uri_of(self.spark, details["Location"]) == storage.uri_of(self.spark, location)
+        if not is_there or details.get("Num Buckets") != str(self.buckets):
+            raise TableLayoutError(f"{self.table} exists, but is not an index of {self.buckets} buckets at {location}")
+
     def _append(self, entries: DataFrame) -> None:
         entries.write.insertInto(self.table)
 

@@ -5,6 +5,7 @@ import hashlib
 import pytest
 from pyspark.sql import functions as F
 
+from landfall.errors import TableLayoutError
 from landfall.llm import queries
 from landfall.llm.exact_dedup import DigestIndex, drop_exact_copies, find_exact_copies
 from tests.comparison import assert_matches_sql, assert_same_rows
@@ -13,8 +14,8 @@ from tests.llm.corpus import documents
 VERDICT = ["doc_id", "keep_id", "group_size", "kept"]
 
 
-def open_index(site, table: str = "digests") -> DigestIndex:
-    return DigestIndex.open(site.spark, site.workspace.table_name(table), str(site.root / "index"), buckets=4)
+def open_index(site, table: str = "digests", folder: str = "the index", buckets: int = 4) -> DigestIndex:
+    return DigestIndex.open(site.spark, site.workspace.table_name(table), str(site.root / folder), buckets)
 
 
 @pytest.mark.parametrize("steps", [1, 3])
@@ -48,6 +49,24 @@ def test_the_index_is_merged_with_new_digests_and_never_shuffled(site):
     assert unseen.count() == 40 and len(site.files("digests")) <= index.buckets + 1
 
 
+def test_an_index_is_not_opened_with_other_buckets_or_at_another_place(site):
+    open_index(site)
+    with pytest.raises(TableLayoutError, match="has 4 buckets, not 3"):
+        open_index(site, "reopened", buckets=3)
+    with pytest.raises(TableLayoutError, match="exists"):
+        open_index(site, folder="elsewhere")
+    assert not site.spark.catalog.tableExists(site.workspace.table_name("reopened"))
+
+
+def test_a_copy_has_one_file_per_bucket_and_knows_every_text(site):
+    index = open_index(site)
+    find_exact_copies(documents(site.spark, [(number, str(number)) for number in range(60)]), index, steps=3)
+    copy = index.copy_to(site.workspace.table_name("copy"), str(site.root / "copy"), buckets=3)
+    assert copy.entries().select(F.input_file_name()).distinct().count() == 3
+    found = find_exact_copies(documents(site.spark, [(100 + number, str(number)) for number in range(61)]), copy)
+    assert sorted(row.keep_id for row in found.collect()) == [*range(60), 160]
+
+
 def test_null_shared_and_repeated_ids(spark):
     rows = [(None, "a"), (-3, "a"), (None, "b"), (None, "b"), (5, "c"), (5, "c"), (4, "c"), (5, "d")]
     docs = documents(spark, rows)
