@@ -3,6 +3,9 @@
 A seed is the hash of the words under a mask, whose zeros are ignored (Ma, Tromp and Li, 2002). The seeds of benchmark
 items and of documents are joined. Each hit aligns an item with a document, and the words around it are then compared.
 A Bloom filter of bounded size keeps the seeds that no item has out of the join, so clean text is not shuffled.
+
+Many items and documents may share a stock phrase, such as "which of the following is the". So each seed carries a few
+bits of every word around it, and the join itself drops the hits around which too few of those agree.
 """
 
 from __future__ import annotations
@@ -25,7 +28,12 @@ from landfall.shipping import ship_with_tasks
 ship_with_tasks(__name__)
 
 _ITEM_KEY = ["item", "item_hash"]
-_SEEDED = "id long, text_hash long, doc_id long, words array<long>, seeds array<struct<seed: long, place: int>>"
+_SEED = "struct<seed: long, place: int, sketch: array<long>>"
+_SEEDED = f"id long, text_hash long, doc_id long, words array<long>, seeds array<{_SEED}>"
+
+# A sketch has this many bits of each word around a seed: one integer per bit, with a place for each word.
+_SKETCH_BITS = 4
+_MAX_WINDOW = 32
 
 # Each probe of the Bloom filter reads the bits of a seed from one of these places on.
 _PROBES = (0, 12, 24, 36)
@@ -50,6 +58,13 @@ class SpacedSeeds:
     def __post_init__(self) -> None:
         if not self.masks or any(set(mask) - {"0", "1"} or mask[:1] + mask[-1:] != "11" for mask in self.masks):
             raise ValueError("Masks consist of 0 and 1, and begin and end with 1")
+        if not max(map(len, self.masks)) <= self.window <= _MAX_WINDOW:
+            raise ValueError(f"The window must hold every mask, and has at most {_MAX_WINDOW} words")
+
+    @property
+    def reach(self) -> range:
+        """The places, counted from a seed's first word, that a window with the seed in it can cover."""
+        return range(min(map(len, self.masks)) - self.window, self.window)
 
     def matched(self, equal: np.ndarray, item_words: int) -> np.ndarray:
         """The places of the equal words that lie in an overlap. Windows may hang over either end."""
@@ -92,11 +107,12 @@ def _overlaps(docs: DataFrame, benchmark: DataFrame, scheme: SpacedSeeds) -> tup
     items = _with_seeds(benchmark.select(F.col("item_id").alias("doc_id"), "text"), scheme, None)
     items = items.toDF(*_ITEM_KEY, "item_id", "item_words", "seeds").dropDuplicates(_ITEM_KEY)
     items = stage(items, "items")
-    item_seeds = items.select(*_ITEM_KEY, F.inline("seeds")).withColumnRenamed("place", "item_place")
+    item_seeds = items.select(*_ITEM_KEY, F.size("item_words").alias("item_size"), F.inline("seeds"))
+    item_seeds = item_seeds.withColumnsRenamed({"place": "item_place", "sketch": "item_sketch"})
     seeded = stage(_with_seeds(docs, scheme, _bloom_filter(item_seeds)), "seeded")
     suspects = seeded.where(F.size("seeds") > 0).dropDuplicates(KEY)
 
-    hits = suspects.select(*KEY, F.inline("seeds")).join(item_seeds, "seed")
+    hits = suspects.select(*KEY, F.inline("seeds")).join(item_seeds, "seed").where(_may_overlap(scheme))
     alignments = hits.groupBy(*KEY, *_ITEM_KEY, (F.col("place") - F.col("item_place")).alias("shift")).agg(
         (F.min("place") - scheme.window).alias("from"), (F.max("place") + scheme.window).alias("to")
     )
@@ -116,6 +132,13 @@ def _overlaps(docs: DataFrame, benchmark: DataFrame, scheme: SpacedSeeds) -> tup
     return seeded, verified.where(F.col("matched") > 0)
 
 
+def _may_overlap(scheme: SpacedSeeds) -> Column:
+    """Equal words agree in every bit of their sketches, so a hit inside an overlap always passes."""
+    unlike = (F.col("sketch")[bit].bitwiseXOR(F.col("item_sketch")[bit]) for bit in range(_SKETCH_BITS))
+    agreeing = len(scheme.reach) - F.bit_count(reduce(lambda some, more: some.bitwiseOR(more), unlike))
+    return agreeing >= F.least(F.lit(scheme.min_matches), "item_size")
+
+
 def _with_seeds(docs: DataFrame, scheme: SpacedSeeds, bloom: Broadcast | None) -> DataFrame:
     """Each text's seeds that pass the filter, and its word hashes if any seed does."""
     masks = [[place for place, bit in enumerate(mask) if bit == "1"] for mask in scheme.masks]
@@ -131,13 +154,28 @@ def _with_seeds(docs: DataFrame, scheme: SpacedSeeds, bloom: Broadcast | None) -
             found.append(np.column_stack([row, seeds[start], start - words.borders[row]])[fits])
         row, seed, place = np.concatenate(found).T
         order, counts = np.argsort(row, kind="stable"), np.bincount(row, minlength=len(batch))
-        pairs = pa.StructArray.from_arrays([seed[order], place[order].astype(np.int32)], ["seed", "place"])
+        row, seed, place = row[order], seed[order], place[order]
+        sketches = _sketches(hashes, words.borders, row, place, scheme.reach, padding=-1 if bloom is None else 0)
+        seeds = pa.StructArray.from_arrays([seed, place.astype(np.int32), sketches], ["seed", "place", "sketch"])
         needed = hashes.view(np.int64)[np.repeat(counts > 0, words.counts)]
-        return {"words": list_array(needed, words.counts * (counts > 0)), "seeds": list_array(pairs, counts)}
+        return {"words": list_array(needed, words.counts * (counts > 0)), "seeds": list_array(seeds, counts)}
 
     return map_texts(keyed(docs).withColumn("text", F.make_valid_utf8("text")), compute, _SEEDED)
 
 
+def _sketches(
+    hashes: np.ndarray, borders: np.ndarray, row: np.ndarray, place: np.ndarray, reach: range, padding: int
+) -> pa.Array:
+    """The sketch around each place of a text. Items and documents differ in the ``padding`` beyond their ends."""
+    first, end = borders[row], borders[row + 1]
+    sketches, bits = np.zeros((len(row), _SKETCH_BITS), np.int64), np.arange(_SKETCH_BITS)
+    for offset in reach:
+        at = first + place + offset
+        word = np.where((first <= at) & (at < end), hashes.view(np.int64).take(at, mode="clip"), padding)
+        sketches = sketches << 1 | word[:, None] >> bits & 1
+    return list_array(sketches.ravel(), np.full(len(row), _SKETCH_BITS))
+
+
 def _bloom_filter(seeds: DataFrame) -> Broadcast:
     """At most 32 MB. With too many seeds for that it lets more through to the join, and still loses none."""
     size = min(1 << (max(seeds.count(), 1) * _BITS_PER_SEED).bit_length(), _MAX_FILTER_BITS)

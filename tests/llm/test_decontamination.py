@@ -66,6 +66,30 @@ def test_case_and_punctuation_hide_nothing_even_at_the_end_of_a_very_long_text(s
     assert found == (1, True, 1, 20, [(4, 200_000, 200_020, 20)])
 
 
+def test_a_stock_phrase_does_not_pair_every_document_with_every_item(spark, monkeypatch):
+    rng, verify, compared = random.Random(2), decontamination._verify, spark.sparkContext.accumulator(0)
+
+    def counting(scheme, batches):
+        for batch in verify(scheme, batches):
+            compared.add(len(batch))
+            yield batch
+
+    def with_phrase() -> str:
+        return " ".join([*invented_words(rng, 20), "which of the following is the best", *invented_words(rng, 20)])
+
+    monkeypatch.setattr(decontamination, "_verify", counting)
+    items, texts = ([(number, with_phrase()) for number in range(300)] for _ in range(2))
+    found = find_contamination(documents(spark, [*texts, (300, items[7][1])]), benchmark(spark, items)).collect()
+    assert [(row.doc_id, overlap.item_id) for row in found for overlap in row.overlaps] == [(300, 7)]
+    assert 0 < compared.value < len(items) * len(texts) / 100
+
+
+@pytest.mark.parametrize("window", [10, 33])
+def test_a_window_must_fit_its_masks_and_its_sketch(window):
+    with pytest.raises(ValueError, match="window"):
+        SpacedSeeds(window=window)
+
+
 def test_nulls_and_repeated_rows_on_both_sides(spark):
     item = " ".join(invented_words(random.Random(1), 15))
     docs = documents(spark, [(1, item), (1, item), (1, "clean"), (None, item), (2, None), (3, "")])
