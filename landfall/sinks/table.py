@@ -216,7 +216,7 @@ class Table:
         """Remove the rows for which the condition is true; where it is null they stay.
 
         Only partitions with such rows are touched, and those that hold nothing else are dropped
-        rather than rewritten. An unpartitioned table is rewritten as a whole.
+        rather than rewritten. An unpartitioned table is rewritten as a whole. What is rewritten is counted.
         """
         stays = ~F.coalesce(condition, F.lit(False))
         with self.lock:
@@ -230,7 +230,9 @@ class Table:
                 kept = stored.where(in_partitions(self.spark, partition_columns, touched) & stays)
                 shared = partitions_of(kept, partition_columns)
                 if shared:
+                    verify = self.expecting(kept.count())
                     self.overwrite_partitions(kept)
+                    verify(self.read().where(in_partitions(self.spark, partition_columns, shared)))
                 self.drop_partitions(touched - shared)
 
     def rewrite(self, rows: DataFrame, verify: Verify, late: FileWatch | None = None) -> str:

@@ -3,6 +3,7 @@ from __future__ import annotations
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from landfall import compact_log, compact_target, run_feed, superseded_folders
 from landfall.errors import CountMismatchError, TableLayoutError
@@ -61,6 +62,16 @@ def test_a_rewrite_with_the_wrong_count_changes_nothing(site):
     assert site.files() == files
 
 
+def test_rows_that_stay_in_a_rewritten_partition_are_counted(site, monkeypatch):
+    table, overwrite = site.table(), Table.overwrite_partitions
+    site.spark.range(8).selectExpr("id", "id % 2 AS part").write.saveAsTable(str(table.name), partitionBy="part")
+    table.remove_where(F.col("id") == 0)
+    assert site.rows("id") == list(range(1, 8))
+    monkeypatch.setattr(Table, "overwrite_partitions", lambda target, rows: overwrite(target, rows.limit(1)))
+    with pytest.raises(CountMismatchError):
+        table.remove_where(F.col("id") == 1)
+
+
 def test_full_files_are_not_copied_for_the_sake_of_a_few_small_ones(site):
     def add(rows: int, files: int) -> None:
         values = site.spark.range(0, rows, numPartitions=files).selectExpr("xxhash64(id) AS id")
