@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import threading
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -20,6 +20,11 @@ _SETTINGS = {
 
 _SETTING_LOCKS = defaultdict(threading.RLock)
 
+# By session and key: how many blocks share a changed setting, and what puts it back.
+_SHARERS = Counter()
+_SHARED_CHANGES = defaultdict(ExitStack)
+_SHARING_LOCK = threading.Lock()
+
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """The active session, or a new one. Without a ``master``, that of ``spark-submit`` applies."""
@@ -30,13 +35,36 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
 @contextmanager
 def temporary_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
     """Change a setting that Spark takes from the session only, and put it back. Threads that do so take turns."""
-    with _SETTING_LOCKS[key]:
-        before = spark.conf.get(key, None)
-        spark.conf.set(key, value)
-        try:
-            yield
-        finally:
-            if before is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, before)
+    with _SETTING_LOCKS[key], _changed(spark, key, value):
+        yield
+
+
+@contextmanager
+def shared_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Change a setting for threads that run side by side. The first one's value holds until the last one is done."""
+    setting = (spark._jsparkSession, key)
+    with _SHARING_LOCK:
+        if not _SHARERS[setting]:
+            _SHARED_CHANGES[setting].enter_context(_changed(spark, key, value))
+        _SHARERS[setting] += 1
+    try:
+        yield
+    finally:
+        with _SHARING_LOCK:
+            _SHARERS[setting] -= 1
+            if not _SHARERS[setting]:
+                del _SHARERS[setting]
+                _SHARED_CHANGES.pop(setting).close()
+
+
+@contextmanager
+def _changed(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)

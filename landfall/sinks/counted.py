@@ -43,15 +43,15 @@ class CountedWriter:
 
     def append(self, table: Table, rows: DataFrame, expected: Counter) -> Counter:
         self._make_room(table, rows.schema)
-        return self._append(table, rows, expected)
+        return self._append(table, self._clustered(table, rows), expected)
 
     def append_derived(
         self, table: Table, schema: StructType, derive: Callable[[DataFrame | None], DataFrame]
     ) -> Counter:
-        """Append rows that depend on those already stored, which are None for a new table."""
+        """Append rows, in any order, that depend on those already stored, which are None for a new table."""
         empty = self._make_room(table, schema)
         rows = derive(None if empty else table.read())
-        return self._append(table, rows, count_by(rows, self._item))
+        return self._append(table, clustered(rows, table.partition_by), count_by(rows, self._item))
 
     def overwrite(self, table: Table, rows: DataFrame, expected: Counter) -> Counter:
         return self._replace(table, table.fill if table.ensure(rows.schema) else table.overwrite, rows, expected)
@@ -72,7 +72,7 @@ class CountedWriter:
     def _append(self, table: Table, rows: DataFrame, expected: Counter) -> Counter:
         if not expected.total():
             return expected
-        gained = table.append_and_count(self._clustered(table, rows), self._item, self._scope)
+        gained = table.append_and_count(rows, self._item, self._scope)
         return require_counts(table, expected, gained)
 
     def _replace(

@@ -1,4 +1,4 @@
-"""Naming the partitions of a table, whatever the number and types of its partition columns.
+"""Writing and naming the partitions of a table, whatever the number and types of its partition columns.
 
 A partition goes by its *values*: a JSON list with each column's value as text, or null.
 """
@@ -6,13 +6,34 @@ A partition goes by its *values*: a JSON list with each column's value as text,
 from __future__ import annotations
 
 import json
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.functions.sql_text import column, quote_name, quote_text
 from landfall.operators.joins import is_one_of
+from landfall.session import shared_setting
+from landfall.tuning import OPEN_FILES
+
+_OPEN_WRITERS = "spark.sql.maxConcurrentOutputFileWriters"
+
+# A planned write reads the setting above when it is planned and again when it runs. One that another thread began
+# meanwhile could then lose its sort and its open files both.
+_PLANNED_WRITES = "spark.sql.optimizer.plannedWrite.enabled"
+
+
+@contextmanager
+def unsorted_writes(spark: SparkSession, open_files: int | None = None) -> Iterator[None]:
+    """Let tasks hand each row straight to the open file of its partition.
+
+    Spark would first sort all of a task's rows by partition, even if they come grouped from a scan. Unpacked for
+    that, they take about ten times the bytes of their files.
+    """
+    writers = max(open_files or OPEN_FILES.of(spark), int(spark.conf.get(_OPEN_WRITERS)))
+    with shared_setting(spark, _PLANNED_WRITES, "false"), shared_setting(spark, _OPEN_WRITERS, str(writers)):
+        yield
 
 
 def clustered(rows: DataFrame, partition_columns: Sequence[str]) -> DataFrame:

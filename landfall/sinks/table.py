@@ -27,7 +27,7 @@ from landfall.errors import CountMismatchError, DatabaseNotFoundError, TableLayo
 from landfall.functions.sql_text import quote_name, quote_text
 from landfall.scratch import Scratch
 from landfall.session import temporary_setting
-from landfall.sinks.partitions import in_partitions, partition_clause, partitions_of
+from landfall.sinks.partitions import in_partitions, partition_clause, partitions_of, unsorted_writes
 from landfall.sinks.watch import FileWatch
 
 _UNKNOWN_CATALOG = ("CATALOG_NOT_FOUND", "REQUIRES_SINGLE_PART_NAMESPACE")
@@ -154,7 +154,7 @@ class Table:
 
     def append(self, rows: DataFrame) -> None:
         with self.lock:
-            self._aligned(rows).write.insertInto(str(self.name))
+            self._insert(self._aligned(rows))
 
     def append_and_count(self, rows: DataFrame, by: Column, scope: Column | str = "true") -> Counter:
         """Append rows that all lie in a scope, and count what the table has gained. Older files stay unopened."""
@@ -189,7 +189,7 @@ class Table:
         The rows may come from the table itself.
         """
         with self.lock, temporary_setting(self.spark, _OVERWRITE_MODE, "dynamic"):
-            self._aligned(rows).write.insertInto(str(self.name), overwrite=True)
+            self._insert(self._aligned(rows), overwrite=True)
 
     def redefine(self, rows: DataFrame, verify: Verify) -> None:
         """Replace the table as a whole, with its columns and settings, once the new rows are written and verified."""
@@ -306,14 +306,19 @@ class Table:
     def _overwrite_in_place(self, rows: DataFrame) -> None:
         partitioned = bool(self.describe().partition_columns)
         with temporary_setting(self.spark, _OVERWRITE_MODE, "static") if partitioned else nullcontext():
-            rows.write.insertInto(str(self.name), overwrite=True)
+            self._insert(rows, overwrite=True)
+
+    def _insert(self, rows: DataFrame, overwrite: bool = False) -> None:
+        with unsorted_writes(rows.sparkSession):
+            rows.write.insertInto(str(self.name), overwrite=overwrite)
 
     def _redefine_in_place(self, rows: DataFrame) -> None:
         writer = rows.write.format(self.format).partitionBy(*self.partition_by)
         writer = writer.options(**self._options_for(rows.schema))
         if self.location:
             writer = writer.option("path", self._qualified_location())
-        writer.saveAsTable(str(self.name), mode="overwrite", overwriteSchema=True)
+        with unsorted_writes(rows.sparkSession):
+            writer.saveAsTable(str(self.name), mode="overwrite", overwriteSchema=True)
         self.set_properties(self.first_properties)
 
     def _aligned(self, rows: DataFrame) -> DataFrame:

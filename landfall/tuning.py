@@ -33,6 +33,9 @@ LITERAL_NAMES = Limit("spark.landfall.maxLiteralNames", 10_000)
 # Ordered work on more rows than this is cut into blocks of about this size.
 ROWS_PER_BLOCK = Limit("spark.landfall.rowsPerBlock", 100_000)
 
+# A writing task keeps files of up to this many partitions open. If it meets more, it sorts the rest of its rows.
+OPEN_FILES = Limit("spark.landfall.maxOpenFiles", 16)
+
 # Text is cached once parsed if its files have up to this many bytes. More is parsed anew by each pass.
 CACHED_BYTES = Limit("spark.landfall.maxCachedBytes", 4 * 1024**3)
 

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import time
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import ExitStack, contextmanager
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pyarrow as pa
 from pyarrow import parquet
@@ -98,6 +100,21 @@ def stop(*arguments, **settings) -> None:
     raise Stopped
 
 
+def never_held_back(rows: DataFrame, folder: str) -> DataFrame:
+    """The same rows in one task, which fails unless a file below the folder is begun before the rows end."""
+    root = Path(urlparse(folder).path)
+
+    def relay(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).to_batches(100)
+        deadline = time.monotonic() + 10
+        while not any(root.rglob("part-*")):
+            assert time.monotonic() < deadline, "the task holds all its rows before it writes any"
+            time.sleep(0.05)
+
+    return rows.coalesce(1).mapInArrow(relay, rows.schema)
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
     with ExitStack() as changes:

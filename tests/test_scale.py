@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import re
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
@@ -17,8 +19,9 @@ from landfall.reports import postings
 from landfall.reports.index import FLEET_REPORTS
 from landfall.scratch import Scratch
 from landfall.sinks.load_log import LoadLog
+from landfall.sinks.partitions import unsorted_writes
 from landfall.sinks.table import Table
-from tests.site import Stopped, day, session_settings, stop
+from tests.site import Stopped, day, never_held_back, session_settings, stop
 
 NO_BROADCASTS = {
     "spark.sql.autoBroadcastJoinThreshold": -1,
@@ -57,6 +60,44 @@ def test_an_append_is_one_scan_without_shuffle_or_python(site, monkeypatch, plan
     assert "Exchange" not in plans["orders"] and "Python" not in plans["orders"]
 
 
+def test_an_append_writes_its_items_while_it_reads_them(site, monkeypatch):
+    def watched_append(table: Table, rows: DataFrame, append=Table.append) -> None:
+        append(table, never_held_back(rows, table.describe().location) if table.name.table == "orders" else rows)
+
+    monkeypatch.setattr(Table, "append", watched_append)
+    for number in (1, 2, 3):
+        site.land(day(number), id=range(5000))
+    run_feed(site.spark, site.config())
+    assert site.table().describe().partition_columns == ["item_name"]
+    assert site.rows() == [(day(number), key) for number in (1, 2, 3) for key in range(5000)]
+
+
+def test_a_task_with_more_partitions_than_open_files_writes_each_once(site):
+    site.sql("CREATE TABLE $.orders (id bigint, part bigint) USING parquet PARTITIONED BY (part)")
+    with session_settings(site.spark, {tuning.OPEN_FILES.key: 2}):
+        site.table().append(site.spark.range(0, 100, 1, 1).selectExpr("id", "nullif(id % 7, 0) AS part"))
+    assert site.rows() == [(key, key % 7 or None) for key in range(100)] and len(site.files()) == 7
+
+
+def test_unseen_rows_are_grouped_by_item_again_before_they_are_written(site):
+    for number in (1, 2, 3):
+        site.land(day(number), id=range(number, 300, 3))
+    with session_settings(site.spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        run_feed(site.spark, site.config(skip_seen_rows=True))
+    assert site.rows("id") == list(range(1, 300)) and len(site.files()) == 3
+
+
+def test_writes_that_overlap_share_their_settings_and_the_last_puts_them_back(spark):
+    before = spark.conf.getAll
+    with pytest.raises(Stopped), ThreadPoolExecutor(1) as pool, ExitStack() as later:
+        with unsorted_writes(spark):
+            during = spark.conf.getAll
+            pool.submit(later.enter_context, unsorted_writes(spark)).result(timeout=30)
+        assert spark.conf.getAll == during != before
+        stop()
+    assert spark.conf.getAll == before
+
+
 @pytest.mark.parametrize("name", FLEET_REPORTS)
 def test_fleet_reports_need_neither_broadcasts_nor_cross_joins(spark, odd_tables, plan_of, name):
     with session_settings(spark, NO_BROADCASTS):
