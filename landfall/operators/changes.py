@@ -2,14 +2,51 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from landfall.functions.digests import DIGEST, content_sha256, sortable, with_digest
 from landfall.functions.sql_text import column, quote_name
-from landfall.tuning import BROADCAST_KEYS
+from landfall.tuning import BROADCAST_KEYS, ROWS_PER_SORT
+
+
+class KeyCounts(NamedTuple):
+    """``frequent`` has the hashes of the few keys whose rows would fill over half a task."""
+
+    rows: int
+    keys: int
+    frequent: list[int]
+
+
+def count_keys(changes: DataFrame, key: Sequence[str]) -> KeyCounts:
+    """Count rows and distinct keys in one pass, which shuffles only keys."""
+    per_key = changes.groupBy(*map(column, key)).agg(F.count("*").alias("__rows"))
+    frequent = F.when(F.col("__rows") > ROWS_PER_SORT.of(changes.sparkSession) // 2, F.xxhash64(*map(column, key)))
+    groups = per_key.groupBy(frequent).agg(F.sum("__rows"), F.count("*")).collect()
+    rows, keys = (sum(group[place] for group in groups) for place in (1, 2))
+    return KeyCounts(rows, keys, [key_hash for key_hash, _, _ in groups if key_hash is not None])
+
+
+def spread_by_key(
+    changes: DataFrame, key: Sequence[str], order_by: Sequence[str], row_count: int, frequent: Sequence[int] = ()
+) -> DataFrame:
+    """Changes with the same ``latest_per_key``, in so many tasks that none has many to sort.
+
+    Straight from a scan, a task would sort all that its files unpack to. Only the rows of ``frequent`` keys are
+    still reduced there, as they must not meet in one task.
+    """
+    spark = changes.sparkSession
+    tasks = math.ceil(row_count / ROWS_PER_SORT.of(spark))
+    if tasks <= 1:
+        return changes
+    if frequent:
+        is_frequent = F.xxhash64(*map(column, key)).isin(*frequent)
+        changes = changes.where(~is_frequent).union(latest_per_key(changes.where(is_frequent), key, order_by))
+    return changes.repartition(max(tasks, spark.sparkContext.defaultParallelism), *map(column, key))
 
 
 def latest_per_key(changes: DataFrame, key: Sequence[str], order_by: Sequence[str]) -> DataFrame:

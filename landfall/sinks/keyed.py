@@ -12,7 +12,7 @@ from __future__ import annotations
 import json
 import re
 from collections import Counter, defaultdict
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import replace
 from typing import NamedTuple
 
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from landfall.config import MergeRule
 from landfall.errors import CountMismatchError, TableLayoutError
 from landfall.functions.sql_text import column, quote_name
-from landfall.operators.changes import latest_per_key
+from landfall.operators.changes import count_keys, latest_per_key, spread_by_key
 from landfall.sinks.partitions import clustered, in_partitions
 from landfall.sinks.table import Table
 from landfall.tuning import BROADCAST_KEYS, FOLD_BYTES, FOLD_FILES
@@ -66,7 +66,8 @@ class KeyedTable:
         deleted = F.coalesce(F.expr(self.rule.delete_when), F.lit(False))
         changes = changes.withColumns({DELETED: deleted, BUCKET: self._bucket(), LAYER: F.lit(int(is_new))})
         self.table.ensure(changes.schema)
-        gained = self._append_counted(self._winners(changes), changes, item)
+        counts = count_keys(changes, self.rule.key)
+        gained = self._append_counted(self._winners(changes, counts.rows, counts.frequent), counts.keys, item)
         if not is_new:
             self.fold()
         return gained
@@ -96,12 +97,11 @@ class KeyedTable:
             return 0
         stored = self.table.read().where(self._is_in(folded))
         rows = self._resolved(stored, layers).withColumn(LAYER, F.lit(number))
-        written = self._append_counted(rows, stored, F.lit(None).cast("string"))
+        written = self._append_counted(rows, count_keys(stored, self.rule.key).keys, F.lit(None).cast("string"))
         self.table.drop_partitions(_partitions(folded))
         return written.total()
 
-    def _append_counted(self, winners: DataFrame, candidates: DataFrame, item: Column) -> Counter:
-        keys = candidates.select(*map(column, self.rule.key)).distinct().count()
+    def _append_counted(self, winners: DataFrame, keys: int, item: Column) -> Counter:
         gained = self.table.append_and_count(clustered(winners, [BUCKET]), item)
         if gained.total() != keys:
             raise CountMismatchError(str(self.table.name), keys, gained.total())
@@ -114,15 +114,18 @@ class KeyedTable:
             return stored
         is_change = (F.col(LAYER) <= 0) | self._is_in(layer for layer in unfolded if layer.number > 0)
         base, changes = stored.where(~is_change), stored.where(is_change)
-        if changes.count() > BROADCAST_KEYS.of(self.table.spark):
-            return self._winners(stored)
+        change_count = changes.count()
+        if change_count > BROADCAST_KEYS.of(self.table.spark):
+            return self._winners(stored, change_count + base.count())
         key_hash = F.xxhash64(*map(column, self.rule.key))
         hashes = F.broadcast(changes.select(key_hash.alias("__hash")))
         contested, unchanged = (base.join(hashes, key_hash == F.col("__hash"), how) for how in ("semi", "anti"))
-        return unchanged.unionByName(self._winners(contested.unionByName(changes)))
+        return unchanged.unionByName(self._winners(contested.unionByName(changes), 2 * change_count))
 
-    def _winners(self, changes: DataFrame) -> DataFrame:
-        return latest_per_key(changes, self.rule.key, self.rule.order_by)
+    def _winners(self, changes: DataFrame, row_count: int, frequent: Sequence[int] = ()) -> DataFrame:
+        """Among stored rows no key is ``frequent``: each merge adds one row for it, and folds keep those few."""
+        key, order_by = self.rule.key, self.rule.order_by
+        return latest_per_key(spread_by_key(changes, key, order_by, row_count, frequent), key, order_by)
 
     def _layers(self) -> dict[int, list[_Layer]]:
         """Each bucket's layers in ascending order."""

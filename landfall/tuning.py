@@ -33,6 +33,9 @@ LITERAL_NAMES = Limit("spark.landfall.maxLiteralNames", 10_000)
 # Ordered work on more rows than this is cut into blocks of about this size.
 ROWS_PER_BLOCK = Limit("spark.landfall.rowsPerBlock", 100_000)
 
+# More changes than this are dealt out by key before a merge sorts them, at most about this many to a task.
+ROWS_PER_SORT = Limit("spark.landfall.rowsPerSort", 512 * 1024)
+
 # A writing task keeps files of up to this many partitions open. If it meets more, it sorts the rest of its rows.
 OPEN_FILES = Limit("spark.landfall.maxOpenFiles", 16)
 

@@ -6,10 +6,13 @@ import random
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from landfall import compact_target, load_rows, read_target, run_feed, tuning
 from landfall.errors import CountMismatchError, TableLayoutError
-from landfall.sinks.table import Table
+from landfall.sinks import keyed
+from landfall.sinks.table import Table, count_by
 from landfall.sources.tables import local_table
 from tests.comparison import assert_same_rows
 from tests.site import Stopped, day, session_settings, stop
@@ -42,6 +45,25 @@ def test_merging_in_batches_equals_one_pass_over_all_changes(site, both_plans, f
     assert_same_rows(site.rows(table="orders_quarantine"), [(*r, ["no_key"]) for r in everything if r[1] is None])
 
 
+@pytest.mark.parametrize("folding", [{}, {tuning.FOLD_BYTES.key: 0}])
+def test_no_task_sorts_many_changes_even_if_one_key_has_most(site, monkeypatch, both_plans, folding):
+    def measured(changes: DataFrame, *rule, latest_per_key=keyed.latest_per_key) -> DataFrame:
+        task_rows.extend(count_by(changes.select(F.spark_partition_id().alias("task")), F.col("task")).values())
+        return latest_per_key(changes, *rule)
+
+    task_rows, config = [], site.config(loads={"merge": MERGE})
+    monkeypatch.setattr(keyed, "latest_per_key", measured)
+    with session_settings(site.spark, {tuning.ROWS_PER_SORT.key: 100, **folding}):
+        land_changes(site, day(1), [(key, 1, "N") for key in range(2000)] + [(0, at % 9, "U") for at in range(3000)])
+        run_feed(site.spark, config)
+        land_changes(site, day(2), [(key, 2, "U" if key % 4 else "D") for key in range(2000)] * 2)
+        run_feed(site.spark, config)
+        current = read_target(site.spark, config).collect()
+    assert_same_rows(current, [(day(1), 0, 8, "U"), *((day(2), key, 2, "U") for key in range(2000) if key % 4)])
+    assert site.logged("rows_loaded", "rows_skipped") == [(day(1), 2000, 3000), (day(2), 2000, 2000)]
+    assert max(task_rows) <= 150
+
+
 def test_a_merge_adds_only_its_changes_and_leaves_all_files_untouched(site):
     config = site.config(loads={"merge": {**MERGE, "buckets": 64, "key_span": 100}})
     load_rows(config, local_table(site.spark, [(key, 1, "N") for key in range(300)], "id bigint, at bigint, op string"))
