@@ -27,6 +27,7 @@ from landfall.scratch import Scratch
 from landfall.sinks.counted import CountedWriter
 from landfall.sinks.keyed import KeyedTable
 from landfall.sinks.load_log import LoadLog
+from landfall.sinks.partitions import scans_within_open_files
 from landfall.sinks.table import Table
 from landfall.sources.batch import BLANK, PROBLEM, RAW_LINE, Batch, Reader
 from landfall.sources.formats import lineage_of, open_reader
@@ -92,8 +93,10 @@ class Loader:
         """Read and load the given items of the landing folder."""
         if not items:
             return LoadResult(Outcome.IDLE)
-        with Scratch() as scratch:
-            batch = self.reader.read(self.items_to_read(items), scratch)
+        to_read = self.items_to_read(items)
+        partitions = len(to_read) if self.feed.source.lineage.item in self.feed.partition_by else 1
+        with Scratch() as scratch, scans_within_open_files(self.spark, partitions):
+            batch = self.reader.read(to_read, scratch)
             return self.load(batch, scratch, items=items, replacing=replacing)
 
     def load(

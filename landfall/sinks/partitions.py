@@ -6,8 +6,9 @@ A partition goes by its *values*: a JSON list with each column's value as text,
 from __future__ import annotations
 
 import json
+import math
 from collections.abc import Collection, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager, nullcontext
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from landfall.operators.joins import is_one_of
 from landfall.session import shared_setting
 from landfall.tuning import OPEN_FILES
 
+_FILE_COST = "spark.sql.files.openCostInBytes"
 _OPEN_WRITERS = "spark.sql.maxConcurrentOutputFileWriters"
 
 # A planned write reads the setting above when it is planned and again when it runs. One that another thread began
@@ -31,11 +33,25 @@ def unsorted_writes(spark: SparkSession, open_files: int | None = None) -> Itera
     Spark would first sort all of a task's rows by partition, even if they come grouped from a scan. Unpacked for
     that, they take about ten times the bytes of their files.
     """
-    writers = max(open_files or OPEN_FILES.of(spark), int(spark.conf.get(_OPEN_WRITERS)))
+    writers = _open_writers(spark, open_files)
     with shared_setting(spark, _PLANNED_WRITES, "false"), shared_setting(spark, _OPEN_WRITERS, str(writers)):
         yield
 
 
+def scans_within_open_files(spark: SparkSession, partitions: int) -> AbstractContextManager[None]:
+    """Keep scan tasks from meeting so many of the partitions that they would sort. Each file must belong to one.
+
+    A task sorts the rest of its rows as soon as it has opened the last file that it may. Spark fills a scan task up
+    to a size and charges a fixed cost for each file, so that cost sets how many files a task can get.
+    """
+    most_files = _open_writers(spark) - 1
+    if not 0 < most_files < partitions:
+        return nullcontext()
+    settings = spark._jsparkSession.sessionState().conf()
+    cost = max(math.ceil(settings.filesMaxPartitionBytes() / most_files), settings.filesOpenCostInBytes())
+    return shared_setting(spark, _FILE_COST, str(cost))
+
+
 def clustered(rows: DataFrame, partition_columns: Sequence[str]) -> DataFrame:
     """Bring each partition's rows together before a write. Spark splits partitions that are too large."""
     return rows.hint("rebalance", *map(column, partition_columns)) if partition_columns else rows
@@ -66,6 +82,10 @@ def partition_clause(partition_columns: Sequence[str], partition: str) -> str:
     return f"PARTITION ({', '.join(pairs)})"
 
 
+def _open_writers(spark: SparkSession, open_files: int | None = None) -> int:
+    return max(open_files or OPEN_FILES.of(spark), int(spark.conf.get(_OPEN_WRITERS)))
+
+
 def _partition_values_sql(partition_columns: Sequence[str]) -> str:
     texts = ", ".join(f"string({quote_name(name)})" for name in partition_columns)
     return f"to_json(array({texts}))"

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import ExitStack
 from pathlib import Path
@@ -79,6 +80,25 @@ def test_a_task_with_more_partitions_than_open_files_writes_each_once(site):
     assert site.rows() == [(key, key % 7 or None) for key in range(100)] and len(site.files()) == 7
 
 
+@pytest.mark.parametrize("file_format, task_bytes", [("parquet", "128m"), ("parquet", "1g"), ("delimited", "128m")])
+def test_no_task_of_a_long_backlog_runs_out_of_open_files(site, file_format, task_bytes):
+    days = range(1, 32)
+    for number in days:
+        if file_format == "parquet":
+            site.land(day(number), id=[number])
+        else:
+            site.land_text(day(number), str(number))
+    full_tasks = {"spark.sql.files.minPartitionNum": 1, "spark.sql.files.maxPartitionBytes": task_bytes}
+    with session_settings(site.spark, full_tasks):
+        before = site.spark.conf.getAll
+        run_feed(site.spark, site.config(extracts={"src_format": file_format, "src_schema": "id bigint"}))
+        assert site.spark.conf.getAll == before
+    files_per_task = Counter(Path(file).name.split("-")[1] for file in site.files())
+    assert max(files_per_task.values()) == tuning.OPEN_FILES.default - 1
+    assert site.rows("item_name", "id") == [(day(number), number) for number in days]
+    assert site.logged("rows_loaded") == [(day(number), 1) for number in days]
+
+
 def test_unseen_rows_are_grouped_by_item_again_before_they_are_written(site):
     for number in (1, 2, 3):
         site.land(day(number), id=range(number, 300, 3))
